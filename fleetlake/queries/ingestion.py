@@ -14,6 +14,7 @@ from fleetlake.operators.profiling import rows_per_partition, side_by_side
 from fleetlake.plans.bronze import fetch_messages, ingest, merge_deliveries
 from fleetlake.queries import inputs, sql
 from fleetlake.schemas import MESSAGE, MESSAGE_FIELDS, PARTITION, schema_of
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.service import BATCH_SIZE, TOTAL_MESSAGES, FetchPlan, ResponseSource
 
 # The message with the fields that newer firmware adds.
@@ -86,8 +87,7 @@ FROM asked LEFT JOIN landed USING (run_id)
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a fetch to a bronze layer with history, and count each partition before and after."""
     lake = inputs.lake_with_bronze(inputs.deliveries(spark, data_dir))
-    # A read keeps to the files that it found, and an append leaves those as they are.
-    before = rows_per_partition(lake.bronze.read(), "rows_before")
+    before = materialize(rows_per_partition(lake.bronze.read(), "rows_before"), "row-counts")
     ingest(lake, inputs.recorded_service(spark, data_dir))
     counts = side_by_side(before, rows_per_partition(lake.bronze.read(), "rows_after"))
     added = (counts.rows_after - counts.rows_before).alias("rows_added")

@@ -1,19 +1,56 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs.
 
-from collections.abc import Mapping
+Results never depend on them, so each yields to a value that the cluster or the caller has set.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings, so each yields to a value that the cluster has set.
-PREFERRED_SQL_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+PARTITIONED_WRITE_SETTINGS = {
+    # A small batch can touch hundreds of folders. Opening their files is then the cost, so the
+    # batch must not be coalesced into one task for having few bytes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A busy partition is split into tasks of this size, which gives files of about 100 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Unlike the default INT96, this type has min/max statistics, so that a search for new
     # arrivals skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# State that is never dropped must not live on the heap.
+STREAM_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use the settings for which the session has no value of its own."""
+    added = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -23,7 +60,5 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for key, value in PREFERRED_SQL_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, SESSION_SETTINGS)
     return spark

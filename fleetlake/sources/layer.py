@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fleetlake.schemas import PARTITION
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.scope import EVERYTHING, Scope, covered_by, partitions_of
+from fleetlake.sources.tables import write_partitioned
 
 
 def gather_partitions(rows: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ class Layer:
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files. Earlier files stay as they are."""
         self._prepare_write()
-        self._writer(gather_partitions(rows)).mode("append").parquet(self.path)
+        self._write(gather_partitions(rows), "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone.
@@ -57,7 +59,7 @@ class Layer:
         Pass any other rows through `gather_partitions` first.
         """
         self._prepare_write()
-        self._overwrite(rows)
+        self._write(rows, "replace")
 
     def rewrite(
         self, partitions: Collection[Scope], rows: DataFrame, file_no: Column | None = None
@@ -97,7 +99,7 @@ class Layer:
         emptied = listed - set(partitions_of(staged))
         if "file_no" in staged.columns:
             staged = staged.repartition(*PARTITION, "file_no")
-        self._overwrite(staged)
+        self._write(staged, "replace")
         no_rows = empty_table(self.spark, self.schema).drop(*PARTITION)
         for partition in emptied:
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition.partition_folder}")
@@ -124,9 +126,5 @@ class Layer:
             raise RuntimeError(f"{self.path} is fed by a stream; readers would miss a batch write")
         self.recover()
 
-    def _writer(self, rows: DataFrame):
-        return rows.select(*self.schema.names).write.partitionBy(*PARTITION)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def _write(self, rows: DataFrame, mode: Literal["append", "replace"]) -> None:
+        write_partitioned(rows.select(*self.schema.names), self.path, PARTITION, mode)

@@ -1,5 +1,8 @@
 """Plain Parquet tables. An input table is a file or folder of its name in a data folder."""
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -11,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 from fleetlake.schemas import DELIVERY, RESPONSE, schema_of
+from fleetlake.session import PARTITIONED_WRITE_SETTINGS, preferring
 
 TABLES = {
     "vehicle_messages": DELIVERY,
@@ -61,11 +65,23 @@ def stream_table(
     )
 
 
+def write_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], mode: Literal["append", "replace", "overwrite"]
+) -> None:
+    """Write Parquet folders by the columns `by`, without a shuffle of its own.
+
+    The rows are appended, replace just the partitions that they occur in, or overwrite all.
+    """
+    writer = rows.write.partitionBy(*by).mode("append" if mode == "append" else "overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if mode == "replace" else "static")
+    with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+        writer.parquet(path)
+
+
 def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with the rows, and return it as stored."""
     if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        write_partitioned(rows.hint("rebalance", partition_by), path, [partition_by], "overwrite")
     else:
-        writer = rows.write
-    writer.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

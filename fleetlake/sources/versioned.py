@@ -12,6 +12,7 @@ from fleetlake.sources.files import Journal, OwnFolder, list_names
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.scope import NULL_FOLDER
 from fleetlake.sources.scratch import temporary_tables
+from fleetlake.sources.tables import write_partitioned
 
 # Takes the stored rows and the changes, and gives the rows to store instead.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -105,7 +106,7 @@ class VersionedTable:
             touched = [f"segment={NULL_FOLDER if n is None else n}" for (n,) in numbers]
             merged = combine(self._read(version, touched), changes)
             by_segment = merged.withColumn("segment", self._segment).hint("rebalance", "segment")
-            by_segment.write.partitionBy("segment").parquet(folder.path)
+            write_partitioned(by_segment, folder.path, ["segment"], "append")
         written = set(list_names(self._spark, folder.path)).intersection(touched)
         kept = {name: path for name, path in version["segments"].items() if name not in touched}
         return kept | {name: f"{folder.name}/{name}" for name in written}

@@ -10,6 +10,7 @@ from fleetlake.functions.clock import DAY_MS, FIRST_DATED_MS, LAST_DATED_MS, flo
 from fleetlake.schemas import schema_of
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
+from fleetlake.sources.tables import write_partitioned
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,7 @@ class Ledger:
     def record(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's events and return them as stored. A replay replaces its first attempt."""
         filed = events.withColumns({"day": self._day(self._slot()), "batch": F.lit(batch_id)})
-        writer = filed.hint("rebalance", "day").write.partitionBy("day", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        write_partitioned(filed.hint("rebalance", "day"), self.path, ["day", "batch"], "replace")
         folders = [f"{day}/batch={batch_id}" for day in self._days(events.sparkSession)]
         return self._read(folders, like=events).drop("day", "batch")
 

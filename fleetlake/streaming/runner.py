@@ -1,21 +1,13 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlake.plans.lake import Lake
-
-# State that is never dropped must not live on the heap. A cluster's own choice goes first.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from fleetlake.session import PARTITIONED_WRITE_SETTINGS, STREAM_STATE_SETTINGS, preferring
 
 
 @dataclass(frozen=True)
@@ -40,19 +32,6 @@ class StreamJob:
             query.stop()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only until then."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     """Start a query whose progress is kept in the lake under `name`.
 
@@ -61,7 +40,8 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None)
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", lake.folder("progress", name)).trigger(**trigger)
-    with _state_settings(lake.spark):
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with preferring(lake.spark, STREAM_STATE_SETTINGS | PARTITIONED_WRITE_SETTINGS):
         return writer.start()
 
 
