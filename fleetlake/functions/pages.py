@@ -57,38 +57,39 @@ def element_fields(element: Column, schema: StructType) -> list[Column]:
     return columns
 
 
-def page_key_types(page: Column) -> Column:
-    """Each top-level key of each element of a well-formed page, with the type of its value.
+def marked_objects(page: Column) -> Column:
+    """The elements of a well-formed page as maps, whatever keys they have.
 
-    Gives an array of (`field_name`, `json_type`). A key that an element repeats counts once, by
-    its last value.
+    Read as text, "3" and 3 look alike. So every string gets a mark in front, after which the first
+    character of a value tells its `json_type`. Keys are strings too: see `unmarked`.
     """
-    # Read as text, "3" and 3 look alike. With every string marked, keys included, the first
-    # character of a value tells its type.
     marked = F.regexp_replace(page, _JSON_STRING, '"s$1')
+    return F.from_json(marked, "array<map<string,string>>", _STRICT_JSON)
 
-    def describe(entry: Column) -> Column:
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first.isin("t", "f"), "boolean")
-            .when(first == "[", "array")
-            .when(first == "{", "object")
-            .otherwise("number")
-        )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
-    def last_entries(element: Column) -> Column:
-        keys, entries = F.map_keys(element), F.map_entries(element)
-        without_repeats = F.filter(
-            entries,
-            lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i,
-        )
-        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), without_repeats).otherwise(
-            entries
-        )
-
-    elements = F.from_json(marked, "array<map<string,string>>", _STRICT_JSON)
-    return F.transform(F.flatten(F.transform(elements, last_entries)), describe)
+
+def last_entries(element: Column) -> Column:
+    """The (`key`, `value`) entries of an object. A key that it repeats keeps its last value."""
+    keys, entries = F.map_keys(element), F.map_entries(element)
+    without_repeats = F.filter(
+        entries,
+        lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i,
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, without_repeats).otherwise(entries)
+
+
+def unmarked(text: Column) -> Column:
+    """A string from `marked_objects` as it was sent."""
+    return F.substr(text, F.lit(2))
+
+
+def json_type(initial: Column) -> Column:
+    """The type of a value from `marked_objects`, given its first character."""
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .otherwise("number")
+    )

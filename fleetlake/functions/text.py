@@ -14,7 +14,9 @@ SPACES = (
 
 def trim_spaces(text: Column) -> Column:
     """The text without spaces at either end; null stays null."""
-    return F.btrim(text, F.lit(SPACES))
+    # Trimming a set of characters is slow, and ASCII text can hold only the ordinary space.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def has_text(text: Column) -> Column:

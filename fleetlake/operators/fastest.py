@@ -26,11 +26,16 @@ def hourly_places(silver: DataFrame) -> DataFrame:
     return number_rows(hourly_peaks(silver), PARTITION, fastest_first())
 
 
-def fastest_per_hour(silver: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The `k` fastest vehicles of each hour. Undated messages form an hour without a label."""
+def ranked_per_hour(silver: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The `k` fastest vehicles of each hour, with their `place`."""
     listed = top_k(hourly_peaks(silver), PARTITION, fastest_first(), k)
     label = hour_label(F.col("date"), F.col("hour"))
-    return listed.select("vin", label.alias("date_hour"), "top_velocity")
+    return listed.select("vin", label.alias("date_hour"), "top_velocity", "place")
+
+
+def fastest_per_hour(silver: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The `k` fastest vehicles of each hour. Undated messages form an hour without a label."""
+    return ranked_per_hour(silver, k).drop("place")
 
 
 def merge_fastest(old: DataFrame, new: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY_MS, MINUTE_MS, floor_div
+from fleetlake.functions.text import has_text
 from fleetlake.operators.cleaning import identified
 from fleetlake.operators.injection import VEHICLE_ATTACK_SCAN, InjectionScan
 
@@ -70,24 +71,28 @@ def unlocks_after_attacks(events: DataFrame, reach_ms: int = UNLOCK_REACH_MS) ->
 
 
 def contact_spans(deliveries: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
-    """Per vehicle, spans from `first_heard` to `last_heard` too short to hide a silence."""
+    """Per vehicle, spans from `first_heard` to `last_heard` too short to hide a silence.
+
+    Messages without a vin still show that time has passed, so they count under a null vin.
+    """
+    vin = F.when(has_text(F.col("vin")), F.col("vin"))
     slot = floor_div(F.unix_millis("received_at"), silence_ms)
-    spans = identified(deliveries).groupBy("vin", slot.alias("slot"))
     heard = F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
-    return spans.agg(*heard).drop("slot")
+    return deliveries.groupBy(vin.alias("vin"), slot.alias("slot")).agg(*heard).drop("slot")
 
 
-def join_spans(spans: DataFrame, now: Column, silence_ms: int = SILENCE_MS) -> DataFrame:
+def join_spans(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
     """Fuse a vehicle's spans wherever no silence parts them, and tell what follows each.
 
     Adds `heard_again`, the start of the next span, and `silent`: whether a silence follows, ended
-    or still going on at `now`. The result can be fused again with further spans.
+    or still going on at the latest arrival of all. The result can be fused with further spans.
     """
 
     def parted(earlier: Column, later: Column) -> Column:
         return F.unix_micros(later) - F.unix_micros(earlier) > silence_ms * 1000
 
     first, last = F.col("first_heard"), F.col("last_heard")
+    now = spans.agg(F.max(last)).scalar()
     in_order = Window.partitionBy("vin").orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -96,6 +101,6 @@ def join_spans(spans: DataFrame, now: Column, silence_ms: int = SILENCE_MS) -> D
         .groupBy("vin", "span_no")
         .agg(F.min(first).alias("first_heard"), F.max(last).alias("last_heard"))
         .withColumn("heard_again", F.lead(first).over(in_order))
-        .withColumn("silent", parted(last, F.coalesce("heard_again", now)))
+        .withColumn("silent", F.col("vin").isNotNull() & parted(last, F.coalesce("heard_again", now)))
         .drop("span_no")
     )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake.functions import pages
 from fleetlake.functions.clock import hour_number, utc_date, utc_hour
-from fleetlake.functions.pages import element_fields, page_elements, page_key_types, page_size
 from fleetlake.operators.timeline import Timeline
 from fleetlake.schemas import MESSAGE, MESSAGE_FIELDS, message_fields
 from fleetlake.sources.scratch import materialize
@@ -16,7 +16,7 @@ def delivered_count() -> Column:
 
     A response is good if its status is below 400 and its body is a JSON array of objects.
     """
-    return F.when(F.col("status_code") < 400, page_size(F.col("body")))
+    return F.when(F.col("status_code") < 400, pages.page_size(F.col("body")))
 
 
 def _good_body() -> Column:
@@ -37,12 +37,12 @@ def response_messages(responses: DataFrame, schema: StructType = MESSAGE) -> Dat
     elements = responses.select(
         "response_id",
         "requested_at",
-        F.posexplode(page_elements(_good_body(), schema)).alias("index", "element"),
+        F.posexplode(pages.page_elements(_good_body(), schema)).alias("index", "element"),
     )
     return elements.select(
         "response_id",
         (F.col("index") + 1).alias("element_no"),
-        *element_fields(F.col("element"), schema),
+        *pages.element_fields(F.col("element"), schema),
         F.col("requested_at").alias("received_at"),
     )
 
@@ -85,10 +85,10 @@ def account_requests(responses: DataFrame) -> DataFrame:
 
 def summarize_runs(responses: DataFrame) -> DataFrame:
     """Per run: whether it is accepted, what it asked for, and the rows and partitions it adds."""
-    times = page_elements(_good_body(), message_fields("timestamp"))["timestamp"]
-    pages = responses.select("run_id", "amount", times.alias("times"))
+    times = pages.page_elements(_good_body(), message_fields("timestamp"))["timestamp"]
+    answered = responses.select("run_id", "amount", times.alias("times"))
     hours = F.transform("times", lambda time: hour_number(utc_date(time), utc_hour(time)))
-    touched = pages.select(
+    touched = answered.select(
         "run_id",
         "amount",
         F.array_size("times").alias("messages"),
@@ -110,13 +110,17 @@ def summarize_runs(responses: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every key and JSON type that the service has sent, how often, and from when until when."""
-    sent = responses.select("requested_at", F.inline(page_key_types(_good_body())))
+    entries = responses.select(
+        "requested_at", F.explode(pages.marked_objects(_good_body())).alias("element")
+    ).select("requested_at", F.inline(pages.last_entries(F.col("element"))))
+    json_type = pages.json_type(F.substring("value", 1, 1))
+    name = pages.unmarked(F.col("field_name"))
     return (
-        sent.groupBy("field_name", "json_type")
+        entries.groupBy(F.col("key").alias("field_name"), json_type.alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("requested_at").alias("first_seen"),
             F.max("requested_at").alias("last_seen"),
         )
-        .withColumn("expected", F.col("field_name").isin(*MESSAGE_FIELDS))
+        .withColumns({"field_name": name, "expected": name.isin(*MESSAGE_FIELDS)})
     )

@@ -65,9 +65,8 @@ class InjectionScan:
 
         All columns are inspected in one scan. This works on batches and streams alike.
         """
-        if self.prefilter:
-            rows = rows.where(reduce(operator.or_, [has_token(_as_text(c)) for c in self.columns]))
-        inspected = rows.select("*", _each_column(self.columns, "violating_column", "violating_value"))
+        values = _each_column(self.columns, "violating_column", "violating_value")
+        inspected = rows.where(self.is_hostile()).select("*", values)
         return inspected.where(self.is_hit(F.col("violating_value")))
 
 

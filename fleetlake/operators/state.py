@@ -115,8 +115,8 @@ def states_as_of(lookups: DataFrame, silver: DataFrame) -> DataFrame:
         "last_reported_timestamp": F.when(~F.col("asked"), F.col("timestamp")),
         **{state: _report(state, "timestamp") for state in STATES},
     }
-    answers = VEHICLE_TIMELINE.running(moments.distinct(), F.max, known).where("asked")
-    answered = lookups.join(plain_states(answers), ["vin", "timestamp"], "left")
+    answers = VEHICLE_TIMELINE.running(moments.distinct(), F.max, known, around=questions)
+    answered = lookups.join(plain_states(answers.where("asked")), ["vin", "timestamp"], "left")
     return answered.select("lookup_id", *SUMMARY)
 
 

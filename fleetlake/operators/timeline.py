@@ -44,10 +44,17 @@ class Timeline:
     tiebreak: tuple[str, ...] = ()
     block: int = HOUR_MS
 
-    def running(self, rows: DataFrame, merge: Merge, values: Mapping[str, Column]) -> DataFrame:
+    def running(
+        self,
+        rows: DataFrame,
+        merge: Merge,
+        values: Mapping[str, Column],
+        around: DataFrame | None = None,
+    ) -> DataFrame:
         """Add each value merged over the key's rows up to this one and those that tie with it.
 
-        Every block starts from a seed row that holds the merge of all earlier blocks.
+        Every block starts from a seed row that holds the merge of all earlier blocks. Given some
+        keys and times as `around`, only the blocks that hold one of them are sorted and returned.
         """
         rows = self._in_blocks(rows).withColumns(dict(values))
         earlier_blocks = _before(Window.partitionBy(self.key).orderBy("_block"))
@@ -56,6 +63,9 @@ class Timeline:
             .agg(*[merge(F.col(name)).alias(name) for name in values])
             .withColumns({name: merge(F.col(name)).over(earlier_blocks) for name in values})
         )
+        if around is not None:
+            wanted = self._in_blocks(around).select(self.key, "_block").distinct()
+            rows, seeds = (part.join(wanted, wanted.columns, "semi") for part in (rows, seeds))
         return (
             rows.unionByName(seeds, allowMissingColumns=True)
             .withColumns({name: merge(F.col(name)).over(self._block_window) for name in values})

@@ -21,7 +21,7 @@ from fleetlake.plans.lake import Lake
 from fleetlake.schemas import DELIVERY
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.scratch import materialize
-from fleetlake.sources.versioned import Combine, VersionedTable
+from fleetlake.sources.versioned import VersionedTable
 
 
 def days_of_receipt(deliveries: DataFrame) -> list[dt.date]:
@@ -31,16 +31,15 @@ def days_of_receipt(deliveries: DataFrame) -> list[dt.date]:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table, how deliveries become its rows, and how such rows combine with it."""
+    """A stored table, and how a batch of deliveries becomes changes to it."""
 
     stored: VersionedTable
     prepare: Callable[[DataFrame], DataFrame]
-    combine: Combine
 
     def merge(self, deliveries: DataFrame, position: str | None = None) -> None:
         """Merge one batch. Until it is finished, readers and restarts see the previous table."""
         self._create(deliveries)
-        self.stored.merge(self.prepare(deliveries), self.combine, position)
+        self.stored.merge(self.prepare(deliveries), position)
 
     def catch_up(self, deliveries: DataFrame) -> list[dt.date]:
         """Merge each day of receipt in turn, going on from the last finished one; return the days.
@@ -64,20 +63,25 @@ class MergedTable:
 def last_state_table(lake: Lake) -> MergedTable:
     """A state summary per vehicle, which `plain_states` turns into the last-state report."""
     return MergedTable(
-        VersionedTable(lake.spark, lake.folder("tables", "last_state")),
+        VersionedTable(lake.spark, lake.folder("tables", "last_state"), merge_summaries),
         lambda deliveries: state_summaries(clean(with_partition(deliveries))),
-        merge_summaries,
     )
 
 
 def readings_table(lake: Lake) -> MergedTable:
-    """The current version of every reading, cut by day so that a merge rewrites only its days."""
-    day = F.unix_date(utc_date(F.col("timestamp")))
-    return MergedTable(
-        VersionedTable(lake.spark, lake.folder("tables", "readings"), segment=day),
-        reading_versions,
-        lambda stored, new: current_versions(stored.unionByName(new)),
+    """The current version of every reading.
+
+    It is as large as silver, so it is cut by day, and a day is rewritten only once its late
+    deliveries amount to half its size.
+    """
+    stored = VersionedTable(
+        lake.spark,
+        lake.folder("tables", "readings"),
+        combine=lambda stored, new: current_versions(stored.unionByName(new)),
+        segment=F.unix_date(utc_date(F.col("timestamp"))),
+        slack=0.5,
     )
+    return MergedTable(stored, lambda deliveries: current_versions(reading_versions(deliveries)))
 
 
 def update_top_fastest(lake: Lake, deliveries: DataFrame, strict: bool = True) -> DataFrame:

@@ -1,42 +1,53 @@
 """A Parquet table that batches are merged into, and that a stop never leaves half updated."""
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.sources.files import Journal, OwnFolder, list_names
+from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.scope import NULL_FOLDER
-from fleetlake.sources.scratch import temporary_tables
-from fleetlake.sources.tables import write_partitioned
 
-# Takes the stored rows and the changes, and gives the rows to store instead.
+# Takes stored rows and changes, and gives the rows that stand for both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Each segment's folders: first its settled rows, then any changes that are not yet folded in.
+Segments = dict[str, list[str]]
+
 # How many versions stay readable, for queries that started before the latest merges.
 KEPT_VERSIONS = 3
 
-_WHOLE_TABLE = "all"
+# A segment is rewritten at the latest when this many batches of changes are waiting.
+MAX_WAITING = 16
 
 
 class VersionedTable:
-    """Each merge writes a new folder and then names it in a journal entry.
+    """A merge writes new folders and then names them in a journal entry. It takes one writer.
 
-    A table may be cut into segments by an integer expression, such as the day. A merge then reads
-    and writes only the segments that its changes fall into. It takes one writer at a time.
+    A table may be cut into segments by an integer expression, such as the day, so that a merge
+    touches only the segments that its changes fall into. With `slack`, a few late rows do not
+    even cost a segment's rewrite: changes wait beside it until they reach that share of its size,
+    and `read` combines them, in no particular order. Without slack, readers need just the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, segment: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Combine | None = None,
+        segment: Column | None = None,
+        slack: float = 0.0,
+    ):
         self._spark = spark
         self._path = path
+        self._combine = combine
         self._segment = segment
-        self._journal = Journal(spark, f"{path}/_versions")
-        self._own_folders: list[OwnFolder] = []
-        self._recent_versions: deque[dict[str, str]] = deque(maxlen=KEPT_VERSIONS)
+        self._slack = slack
+        self._journal = files.Journal(spark, f"{path}/_versions")
+        self._own_folders: list[files.OwnFolder] = []
+        self._recent_versions: deque[Segments] = deque(maxlen=KEPT_VERSIONS)
 
     def create(self, schema: StructType) -> "VersionedTable":
         """Start the table empty, unless it exists."""
@@ -57,65 +68,68 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         version = self._version()
-        return self._read(version, list(version["segments"]))
+        segments = version["segments"].values()
+        settled = self._scan(version, [folders[0] for folders in segments if len(folders) == 1])
+        unsettled = [folders for folders in segments if len(folders) > 1]
+        return settled.unionByName(self._fold(version, unsettled)) if unsettled else settled
 
-    def merge(self, changes: DataFrame, combine: Combine, position: Any = None) -> None:
-        """Store `combine(stored, changes)`, together with a new position if one is given."""
+    def merge(self, changes: DataFrame, position: Any = None) -> None:
+        """Combine the table with changes that hold each key once, and record a new position."""
         version = self._version()
-        folder = OwnFolder(self._spark, self._path, "rows")
         if self._segment is None:
-            combine(self._read(version, [_WHOLE_TABLE]), changes).write.parquet(folder.path)
-            segments = {_WHOLE_TABLE: folder.name}
+            folder = self._new_folder()
+            self._combine(self.read(), changes).write.parquet(folder.path)
+            segments = {"all": [folder.name]}
         else:
-            segments = self._merge_segments(version, changes, combine, folder)
+            segments = dict(version["segments"])
+            added = self._write_segments(changes)
+            segments |= {name: segments.get(name, []) + added[name] for name in added}
+            due = [segments.pop(name) for name in added if self._is_due(segments[name])]
+            if due:
+                segments |= self._write_segments(self._fold(version, due))
         position = version["position"] if position is None else position
         self._journal.add({**version, "segments": segments, "position": position})
-        self._own_folders.append(folder)
         self._recent_versions.append(segments)
         self._remove_superseded()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the changes, replacing the stored rows that have the same keys."""
-
-        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            return stored.alias("stored").join(new.alias("new"), same, "anti").unionByName(new)
-
-        with temporary_tables() as stage:
-            self.merge(stage(changes, "changes"), replace_rows)
-
     def _version(self) -> dict:
         version = self._journal.latest()
         if version is None:
             raise FileNotFoundError(f"there is no table at {self._path}")
         return version
 
-    def _read(self, version: dict, segments: Sequence[str]) -> DataFrame:
-        schema, stored = StructType.fromJson(version["schema"]), version["segments"]
-        folders = [f"{self._path}/{stored[name]}" for name in segments if name in stored]
-        if not folders:
+    def _scan(self, version: dict, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders)
-
-    def _merge_segments(
-        self, version: dict, changes: DataFrame, combine: Combine, folder: OwnFolder
-    ) -> dict[str, str]:
-        with temporary_tables() as stage:
-            changes = stage(changes, "changes")
-            numbers = changes.select(self._segment).distinct().collect()
-            touched = [f"segment={NULL_FOLDER if n is None else n}" for (n,) in numbers]
-            merged = combine(self._read(version, touched), changes)
-            by_segment = merged.withColumn("segment", self._segment).hint("rebalance", "segment")
-            write_partitioned(by_segment, folder.path, ["segment"], "append")
-        written = set(list_names(self._spark, folder.path)).intersection(touched)
-        kept = {name: path for name, path in version["segments"].items() if name not in touched}
-        return kept | {name: f"{folder.name}/{name}" for name in written}
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _fold(self, version: dict, segments: Sequence[list[str]]) -> DataFrame:
+        settled = self._scan(version, [folders[0] for folders in segments])
+        waiting = self._scan(version, [folder for folders in segments for folder in folders[1:]])
+        return self._combine(settled, waiting)
+
+    def _is_due(self, folders: list[str]) -> bool:
+        settled, *waiting = [files.size(self._spark, f"{self._path}/{name}") for name in folders]
+        return len(waiting) >= MAX_WAITING or sum(waiting) > self._slack * settled
+
+    def _new_folder(self) -> files.OwnFolder:
+        self._own_folders.append(files.OwnFolder(self._spark, self._path, "rows"))
+        return self._own_folders[-1]
+
+    def _write_segments(self, rows: DataFrame) -> Segments:
+        folder = self._new_folder()
+        rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder.path)
+        names = files.list_names(self._spark, folder.path)
+        return {name: [f"{folder.name}/{name}"] for name in names if name.startswith("segment=")}
 
     def _remove_superseded(self) -> None:
         in_use = {
-            path.partition("/")[0]
+            folder.partition("/")[0]
             for segments in self._recent_versions
-            for path in segments.values()
+            for folders in segments.values()
+            for folder in folders
         }
         for folder in self._own_folders:
             if folder.name not in in_use:

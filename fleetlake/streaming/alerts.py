@@ -116,12 +116,12 @@ def _correlate(
     """`find` alerts among each batch's events and the earlier events within reach of them."""
     ledger = Ledger(lake.folder("ledgers", name), reach_ms)
     day = F.unix_date(utc_date(F.col(alert_time)))
-    table = VersionedTable(lake.spark, lake.folder("alerts", name), segment=day)
+    table = VersionedTable(lake.spark, lake.folder("alerts", name), combine, segment=day)
     table.create(find(collapse(empty_table(lake.spark, stream.schema))).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events = ledger.record(collapse(batch), batch_id)
-        table.merge(find(events.unionByName(ledger.earlier_near(events, batch_id))), combine)
+        table.merge(find(events.unionByName(ledger.earlier_near(events, batch_id))))
 
     writer = stream.writeStream.foreachBatch(on_batch)
     return StreamJob([start(lake, name, writer, interval)], table.read)
@@ -135,31 +135,23 @@ def silence_alerts(
 ) -> StreamJob:
     """Keep an alert for each time a vehicle sent nothing for too long; an open one has no end.
 
-    The clock is the latest arrival of any message. The table holds each vehicle's spans of contact,
-    so a delivery that is processed out of order shortens, splits or withdraws an alert.
+    The table holds each vehicle's spans of contact, so a delivery that is processed out of order
+    shortens, splits or withdraws an alert.
     """
-    arrivals = deliveries.select("vin", "received_at")
 
-    def fused(spans: DataFrame, now_micros: int | None) -> DataFrame:
-        now = F.timestamp_micros(F.lit(now_micros).cast("long"))
-        return incidents.join_spans(spans, now, silence_ms)
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return incidents.join_spans(stored.select(*new.columns).unionByName(new), silence_ms)
 
-    table = VersionedTable(lake.spark, lake.folder("alerts", "silences"))
+    arrivals = deliveries.select("vin", "received_at")
     no_spans = incidents.contact_spans(empty_table(lake.spark, arrivals.schema))
-    table.create(fused(no_spans, None).schema)
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        clock = F.greatest(F.unix_micros(F.max("received_at")), F.lit(table.position))
-        (now,) = batch.agg(clock).first()
-        table.merge(
-            incidents.contact_spans(batch, silence_ms),
-            lambda stored, new: fused(stored.select(*new.columns).unionByName(new), now),
-            position=now,
-        )
+    table = VersionedTable(lake.spark, lake.folder("alerts", "silences"), combine)
+    table.create(combine(no_spans, no_spans).schema)
 
     def read_alerts() -> DataFrame:
         silences = table.read().where("silent").select("vin", "last_heard", "heard_again")
         return silences.toDF("vin", "silent_from", "silent_until")
 
-    writer = arrivals.writeStream.foreachBatch(on_batch)
+    writer = arrivals.writeStream.foreachBatch(
+        lambda batch, _batch_id: table.merge(incidents.contact_spans(batch, silence_ms))
+    )
     return StreamJob([start(lake, "silences", writer, interval)], read_alerts)

@@ -1,16 +1,20 @@
 """Reports that are kept live. Each is a versioned table under the lake's `live` folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import labelled_partition
 from fleetlake.operators.cleaning import clean, with_partition
-from fleetlake.operators.fastest import TOP_K, fastest_per_hour, merge_fastest
+from fleetlake.operators.fastest import TOP_K, merge_fastest, ranked_per_hour
+from fleetlake.operators.joins import join_with_nulls
 from fleetlake.operators.profiling import feed_violations
 from fleetlake.operators.state import plain_states, summary_aggregates
 from fleetlake.plans.lake import Lake
-from fleetlake.schemas import PARTITION, TOP_FASTEST
+from fleetlake.schemas import PARTITION, SILVER
 from fleetlake.sources.literal import empty_table
+from fleetlake.sources.scratch import temporary_tables
 from fleetlake.sources.versioned import VersionedTable
 from fleetlake.streaming.runner import StreamJob, start
 
@@ -22,12 +26,13 @@ def live_last_state(lake: Lake, deliveries: DataFrame, interval: str | None = No
         .groupBy("vin")
         .agg(*summary_aggregates(), F.count("*").alias("messages"))
     )
-    states = plain_states(summaries)
-    table = VersionedTable(lake.spark, lake.folder("live", "last_state")).create(states.schema)
-    writer = states.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _batch_id: table.upsert(changed, ["vin"])
-    )
-    return StreamJob([start(lake, "last_state", writer, interval)], table.read)
+    return _keep_aggregate(lake, "last_state", plain_states(summaries), ["vin"], interval)
+
+
+def live_feed_quality(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
+    """Keep the counts of faulty messages per hour of receipt."""
+    hour = ["received_date", "received_hour"]
+    return _keep_aggregate(lake, "feed_quality", feed_violations(deliveries), hour, interval)
 
 
 def live_top_fastest(
@@ -37,24 +42,33 @@ def live_top_fastest(
 
     The list is all the state there is. A batch rewrites only the dates that it touches.
     """
-    day = F.unix_date(labelled_partition(F.col("date_hour"))["date"])
-    nothing = empty_table(lake.spark, TOP_FASTEST)
-    table = VersionedTable(lake.spark, lake.folder("live", "top_fastest"), segment=day)
-    table.create(merge_fastest(nothing, nothing).schema)
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(fastest_per_hour(batch, k), lambda old, new: merge_fastest(old, new, k))
-
+    table = VersionedTable(
+        lake.spark,
+        lake.folder("live", "top_fastest"),
+        combine=lambda stored, new: merge_fastest(stored, new, k),
+        segment=F.unix_date(labelled_partition(F.col("date_hour"))["date"]),
+    ).create(ranked_per_hour(empty_table(lake.spark, SILVER)).schema)
     dated = clean(with_partition(deliveries)).dropna(subset="date")
-    writer = dated.select("vin", "velocity", *PARTITION).writeStream.foreachBatch(on_batch)
+    writer = dated.select("vin", "velocity", *PARTITION).writeStream.foreachBatch(
+        lambda batch, _batch_id: table.merge(ranked_per_hour(batch, k))
+    )
     return StreamJob([start(lake, "top_fastest", writer, interval)], table.read)
 
 
-def live_feed_quality(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
-    """Keep the counts of faulty messages per hour of receipt."""
-    counts = feed_violations(deliveries)
-    table = VersionedTable(lake.spark, lake.folder("live", "feed_quality")).create(counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _batch_id: table.upsert(changed, ["received_date", "received_hour"])
-    )
-    return StreamJob([start(lake, "feed_quality", writer, interval)], table.read)
+def _keep_aggregate(
+    lake: Lake, name: str, aggregate: DataFrame, keys: Sequence[str], interval: str | None
+) -> StreamJob:
+    """Mirror a streaming aggregate in a table. A changed row replaces the stored one whole."""
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return join_with_nulls(stored, changed, keys, "anti").unionByName(changed)
+
+    table = VersionedTable(lake.spark, lake.folder("live", name), upsert).create(aggregate.schema)
+
+    def on_batch(changed: DataFrame, _batch_id: int) -> None:
+        # The upsert reads the changes twice, and the state must be updated only once.
+        with temporary_tables() as stage:
+            table.merge(stage(changed, "changes"))
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(on_batch)
+    return StreamJob([start(lake, name, writer, interval)], table.read)
