@@ -1,5 +1,7 @@
 """Rebuilding parts of silver: those that new arrivals touch, or those that operators ask for."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from fleetlake.sources.files import Journal
 from fleetlake.sources.scope import DATE_FORMAT, Scope
 from fleetlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def backfill_arrivals(lake: Lake) -> DataFrame:
     """Rebuild the silver partitions that have gained messages since this job last ran.
@@ -38,6 +42,7 @@ def backfill_arrivals(lake: Lake) -> DataFrame:
     if partitions:
         rebuild_scopes(lake, partitions)
         progress.add({"received_until_micros": max(latest for _, _, latest in touched)})
+    log.info("rebuilt %d silver partitions for new arrivals", len(partitions))
     return (
         before.unionByName(vehicle_rows("after"), allowMissingColumns=True)
         .groupBy(*PARTITION, "vin")

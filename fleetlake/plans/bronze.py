@@ -11,7 +11,7 @@ from fleetlake.operators.cleaning import with_partition
 from fleetlake.operators.duplicates import first_deliveries, unseen_messages
 from fleetlake.operators.ingest import accepted_messages, failed_runs
 from fleetlake.plans.lake import Lake
-from fleetlake.sources.layer import Layer
+from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.scope import partitions_of
 from fleetlake.sources.scratch import Stage, materialize
 from fleetlake.sources.service import FetchPlan, ResponseSource
@@ -53,8 +53,9 @@ def ingest(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) ->
     fetch = fetch_messages(lake, source, plan)
     hours = F.collect_set(hour_number(F.col("date"), F.col("hour")))
     written = Observation()
+    # Counted after the shuffle, in the writing tasks, a row counts once even if stages are retried.
     lake.bronze.append(
-        with_partition(fetch.messages).observe(
+        gather_partitions(with_partition(fetch.messages)).observe(
             written, F.count("*").alias("rows"), F.size(hours).alias("partitions")
         )
     )
@@ -65,7 +66,7 @@ def ingest(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) ->
 
 def load_deliveries(lake: Lake, deliveries: DataFrame) -> None:
     """Append messages that a collector has already received, such as an archive, to bronze."""
-    lake.bronze.append(with_partition(deliveries))
+    lake.bronze.append(gather_partitions(with_partition(deliveries)))
 
 
 def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materialize) -> DataFrame:
@@ -81,5 +82,5 @@ def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materia
     stored = layer.read(partitions_of(incoming))
     if not stored.isEmpty():
         incoming = stage(unseen_messages(incoming, stored), "unseen")
-    layer.append(incoming)
+    layer.append(gather_partitions(incoming))
     return incoming

@@ -22,7 +22,11 @@ def gather_partitions(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layer:
-    """Reads and writes `path/date=YYYY-MM-DD/hour=H/`. It takes one writer at a time."""
+    """Reads and writes `path/date=YYYY-MM-DD/hour=H/`. It takes one writer at a time.
+
+    Writes do not shuffle, because rows read from a layer already come partition by partition. Pass
+    any other rows through `gather_partitions` first.
+    """
 
     spark: SparkSession
     path: str
@@ -50,14 +54,10 @@ class Layer:
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files. Earlier files stay as they are."""
         self._prepare_write()
-        self._write(gather_partitions(rows), "append")
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and leave all others alone.
-
-        This does not shuffle: rows read from another layer already come partition by partition.
-        Pass any other rows through `gather_partitions` first.
-        """
+        """Replace the partitions that occur in `rows` and leave all others alone."""
         self._prepare_write()
         self._write(rows, "replace")
 

@@ -59,3 +59,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result is what the statement gives."""
     assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs for the rows, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
