@@ -11,6 +11,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A key that no body can anticipate.
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
+# The types of a variant that was sent as an integer, within 64 bits or beyond.
+_INTEGER = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))"
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -51,8 +54,8 @@ def element_fields(element: Column, schema: StructType) -> list[Column]:
     for field in schema:
         value = element[field.name]
         if field.dataType == StringType():
-            fits = F.schema_of_variant(value).isin("STRING", "BIGINT")
-            value = F.when(fits, value.cast("string"))
+            sent_as = F.schema_of_variant(value)
+            value = F.when((sent_as == "STRING") | sent_as.rlike(_INTEGER), value.cast("string"))
         columns.append(value.alias(field.name))
     return columns
 

@@ -42,6 +42,8 @@ def _log_velocity() -> Column:
 def _gearing_offsets(counts: DataFrame) -> DataFrame:
     """An `offset` per manufacturer (with a null model), and a further one per model."""
     n = F.col("count")
+    # The lowest and the highest gear are open-ended, so their speeds say little about gearing.
+    counts = counts.where(F.col("known_gear").between(2, len(FORWARD_GEARS) - 1))
     fleet = counts.groupBy("known_gear").agg((F.sum(_log_velocity() * n) / F.sum(n)).alias("usual"))
     models = (
         counts.dropna(subset="manufacturer")

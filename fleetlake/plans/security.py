@@ -42,7 +42,7 @@ def purge_hostile(lake: Lake, scan: InjectionScan = STANDARD_SCAN) -> int:
     silver.recover()
     found = (
         silver.read()
-        .select(*PARTITION, hostile.alias("hostile"), F.col("_metadata.file_path").alias("file"))
+        .select(*PARTITION, hostile.alias("hostile"), F.input_file_name().alias("file"))
         .where("hostile")
         .groupBy(*PARTITION)
         .agg(F.count("*").alias("rows"), F.max(F.xxhash64("file")).alias("files"))

@@ -7,7 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NoReturn, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,11 +75,15 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+def _refuse_constant(name: str) -> NoReturn:
+    raise ValueError(f"{name} is not JSON")
+
+
 def _is_page(status_code: int | None, body: str | None) -> bool:
     if status_code is None or status_code >= 400 or body is None:
         return False
     try:
-        page = json.loads(body)
+        page = json.loads(body, parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return False
     return isinstance(page, list) and all(isinstance(element, dict) for element in page)

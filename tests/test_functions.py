@@ -26,7 +26,7 @@ def test_spaces_are_the_unicode_space_separators():
     assert list(text.SPACES) == [c for c in characters if unicodedata.category(c) == "Zs"]
 
 
-def test_trimming_takes_spaces_but_not_tabs():
+def test_trimming_takes_spaces_but_not_tabs(spark):
     cases = {
         " Make  One ": "Make  One",
         f" {WIDE_SPACE} Öl{NO_BREAK_SPACE}": "Öl",
@@ -37,12 +37,12 @@ def test_trimming_takes_spaces_but_not_tabs():
     assert evaluate(spark, text.trim_spaces, cases) == cases
 
 
-def test_blank_is_never_null():
+def test_blank_is_never_null(spark):
     cases = {None: True, "": True, NO_BREAK_SPACE: True, "\t": False, " V": False, "é": False}
     assert evaluate(spark, text.is_blank, cases) == cases
 
 
-def test_gears():
+def test_gears(spark):
     cases = {
         **dict.fromkeys(["REVERSE", f" reverse{NO_BREAK_SPACE}", "-1", "-0.5"], -1),
         **dict.fromkeys(["Neutral", "0", "0e99", "1e-999999999", "0.49999999999999999999"], 0),
@@ -55,7 +55,7 @@ def test_gears():
     assert evaluate(spark, gear_number, cases) == cases
 
 
-def test_partitions_are_utc_and_end_at_the_limits_of_the_calendar():
+def test_partitions_are_utc_and_end_at_the_limits_of_the_calendar(spark):
     cases = {
         T0: (dt.date(2026, 3, 16), 17),
         1_773_705_599_999: (dt.date(2026, 3, 16), 23),
