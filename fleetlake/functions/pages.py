@@ -14,7 +14,8 @@ _END_MARK = f"end_{uuid.uuid4().hex}"
 # The types of a variant that was sent as an integer, within 64 bits or beyond.
 _INTEGER = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))"
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# A JSON string, of which all but the opening quote is captured.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
 def page_size(body: Column) -> Column:

@@ -53,14 +53,14 @@ def payload_shapes(messages: DataFrame, columns: Sequence[str] = TEXT_FIELDS) ->
     payload, words = F.col("payload"), F.col("words")
     values = (
         messages.select(F.explode(F.array(*columns)).alias("payload"))
-        .where(payload.rlike("[^A-Za-z0-9]"))
         .groupBy(payload)
         .agg(F.count("*").alias("occurrences"))
     )
+    # Most distinct values are vins, and a single word needs no closer look.
+    text = F.when(payload.rlike(r"\W"), _undisguised(payload))
     # Going through a generator keeps the filter below from being pushed down to every message.
     reading = F.struct(
-        _first_uses(_undisguised(payload), _WORD).alias("words"),
-        is_injection(payload).alias("detected"),
+        _first_uses(text, _WORD).alias("words"), is_injection(payload).alias("detected")
     )
     shape = F.when(F.size(words) > 0, words).otherwise(_first_uses(payload, _SIGN))
     return (

@@ -1,16 +1,14 @@
 """A model of the forward gear, to fill in gears that are missing or unreadable.
 
 Vehicle types differ mainly in gearing: a long-geared one shifts at proportionally higher speeds.
-So each type gets an offset in log velocity, and one decision tree learns the shift points from the
-velocities with that offset removed. Rare types lean on their manufacturer, and rare manufacturers
+So each type gets an offset in log velocity, and the whole fleet shares five shift points on the
+velocities with that offset removed. Rare models lean on their manufacturer, and rare manufacturers
 on the fleet.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import identified, with_trimmed_manufacturer
@@ -18,12 +16,15 @@ from fleetlake.sources import files
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import store_table
 
-FORWARD_GEARS = ("1", "2", "3", "4", "5", "6")
+TOP_GEAR = 6
 
 # An offset starts from the one above it, which weighs as much as this many messages.
 MAKER_PRIOR_WEIGHT = 5
 MODEL_PRIOR_WEIGHT = 200
 
+# Shift points are looked for in steps of about 1% of the velocity.
+STEPS_PER_LOG_UNIT = 100
+
 _TYPE = ["manufacturer", "model"]
 _OFFSET_SCHEMA = "manufacturer string, model string, offset double"
 
@@ -32,7 +33,8 @@ def with_known_gear(deliveries: DataFrame) -> DataFrame:
     """The moving messages, with `known_gear` where a forward gear is given as exactly its digit."""
     moving = with_trimmed_manufacturer(identified(deliveries).where(F.col("velocity") > 0))
     gear = F.col("gearPosition")
-    return moving.withColumn("known_gear", F.when(gear.isin(*FORWARD_GEARS), gear.try_cast("int")))
+    is_forward = gear.isin([str(number) for number in range(1, TOP_GEAR + 1)])
+    return moving.withColumn("known_gear", F.when(is_forward, gear.try_cast("int")))
 
 
 def _log_velocity() -> Column:
@@ -43,7 +45,7 @@ def _gearing_offsets(counts: DataFrame) -> DataFrame:
     """An `offset` per manufacturer (with a null model), and a further one per model."""
     n = F.col("count")
     # The lowest and the highest gear are open-ended, so their speeds say little about gearing.
-    counts = counts.where(F.col("known_gear").between(2, len(FORWARD_GEARS) - 1))
+    counts = counts.where(F.col("known_gear").between(2, TOP_GEAR - 1))
     fleet = counts.groupBy("known_gear").agg((F.sum(_log_velocity() * n) / F.sum(n)).alias("usual"))
     models = (
         counts.dropna(subset="manufacturer")
@@ -63,7 +65,8 @@ def _gearing_offsets(counts: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+def _with_step(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add `step`: the velocity on a log scale that is the same for all vehicle types."""
     of_maker = F.col("model").isNull()
     makers = offsets.where(of_maker).select("manufacturer", F.col("offset").alias("maker_offset"))
     models = offsets.where(~of_maker).withColumnRenamed("offset", "model_offset")
@@ -72,16 +75,32 @@ def _with_features(rows: DataFrame, offsets: DataFrame) -> DataFrame:
         rows.join(makers, "manufacturer", "left")
         .join(models, _TYPE, "left")
         .fillna(0.0, ["maker_offset", "model_offset"])
-        .withColumn("features", array_to_vector(F.array(geared)))
+        .withColumn("step", F.floor(geared * STEPS_PER_LOG_UNIT))
+    )
+
+
+def _shift_points(counts: DataFrame) -> list[int]:
+    """For each gear but the top one, the last step in it that misplaces the fewest messages."""
+    gear, n = F.col("gear"), F.col("count")
+    gain = F.when(F.col("known_gear") <= gear, n).otherwise(-n)
+    best = (
+        counts.withColumn("gear", F.explode(F.lit(list(range(1, TOP_GEAR)))))
+        .groupBy(gear, "step")
+        .agg(F.sum(gain).alias("gain"))
+        .withColumn("gain", F.sum("gain").over(Window.partitionBy(gear).orderBy("step")))
+        .groupBy(gear)
+        .agg(F.max(F.struct("gain", "step")))
     )
+    # Where every step loses, the vehicles are beyond this gear from the slowest step on.
+    return sorted(step if gain > 0 else step - 1 for _, (gain, step) in best.collect())
 
 
 @dataclass(frozen=True)
 class GearModel:
-    """Predicts from `velocity`, `manufacturer` and `model`. Without a tree it predicts null."""
+    """Predicts from `velocity`, `manufacturer` and `model`; null if it had nothing to learn from."""
 
     offsets: DataFrame
-    tree: DecisionTreeClassificationModel | None
+    shift_points: list[int]
 
     @classmethod
     def train(cls, messages: DataFrame, path: str) -> "GearModel":
@@ -89,35 +108,23 @@ class GearModel:
         alike = messages.dropna(subset="known_gear").groupBy(*_TYPE, "velocity", "known_gear")
         counts = materialize(alike.count(), "gear-counts")
         offsets = store_table(_gearing_offsets(counts), f"{path}/offsets")
-        tree = None
-        if not counts.isEmpty():
-            learner = DecisionTreeClassifier(
-                labelCol="known_gear",
-                weightCol="count",
-                maxDepth=5,
-                maxBins=256,
-                minWeightFractionPerNode=0.005,
-                seed=1,
-            )
-            tree = learner.fit(_with_features(counts, offsets))
-            tree.save(f"{path}/tree")
-        files.create_json(counts.sparkSession, f"{path}/model.json", {"trained": tree is not None})
-        return cls(offsets, tree)
+        shift_points = _shift_points(_with_step(counts, offsets))
+        files.create_json(counts.sparkSession, f"{path}/shift_points.json", shift_points)
+        return cls(offsets, shift_points)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GearModel":
         """The model that `train` stored."""
-        trained = files.read_json(spark, f"{path}/model.json")["trained"]
-        tree = DecisionTreeClassificationModel.load(f"{path}/tree") if trained else None
-        return cls(spark.read.schema(_OFFSET_SCHEMA).parquet(f"{path}/offsets"), tree)
+        offsets = spark.read.schema(_OFFSET_SCHEMA).parquet(f"{path}/offsets")
+        return cls(offsets, files.read_json(spark, f"{path}/shift_points.json"))
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add `predicted_gear`, also for types that are null or were never seen."""
-        if self.tree is None:
-            return messages.withColumn("predicted_gear", F.lit(None).cast("int"))
-        predictions = self.tree.transform(_with_features(messages, self.offsets))
-        gear = F.col("prediction").cast("int")
-        return predictions.select(*messages.columns, gear.alias("predicted_gear"))
+        shifts = [(F.col("step") > point).cast("int") for point in self.shift_points]
+        gear = sum(shifts, F.lit(1)) if shifts else F.lit(None).cast("int")
+        return _with_step(messages, self.offsets).select(
+            *messages.columns, gear.alias("predicted_gear")
+        )
 
 
 def gear_accuracy(predicted: DataFrame) -> float | None:

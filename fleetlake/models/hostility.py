@@ -8,14 +8,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import ascii_upper
 from fleetlake.sources import files
 from fleetlake.sources.scratch import materialize
 
 FEATURES = 2**14
 
-# A URL escape, a word, a number, or any other single sign.
-_TOKEN = r"%[0-9A-F]{2}|\p{L}++|[0-9]++|[^\s\p{Z}]"
+# Digits that are not part of a URL escape.
+_NUMBER = r"[0-9](?<!%.|%..)[0-9]*+"
+
+# A URL escape, a word, or any other single sign.
+_TOKEN = r"%[0-9a-f]{2}|\p{L}++|[^\s\p{Z}]"
 
 
 def _with_features(values: DataFrame) -> DataFrame:
@@ -23,19 +25,14 @@ def _with_features(values: DataFrame) -> DataFrame:
 
     Case and the digits of numbers are dropped, since an attacker varies them freely.
     """
-    text = ascii_upper(F.coalesce("field_value", F.lit("")))
-    tokens = F.transform(
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0),
-        lambda token: F.when(F.ascii(token).between(ord("0"), ord("9")), "0").otherwise(token),
-    )
-    pairs = F.zip_with(
-        F.array_prepend("tokens", "^"), "tokens", lambda a, b: F.concat_ws(" ", a, b, F.lit(""))
-    )
-    terms = values.withColumn("tokens", tokens).withColumn(
-        "terms", F.concat("tokens", pairs, F.array(F.concat_ws(":", "field_name", F.lit(""))))
+    text = F.regexp_replace(F.lower(F.coalesce("field_value", F.lit(""))), _NUMBER, "0")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    name = F.concat_ws("", "field_name", F.lit(":"))
+    paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(
+        values.withColumn("tokens", F.array_prepend(tokens, name))
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(terms)
+    return hashing.transform(paired.withColumn("terms", F.concat("tokens", "pairs")))
 
 
 @dataclass(frozen=True)

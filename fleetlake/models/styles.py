@@ -32,19 +32,15 @@ def driving_habits(silver: DataFrame) -> DataFrame:
     )
 
 
-def assign_styles(habits: DataFrame, styles: int = 4, starts: int = 3) -> DataFrame:
-    """Add each vehicle's `style`, numbered from the slowest, by k-means.
-
-    One start can settle on a poor split, so the best of several is kept.
-    """
+def assign_styles(habits: DataFrame, styles: int = 4) -> DataFrame:
+    """Add each vehicle's `style`, found by k-means and numbered from the slowest."""
     habits = materialize(habits, "habits")
     if habits.isEmpty():
         return habits.withColumn("style", F.lit(0))
     mean, spread = F.col("mean_velocity"), F.col("velocity_spread")
     points = habits.select(array_to_vector(F.array(mean, spread)).alias("features"))
-    fits = [KMeans(k=styles, seed=seed, maxIter=30, tol=0.1).fit(points) for seed in range(starts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    model = KMeans(k=styles, seed=1, maxIter=30, tol=0.1).fit(points)
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
     choices = [
         F.struct(F.hypot(mean - x, spread - y).alias("distance"), F.lit(style).alias("style"))
         for style, (x, y) in enumerate(centres)

@@ -29,9 +29,10 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     while True:
         leaders.append(materialize(_choose_leaders(edges, seed=len(leaders)), "leaders"))
         edges = materialize(_contract(edges, leaders[-1]), "edges")
-        if edges.count() <= finish_edges:
+        remaining = edges.count()
+        if remaining <= finish_edges:
             break
-    labels = _finish(edges)
+    labels = _finish(edges) if remaining else leaders.pop()
     for earlier in reversed(leaders):
         later = labels.toDF("leader", "final")
         labels = earlier.join(later, "leader", "left").select(

@@ -30,6 +30,7 @@ def daily_velocity_sketches(deliveries: DataFrame) -> DataFrame:
 
 def running_thresholds(sketches: DataFrame) -> DataFrame:
     """The velocity threshold as of each day, from the daily sketches alone."""
+    # One task is enough here: there is a single row per day.
     so_far = Window.orderBy("received_date")
     merged = sketches.withColumn("sketch", F.kll_merge_agg_bigint("sketch", KLL_SIZE).over(so_far))
     p95 = F.kll_sketch_get_quantile_bigint("sketch", F.lit(QUANTILE)).cast("double")

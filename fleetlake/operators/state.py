@@ -31,34 +31,35 @@ def _report(signal: str, *order: Column | str) -> Column:
     return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
 
 
-def summary_aggregates(
-    states: Sequence[str] = STATES, untimed: Column | None = None
-) -> list[Column]:
-    """The aggregates that make a state summary. A report without a timestamp counts as latest."""
+def summary_columns(states: Sequence[str] = STATES, untimed: Column | None = None) -> list[Column]:
+    """A single message as a state summary. A report without a timestamp counts as the latest."""
     untimed = F.col("timestamp").isNull() if untimed is None else untimed
     order = untimed.alias("untimed"), F.when(~untimed, F.col("timestamp")).alias("timestamp")
     return [
-        F.max("timestamp").alias("last_reported_timestamp"),
-        *[F.max(_report(state, *order)).alias(state) for state in states],
+        F.col("timestamp").alias("last_reported_timestamp"),
+        *[_report(state, *order).alias(state) for state in states],
     ]
 
 
-def state_summaries(
+def partial_summaries(
     silver: DataFrame, states: Sequence[str] = STATES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """A mergeable summary of each vehicle's messages, separately for each value of `by`."""
-    # Aggregating structs needs a sort. Hashing down to a row per combination of states first
-    # leaves little to be sorted.
+    """A few state summaries per vehicle and value of `by`: one per combination of states.
+
+    Merging summaries needs a sort, as they are structs. This step only hashes, and leaves little
+    to be sorted.
+    """
     combinations = silver.groupBy("vin", *by, *states).agg(
         F.max("timestamp").alias("timestamp"), F.max(F.col("timestamp").isNull()).alias("untimed")
     )
-    return combinations.groupBy("vin", *by).agg(*summary_aggregates(states, F.col("untimed")))
+    return combinations.select("vin", *by, *summary_columns(states, F.col("untimed")))
 
 
-def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Two sets of state summaries as one, with a row per vehicle."""
-    merged = [F.max(column).alias(column) for column in SUMMARY]
-    return stored.unionByName(new).groupBy("vin").agg(*merged)
+def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Any number of state summaries as one per vehicle and value of `by`."""
+    keys = ["vin", *by]
+    merged = [F.max(name).alias(name) for name in summaries.columns if name not in keys]
+    return summaries.groupBy(*keys).agg(*merged)
 
 
 def plain_states(summaries: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
@@ -68,7 +69,7 @@ def plain_states(summaries: DataFrame, states: Sequence[str] = STATES) -> DataFr
 
 def last_state(silver: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     """Each vehicle's last report time and last known states, by default of door and wipers."""
-    return plain_states(state_summaries(silver, states), states)
+    return plain_states(merge_summaries(partial_summaries(silver, states)), states)
 
 
 def last_signals(silver: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def daily_snapshots(bronze: DataFrame) -> DataFrame:
     Messages are summarised once per vehicle and day, so the history is not reread for each day.
     """
     bronze = bronze.withColumn("day", received_date())
-    daily = state_summaries(clean(bronze, keep=["day"]), by=["day"])
+    daily = merge_summaries(partial_summaries(clean(bronze, keep=["day"]), by=["day"]), by=["day"])
     so_far = Window.partitionBy("vin").orderBy("day")
     standing = daily.withColumns(
         {

@@ -75,12 +75,12 @@ def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materia
     Only the partitions that the deliveries fall into are read. Repeating a merge, or one that
     stopped halfway, doubles nothing.
     """
-    incoming = stage(
-        first_deliveries(with_partition(deliveries).select(*layer.schema.names)), "incoming"
-    )
+    incoming = first_deliveries(with_partition(deliveries).select(*layer.schema.names))
+    if not layer.exists:
+        layer.append(gather_partitions(incoming))
+        return layer.read()
     layer.recover()
-    stored = layer.read(partitions_of(incoming))
-    if not stored.isEmpty():
-        incoming = stage(unseen_messages(incoming, stored), "unseen")
-    layer.append(gather_partitions(incoming))
-    return incoming
+    incoming = stage(incoming, "incoming")
+    unseen = stage(unseen_messages(incoming, layer.read(partitions_of(incoming))), "unseen")
+    layer.append(gather_partitions(unseen))
+    return unseen

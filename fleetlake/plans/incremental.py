@@ -15,7 +15,7 @@ from fleetlake.functions.clock import received_date, received_on, utc_date
 from fleetlake.operators.cleaning import clean, with_partition
 from fleetlake.operators.duplicates import current_versions, reading_versions
 from fleetlake.operators.fastest import fastest_per_hour, list_changes, merge_fastest
-from fleetlake.operators.state import merge_summaries, state_summaries
+from fleetlake.operators.state import merge_summaries, partial_summaries
 from fleetlake.plans.gold import TOP_FASTEST_REPORT, publish_top_fastest
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import DELIVERY
@@ -62,10 +62,12 @@ class MergedTable:
 
 def last_state_table(lake: Lake) -> MergedTable:
     """A state summary per vehicle, which `plain_states` turns into the last-state report."""
-    return MergedTable(
-        VersionedTable(lake.spark, lake.folder("tables", "last_state"), merge_summaries),
-        lambda deliveries: state_summaries(clean(with_partition(deliveries))),
+    stored = VersionedTable(
+        lake.spark,
+        lake.folder("tables", "last_state"),
+        combine=lambda old, new: merge_summaries(old.unionByName(new)),
     )
+    return MergedTable(stored, lambda batch: partial_summaries(clean(with_partition(batch))))
 
 
 def readings_table(lake: Lake) -> MergedTable:
@@ -77,11 +79,11 @@ def readings_table(lake: Lake) -> MergedTable:
     stored = VersionedTable(
         lake.spark,
         lake.folder("tables", "readings"),
-        combine=lambda stored, new: current_versions(stored.unionByName(new)),
+        combine=lambda old, new: current_versions(old.unionByName(new)),
         segment=F.unix_date(utc_date(F.col("timestamp"))),
         slack=0.5,
     )
-    return MergedTable(stored, lambda deliveries: current_versions(reading_versions(deliveries)))
+    return MergedTable(stored, lambda batch: current_versions(reading_versions(batch)))
 
 
 def update_top_fastest(lake: Lake, deliveries: DataFrame, strict: bool = True) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import datetime as dt
 import logging
-import operator
-from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from fleetlake.plans.gold import Report, ReportOutcome, publish
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import PARTITION
 from fleetlake.sources.scope import Scope
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import store_table
 
 log = logging.getLogger(__name__)
@@ -40,23 +39,17 @@ def purge_hostile(lake: Lake, scan: InjectionScan = STANDARD_SCAN) -> int:
     """
     silver, hostile = lake.silver, scan.is_hostile()
     silver.recover()
-    found = (
-        silver.read()
-        .select(*PARTITION, hostile.alias("hostile"), F.input_file_name().alias("file"))
-        .where("hostile")
-        .groupBy(*PARTITION)
-        .agg(F.count("*").alias("rows"), F.max(F.xxhash64("file")).alias("files"))
-        .collect()
-    )
+    hits = materialize(silver.read().withColumn("file", F.input_file_name()).where(hostile), "hits")
+    found = hits.groupBy(*PARTITION).agg(F.count("*"), F.max(F.xxhash64("file"))).collect()
     if not found:
         return 0
-    partitions = [Scope.of_partition(row.date, row.hour) for row in found]
-    rows = silver.read(partitions)
+    dates, hours, counts, file_hashes = zip(*found)
     # Named after the files that the rows come from, so a retry overwrites its own first attempt.
-    purge_id = reduce(operator.xor, [row.files for row in found]) % 2**63
+    purge_id = sum(file_hashes) % 2**63
     quarantine = lake.folder("quarantine", "hostile", f"purge={purge_id}")
-    store_table(rows.where(hostile).hint("rebalance"), quarantine)
-    silver.rewrite(partitions, rows.where(~hostile))
-    removed = sum(row.rows for row in found)
+    store_table(hits.drop("file").hint("rebalance"), quarantine)
+    partitions = list(map(Scope.of_partition, dates, hours))
+    silver.rewrite(partitions, silver.read(partitions).where(~hostile))
+    removed = sum(counts)
     log.info("purged %d rows from %d partitions", removed, len(partitions))
     return removed

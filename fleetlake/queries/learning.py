@@ -9,6 +9,7 @@ from fleetlake.models import behaviour, families, styles, volume
 from fleetlake.models.gearbox import GearModel, gear_accuracy, with_known_gear
 from fleetlake.models.hostility import HostilityModel, precision_and_recall
 from fleetlake.queries import inputs
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import read_table, store_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,9 @@ def injection_classifier(
     )
     model_path = model_path or inputs.empty_lake(spark).folder("models", "hostility")
     scored = HostilityModel.train(training, model_path).score(held_out)
-    log.info("saved %s: held-out precision %s, recall %s", model_path, *precision_and_recall(scored))
+    scored = materialize(scored.drop("field_value"), "scores")
+    precision, recall = precision_and_recall(scored)
+    log.info("saved %s: held-out precision %s, recall %s", model_path, precision, recall)
     return scored.select("review_id", "score", "predicted_hostile")
 
 

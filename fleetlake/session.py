@@ -18,8 +18,6 @@ PARTITIONED_WRITE_SETTINGS = {
     # A small batch can touch hundreds of folders. Opening their files is then the cost, so the
     # batch must not be coalesced into one task for having few bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # A busy partition is split into tasks of this size, which gives files of about 100 MB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Unlike the default INT96, this type has min/max statistics, so that a search for new
     # arrivals skips old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

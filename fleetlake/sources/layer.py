@@ -32,6 +32,11 @@ class Layer:
     path: str
     schema: StructType
 
+    @property
+    def exists(self) -> bool:
+        """Whether the layer has ever been written to."""
+        return files.exists(self.spark, self.path)
+
     def read(self, scopes: Scope | Collection[Scope] = EVERYTHING) -> DataFrame:
         """The rows in the scopes, each once. Folders of other dates are not even listed."""
         scopes = {scopes} if isinstance(scopes, Scope) else set(scopes)
@@ -43,7 +48,7 @@ class Layer:
 
     def file_sizes(self) -> DataFrame:
         """The number of `files` and their `bytes` per partition, from the listing alone."""
-        if not self._folders({EVERYTHING}):
+        if not self.exists:
             listing = self.read().withColumn("length", F.lit(0).cast("long"))
         else:
             listing = self.spark.read.format("binaryFile").load(self.path)

@@ -46,6 +46,10 @@ TABLES = {
 # A backlog is worked off in batches of about this much input per core, so a restart loses little.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# Shuffled bytes per writing task. The upper limit gives Parquet files of about 100 MB.
+MIN_WRITE_TASK_BYTES = 4 * 2**20
+MAX_WRITE_TASK_BYTES = 256 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, read with its declared schema."""
@@ -74,10 +78,18 @@ def write_partitioned(
     """
     writer = rows.write.partitionBy(*by).mode("append" if mode == "append" else "overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic" if mode == "replace" else "static")
-    with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_write_task_bytes(rows))}
+    with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS | task_size):
         writer.parquet(path)
 
 
+def _write_task_bytes(rows: DataFrame) -> int:
+    """The size at which a busy partition is split: each core's share of the rows, within limits."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, MIN_WRITE_TASK_BYTES), MAX_WRITE_TASK_BYTES)
+
+
 def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with the rows, and return it as stored."""
     if partition_by:

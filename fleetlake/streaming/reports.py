@@ -10,7 +10,7 @@ from fleetlake.operators.cleaning import clean, with_partition
 from fleetlake.operators.fastest import TOP_K, merge_fastest, ranked_per_hour
 from fleetlake.operators.joins import join_with_nulls
 from fleetlake.operators.profiling import feed_violations
-from fleetlake.operators.state import plain_states, summary_aggregates
+from fleetlake.operators.state import SUMMARY, plain_states, summary_columns
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import PARTITION, SILVER
 from fleetlake.sources.literal import empty_table
@@ -23,8 +23,9 @@ def live_last_state(lake: Lake, deliveries: DataFrame, interval: str | None = No
     """Keep each vehicle's last known state and message count, whatever order messages come in."""
     summaries = (
         clean(with_partition(deliveries))
+        .select("vin", *summary_columns())
         .groupBy("vin")
-        .agg(*summary_aggregates(), F.count("*").alias("messages"))
+        .agg(*[F.max(name).alias(name) for name in SUMMARY], F.count("*").alias("messages"))
     )
     return _keep_aggregate(lake, "last_state", plain_states(summaries), ["vin"], interval)
 
