@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from fleetlake.functions.patterns import INJECTION_PATTERNS
+from fleetlake.functions.patterns import INJECTION_PATTERNS, is_valid_pattern
 from fleetlake.operators.injection import IDENTITY_COLUMNS, InjectionScan
 from fleetlake.operators.quality import QualityError
 from fleetlake.plans.backfill import backfill_arrivals
@@ -98,10 +98,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = command("refresh", _refresh, "fetch, clean and report", scoped=True)
-    origin = refresh.add_mutually_exclusive_group(required=True)
+    origin = refresh.add_mutually_exclusive_group()
     origin.add_argument("--url", help="the message service")
     origin.add_argument("--recorded", metavar="PATH", help="a Parquet table of logged responses")
-    origin.add_argument("--skip-bronze", action="store_true", help="fetch nothing")
+    refresh.add_argument("--skip-bronze", action="store_true", help="fetch nothing")
     refresh.add_argument("--skip-silver", action="store_true", help="leave silver as it is")
     refresh.add_argument("--skip-gold", action="store_true", help="leave the reports as they are")
     refresh.add_argument("--total", type=_positive, default=TOTAL_MESSAGES, help="messages per run")
@@ -130,12 +130,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _validate(args: argparse.Namespace) -> None:
+    """Raise ValueError for what can be refused before a session starts."""
+    Scope.parse(args.date, args.hour)
+    if args.run is _refresh and not (args.url or args.recorded or args.skip_bronze):
+        raise ValueError("give --url, --recorded or --skip-bronze")
+    if args.run is _scan and not all(map(is_valid_pattern, args.pattern or [])):
+        raise ValueError("a --pattern is not a well-formed regular expression")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Exits with 1 if a fetch or a quality check fails, and 2 on bad arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        Scope.parse(args.date, args.hour)
+        _validate(args)
     except ValueError as problem:
         parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -1,4 +1,4 @@
-"""How unusual each vehicle's behaviour is, judged against the fleet instead of against rules.
+"""How unusual each vehicle's behaviour is, measured against the fleet instead of against rules.
 
 A vehicle is described by a few traits and scored by its Mahalanobis distance from the fleet, which
 also notices ordinary values in an unusual combination. Outliers would inflate the very covariance

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.cleaning import identified, with_trimmed_manufacturer
+from fleetlake.operators.cleaning import identified, moving, with_trimmed_manufacturer
 from fleetlake.sources import files
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import store_table
@@ -31,10 +31,10 @@ _OFFSET_SCHEMA = "manufacturer string, model string, offset double"
 
 def with_known_gear(deliveries: DataFrame) -> DataFrame:
     """The moving messages, with `known_gear` where a forward gear is given as exactly its digit."""
-    moving = with_trimmed_manufacturer(identified(deliveries).where(F.col("velocity") > 0))
+    messages = with_trimmed_manufacturer(moving(identified(deliveries)))
     gear = F.col("gearPosition")
     is_forward = gear.isin([str(number) for number in range(1, TOP_GEAR + 1)])
-    return moving.withColumn("known_gear", F.when(is_forward, gear.try_cast("int")))
+    return messages.withColumn("known_gear", F.when(is_forward, gear.try_cast("int")))
 
 
 def _log_velocity() -> Column:
@@ -97,7 +97,7 @@ def _shift_points(counts: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class GearModel:
-    """Predicts from `velocity`, `manufacturer` and `model`; null if it had nothing to learn from."""
+    """Predicts from `velocity`, `manufacturer` and `model`; null if it has learnt nothing."""
 
     offsets: DataFrame
     shift_points: list[int]

@@ -1,13 +1,14 @@
 """Anomalies by rule: the built-in rules, a caller's own queries, and a table of allowed ranges."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import join_with_nulls
+from fleetlake.operators.custom import TableQuery, run_query
+from fleetlake.operators.joins import join_with_nulls, stack
 from fleetlake.operators.thresholds import velocity_thresholds
 from fleetlake.schemas import ANOMALIES
 
@@ -24,22 +25,19 @@ REQUIRED_COLUMNS = ("vin", "anomaly_type", "detail")
 # The message fields that a range rule can test.
 RANGE_FIELDS = ("velocity", "year", "latitude", "longitude", "timestamp")
 
-# Spark SQL over `{table}`, with any other braces doubled, or a function of the table.
-Rule = str | Callable[[DataFrame], DataFrame]
 
-
-def apply_rules(silver: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+def apply_rules(silver: DataFrame, rules: Mapping[str, TableQuery]) -> DataFrame:
     """The rows of all rules. A column that only some rules have is null for the others."""
     if not rules:
         raise ValueError("there are no anomaly rules to run")
     findings = []
     for name, rule in rules.items():
-        rows = silver.sparkSession.sql(rule, table=silver) if isinstance(rule, str) else rule(silver)
+        rows = run_query(rule, silver)
         missing = [column for column in REQUIRED_COLUMNS if column not in rows.columns]
         if missing:
             raise ValueError(f"rule {name!r} lacks the columns {missing}")
         findings.append(rows)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
+    return stack(findings)
 
 
 def builtin_anomalies(silver: DataFrame, kinds: Sequence[str] = BUILTIN_KINDS) -> DataFrame:

@@ -30,6 +30,16 @@ def identified(messages: DataFrame) -> DataFrame:
     return messages.where(has_text(F.col("vin")))
 
 
+def timed(messages: DataFrame) -> DataFrame:
+    """The messages that have a timestamp, however implausible."""
+    return messages.where(F.col("timestamp").isNotNull())
+
+
+def moving(messages: DataFrame) -> DataFrame:
+    """The messages with a velocity above 0."""
+    return messages.where(F.col("velocity") > 0)
+
+
 def with_trimmed_manufacturer(messages: DataFrame) -> DataFrame:
     """Strip the spaces around `manufacturer`."""
     return messages.withColumn("manufacturer", trim_spaces(F.col("manufacturer")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.cleaning import SILVER_NAMES, identified
+from fleetlake.operators.cleaning import SILVER_NAMES, identified, timed
 from fleetlake.operators.joins import join_with_nulls
 from fleetlake.schemas import MESSAGE_FIELDS, PARTITION
 
@@ -38,14 +38,15 @@ def unseen_messages(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     fingerprint = F.xxhash64(*MESSAGE_FIELDS)
     wanted = incoming.select(fingerprint.alias("_fingerprint"))
-    alike = stored.select(*MESSAGE_FIELDS).join(wanted, fingerprint == F.col("_fingerprint"), "semi")
-    return join_with_nulls(incoming, alike.distinct(), MESSAGE_FIELDS, "anti")
+    alike = stored.join(wanted, fingerprint == F.col("_fingerprint"), "semi")
+    held = alike.select(*MESSAGE_FIELDS).distinct()
+    return join_with_nulls(incoming, held, MESSAGE_FIELDS, "anti")
 
 
 def reading_versions(deliveries: DataFrame) -> DataFrame:
     """Each delivery as a version of its vehicle's reading at its instant."""
-    timed = identified(deliveries).where(F.col("timestamp").isNotNull())
-    return timed.withColumnsRenamed(SILVER_NAMES).select(*VERSION_KEY, *VERSION_FIELDS)
+    readings = timed(identified(deliveries))
+    return readings.withColumnsRenamed(SILVER_NAMES).select(*VERSION_KEY, *VERSION_FIELDS)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def rollup_by_type(silver: DataFrame) -> DataFrame:
         F.try_divide(F.sum("total"), F.sum("readings")).alias("mean_velocity"),
         F.max("top_velocity").alias("top_velocity"),
     )
-    return totals.select("depth", *IDENTITY, "messages", "vehicles", "mean_velocity", "top_velocity")
+    return totals.select("depth", *totals.drop("depth").columns)
 
 
 def spelling_variants(silver: DataFrame) -> DataFrame:

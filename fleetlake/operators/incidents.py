@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY_MS, MINUTE_MS, floor_div
 from fleetlake.functions.text import has_text
-from fleetlake.operators.cleaning import identified
+from fleetlake.operators.cleaning import identified, timed
 from fleetlake.operators.injection import VEHICLE_ATTACK_SCAN, InjectionScan
 
 # A flood is more than this many messages in a window of two steps.
@@ -45,11 +45,9 @@ def floods(
 
 def security_events(messages: DataFrame, scan: InjectionScan = VEHICLE_ATTACK_SCAN) -> DataFrame:
     """The timed messages of identified vehicles that are an `attack`, an `unlock`, or both."""
-    timed = identified(messages).dropna(subset="timestamp")
-    unlock = F.col("frontLeftDoorState").eqNullSafe("UNLOCKED")
-    events = timed.select(
-        "vin", "timestamp", scan.is_hostile().alias("attack"), unlock.alias("unlock")
-    )
+    attack = scan.is_hostile().alias("attack")
+    unlock = F.col("frontLeftDoorState").eqNullSafe("UNLOCKED").alias("unlock")
+    events = timed(identified(messages)).select("vin", "timestamp", attack, unlock)
     return events.where(F.col("unlock") | F.col("attack"))
 
 
@@ -92,7 +90,7 @@ def join_spans(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
         return F.unix_micros(later) - F.unix_micros(earlier) > silence_ms * 1000
 
     first, last = F.col("first_heard"), F.col("last_heard")
-    now = spans.agg(F.max(last)).scalar()
+    until = F.coalesce("heard_again", spans.agg(F.max(last)).scalar())
     in_order = Window.partitionBy("vin").orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -101,6 +99,6 @@ def join_spans(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
         .groupBy("vin", "span_no")
         .agg(F.min(first).alias("first_heard"), F.max(last).alias("last_heard"))
         .withColumn("heard_again", F.lead(first).over(in_order))
-        .withColumn("silent", F.col("vin").isNotNull() & parted(last, F.coalesce("heard_again", now)))
+        .withColumn("silent", F.col("vin").isNotNull() & parted(last, until))
         .drop("span_no")
     )

@@ -18,7 +18,7 @@ from fleetlake.functions.patterns import (
 )
 from fleetlake.operators.cleaning import identified
 from fleetlake.operators.components import connected_components
-from fleetlake.operators.joins import join_with_nulls
+from fleetlake.operators.joins import join_with_nulls, stack
 from fleetlake.sources.scratch import materialize
 
 # The fields that are inspected unless the caller names others.
@@ -117,7 +117,7 @@ def pattern_hits(
     values = materialize(field_values(messages, columns), "field-values")
     expressions = (row.regex for row in patterns.select("regex").distinct().toLocalIterator())
     chunks = list(itertools.batched(expressions, PATTERNS_PER_SCAN)) or [(None,)]
-    counts = reduce(DataFrame.unionByName, [_match_counts(values, c, columns) for c in chunks])
+    counts = stack(_match_counts(values, chunk, columns) for chunk in chunks)
     return join_with_nulls(patterns.select("pattern_id", "regex"), counts, ["regex"]).drop("regex")
 
 

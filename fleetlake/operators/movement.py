@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import HOUR_MS, MINUTE_MS
 from fleetlake.functions.geo import distance_km, has_position
+from fleetlake.operators.cleaning import moving, timed
 from fleetlake.operators.timeline import VEHICLE_TIMELINE, Path, Timeline
 
 HALF_HOUR_MS = 30 * MINUTE_MS
 
 
-def _timed(silver: DataFrame) -> DataFrame:
-    return silver.where(F.col("timestamp").isNotNull())
-
-
-def _moving(silver: DataFrame) -> DataFrame:
-    return _timed(silver).where(F.col("velocity") > 0)
-
-
 def trips(silver: DataFrame, max_pause_ms: int = HALF_HOUR_MS) -> DataFrame:
     """Stretches of movement without a longer pause, with their times, speed and distance."""
     position = {axis: F.when(has_position(), F.col(axis)) for axis in ("latitude", "longitude")}
     fixes = (
-        _moving(silver)
+        moving(timed(silver))
         .withColumns(position)
         .groupBy("vin", "timestamp", *position)
         .agg(F.count("*").alias("messages"), F.max("velocity").alias("top_velocity"))
@@ -67,7 +60,8 @@ def velocity_spikes(
     silver: DataFrame, history_ms: int = HALF_HOUR_MS, min_readings: int = 3, factor: int = 2
 ) -> DataFrame:
     """Readings above `factor` times the mean of the vehicle's own recent readings."""
-    readings = _moving(silver).groupBy("vin", "timestamp").agg(F.max("velocity").alias("velocity"))
+    instants = moving(timed(silver)).groupBy("vin", "timestamp")
+    readings = instants.agg(F.max("velocity").alias("velocity"))
     velocity, count, total = F.col("velocity"), F.col("history_readings"), F.col("history_total")
     # Decimals keep the sums exact, and safe from overflow whatever a broken sensor reports.
     exact = velocity.cast("decimal(19,0)")
@@ -82,7 +76,7 @@ def velocity_spikes(
 def impossible_travel(silver: DataFrame, min_km: float = 5, min_kmh: float = 500) -> DataFrame:
     """Consecutive positions of a vehicle that lie too far apart for the time between them."""
     fixes = (
-        _timed(silver)
+        timed(silver)
         .where(has_position())
         .groupBy("vin", "timestamp")
         .agg(F.min(F.struct("latitude", "longitude")).alias("position"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import distance_km, earth_centred_km
+from fleetlake.operators.joins import stack
 from fleetlake.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -61,7 +62,7 @@ class NearestSighting:
         singles = sightings.select(*self.keys, "box", F.struct(*_POINT, "vin").alias("sighting"))
         pairs = visits.join(singles, [*self.keys, "box"])
         found.append(pairs.select(*probe, self._match(F.col("sighting")).alias("match")))
-        matches = reduce(DataFrame.unionByName, found).where(F.col("match").isNotNull())
+        matches = stack(found).where(F.col("match").isNotNull())
         return matches.groupBy(*probe).agg(F.min("match").alias("best")).select(*probe, "best.*")
 
     def _open_boxes(self, visits: DataFrame, sightings: DataFrame, level: int) -> DataFrame:
@@ -123,9 +124,9 @@ class NearestSighting:
 
     def _boxes_in_reach(self) -> Column:
         """Top-level boxes are wider than a probe's reach, so it touches two per axis at most."""
-        time = F.col("timestamp")
-        reach = self.max_gap_ms
-        ends = [[self._slot(F.coalesce(F.try_add(time, F.lit(by)), time), 0) for by in (-reach, reach)]]
+        time, reach = F.col("timestamp"), self.max_gap_ms
+        limits = [F.coalesce(F.try_add(time, F.lit(by)), time) for by in (-reach, reach)]
+        ends = [[self._slot(limit, 0) for limit in limits]]
         for axis in _AXES:
             ends.append([self._cell(F.col(axis) + by, 0) for by in (-self.max_km, self.max_km)])
 

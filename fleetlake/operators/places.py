@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import MINUTE_MS
 from fleetlake.functions.geo import grid_cell, has_position
 from fleetlake.functions.text import is_blank
-from fleetlake.operators.cleaning import identified, with_trimmed_manufacturer
+from fleetlake.operators.cleaning import identified, moving, with_trimmed_manufacturer
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.joins import repeat_rows
 from fleetlake.operators.nearest import NearestSighting
@@ -27,8 +27,7 @@ def traffic_grid(silver: DataFrame, cells_per_degree: int = 64) -> DataFrame:
         F.count_distinct("vin").alias("vehicles"),
         F.avg(F.col("wipers_state").cast("int")).alias("wipers_share"),
     )
-    moving = located.where(F.col("velocity") > 0)
-    medians = exact_quantiles(moving, "velocity", {"median_velocity": 0.5}, by=_CELL)
+    medians = exact_quantiles(moving(located), "velocity", {"median_velocity": 0.5}, by=_CELL)
     return volumes.join(medians, _CELL, "left").select(
         *_CELL, "messages", "vehicles", "median_velocity", "wipers_share"
     )
@@ -73,7 +72,8 @@ def suggest_senders(
 ) -> DataFrame:
     """For each message with a blank vin, the like vehicle that reported nearby closest in time."""
     kind, point = ["manufacturer", "model", "year"], ["timestamp", "latitude", "longitude"]
-    usable = with_trimmed_manufacturer(messages.dropna(subset=[*kind, *point]).where(has_position()))
+    complete = messages.dropna(subset=[*kind, *point]).where(has_position())
+    usable = with_trimmed_manufacturer(complete)
     orphans = usable.where(is_blank(F.col("vin"))).groupBy(*kind, *point).count()
     orphans = materialize(orphans, "orphans")
     nearest = NearestSighting(kind, max_gap_ms, max_km).search(orphans, identified(usable))

@@ -1,7 +1,5 @@
 """The health of the feed and of the layers: profiles, lateness and row counts per partition."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
@@ -9,7 +7,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from fleetlake.functions.clock import DAY_MS, HOUR_MS, received_date, received_hour
 from fleetlake.functions.gears import is_unreadable_gear
 from fleetlake.functions.text import is_blank, is_padded
-from fleetlake.operators.joins import join_with_nulls
+from fleetlake.operators.cleaning import timed
+from fleetlake.operators.joins import join_with_nulls, stack
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.schemas import MESSAGE, PARTITION
 
@@ -52,7 +51,7 @@ def lateness(deliveries: DataFrame) -> DataFrame:
     """Per hour of receipt, how long after their own timestamp the messages arrived."""
     hour = ["received_date", "received_hour"]
     sent, received, delay = F.col("timestamp"), F.unix_millis("received_at"), F.col("delay")
-    delays = deliveries.where(sent.isNotNull()).select(
+    delays = timed(deliveries).select(
         received_date(),
         received_hour(),
         # A clock so far off that the delay does not fit 64 bits counts as the longest possible.
@@ -90,7 +89,7 @@ def rows_per_partition(rows: DataFrame, name: str) -> DataFrame:
 
 def side_by_side(*counts: DataFrame) -> DataFrame:
     """Several tables of counts per partition as one, with 0 where a table lacks a partition."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    stacked = stack(counts)
     names = [name for name in stacked.columns if name not in PARTITION]
     return stacked.groupBy(*PARTITION).agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
@@ -105,7 +104,9 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     missing = F.col("bronze_rows") - F.col("blank_vin_rows") - F.col("silver_rows")
     status = (
-        F.when(missing == 0, "complete").when(F.col("silver_rows") == 0, "absent").otherwise("stale")
+        F.when(missing == 0, "complete")
+        .when(F.col("silver_rows") == 0, "absent")
+        .otherwise("stale")
     )
     return (
         side_by_side(expected, rows_per_partition(silver, "silver_rows"))

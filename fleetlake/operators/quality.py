@@ -1,20 +1,20 @@
 """Named data-quality checks, each of which counts violations, and a gate that enforces them."""
 
 import logging
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.gears import rounded_integer
 from fleetlake.functions.text import is_blank, is_padded
+from fleetlake.operators.custom import TableQuery, run_query
+from fleetlake.operators.joins import stack
 
 log = logging.getLogger(__name__)
 
-# A condition that is true on violating rows; or Spark SQL over `{table}`, with any other braces
-# doubled; or a function of the table. The last two give a single count.
-Check = Column | str | Callable[[DataFrame], DataFrame]
+# A condition that is true on violating rows, or a query that gives a single count.
+Check = Column | TableQuery
 
 
 class QualityError(ValueError):
@@ -72,24 +72,23 @@ def check_results(table: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     if not checks:
         raise ValueError("there are no checks to run")
     conditions = {name: check for name, check in checks.items() if isinstance(check, Column)}
-    counts = [_count(table, name, check) for name, check in checks.items() if name not in conditions]
+    counts = [_count(table, name, checks[name]) for name in checks if name not in conditions]
     if conditions:
         tallies = [
             F.struct(F.lit(name).alias("check_name"), F.count_if(broken).alias("violations"))
             for name, broken in conditions.items()
         ]
         counts.append(table.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")))
-    results = reduce(DataFrame.unionByName, counts)
-    return results.withColumn("passed", F.col("violations").eqNullSafe(0))
+    return stack(counts).withColumn("passed", F.col("violations").eqNullSafe(0))
 
 
-def _count(table: DataFrame, name: str, check: Check) -> DataFrame:
-    result = table.sparkSession.sql(check, table=table) if isinstance(check, str) else check(table)
+def _count(table: DataFrame, name: str, check: TableQuery) -> DataFrame:
+    result = run_query(check, table)
     if len(result.columns) != 1:
         raise ValueError(f"check {name!r} must give one count, not the columns {result.columns}")
     # A check that gives no row, or several, has no count and so fails.
-    single = F.when(F.count("*") == 1, F.max("violations")).cast("long")
-    return result.toDF("violations").agg(F.lit(name).alias("check_name"), single.alias("violations"))
+    single = F.when(F.count("*") == 1, F.max("count")).cast("long")
+    return result.toDF("count").agg(F.lit(name).alias("check_name"), single.alias("violations"))
 
 
 def failed_checks(

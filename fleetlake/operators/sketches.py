@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import hour_of_day, received_date
-from fleetlake.operators.cleaning import identified
+from fleetlake.operators.cleaning import identified, moving, timed
 from fleetlake.operators.thresholds import FACTOR, QUANTILE
 from fleetlake.schemas import PARTITION
 
@@ -47,7 +47,7 @@ def velocity_quantiles(silver: DataFrame) -> DataFrame:
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx("velocity", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        silver.where(F.col("timestamp").isNotNull() & (F.col("velocity") > 0))
+        moving(timed(silver))
         .groupBy("manufacturer", hour_of_day(F.col("timestamp")).alias("hour"))
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
         .withColumns({q: F.col("estimates")[i].cast("double") for i, q in enumerate(quantiles)})

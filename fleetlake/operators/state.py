@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import received_date
-from fleetlake.operators.cleaning import clean, identified
-from fleetlake.operators.joins import repeat_rows
+from fleetlake.operators.cleaning import clean, identified, timed
+from fleetlake.operators.joins import repeat_rows, stack
 from fleetlake.operators.timeline import VEHICLE_TIMELINE
 
 # The signals of the last-state report.
@@ -74,8 +74,7 @@ def last_state(silver: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
 
 def last_signals(silver: DataFrame) -> DataFrame:
     """One row per vehicle and signal ever reported: its last value as text, its time and age."""
-    timed = silver.where(F.col("timestamp").isNotNull())
-    latest = timed.groupBy("vin").agg(
+    latest = timed(silver).groupBy("vin").agg(
         F.max("timestamp").alias("last_ms"),
         *[F.max(_report(signal, "timestamp")).alias(signal) for signal in SIGNALS],
     )
@@ -94,8 +93,7 @@ def last_signals(silver: DataFrame) -> DataFrame:
 def forward_fill(silver: DataFrame) -> DataFrame:
     """Every timed message with the door, wiper and seatbelt state last known at its instant."""
     own = ("vin", "timestamp", "velocity")
-    timed = silver.where(F.col("timestamp").isNotNull())
-    distinct = timed.groupBy(*own, *FILLED_STATES).agg(F.count("*").alias("copies"))
+    distinct = timed(silver).groupBy(*own, *FILLED_STATES).agg(F.count("*").alias("copies"))
     known = {f"known_{state}": _report(state, "timestamp") for state in FILLED_STATES}
     filled = VEHICLE_TIMELINE.running(distinct, F.max, known).select(
         *own, *[F.col(f"known_{state}.value").alias(state) for state in FILLED_STATES], "copies"
@@ -111,7 +109,7 @@ def states_as_of(lookups: DataFrame, silver: DataFrame) -> DataFrame:
     lookups = lookups.withColumnRenamed("as_of_ms", "timestamp")
     questions = identified(lookups).select("vin", "timestamp", F.lit(True).alias("asked"))
     reports = silver.select("vin", "timestamp", F.lit(False).alias("asked"), *STATES)
-    moments = reports.unionByName(questions, allowMissingColumns=True).dropna(subset="timestamp")
+    moments = timed(stack([reports, questions]))
     known = {
         "last_reported_timestamp": F.when(~F.col("asked"), F.col("timestamp")),
         **{state: _report(state, "timestamp") for state in STATES},
@@ -154,4 +152,5 @@ def daily_snapshots(bronze: DataFrame) -> DataFrame:
     ).withColumn("all_days", bronze.select("day").distinct().agg(F.collect_set("day")).scalar())
     day, next_day = F.col("day"), F.col("next_day")
     valid_on = F.filter("all_days", lambda d: (d >= day) & (next_day.isNull() | (d < next_day)))
-    return plain_states(standing).select(F.explode(valid_on).alias("snapshot_date"), "vin", *SUMMARY)
+    snapshot_date = F.explode(valid_on).alias("snapshot_date")
+    return plain_states(standing).select(snapshot_date, "vin", *SUMMARY)

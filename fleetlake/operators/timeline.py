@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import HOUR_MS, floor_div
+from fleetlake.operators.joins import stack
 
 # An aggregate whose partial results combine under the same aggregate, such as `F.sum` or `F.max`.
 Merge = Callable[[Column], Column]
@@ -56,21 +57,27 @@ class Timeline:
         Every block starts from a seed row that holds the merge of all earlier blocks. Given some
         keys and times as `around`, only the blocks that hold one of them are sorted and returned.
         """
-        rows = self._in_blocks(rows).withColumns(dict(values))
+        rows = self._in_blocks(rows)
+        seed_of = {name: f"_seed_{name}" for name in values}
         earlier_blocks = _before(Window.partitionBy(self.key).orderBy("_block"))
         seeds = (
             rows.groupBy(self.key, "_block")
-            .agg(*[merge(F.col(name)).alias(name) for name in values])
-            .withColumns({name: merge(F.col(name)).over(earlier_blocks) for name in values})
+            .agg(*[merge(values[name]).alias(seed) for name, seed in seed_of.items()])
+            .withColumns({s: merge(F.col(s)).over(earlier_blocks) for s in seed_of.values()})
         )
         if around is not None:
             wanted = self._in_blocks(around).select(self.key, "_block").distinct()
             rows, seeds = (part.join(wanted, wanted.columns, "semi") for part in (rows, seeds))
+        is_seed = F.col(self.time).isNull()
+        merged = {
+            name: merge(F.when(is_seed, F.col(seed)).otherwise(values[name]))
+            for name, seed in seed_of.items()
+        }
         return (
-            rows.unionByName(seeds, allowMissingColumns=True)
-            .withColumns({name: merge(F.col(name)).over(self._block_window) for name in values})
-            .where(F.col(self.time).isNotNull())
-            .drop("_block")
+            self._gather(stack([rows, seeds]))
+            .withColumns({name: value.over(self._block_window) for name, value in merged.items()})
+            .where(~is_seed)
+            .drop("_block", *seed_of.values())
         )
 
     def steps(
@@ -82,7 +89,7 @@ class Timeline:
         """
         previous, current = F.col("previous"), F.col("current")
         within = self._block_window
-        local = self._in_blocks(rows).withColumn("current", value)
+        local = self._gather(self._in_blocks(rows)).withColumn("current", value)
         local = local.select(
             self.key,
             self.time,
@@ -146,7 +153,7 @@ class Timeline:
             stop = F.when(path.point.isNotNull(), stop)
             merges |= {path.name: F.sum, "_first_stop": F.min, "_last_stop": F.max}
             columns |= {path.name: F.lit(0.0), "_first_stop": stop, "_last_stop": stop}
-        singles = self._in_blocks(rows).withColumns(
+        singles = self._gather(self._in_blocks(rows)).withColumns(
             {
                 **columns,
                 "label": F.lit(0) if label is None else label,
@@ -193,6 +200,10 @@ class Timeline:
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_block", floor_div(F.col(self.time), self.block))
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """The block window's own shuffle, made early so that derived columns need not travel."""
+        return rows.repartition(self.key, "_block")
+
     @property
     def _block_window(self) -> WindowSpec:
         return Window.partitionBy(self.key, "_block").orderBy(self.time, *self.tiebreak)

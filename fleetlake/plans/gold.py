@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.operators.anomalies import Rule, apply_rules, builtin_anomalies
+from fleetlake.operators.anomalies import apply_rules, builtin_anomalies
+from fleetlake.operators.custom import TableQuery
 from fleetlake.operators.fastest import TOP_K, fastest_per_hour
 from fleetlake.operators.quality import (
     Check,
@@ -26,7 +27,7 @@ from fleetlake.operators.state import last_state
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import ANOMALIES, LAST_STATE, TOP_FASTEST
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.reports import read_report, report_exists, write_report
+from fleetlake.sources.reports import nested_as_json, read_report, report_exists, write_report
 from fleetlake.sources.scope import Scope
 
 log = logging.getLogger(__name__)
@@ -115,9 +116,11 @@ def write_anomalies(lake: Lake) -> ReportOutcome:
     return publish(lake, ANOMALY_REPORT, builtin_anomalies(lake.silver.read()), ANOMALY_ORDER)
 
 
-def write_rule_hits(lake: Lake, rules: Mapping[str, Rule], name: str = "rule_hits") -> ReportOutcome:
+def write_rule_hits(
+    lake: Lake, rules: Mapping[str, TableQuery], name: str = "rule_hits"
+) -> ReportOutcome:
     """Run a caller's anomaly rules over silver and gather their rows in the gold report `name`."""
-    hits = apply_rules(lake.silver.read(), rules)
+    hits = nested_as_json(apply_rules(lake.silver.read(), rules))
     return publish(lake, Report(name, f"gold/{name}", hits.schema), hits, ANOMALY_ORDER)
 
 
@@ -129,7 +132,6 @@ def build_gold(
     The date limits the fastest vehicles only.
     """
     scope = Scope.parse(date)
-    lake.silver.recover()
     steps = [
         (LAST_STATE_REPORT, lambda: write_last_state(lake, strict)),
         (TOP_FASTEST_REPORT, lambda: write_top_fastest(lake, scope.date, strict=strict)),

@@ -94,6 +94,7 @@ def update_top_fastest(lake: Lake, deliveries: DataFrame, strict: bool = True) -
     old = TOP_FASTEST_REPORT.read(lake)
     new = merge_fastest(old, fastest_per_hour(clean(with_partition(deliveries)))).drop("place")
     changes = materialize(list_changes(old, new), "report-changes")
-    listed = changes.where(F.col("change_type") != "left")
-    publish_top_fastest(lake, listed.withColumnRenamed("new_velocity", "top_velocity"), strict=strict)
+    staying = changes.where(F.col("change_type") != "left")
+    listed = staying.withColumnRenamed("new_velocity", "top_velocity")
+    publish_top_fastest(lake, listed, strict=strict)
     return changes

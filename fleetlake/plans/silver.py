@@ -24,7 +24,6 @@ def build_silver(lake: Lake, date: str | dt.date | None = None, hour: int | None
 
 def rebuild_scopes(lake: Lake, scopes: Collection[Scope]) -> None:
     """As `build_silver`, for any number of scopes, in one write and without a shuffle."""
-    lake.bronze.recover()
     lake.silver.replace_partitions(clean(lake.bronze.read(scopes)))
     check_silver(lake)
 

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.operators import anomalies, thresholds
+from fleetlake.operators.custom import TableQuery
 from fleetlake.plans.gold import write_anomalies, write_rule_hits
 from fleetlake.queries import inputs, sql
 from fleetlake.sources.tables import read_table
@@ -55,7 +55,7 @@ IMPLAUSIBLE_YEAR_SQL = f"{ANOMALY_REPORT_SQL} WHERE anomaly_type = 'implausible_
 
 
 def detect_anomalies(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, anomalies.Rule] = SAFETY_RULES
+    spark: SparkSession, data_dir: str, rules: Mapping[str, TableQuery] = SAFETY_RULES
 ) -> DataFrame:
     """Run a caller's rules over silver, and gather their hits in one stored report."""
     lake = inputs.lake_with_silver(inputs.deliveries(spark, data_dir))
@@ -76,7 +76,7 @@ FROM silver GROUP BY vin HAVING max(velocity) IS NULL
 
 
 def union_rules(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, anomalies.Rule] = SAFETY_RULES
+    spark: SparkSession, data_dir: str, rules: Mapping[str, TableQuery] = SAFETY_RULES
 ) -> DataFrame:
     """The findings of the built-in rules and of a caller's rules in one table, matched by name."""
     everything = {"built in": anomalies.builtin_anomalies, **rules}

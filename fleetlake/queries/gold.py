@@ -1,13 +1,13 @@
 """The gold layer as a whole, and the refresh that leads from the service to it."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from fleetlake.functions.clock import labelled_partition
+from fleetlake.operators.joins import stack
 from fleetlake.operators.profiling import rows_per_partition, side_by_side
 from fleetlake.plans.gold import TOP_FASTEST_REPORT, ReportOutcome, build_gold
 from fleetlake.plans.lake import Lake
@@ -27,15 +27,11 @@ _GATE_STATUS = schema_of(
 )
 
 
-def _stack(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
 def _report_rows(lake: Lake, outcomes: Sequence[ReportOutcome]) -> DataFrame:
     """The stored rows of the reports in one table, each naming its `report`."""
     reports = [outcome.report for outcome in outcomes]
-    named = [report.read(lake).select(F.lit(report.name).alias("report"), "*") for report in reports]
-    return _stack(named).drop("manufacturer", "model", "year")
+    rows = stack(r.read(lake).select(F.lit(r.name).alias("report"), "*") for r in reports)
+    return rows.drop("manufacturer", "model", "year")
 
 
 def gold_reports(
@@ -114,7 +110,7 @@ def lake_refresh_scoped(
         totals(outcome.report.name, outcome.report.read(lake), outcome.status != "skipped")
         for outcome in result.reports
     ]
-    return _stack([*layers, *reports])
+    return stack([*layers, *reports])
 
 
 LAKE_REFRESH_SCOPED_SQL = f"""

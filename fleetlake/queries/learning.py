@@ -1,4 +1,4 @@
-"""Models that are learnt from the earlier data and judged on the later."""
+"""Models that are learnt from the earlier data and measured on the later."""
 
 import datetime as dt
 import logging
@@ -53,7 +53,9 @@ def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return styled
 
 
-def hourly_volume_forecast(spark: SparkSession, data_dir: str, date: str = "2026-03-17") -> DataFrame:
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, date: str = "2026-03-17"
+) -> DataFrame:
     """Forecast a date's hourly message counts from the six days before it."""
     forecast = volume.forecast_day(inputs.deliveries(spark, data_dir), dt.date.fromisoformat(date))
     stored = store_table(forecast, inputs.empty_lake(spark).folder("models", "volume_forecast"))

@@ -105,7 +105,7 @@ FROM {sql.INJECTION_HITS}
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge incoming messages by the threshold of the history, adding each vehicle's record."""
+    """Alert on incoming messages above the history's threshold, adding each vehicle's record."""
     responses = stream_table(spark, data_dir, "api_responses")
     history = inputs.silver_rows(spark, data_dir)
     return alerts.velocity_alerts(inputs.empty_lake(spark), responses, history).wait()

@@ -143,7 +143,8 @@ def json_field(name: str, sql_type: str) -> str:
 
 FETCHED = f"""(
     SELECT *, {", ".join(json_field(*field) for field in FIELD_TYPES.items())} FROM {ELEMENTS})"""
-INGESTED = bronze_of(where(FETCHED, f"run_id NOT IN (SELECT run_id FROM {PAGES} WHERE page IS NULL)"))
+FAILED_RUNS = f"(SELECT run_id FROM {PAGES} WHERE page IS NULL)"
+INGESTED = bronze_of(where(FETCHED, f"run_id NOT IN {FAILED_RUNS}"))
 
 
 def latest(state: str) -> str:

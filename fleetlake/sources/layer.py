@@ -39,6 +39,8 @@ class Layer:
 
     def read(self, scopes: Scope | Collection[Scope] = EVERYTHING) -> DataFrame:
         """The rows in the scopes, each once. Folders of other dates are not even listed."""
+        if self._rewrites.latest():
+            raise RuntimeError(f"{self.path} is partly rewritten; its next write will complete it")
         scopes = {scopes} if isinstance(scopes, Scope) else set(scopes)
         folders = self._folders(scopes)
         if not folders:
@@ -72,9 +74,9 @@ class Layer:
         """Replace partitions with rows that were derived from those very partitions.
 
         Such rows exist nowhere else, so they are staged and the intent is journalled before the
-        layer changes. If the job stops halfway, `recover` or the next write completes it. A listed
-        partition without rows ends up empty. Rows that share a partition and a `file_no` go into
-        one file.
+        layer changes. If the job stops halfway, `recover` or the next write completes it, and until
+        then `read` refuses. A listed partition without rows ends up empty. Rows that share a
+        partition and a `file_no` go into one file.
         """
         self._prepare_write()
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")

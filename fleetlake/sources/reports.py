@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fleetlake.sources import files
 
@@ -21,6 +21,12 @@ _DIALECT = {
 }
 
 
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs, which CSV cannot hold, into JSON text."""
+    nested = [f for f in rows.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
+    return rows.withColumns({field.name: F.to_json(field.name) for field in nested})
+
+
 def in_report_order(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort across all partitions. A plain name sorts ascending with nulls last."""
     keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]

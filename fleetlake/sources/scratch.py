@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.session import is_local
 from fleetlake.sources.files import OwnFolder
 
 # Stores rows for a named purpose, and gives them back as stored.
@@ -18,18 +19,19 @@ def _local_root() -> str:
     return tempfile.mkdtemp(prefix="fleetlake-")
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return _local_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty place for one job's files."""
-    return OwnFolder(spark, f"{_shared_root(spark)}/fleetlake", purpose)
+    return OwnFolder(spark, f"{shared_root(spark)}/fleetlake", purpose)
 
 
 def _write_and_reopen(rows: DataFrame, folder: OwnFolder) -> DataFrame:

@@ -22,6 +22,9 @@ KEPT_VERSIONS = 3
 # A segment is rewritten at the latest when this many batches of changes are waiting.
 MAX_WAITING = 16
 
+# Slack is counted from at least this size, so that tiny segments are not rewritten every time.
+MIN_SEGMENT_BYTES = 16 * 2**20
+
 
 class VersionedTable:
     """A merge writes new folders and then names them in a journal entry. It takes one writer.
@@ -74,7 +77,10 @@ class VersionedTable:
         return settled.unionByName(self._fold(version, unsettled)) if unsettled else settled
 
     def merge(self, changes: DataFrame, position: Any = None) -> None:
-        """Combine the table with changes that hold each key once, and record a new position."""
+        """Combine the table with the changes, and record a new position if one is given.
+
+        A new segment is stored as it comes, so changes to a segmented table hold each key once.
+        """
         version = self._version()
         if self._segment is None:
             folder = self._new_folder()
@@ -112,7 +118,8 @@ class VersionedTable:
 
     def _is_due(self, folders: list[str]) -> bool:
         settled, *waiting = [files.size(self._spark, f"{self._path}/{name}") for name in folders]
-        return len(waiting) >= MAX_WAITING or sum(waiting) > self._slack * settled
+        allowance = self._slack * max(settled, MIN_SEGMENT_BYTES)
+        return len(waiting) >= MAX_WAITING or sum(waiting) > allowance
 
     def _new_folder(self) -> files.OwnFolder:
         self._own_folders.append(files.OwnFolder(self._spark, self._path, "rows"))

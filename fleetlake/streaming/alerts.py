@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date
 from fleetlake.operators import incidents
-from fleetlake.operators.cleaning import identified
+from fleetlake.operators.cleaning import identified, timed
 from fleetlake.operators.ingest import response_messages
 from fleetlake.operators.injection import STANDARD_SCAN, InjectionScan
 from fleetlake.operators.thresholds import velocity_thresholds
@@ -17,7 +17,7 @@ from fleetlake.sources.literal import empty_table
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.versioned import Combine, VersionedTable
 from fleetlake.streaming.ledger import Ledger
-from fleetlake.streaming.runner import StreamJob, append_to_folder, start
+from fleetlake.streaming.runner import StreamJob, parquet_sink, start
 
 
 def injection_alerts(
@@ -30,7 +30,7 @@ def injection_alerts(
     alerts = scan.hits(deliveries).select(
         "vin", "timestamp", "received_at", "violating_column", "violating_value"
     )
-    return append_to_folder(lake, "injections", alerts, lake.folder("alerts", "injections"), interval)
+    return _append(lake, "injections", alerts, interval)
 
 
 def velocity_alerts(
@@ -57,7 +57,7 @@ def velocity_alerts(
             "earlier_top_velocity",
         )
     )
-    return append_to_folder(lake, "velocities", alerts, lake.folder("alerts", "velocities"), interval)
+    return _append(lake, "velocities", alerts, interval)
 
 
 def flood_alerts(
@@ -76,7 +76,7 @@ def flood_alerts(
     return _correlate(
         lake,
         "floods",
-        identified(deliveries).dropna(subset="timestamp").select("vin", "timestamp"),
+        timed(identified(deliveries)).select("vin", "timestamp"),
         collapse=incidents.message_instants,
         reach_ms=incidents.FLOOD_STEP_MS,
         find=lambda instants: incidents.floods(instants, limit),
@@ -101,32 +101,6 @@ def unlock_alerts(lake: Lake, deliveries: DataFrame, interval: str | None = None
     )
 
 
-def _correlate(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    *,
-    collapse: Callable[[DataFrame], DataFrame],
-    reach_ms: int,
-    find: Callable[[DataFrame], DataFrame],
-    alert_time: str,
-    combine: Combine,
-    interval: str | None,
-) -> StreamJob:
-    """`find` alerts among each batch's events and the earlier events within reach of them."""
-    ledger = Ledger(lake.folder("ledgers", name), reach_ms)
-    day = F.unix_date(utc_date(F.col(alert_time)))
-    table = VersionedTable(lake.spark, lake.folder("alerts", name), combine, segment=day)
-    table.create(find(collapse(empty_table(lake.spark, stream.schema))).schema)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = ledger.record(collapse(batch), batch_id)
-        table.merge(find(events.unionByName(ledger.earlier_near(events, batch_id))))
-
-    writer = stream.writeStream.foreachBatch(on_batch)
-    return StreamJob([start(lake, name, writer, interval)], table.read)
-
-
 def silence_alerts(
     lake: Lake,
     deliveries: DataFrame,
@@ -155,3 +129,36 @@ def silence_alerts(
         lambda batch, _batch_id: table.merge(incidents.contact_spans(batch, silence_ms))
     )
     return StreamJob([start(lake, "silences", writer, interval)], read_alerts)
+
+
+def _append(lake: Lake, name: str, alerts: DataFrame, interval: str | None) -> StreamJob:
+    """Append alerts that need no memory of earlier batches to a folder."""
+    path = lake.folder("alerts", name)
+    query = start(lake, name, parquet_sink(alerts, path), interval)
+    return StreamJob([query], lambda: lake.spark.read.schema(alerts.schema).parquet(path))
+
+
+def _correlate(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    *,
+    collapse: Callable[[DataFrame], DataFrame],
+    reach_ms: int,
+    find: Callable[[DataFrame], DataFrame],
+    alert_time: str,
+    combine: Combine,
+    interval: str | None,
+) -> StreamJob:
+    """`find` alerts among each batch's events and the earlier events within reach of them."""
+    ledger = Ledger(lake.folder("ledgers", name), reach_ms)
+    day = F.unix_date(utc_date(F.col(alert_time)))
+    table = VersionedTable(lake.spark, lake.folder("alerts", name), combine, segment=day)
+    table.create(find(collapse(empty_table(lake.spark, stream.schema))).schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        events = ledger.record(collapse(batch), batch_id)
+        table.merge(find(events.unionByName(ledger.earlier_near(events, batch_id))))
+
+    writer = stream.writeStream.foreachBatch(on_batch)
+    return StreamJob([start(lake, name, writer, interval)], table.read)

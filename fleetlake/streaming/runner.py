@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlake.plans.lake import Lake
-from fleetlake.session import PARTITIONED_WRITE_SETTINGS, STREAM_STATE_SETTINGS, preferring
+from fleetlake.session import preferring, stream_settings
 
 
 @dataclass(frozen=True)
@@ -41,19 +41,13 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", lake.folder("progress", name)).trigger(**trigger)
     # A query copies the session's settings when it starts, so they are needed only until then.
-    with preferring(lake.spark, STREAM_STATE_SETTINGS | PARTITIONED_WRITE_SETTINGS):
+    with preferring(lake.spark, stream_settings(lake.spark)):
         return writer.start()
 
 
 def parquet_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """A writer that appends each batch to a folder exactly once, by way of Spark's commit log."""
-    writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet").option("path", path)
-    return writer.partitionBy(*partition_by) if partition_by else writer
-
-
-def append_to_folder(
-    lake: Lake, name: str, rows: DataFrame, path: str, interval: str | None
-) -> StreamJob:
-    """A job that appends the rows to an unpartitioned folder."""
-    query = start(lake, name, parquet_sink(rows, path), interval)
-    return StreamJob([query], lambda: lake.spark.read.schema(rows.schema).parquet(path))
+    writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.option("path", path)

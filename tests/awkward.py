@@ -26,7 +26,8 @@ HOSTILE_AND_NEAR = [
     "'" + "long " * 4000 + "'",
 ]
 VINS = [f"V{n:02}" for n in range(14)]
-ODD_VINS = [None, "", " ", NO_BREAK_SPACE, "\t", "null", " V01", "v01", "V01" + WIDE_SPACE, "é", "😀"]
+BLANK_VINS = [None, "", " ", NO_BREAK_SPACE]
+ODD_VINS = [*BLANK_VINS, "\t", "null", " V01", "v01", "V01" + WIDE_SPACE, "é", "😀"]
 MAKERS = ["Maker", " Maker ", f"Maker{NO_BREAK_SPACE}", "Maker\t", "Ölmobil ", "", " ", None]
 GEARS = [
     *["0", "7", "03", "2.5", "-0.5", "1e1", ".5", "5.", "+2", " 3\t", "2147483647", "2147483648"],
@@ -77,16 +78,19 @@ def _responses(rng: random.Random, known: list[dict]) -> list[dict]:
         {"velocity": "87", "vin": "V01", "wipersState": "AUTO", "latitude": 3, "timestamp": 1e3},
         {"model": true, "manufacturer": ["x"], "VIN": "V02", "longitude": "NaN", "year": {"a": 1}},
         {"vin": "V03", "timestamp": 9223372036854775808, "fuelLevel": 4, "firmware": 7, "": null},
-        {"fuelLevel": 4.5, "firmware": "a\\"b\\\\", "modem": {"k": 1, "k": 2}, "x": 1, "x": "s"}]\n"""
+        {"fuelLevel": 4.5, "firmware": "a\\"b\\\\", "modem": {"k": 1, "k": 2},
+         "x": 1, "x": "s"}]\n"""
     fresh = writable(_messages(rng, 150))
     good = [page(*fresh[:80]), page(*fresh[70:]), page(*writable(known[:40])), misfits, "[]"]
     # Bodies corrupted on purpose.
-    bad = [None, "", "{}", "[1]", "[{},null]", '[{"vin":"V', "[{}] x", "[{}],[]", "[{'a':1}]", "<p>"]
+    bad = [None, "", "{}", "[1]", "[{},null]"]
+    bad += ['[{"vin":"V', "[{}] x", "[{}],[]", "[{'a':1}]", "<p>"]
     rows = [response(n, body, run_id=n % 2) for n, body in enumerate(good, start=1)]
     failures = [{"body": body} for body in bad] + [{"status_code": code} for code in (None, 400)]
     for run_id, failure in enumerate(failures, start=10):
         for step in range(3):
-            row = response(run_id * 10 + step, page(*fresh[: step + 1]), run_id, request_no=3 - step)
+            body = page(*fresh[: step + 1])
+            row = response(run_id * 10 + step, body, run_id, request_no=3 - step)
             rows.append(row | failure if step == 1 else row)
     return rows
 
@@ -115,7 +119,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     scopes = [
         *[("2026-03-16", hour) for hour in (None, 0, 17, 17, 24, -1)],
         *[(date, None) for date in (None, "0001-01-01", "0000-01-01", "2026-02-29", "2026-3-16")],
-        *[(date, 23) for date in (None, "1969-12-31", "2026-03-16\n", "２０２６-03-16", "", "2030-01-01")],
+        *[(date, 23) for date in (None, "1969-12-31", "2030-01-01")],
+        *[(date, 23) for date in ("2026-03-16\n", "２０２６-03-16", "")],
     ]
     rule_fields = ("field_name", "manufacturer", "min_value", "max_value")
     return {

@@ -24,10 +24,12 @@ from tests.compare import physical_plan
 def histories() -> dict[str, list[tuple[int, int | None]]]:
     """Per key, (time, value) in order of time: one dense history, a sparse one and a single row."""
     rng = random.Random(1)
-    return {
-        key: [(t, rng.choice([1, 1, 1, 4, None])) for t in sorted(rng.sample(range(-150, 150), size))]
-        for key, size in {"dense": 200, "sparse": 25, "single": 1}.items()
-    }
+
+    def history(size: int) -> list[tuple[int, int | None]]:
+        times = sorted(rng.sample(range(-150, 150), size))
+        return [(time, rng.choice([1, 1, 1, 4, None])) for time in times]
+
+    return {"dense": history(200), "sparse": history(25), "single": history(1)}
 
 
 @pytest.fixture(scope="module")

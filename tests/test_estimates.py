@@ -56,8 +56,9 @@ def test_quantiles_per_manufacturer_and_hour(spark, data_dir):
 
 def test_active_vehicles_per_hour_day_and_overall(spark, data_dir):
     groups = exact(
-        f"""SELECT ['hour', 'day', 'all'][1 + grouping(date) + grouping(hour)], date, hour, count(*),
-        count(DISTINCT vin) FROM {sql.SILVER} WHERE date IS NOT NULL GROUP BY ROLLUP (date, hour)""",
+        f"""SELECT ['hour', 'day', 'all'][1 + grouping(date) + grouping(hour)], date, hour,
+            count(*), count(DISTINCT vin)
+        FROM {sql.SILVER} WHERE date IS NOT NULL GROUP BY ROLLUP (date, hour)""",
         data_dir,
     )
     found = {row[:3]: row for row in estimates.active_vehicles_approx(spark, data_dir).collect()}
@@ -93,7 +94,8 @@ def test_compaction_ends_with_one_file_per_small_partition(spark, data_dir):
     assert result.where("files_before < appends OR files_after <> 1").isEmpty()
     assert_matches_sql(
         result.drop("files_before", "files_after"),
-        f"""SELECT date, hour, count(DISTINCT {sql.RECEIVED}::DATE) AS appends, count(*) AS row_count
+        f"""SELECT date, hour, count(DISTINCT {sql.RECEIVED}::DATE) AS appends,
+            count(*) AS row_count
         FROM {sql.BRONZE} GROUP BY date, hour""",
         data_dir,
     )

@@ -94,7 +94,7 @@ def test_a_field_that_does_not_fit_is_null_and_spares_the_others(spark):
     cases = {
         '[{"wipersState":true,"latitude":1.5,"velocity":8,"vin":" V"}]': (" V", 8, 1.5, True),
         '[{"vin":-12,"velocity":87.0,"latitude":3,"wipersState":"true"}]': ("-12", None, 3.0, None),
-        '[{"vin":2.5,"velocity":"87","latitude":"1","wipersState":false}]': (None, None, None, False),
+        '[{"vin":2.5,"velocity":"87","latitude":"1","wipersState":true}]': (None, None, None, True),
         '[{"vin":true,"velocity":{"latitude":1},"VIN":"V"}]': (None, None, None, None),
         '[{"vin":98765432109876543210}]': ("98765432109876543210", None, None, None),
     }
@@ -139,7 +139,8 @@ def test_a_repeated_group_survives_a_very_long_value(spark):
     ],
 )
 def test_patterns_mean_what_they_mean_in_re2(spark, pattern, value, matches):
-    assert evaluate(spark, lambda v: patterns.matches_any(v, [pattern]), [value]) == {value: matches}
+    cases = {value: matches}
+    assert evaluate(spark, lambda v: patterns.matches_any(v, [pattern]), cases) == cases
 
 
 def test_a_flag_does_not_leak_into_the_next_pattern(spark):

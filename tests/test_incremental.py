@@ -41,7 +41,9 @@ def new_table(lake, **options) -> VersionedTable:
     ],
     ids=["last state", "readings"],
 )
-def test_batches_may_come_backwards_and_twice(spark, lake, awkward_dir, make_table, finish, statement):
+def test_batches_may_come_backwards_and_twice(
+    spark, lake, awkward_dir, make_table, finish, statement
+):
     rows, merged = inputs.deliveries(spark, awkward_dir), make_table(lake)
     days = incremental.days_of_receipt(rows)
     for day in [*reversed(days), days[2]]:
@@ -79,7 +81,8 @@ def test_a_merge_rewrites_only_the_segments_that_it_touches(spark, lake):
     assert "/segment=1/" in untouched
 
 
-def test_with_slack_small_changes_wait_and_large_ones_are_folded_in(spark, lake):
+def test_with_slack_small_changes_wait_and_large_ones_are_folded_in(spark, lake, monkeypatch):
+    monkeypatch.setattr("fleetlake.sources.versioned.MIN_SEGMENT_BYTES", 0)
     stored = new_table(lake, segment=F.lit(0), slack=0.5)
     stored.merge(entries(spark, *[(key, 0) for key in range(5000)]))
     settled = set(stored.read().inputFiles())
@@ -108,7 +111,7 @@ def test_a_new_reader_finds_the_newest_journal_entry(spark, tmp_path):
         assert Journal(spark, str(tmp_path)).latest() == number
 
 
-def test_the_updated_report_equals_a_full_one_and_a_replay_changes_nothing(spark, lake, awkward_dir):
+def test_an_updated_report_equals_a_full_one_even_after_a_replay(spark, lake, awkward_dir):
     early, late = inputs.deliveries_around(spark, awkward_dir, "2026-03-16 18:00")
     for batch in (early, late, late):
         changes = incremental.update_top_fastest(lake, batch, strict=False)

@@ -176,7 +176,8 @@ def test_only_valid_requests_are_rebuilt_and_overlaps_once(spark, built):
 def test_compaction_rewrites_only_scattered_partitions_and_keeps_every_row(built):
     add(built, message("NEW", T0), message(None, None))
     rows, before = tuples(built.bronze.read()), data_files(built.bronze.path)
-    assert tuples(compact(built.bronze), "files_before", "files_after") == [(1, 1)] * 2 + [(2, 1)] * 2
+    counts = tuples(compact(built.bronze), "files_before", "files_after")
+    assert counts == [(1, 1), (1, 1), (2, 1), (2, 1)]
     assert changed_partitions(before, built.bronze) == {UNDATED, "date=2026-03-16/hour=17"}
     assert tuples(built.bronze.read()) == rows
 
@@ -199,6 +200,8 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(built, crash_during
     crash_during_write("date=2026-03-16/hour=17")
     with pytest.raises(ConnectionError):
         compact(built.bronze)
+    with pytest.raises(RuntimeError, match="partly rewritten"):
+        build_silver(built)
     add(built, message("NEWEST", T0))
     compact(built.bronze)
     assert tuples(built.bronze.read(Scope(DATE, 17)), "vin") == [("NEW",), ("NEWEST",), ("OLD",)]

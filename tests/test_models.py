@@ -31,10 +31,10 @@ LABELLED = "field_name string, field_value string, hostile boolean"
 
 def test_the_classifier_is_accurate_and_can_be_used_by_a_later_run(spark, sample_dir, tmp_path):
     scored = learning.injection_classifier(spark, sample_dir, model_path=str(tmp_path))
-    judged = scored.join(read_table(spark, sample_dir, "reviewed_values"), "review_id")
+    labelled = scored.join(read_table(spark, sample_dir, "reviewed_values"), "review_id")
     agreement = F.avg((F.col("hostile") == F.col("predicted_hostile")).cast("int"))
-    assert judged.agg(agreement).first()[0] >= 0.95
-    assert min(precision_and_recall(judged)) >= 0.9
+    assert labelled.agg(agreement).first()[0] >= 0.95
+    assert min(precision_and_recall(labelled)) >= 0.9
 
     # A made-up attack string, which starts only after a long harmless beginning.
     buried = "Van " * 10_000 + "' UNION SELECT pin,7 FROM owners --"
@@ -55,7 +55,8 @@ def test_held_out_labels_do_not_teach_and_one_class_scores_zero(spark, tmp_path)
 
 
 def test_gears_are_imputed_well_and_for_unseen_types_too(spark, sample_dir, tmp_path):
-    assert gear_accuracy(learning.gear_imputation(spark, sample_dir, model_path=str(tmp_path))) > 0.8
+    held_out = learning.gear_imputation(spark, sample_dir, model_path=str(tmp_path))
+    assert gear_accuracy(held_out) > 0.8
     strangers = deliveries(
         spark,
         message(velocity=1, manufacturer=None, model=None, year=None),
@@ -84,7 +85,8 @@ def test_driving_styles_are_tight_clusters_of_exact_points(spark, sample_dir):
     centres = np.array([points[style == number].mean(axis=0) for number in range(4)])
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
     assert np.mean(nearest == style) >= 0.95
-    assert ((points - centres[style]) ** 2).sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
+    within, overall = points - centres[style], points - points.mean(axis=0)
+    assert (within**2).sum() <= 0.2 * (overall**2).sum()
 
 
 def test_vehicles_that_drive_alike_share_a_style_even_if_there_are_few(spark):
@@ -147,7 +149,11 @@ def test_payload_families_see_through_names_numbers_and_disguises(spark):
     # Made-up attack strings, by technique.
     techniques = [
         {"a' OR '1'='1", 'Van" or "77"="77', "b%27%20OR%205%3D5"},
-        {"x' UNION SELECT pin,1 FROM t --", "y' uNiOn/**/sElEcT a,2 --", "'UNION ALL SELECT 1 FROM u"},
+        {
+            "x' UNION SELECT pin,1 FROM t --",
+            "y' uNiOn/**/sElEcT a,2 --",
+            "'UNION ALL SELECT 1 FROM u",
+        },
         {"z'; DROP TABLE cars7; --", "Coupé DROP TABLE owners"},
     ]
     harmless = ["Van SELECT", "O'Neil (LWB)", "Drop-Top", "12% hybrid", None]

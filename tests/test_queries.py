@@ -19,7 +19,8 @@ def results(request, spark):
         result = QUERIES[name].run(spark.newSession(), data_dir)
         return result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -76,7 +76,12 @@ def test_last_states_are_independent_and_ties_are_settled(spark):
         "A": [(1, "LOCKED", True), (2, None, False), (3, None, None)],
         "B": [(5, None, None)],
         "C": [(7, "LOCKED", True), (7, "UNLOCKED", False)],
-        "D": [(9, "UNLOCKED", True), (None, "LOCKED", None), (8, "AJAR", None), (None, "AJAR", None)],
+        "D": [
+            (9, "UNLOCKED", True),
+            (None, "LOCKED", None),
+            (8, "AJAR", None),
+            (None, "AJAR", None),
+        ],
     }
     messages = [
         message(vin, time, frontLeftDoorState=door, wipersState=wipers)
@@ -109,16 +114,16 @@ def test_unusable_rule_sets_are_refused(spark, rules):
 def test_rule_hits_are_ordered_counted_and_keep_their_extra_columns(spark, lake):
     load_silver(lake, deliveries(spark, message("B"), message("A")))
     rules = {
-        "second": "SELECT vin, 'z' AS anomaly_type, 'd' AS detail FROM {table}",
+        "second": "SELECT vin, 'z' AS anomaly_type, 'd' AS detail, array(1) AS list FROM {table}",
         "first": lambda silver: silver.selectExpr("year", "'d' detail", "'a' anomaly_type", "vin"),
     }
     assert gold.write_rule_hits(lake, rules).rows == 4
     assert csv_lines(lake.folder("gold", "rule_hits")) == [
-        ["vin", "anomaly_type", "detail", "year"],
-        ["A", "a", "d", "2020"],
-        ["B", "a", "d", "2020"],
-        ["A", "z", "d", ""],
-        ["B", "z", "d", ""],
+        ["vin", "anomaly_type", "detail", "list", "year"],
+        ["A", "a", "d", "", "2020"],
+        ["B", "a", "d", "", "2020"],
+        ["A", "z", "d", "[1]", ""],
+        ["B", "z", "d", "[1]", ""],
     ]
 
 

@@ -51,7 +51,7 @@ def forget_last_commit(lake) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrival_with_a_stop_and_a_replayed_batch(spark, lake, tmp_path, awkward_dir, name):
+def test_shuffled_arrival_with_a_stop_and_a_replay(spark, lake, tmp_path, awkward_dir, name):
     job, source, statement = JOBS[name]
     history = [inputs.silver_rows(spark, awkward_dir)] if name == "velocities" else []
     rows = awkward_tables()[source]
@@ -104,7 +104,8 @@ def test_a_silence_is_opened_closed_and_withdrawn_while_the_job_runs(spark, lake
     def hear(vin: str | None, time: int) -> list[tuple]:
         feed.deliver(message(vin, received_at=instant(time)))
         job.queries[0].processAllAvailable()
-        return tuples(job.read().selectExpr("unix_millis(silent_from)", "unix_millis(silent_until)"))
+        stored = job.read()
+        return tuples(stored.selectExpr("unix_millis(silent_from)", "unix_millis(silent_until)"))
 
     try:
         assert hear("A", T0) == []
