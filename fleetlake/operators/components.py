@@ -9,9 +9,10 @@ component analysis", ICDE 2020).
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import join_summary
 from fleetlake.schemas import schema_of
 from fleetlake.sources.scratch import materialize
 
@@ -42,13 +43,13 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return labels.join(components, "leader").drop("leader")
+    return join_summary(labels, components, "leader").drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
 
-    def rank(node):
+    def rank(node: Column) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     offers = edges.select(

@@ -7,6 +7,7 @@ from fleetlake.functions.text import ascii_upper, trim_spaces
 from fleetlake.operators.anomalies import FIRST_PLAUSIBLE_YEAR
 from fleetlake.operators.fastest import fastest_per_hour
 from fleetlake.operators.injection import STANDARD_SCAN, InjectionScan
+from fleetlake.operators.joins import join_summary
 from fleetlake.operators.thresholds import velocity_thresholds
 from fleetlake.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def spelling_variants(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("spellings"), F.sum("messages").alias("all_messages"))
         .where(F.col("spellings") > 1)
     )
-    return spellings.join(shared, "normal_vin").select(
+    return join_summary(spellings, shared, "normal_vin").select(
         "vin", "normal_vin", "spellings", "messages", "all_messages", "last_reported_timestamp"
     )
 

@@ -18,7 +18,7 @@ from fleetlake.functions.patterns import (
 )
 from fleetlake.operators.cleaning import identified
 from fleetlake.operators.components import connected_components
-from fleetlake.operators.joins import join_with_nulls, stack
+from fleetlake.operators.joins import join_summary, join_with_nulls, stack
 from fleetlake.sources.scratch import materialize
 
 # The fields that are inspected unless the caller names others.
@@ -160,6 +160,6 @@ def campaigns(messages: DataFrame, scan: InjectionScan = VEHICLE_ATTACK_SCAN) ->
         hits.select("vin", F.col("violating_value").alias("payload")).distinct(), "attacks"
     )
     hubs = attacks.groupBy("payload").agg(F.min("vin").alias("b"))
-    links = attacks.join(hubs, "payload").select(F.col("vin").alias("a"), "b")
+    links = join_summary(attacks, hubs, "payload").select(F.col("vin").alias("a"), "b")
     members = connected_components(links).toDF("vin", "campaign", "campaign_size")
     return attacks.groupBy("vin").agg(F.count("*").alias("payloads")).join(members, "vin")

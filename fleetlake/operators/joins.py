@@ -21,6 +21,15 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by `key`, in a way that lets Spark split a very frequent key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate
+    that is already partitioned by the key does not. So the summary is shuffled once more.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Give each row as often as its `count` column says, undoing a collapse of copies.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import distance_km, earth_centred_km
-from fleetlake.operators.joins import stack
+from fleetlake.operators.joins import join_summary, stack
 from fleetlake.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -46,12 +46,13 @@ class NearestSighting:
         probe = [*self.keys, *_POINT]
         visits = probes.select(*probe).withColumns(earth_centred_km())
         visits = visits.withColumn("box", F.explode(self._boxes_in_reach()))
-        sightings = sightings.select(*probe, "vin").withColumns(earth_centred_km())
         found = []
         for level in range(_LAST_LEVEL + 1):
             wanted = visits.select("box").distinct()
-            sightings = sightings.withColumn("box", self._box(level)).join(wanted, "box", "semi")
-            sightings = materialize(sightings if level else sightings.distinct(), "sightings")
+            nearby = join_summary(self._boxed(sightings, level), wanted, "box", "semi")
+            nearby = nearby.select(*probe, "vin")
+            nearby = materialize(nearby if level else nearby.distinct(), "sightings")
+            sightings = self._boxed(nearby, level)
             crowded = sightings.groupBy("box").count().where(F.col("count") > self.small_box)
             if level == _LAST_LEVEL or crowded.isEmpty():
                 break
@@ -65,6 +66,9 @@ class NearestSighting:
         matches = stack(found).where(F.col("match").isNotNull())
         return matches.groupBy(*probe).agg(F.min("match").alias("best")).select(*probe, "best.*")
 
+    def _boxed(self, sightings: DataFrame, level: int) -> DataFrame:
+        return sightings.withColumns(earth_centred_km()).withColumn("box", self._box(level))
+
     def _open_boxes(self, visits: DataFrame, sightings: DataFrame, level: int) -> DataFrame:
         """Each probe's best `match` in the boxes one level down, and which are `promising`."""
         time, sighting = F.col("timestamp"), F.struct(*_POINT, "vin")

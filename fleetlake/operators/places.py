@@ -8,7 +8,7 @@ from fleetlake.functions.geo import grid_cell, has_position
 from fleetlake.functions.text import is_blank
 from fleetlake.operators.cleaning import identified, moving, with_trimmed_manufacturer
 from fleetlake.operators.components import connected_components
-from fleetlake.operators.joins import repeat_rows
+from fleetlake.operators.joins import join_summary, repeat_rows
 from fleetlake.operators.nearest import NearestSighting
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.sources.scratch import materialize
@@ -57,7 +57,7 @@ def stopping_places(
     site = F.col("component")
     sited = cells.join(connected_components(touching), "node")
     visitors = stays.join(sited, _CELL).groupBy(site).agg(F.count_distinct("vin").alias("visitors"))
-    return sited.join(visitors, "component").select(
+    return join_summary(sited, visitors, "component").select(
         *_CELL,
         "vehicles",
         (F.floor(site / row_length) - margin).cast("int").alias("site_y"),

@@ -11,7 +11,7 @@ from fleetlake.plans.lake import Lake
 from fleetlake.plans.silver import load_silver
 from fleetlake.sources.scratch import scratch_folder
 from fleetlake.sources.service import RecordedService
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, spread_if_small
 
 # The date and hour that scoped queries look at unless told otherwise: those of a feed outage.
 OUTAGE_DATE = "2026-03-16"
@@ -37,8 +37,8 @@ def deliveries_around(
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged responses of the message service."""
-    return read_table(spark, data_dir, "api_responses")
+    """The logged responses of the message service. Their JSON is far larger than their files."""
+    return spread_if_small(read_table(spark, data_dir, "api_responses"), "response_id")
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:

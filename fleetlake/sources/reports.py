@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fleetlake.sources import files
+from fleetlake.sources.scratch import materialize
 
 # RFC 4180 quoting without trimming. By default Spark trims, and escapes with a backslash.
 _DIALECT = {
@@ -30,9 +31,10 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
 def in_report_order(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort across all partitions. A plain name sorts ascending with nulls last."""
     keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
-    # A sort samples its input first. This way it samples the finished rows and does not run the
-    # scan that found them a second time.
-    return rows.hint("rebalance").orderBy(*keys)
+    # A sort reads its input twice, to sample it first, and keeps equal keys in one task. Stored and
+    # numbered, the rows are found only once, and a flood of equal ones can be split.
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "report-rows")
+    return numbered.orderBy(*keys, "_row").drop("_row")
 
 
 def write_report(rows: DataFrame, path: str, order: Sequence[str | Column] = ()) -> int:

@@ -46,8 +46,10 @@ TABLES = {
 # A backlog is worked off in batches of about this much input per core, so a restart loses little.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
-# Shuffled bytes per writing task. The upper limit gives Parquet files of about 100 MB.
-MIN_WRITE_TASK_BYTES = 4 * 2**20
+# Spark does not cut files into tasks smaller than this.
+MIN_TASK_BYTES = 4 * 2**20
+
+# A busy partition is split at this many shuffled bytes at most, giving files of about 100 MB.
 MAX_WRITE_TASK_BYTES = 256 * 2**20
 
 
@@ -69,6 +71,19 @@ def stream_table(
     )
 
 
+def _bytes_per_core(rows: DataFrame) -> int:
+    """Each core's share of the rows, by the optimiser's estimate of their size."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate // rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a table out to all cores if its files are too small for that, ahead of heavy work."""
+    if _bytes_per_core(rows) >= MIN_TASK_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def write_partitioned(
     rows: DataFrame, path: str, by: Sequence[str], mode: Literal["append", "replace", "overwrite"]
 ) -> None:
@@ -78,18 +93,12 @@ def write_partitioned(
     """
     writer = rows.write.partitionBy(*by).mode("append" if mode == "append" else "overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic" if mode == "replace" else "static")
-    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_write_task_bytes(rows))}
+    task_bytes = min(max(_bytes_per_core(rows), MIN_TASK_BYTES), MAX_WRITE_TASK_BYTES)
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
     with preferring(rows.sparkSession, PARTITIONED_WRITE_SETTINGS | task_size):
         writer.parquet(path)
 
 
-def _write_task_bytes(rows: DataFrame) -> int:
-    """The size at which a busy partition is split: each core's share of the rows, within limits."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(share, MIN_WRITE_TASK_BYTES), MAX_WRITE_TASK_BYTES)
-
-
 def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with the rows, and return it as stored."""
     if partition_by:

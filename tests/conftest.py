@@ -11,11 +11,22 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# The tests are thousands of tiny jobs, whose time goes into compiling code.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # Each task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and not on a whole hour, so that any reliance on the zone shows.
@@ -24,6 +35,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            **QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.components import connected_components
-from fleetlake.operators.joins import repeat_rows
+from fleetlake.operators.joins import join_summary, repeat_rows
 from fleetlake.operators.nearest import NearestSighting
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.ranking import number_rows, top_k
@@ -135,6 +135,19 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in physical_plan(top_k(rows, ["g"], ["id"], 3))
 
 
+def test_a_frequent_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.least("id", F.lit(20_000)))
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with preferring(spark, as_if_large):
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_many_copies_come_out_of_several_tasks(spark):
     counted = table(spark, "key string, copies long", [("hot", 1005), (None, 1), ("even", 10)])
     copies = repeat_rows(counted, "copies", chunk=10).withColumn("task", F.spark_partition_id())

@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.types import DoubleType
 
 from fleetlake import FetchError, FetchPlan, HttpService, Lake, RecordedService, refresh_lake
@@ -71,6 +72,16 @@ def test_concurrent_runs_each_carry_out_the_plan(lake):
     assert lake.bronze.read().count() == 45
 
 
+def test_a_task_that_is_lost_in_mid_run_leaves_no_half_run_behind(lake):
+    def dying_once(url: str, timeout: float):
+        if url.endswith("=5") and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("the executor was lost")
+        return generous(url, timeout)
+
+    result = ingest(lake, HttpService(URL, transport=dying_once), FetchPlan(25, 10))
+    assert result.rows == lake.bronze.read().count() == 25
+
+
 def test_a_failed_run_lands_nothing_and_is_reported(spark, lake):
     log = [
         response(1, page(message("A"), message("A", T0 + HOUR), message("A", None))),
