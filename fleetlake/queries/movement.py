@@ -18,7 +18,7 @@ WITH moving AS (
         timestamp::HUGEINT - lag(timestamp) OVER (PARTITION BY vin ORDER BY timestamp) AS pause
     FROM {sql.TIMED} WHERE velocity > 0),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY vin ORDER BY timestamp) AS trip
+    SELECT *, sum(if(pause > 1800000, 1, 0)) OVER (PARTITION BY vin ORDER BY timestamp) AS trip
     FROM moving),
 linked AS (
     SELECT *, lag(here) OVER (PARTITION BY vin, trip, here IS NULL ORDER BY timestamp, here) AS was
@@ -45,7 +45,7 @@ marked AS (
         - lag(timestamp) OVER (PARTITION BY vin ORDER BY timestamp) > 1800000 AS breaks
     FROM instants),
 numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY vin ORDER BY timestamp) AS episode
+    SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY vin ORDER BY timestamp) AS episode
     FROM marked)
 SELECT vin, min(timestamp) AS start_ms, max(timestamp) AS end_ms, count(*) AS instants,
     max(top) AS top_velocity
