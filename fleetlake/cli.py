@@ -31,7 +31,7 @@ def _refresh(args: argparse.Namespace) -> None:
     lake = Lake(build_session(), args.lake)
     source = None
     if args.url:
-        source = HttpService(args.url, args.runs)
+        source = HttpService(args.url, args.runs, log_folder=lake.folder("responses"))
     elif args.recorded:
         source = RecordedService(lake.spark.read.schema(RESPONSE).parquet(args.recorded))
     refresh_lake(

@@ -1,54 +1,68 @@
-"""A forecast of the feed's hourly volume, as a baseline for noticing outages and floods."""
+"""A forecast of the feed's hourly volume, as a baseline for noticing outages and floods.
+
+A day is a level times a rhythm. All days share the rhythm, so it is learnt from them all, while the
+level comes from the days of the same kind: working days or weekend days.
+"""
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+from fleetlake.functions.clock import DAY_MS, HOUR_MS, day_number, floor_div
+from fleetlake.schemas import schema_of
+from fleetlake.sources.literal import small_table
+
+# The shares of an hour that may be given to each neighbouring hour. A small fleet's rhythm is noisy
+# and gains from it; a large fleet's would only be blurred.
+SMOOTHINGS = (0.0, 0.05, 0.1, 0.15, 0.2, 0.25)
+
+_FORECAST = schema_of(hour=IntegerType(), actual=LongType(), expected=DoubleType())
 
-from fleetlake.functions.clock import DAY_MS, day_number, floor_div, hour_of_day
 
-# A day weighs this much less for each day of age, and this much less again if it is a weekend day
-# and the forecast is for a working day, or the other way.
-DAILY_DECAY = 0.9
-OTHER_KIND_WEIGHT = 0.05
+def _hourly_counts(messages: DataFrame, first: dt.date, days: int) -> np.ndarray:
+    """The messages in each UTC hour, with a row per day."""
+    start, timestamp = day_number(first) * DAY_MS, F.col("timestamp")
+    in_period = messages.where((timestamp >= start) & (timestamp < start + days * DAY_MS))
+    counts = np.zeros(days * 24, dtype=np.int64)
+    for hour, count in in_period.groupBy(floor_div(timestamp - start, HOUR_MS)).count().collect():
+        counts[hour] = count
+    return counts.reshape(days, 24)
+
+
+def _rhythm(days: np.ndarray, smoothing: float) -> np.ndarray:
+    """Each hour's share of a day."""
+    shares = days.sum(axis=0) / max(days.sum(), 1)
+    return (1 - 2 * smoothing) * shares + smoothing * (np.roll(shares, 1) + np.roll(shares, -1))
+
+
+def _error_on_left_out_days(days: np.ndarray, smoothing: float) -> float:
+    return sum(
+        np.abs(_rhythm(np.delete(days, number, axis=0), smoothing) * day.sum() - day).sum()
+        for number, day in enumerate(days)
+    )
 
 
 def forecast_day(messages: DataFrame, date: dt.date, training_days: int = 6) -> DataFrame:
     """The `actual` and `expected` number of messages in each of the 24 hours of a UTC date.
 
-    An hour's forecast is a weighted mean of that hour on the days before, where an hour without
-    messages counts 0. The date itself has no weight.
+    Only the days before the date are learnt from. An hour without messages counts 0.
     """
     if training_days < 1:
         raise ValueError("a forecast needs at least one training day")
+    first = date - dt.timedelta(days=training_days)
+    counts = _hourly_counts(messages, first, training_days + 1)
+    history, actual = counts[:-1], counts[-1]
 
-    def is_weekend(age: int) -> bool:
-        return (date - dt.timedelta(days=age)).weekday() >= 5
-
-    weights = [0.0] + [
-        DAILY_DECAY**age * (1 if is_weekend(age) == is_weekend(0) else OTHER_KIND_WEIGHT)
-        for age in range(1, training_days + 1)
-    ]
-    timestamp, day = F.col("timestamp"), day_number(date)
-    recent = messages.where(
-        (timestamp >= (day - training_days) * DAY_MS) & (timestamp < (day + 1) * DAY_MS)
-    )
-    counts = recent.groupBy(
-        hour_of_day(timestamp).alias("hour"),
-        (day - floor_div(timestamp, DAY_MS)).cast("int").alias("age"),
-    ).count()
-    every_hour = messages.sparkSession.range(0, 24, numPartitions=1).select(
-        F.col("id").cast("int").alias("hour"), F.lit(0).alias("age"), F.lit(0).alias("count")
-    )
-    count, age = F.col("count"), F.col("age")
-    return (
-        counts.unionByName(every_hour)
-        .groupBy("hour")
-        .agg(
-            F.sum(F.when(age == 0, count)).alias("actual"),
-            (F.sum(count * F.get(F.lit(weights), age)) / sum(weights)).alias("expected"),
-        )
-    )
+    is_weekend = (first.weekday() + np.arange(training_days + 1)) % 7 >= 5
+    alike = history[is_weekend[:-1] == is_weekend[-1]]
+    level = (alike if len(alike) else history).sum(axis=1).mean()
+    smoothing = min(SMOOTHINGS, key=lambda share: _error_on_left_out_days(history, share))
+    expected = level * _rhythm(history, smoothing)
+    rows = zip(range(24), actual.tolist(), expected.tolist())
+    return small_table(messages.sparkSession, rows, _FORECAST)
 
 
 def mean_absolute_error(forecast: DataFrame) -> float:

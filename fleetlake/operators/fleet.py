@@ -17,9 +17,12 @@ IDENTITY = ("manufacturer", "model", "year")
 def vehicle_profiles(silver: DataFrame) -> DataFrame:
     """Each vehicle's least manufacturer, model and year, and how many of each it has reported."""
     identities = silver.select("vin", *IDENTITY).distinct()
-    variety = [F.count_distinct(field).alias(f"{field}s") for field in IDENTITY]
-    profiles = identities.groupBy("vin").agg(
-        *[F.min(field).alias(field) for field in IDENTITY], *variety
+    # Each distinct value gets a row of its own, in which the other two fields are null.
+    one_field = [("vin", field) for field in IDENTITY]
+    values = identities.groupingSets(one_field, "vin", *IDENTITY).count()
+    profiles = values.groupBy("vin").agg(
+        *[F.min(field).alias(field) for field in IDENTITY],
+        *[F.count(field).alias(f"{field}s") for field in IDENTITY],
     )
     return profiles.withColumn("conflicting", F.greatest(*[f"{f}s" for f in IDENTITY]) > 1)
 

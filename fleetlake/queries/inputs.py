@@ -1,6 +1,7 @@
 """The starting points of the queries: the input tables as rows, or loaded into a new lake."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from fleetlake.sources.scratch import scratch_folder
 from fleetlake.sources.service import RecordedService
 from fleetlake.sources.tables import read_table, spread_if_small
 
+log = logging.getLogger(__name__)
+
 # The date and hour that scoped queries look at unless told otherwise: those of a feed outage.
 OUTAGE_DATE = "2026-03-16"
 OUTAGE_HOUR = 17
@@ -58,7 +61,14 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_lake(spark: SparkSession) -> Lake:
     """A new lake in the shared working space."""
-    return Lake(spark, scratch_folder(spark, "lake").path)
+    lake = Lake(spark, scratch_folder(spark, "lake").path)
+    log.info("working in %s", lake.root)
+    return lake
+
+
+def lake_at(spark: SparkSession, root: str | None) -> Lake:
+    """The lake at `root`, in which an earlier run is resumed, or else a new one."""
+    return Lake(spark, root) if root else empty_lake(spark)
 
 
 def lake_with_bronze(rows: DataFrame) -> Lake:

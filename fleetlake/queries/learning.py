@@ -9,6 +9,7 @@ from fleetlake.models import behaviour, families, styles, volume
 from fleetlake.models.gearbox import GearModel, gear_accuracy, with_known_gear
 from fleetlake.models.hostility import HostilityModel, precision_and_recall
 from fleetlake.queries import inputs
+from fleetlake.sources.files import create_json
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import read_table, store_table
 
@@ -18,6 +19,12 @@ log = logging.getLogger(__name__)
 HOLDOUT_FROM = "2026-03-16 00:00"
 
 
+def _report(spark: SparkSession, model_path: str, **measures: float | None) -> None:
+    """Log how a model did on the held-out data, and keep that beside the model."""
+    log.info("the model in %s reached %s on held-out data", model_path, measures)
+    create_json(spark, f"{model_path}/held_out.json", measures)
+
+
 def injection_classifier(
     spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
@@ -29,7 +36,7 @@ def injection_classifier(
     scored = HostilityModel.train(training, model_path).score(held_out)
     scored = materialize(scored.drop("field_value"), "scores")
     precision, recall = precision_and_recall(scored)
-    log.info("saved %s: held-out precision %s, recall %s", model_path, precision, recall)
+    _report(spark, model_path, precision=precision, recall=recall)
     return scored.select("review_id", "score", "predicted_hostile")
 
 
@@ -40,7 +47,7 @@ def gear_imputation(
     training, held_out = map(with_known_gear, inputs.deliveries_around(spark, data_dir, cutoff))
     model_path = model_path or inputs.empty_lake(spark).folder("models", "gearbox")
     predicted = GearModel.train(training, model_path).predict(held_out)
-    log.info("saved %s: held-out accuracy %s", model_path, gear_accuracy(predicted))
+    _report(spark, model_path, accuracy=gear_accuracy(predicted))
     return predicted.select("vin", "timestamp", "velocity", "known_gear", "predicted_gear")
 
 
@@ -49,7 +56,6 @@ def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     styled = styles.assign_styles(styles.driving_habits(inputs.silver_rows(spark, data_dir)))
     path = inputs.empty_lake(spark).folder("models", "driving_styles")
     store_table(styles.style_centres(styled), path)
-    log.info("saved %s", path)
     return styled
 
 
@@ -58,8 +64,9 @@ def hourly_volume_forecast(
 ) -> DataFrame:
     """Forecast a date's hourly message counts from the six days before it."""
     forecast = volume.forecast_day(inputs.deliveries(spark, data_dir), dt.date.fromisoformat(date))
-    stored = store_table(forecast, inputs.empty_lake(spark).folder("models", "volume_forecast"))
-    log.info("the forecast for %s is off by %.1f an hour", date, volume.mean_absolute_error(stored))
+    model_path = inputs.empty_lake(spark).folder("models", "volume")
+    stored = store_table(forecast, f"{model_path}/forecast")
+    _report(spark, model_path, mean_absolute_error=volume.mean_absolute_error(stored))
     return stored
 
 

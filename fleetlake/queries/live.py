@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over an input table until it has caught up."""
+"""The streaming jobs, each run over an input table until it has caught up.
+
+Run again with the same lake `root`, a query resumes and takes only the files that are new.
+"""
 
 from collections.abc import Sequence
 
@@ -17,10 +20,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "vehicle_messages")
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land responses in bronze as they come, setting bad ones aside instead of stopping."""
     responses = stream_table(spark, data_dir, "api_responses")
-    return layers.ingest_responses(inputs.empty_lake(spark), responses).wait().drop("received_at")
+    job = layers.ingest_responses(inputs.lake_at(spark, root), responses)
+    return job.wait().drop("received_at")
 
 
 STREAM_BRONZE_INGEST_SQL = f"""
@@ -28,9 +32,9 @@ SELECT response_id, element_no, {sql.FIELDS}, date, hour FROM {sql.bronze_of(sql
 """
 
 
-def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean messages into silver as they come, and check what has been written."""
-    lake = inputs.empty_lake(spark)
+    lake = inputs.lake_at(spark, root)
     silver = layers.clean_deliveries(lake, _feed(spark, data_dir)).wait()
     check_silver(lake)
     return silver
@@ -39,9 +43,9 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SILVER_CLEAN_SQL = f"SELECT * FROM {sql.SILVER}"
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pass on each distinct message once, however much later the feed delivers it again."""
-    job = layers.pass_on_once(inputs.empty_lake(spark), _feed(spark, data_dir))
+    job = layers.pass_on_once(inputs.lake_at(spark, root), _feed(spark, data_dir))
     return job.wait().select(*MESSAGE_FIELDS)
 
 
@@ -50,9 +54,9 @@ SELECT DISTINCT {sql.FIELDS} FROM vehicle_messages WHERE NOT {sql.BLANK_VIN}
 """
 
 
-def stream_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_last_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each vehicle's last known state live while messages arrive out of order."""
-    return reports.live_last_state(inputs.empty_lake(spark), _feed(spark, data_dir)).wait()
+    return reports.live_last_state(inputs.lake_at(spark, root), _feed(spark, data_dir)).wait()
 
 
 STREAM_LAST_STATE_SQL = f"""
@@ -60,9 +64,9 @@ SELECT vin, {sql.LAST_STATE}, count(*) AS messages FROM {sql.SILVER} GROUP BY vi
 """
 
 
-def stream_top_fastest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_fastest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the hourly top ten live, revising past hours when late messages come."""
-    job = reports.live_top_fastest(inputs.empty_lake(spark), _feed(spark, data_dir))
+    job = reports.live_top_fastest(inputs.lake_at(spark, root), _feed(spark, data_dir))
     return job.wait().select("date_hour", "place", "vin", "top_velocity")
 
 
@@ -72,9 +76,11 @@ FROM {sql.places_of(sql.SILVER)} WHERE place <= 10 AND date IS NOT NULL
 """
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Count the faults in the raw feed live, per hour of receipt."""
-    return reports.live_feed_quality(inputs.empty_lake(spark), _feed(spark, data_dir)).wait()
+    return reports.live_feed_quality(inputs.lake_at(spark, root), _feed(spark, data_dir)).wait()
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""
@@ -92,10 +98,11 @@ def stream_injection_alerts(
     data_dir: str,
     columns: Sequence[str] = IDENTITY_COLUMNS,
     patterns: Sequence[str] = INJECTION_PATTERNS,
+    root: str | None = None,
 ) -> DataFrame:
     """Raise an alert for every SQL-injection hit as raw messages come."""
-    scan = InjectionScan(columns, patterns)
-    return alerts.injection_alerts(inputs.empty_lake(spark), _feed(spark, data_dir), scan).wait()
+    lake, scan = inputs.lake_at(spark, root), InjectionScan(columns, patterns)
+    return alerts.injection_alerts(lake, _feed(spark, data_dir), scan).wait()
 
 
 STREAM_INJECTION_ALERTS_SQL = f"""
@@ -104,11 +111,13 @@ FROM {sql.INJECTION_HITS}
 """
 
 
-def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Alert on incoming messages above the history's threshold, adding each vehicle's record."""
     responses = stream_table(spark, data_dir, "api_responses")
     history = inputs.silver_rows(spark, data_dir)
-    return alerts.velocity_alerts(inputs.empty_lake(spark), responses, history).wait()
+    return alerts.velocity_alerts(inputs.lake_at(spark, root), responses, history).wait()
 
 
 STREAM_VELOCITY_ALERTS_SQL = f"""
@@ -121,9 +130,9 @@ WHERE NOT {sql.BLANK_VIN} AND velocity > {sql.threshold_of("history")}
 """
 
 
-def stream_message_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_floods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flag vehicles that send more than 20 messages within a sliding window of ten minutes."""
-    return alerts.flood_alerts(inputs.empty_lake(spark), _feed(spark, data_dir)).wait()
+    return alerts.flood_alerts(inputs.lake_at(spark, root), _feed(spark, data_dir)).wait()
 
 
 STREAM_MESSAGE_FLOODS_SQL = f"""
@@ -135,9 +144,9 @@ GROUP BY vin, start HAVING messages > 20
 """
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert when a known vehicle sends nothing for over a day, and close that on its return."""
-    return alerts.silence_alerts(inputs.empty_lake(spark), _feed(spark, data_dir)).wait()
+    return alerts.silence_alerts(inputs.lake_at(spark, root), _feed(spark, data_dir)).wait()
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""
@@ -149,9 +158,11 @@ QUALIFY epoch_us(coalesce(silent_until, (SELECT max(received_at) FROM vehicle_me
 """
 
 
-def stream_unlock_after_injection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unlock_after_injection(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Pair injection attempts with door unlocks of the same vehicle within the next half hour."""
-    return alerts.unlock_alerts(inputs.empty_lake(spark), _feed(spark, data_dir)).wait()
+    return alerts.unlock_alerts(inputs.lake_at(spark, root), _feed(spark, data_dir)).wait()
 
 
 STREAM_UNLOCK_AFTER_INJECTION_SQL = f"""

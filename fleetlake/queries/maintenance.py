@@ -80,13 +80,15 @@ GROUP BY request_id, status
 """
 
 
-def silver_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_merge_corrections(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Merge each day's deliveries into a table with one current version per vehicle and instant.
 
     The first day is then delivered once more, which leaves the table as it is.
     """
     deliveries = inputs.deliveries(spark, data_dir)
-    table = readings_table(inputs.empty_lake(spark))
+    table = readings_table(inputs.lake_at(spark, root))
     days = table.catch_up(deliveries)
     if days:
         table.merge(deliveries.where(received_on(days[0])))

@@ -19,9 +19,9 @@ def vin_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
 VIN_LAST_STATE_SQL = f"SELECT * FROM {sql.last_state_of(sql.SILVER)}"
 
 
-def last_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_state_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the last-state table current by merging in each day's deliveries, and return it."""
-    table = last_state_table(inputs.empty_lake(spark))
+    table = last_state_table(inputs.lake_at(spark, root))
     table.catch_up(inputs.deliveries(spark, data_dir))
     states = state.plain_states(table.stored.read())
     enforce(states, {"no duplicate vins": oversized_groups("vin")}, "the last-state table")

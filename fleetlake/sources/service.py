@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.schemas import RESPONSE
+from fleetlake.sources.files import OwnFolder
 from fleetlake.sources.scratch import materialize
+from fleetlake.sources.tables import store_table
 
 # Messages per run, messages per request, and seconds to wait for an answer.
 TOTAL_MESSAGES = 10_000
@@ -94,13 +96,16 @@ class HttpService:
     """Calls `GET url?amount=n` from the executors, in `runs` concurrent runs of the plan each.
 
     A run ends at its first failed request, without retry. The service has no cursor, so a request
-    cannot be repeated: the responses are stored before anything else reads them.
+    cannot be repeated: the responses are stored before anything else reads them. With a
+    `log_folder`, each fetch is kept there as a table, from which a `RecordedService` can later
+    recover fields that the schema did not know.
     """
 
     url: str
     runs: int = 1
     timeout: float = TIMEOUT_SECONDS
     transport: Transport = http_get
+    log_folder: str | None = None
 
     def fetch(self, spark: SparkSession, plan: FetchPlan) -> DataFrame:
         """Make the requests, with one task per run and one page at a time in its memory."""
@@ -113,7 +118,11 @@ class HttpService:
                         yield pa.RecordBatch.from_pylist([response], schema)
 
         run_ids = spark.range(1, self.runs + 1, numPartitions=self.runs)
-        return materialize(run_ids.mapInArrow(make_runs, RESPONSE), "responses")
+        responses = run_ids.mapInArrow(make_runs, RESPONSE)
+        if self.log_folder is None:
+            return materialize(responses, "responses")
+        started = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}"
+        return store_table(responses, OwnFolder(spark, self.log_folder, started).path)
 
     def _run(self, run_id: int, plan: FetchPlan) -> Iterator[dict]:
         separator = "&" if "?" in self.url else "?"

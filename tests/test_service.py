@@ -93,6 +93,13 @@ def test_a_failed_run_lands_nothing_and_is_reported(spark, lake):
     assert tuples(lake.bronze.read(), "vin") == [("A",)] * 3
 
 
+def test_a_logged_fetch_can_be_replayed(spark, lake, tmp_path):
+    service = HttpService(URL, transport=generous, log_folder=str(tmp_path / "log"))
+    service.fetch(spark, FetchPlan(15, 10))
+    (logged,) = (tmp_path / "log").iterdir()
+    assert ingest(lake, RecordedService(spark.read.parquet(str(logged)))).rows == 15
+
+
 def test_a_refresh_stops_if_the_service_is_down(lake):
     with pytest.raises(FetchError):
         refresh_lake(lake, HttpService(URL, transport=lambda url, timeout: (500, "")))

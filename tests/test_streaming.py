@@ -70,6 +70,15 @@ def test_shuffled_arrival_with_a_stop_and_a_replay(spark, lake, tmp_path, awkwar
     assert_same_table(result.select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_query_that_is_given_the_same_lake_resumes(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path)
+    for count in (1, 2):
+        feed.deliver(message())
+        states = live.stream_last_state(spark, str(tmp_path), root=lake.root)
+        assert tuples(states, "vin", "messages") == [("V1", count)]
+    assert len(list(Path(lake.folder("progress", "last_state", "commits")).glob("[0-9]*"))) == 2
+
+
 def test_bad_responses_are_set_aside_with_status_and_body(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path, "api_responses")
     feed.deliver(response(1, "<p>busy</p>", status_code=502), response(2, page(message())))
