@@ -140,7 +140,7 @@ def _validate(args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Exits with 1 if a fetch or a quality check fails, and 2 on bad arguments."""
+    """Run a command. Exits with 1 if its data is missing or faulty, and 2 on bad arguments."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
@@ -151,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetlake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FetchError, QualityError) as failure:
+    except (FetchError, FileNotFoundError, QualityError) as failure:
         log.error("%s", failure)
         return 1
     return 0

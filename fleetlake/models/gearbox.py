@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import identified, moving, with_trimmed_manufacturer
 from fleetlake.sources import files
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import materialize
-from fleetlake.sources.tables import store_table
 
 TOP_GEAR = 6
 

@@ -15,12 +15,13 @@ from fleetlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact(layer: Layer, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has more files than its size calls for, and no other.
+    """Rewrite each partition that has at least twice the files that its size calls for.
 
+    So a small partition ends as one file, while a huge one is not rewritten for a few late rows.
     Returns `files_before` and `files_after` for every partition. A stop loses and doubles no row.
     Raises `QualityError` if a rewritten partition does not have the row count that it had.
     """
@@ -29,9 +30,10 @@ def compact(layer: Layer, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     layer.recover()
     sizes = layer.file_sizes().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     sizes = materialize(sizes, "file-sizes")
-    scattered = sizes.where(F.col("files") > F.col("needed")).select(*PARTITION, "needed")
+    scattered = sizes.where(F.col("files") >= 2 * F.col("needed")).select(*PARTITION, "needed")
     partitions = partitions_of(scattered)
     if partitions:
+        layer = layer.with_stored_columns(partitions)
         rows = layer.read(partitions)
         before = materialize(rows_per_partition(rows, "before"), "row-counts")
         dealt_in_turn = F.pmod(F.monotonically_increasing_id(), F.col("needed"))

@@ -26,8 +26,9 @@ from fleetlake.operators.quality import (
 from fleetlake.operators.state import last_state
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import ANOMALIES, LAST_STATE, TOP_FASTEST
+from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.reports import nested_as_json, read_report, report_exists, write_report
+from fleetlake.sources.reports import nested_as_json, read_report, write_report
 from fleetlake.sources.scope import Scope
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ class Report:
     def read(self, lake: Lake) -> DataFrame:
         """The rows of the report as stored; none if it has never been written."""
         path = lake.folder(self.folder)
-        if not report_exists(lake.spark, path):
+        if not files.exists(lake.spark, path):
             return empty_table(lake.spark, self.schema)
         return read_report(lake.spark, path, self.schema)
 
@@ -91,7 +92,7 @@ def publish(
 
 def write_last_state(lake: Lake, strict: bool = True) -> ReportOutcome:
     """Report each vehicle's last known state, which always takes all of history."""
-    rows = last_state(lake.silver.read())
+    rows = last_state(lake.silver.required().read())
     return publish(lake, LAST_STATE_REPORT, rows, checks=last_state_checks(), strict=strict)
 
 
@@ -107,20 +108,21 @@ def write_top_fastest(
     lake: Lake, date: str | dt.date | None = None, k: int = TOP_K, strict: bool = True
 ) -> ReportOutcome:
     """Report the fastest vehicles of each hour. With a date, that date is the whole new report."""
-    listed = fastest_per_hour(lake.silver.read(Scope.parse(date)), k)
+    listed = fastest_per_hour(lake.silver.required().read(Scope.parse(date)), k)
     return publish_top_fastest(lake, listed, k, strict)
 
 
 def write_anomalies(lake: Lake) -> ReportOutcome:
     """Report the built-in anomalies. The velocity threshold always takes all of history."""
-    return publish(lake, ANOMALY_REPORT, builtin_anomalies(lake.silver.read()), ANOMALY_ORDER)
+    rows = builtin_anomalies(lake.silver.required().read())
+    return publish(lake, ANOMALY_REPORT, rows, ANOMALY_ORDER)
 
 
 def write_rule_hits(
     lake: Lake, rules: Mapping[str, TableQuery], name: str = "rule_hits"
 ) -> ReportOutcome:
     """Run a caller's anomaly rules over silver and gather their rows in the gold report `name`."""
-    hits = nested_as_json(apply_rules(lake.silver.read(), rules))
+    hits = nested_as_json(apply_rules(lake.silver.required().read(), rules))
     return publish(lake, Report(name, f"gold/{name}", hits.schema), hits, ANOMALY_ORDER)
 
 

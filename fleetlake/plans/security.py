@@ -9,10 +9,10 @@ from fleetlake.operators.injection import STANDARD_SCAN, InjectionScan
 from fleetlake.plans.gold import Report, ReportOutcome, publish
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import PARTITION
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.reports import nested_as_json
 from fleetlake.sources.scope import Scope
 from fleetlake.sources.scratch import materialize
-from fleetlake.sources.tables import store_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def write_injection_report(
 
     Bronze is scanned because cleaning drops the messages without a vin, attacks among them.
     """
-    bronze = lake.bronze.read(Scope.parse(date, hour))
+    bronze = lake.bronze.required().read(Scope.parse(date, hour))
     hits = nested_as_json(scan.hits(bronze).drop("violating_value"))
     report = Report("sql_injection_report", "reports/sql_injection", hits.schema)
     return publish(lake, report, hits, order=[*PARTITION, "violating_column"])

@@ -10,8 +10,8 @@ from fleetlake.operators.duplicates import collapse_copies
 from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.lake import Lake
 from fleetlake.sources.layer import Layer, gather_partitions
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scope import Scope
-from fleetlake.sources.tables import store_table
 
 
 def build_silver(lake: Lake, date: str | dt.date | None = None, hour: int | None = None) -> None:
@@ -24,7 +24,7 @@ def build_silver(lake: Lake, date: str | dt.date | None = None, hour: int | None
 
 def rebuild_scopes(lake: Lake, scopes: Collection[Scope]) -> None:
     """As `build_silver`, for any number of scopes, in one write and without a shuffle."""
-    lake.silver.replace_partitions(clean(lake.bronze.read(scopes)))
+    lake.silver.replace_partitions(clean(lake.bronze.required().read(scopes)))
     check_silver(lake)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import sketches
 from fleetlake.queries import inputs
-from fleetlake.sources.tables import store_table
+from fleetlake.sources.parquet import store_table
 
 
 def velocity_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from fleetlake.operators.cleaning import clean, with_partition
 from fleetlake.plans.bronze import load_deliveries
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.silver import load_silver
+from fleetlake.sources.parquet import spread_if_small
 from fleetlake.sources.scratch import scratch_folder
 from fleetlake.sources.service import RecordedService
-from fleetlake.sources.tables import read_table, spread_if_small
+from fleetlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,9 @@ from fleetlake.models.gearbox import GearModel, gear_accuracy, with_known_gear
 from fleetlake.models.hostility import HostilityModel, precision_and_recall
 from fleetlake.queries import inputs
 from fleetlake.sources.files import create_json
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import materialize
-from fleetlake.sources.tables import read_table, store_table
+from fleetlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,8 @@ from fleetlake.operators.quality import enforce, oversized_groups
 from fleetlake.plans.gold import write_last_state
 from fleetlake.plans.incremental import last_state_table
 from fleetlake.queries import inputs, sql
-from fleetlake.sources.tables import read_table, store_table
+from fleetlake.sources.parquet import store_table
+from fleetlake.sources.tables import read_table
 
 
 def vin_last_state(spark: SparkSession, data_dir: str) -> DataFrame:

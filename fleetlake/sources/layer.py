@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from fleetlake.schemas import PARTITION
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
+from fleetlake.sources.parquet import write_partitioned
 from fleetlake.sources.scope import EVERYTHING, Scope, covered_by, partitions_of
-from fleetlake.sources.tables import write_partitioned
 
 
 def gather_partitions(rows: DataFrame) -> DataFrame:
@@ -37,6 +37,19 @@ class Layer:
         """Whether the layer has ever been written to."""
         return files.exists(self.spark, self.path)
 
+    def required(self) -> "Layer":
+        """This layer, for a job that must not take a mistyped path for an empty layer."""
+        if not self.exists:
+            raise FileNotFoundError(f"there is no layer at {self.path}")
+        return self
+
+    def with_stored_columns(self, scopes: Collection[Scope]) -> "Layer":
+        """This layer, widened by whatever further columns the files of these dates have."""
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        stored = reader.parquet(*self._folders(set(scopes))).schema
+        further = [field for field in stored if field.name not in self.schema.names]
+        return Layer(self.spark, self.path, StructType([*self.schema, *further]))
+
     def read(self, scopes: Scope | Collection[Scope] = EVERYTHING) -> DataFrame:
         """The rows in the scopes, each once. Folders of other dates are not even listed."""
         if self._rewrites.latest():

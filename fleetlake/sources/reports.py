@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from fleetlake.sources import files
 from fleetlake.sources.scratch import materialize
 
 # RFC 4180 quoting without trimming. By default Spark trims, and escapes with a backslash.
@@ -63,8 +62,3 @@ def read_report(
         # An unquoted empty field takes this value, so it alone is then recognised as null.
         reader = reader.option("nullValue", f"null-{uuid.uuid4().hex}")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
-
-
-def report_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a report has been written to the folder."""
-    return any(name.endswith(".csv") for name in files.list_names(spark, path))

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlake.schemas import RESPONSE
 from fleetlake.sources.files import OwnFolder
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import materialize
-from fleetlake.sources.tables import store_table
 
 # Messages per run, messages per request, and seconds to wait for an answer.
 TOTAL_MESSAGES = 10_000

@@ -10,7 +10,7 @@ from fleetlake.functions.clock import DAY_MS, FIRST_DATED_MS, LAST_DATED_MS, flo
 from fleetlake.schemas import schema_of
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.tables import write_partitioned
+from fleetlake.sources.parquet import write_partitioned
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,17 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from fleetlake import InjectionScan, QualityError, Scope
+from fleetlake import InjectionScan, Lake, QualityError, Scope
 from fleetlake.operators.cleaning import clean
 from fleetlake.plans.backfill import backfill_arrivals, backfill_requests
 from fleetlake.plans.bronze import load_deliveries, merge_deliveries
 from fleetlake.plans.compaction import compact
 from fleetlake.plans.security import purge_hostile
 from fleetlake.plans.silver import build_silver, quarantine_faults
+from fleetlake.schemas import MESSAGE, schema_of
 from fleetlake.sources.layer import Layer
 from tests.builders import (
     DAY,
@@ -85,6 +88,21 @@ def test_an_append_keeps_earlier_files_and_repeats(built):
     assert built.bronze.read(Scope(DATE, 17)).count() == 2
 
 
+def test_an_append_does_not_publish_what_a_crashed_writer_left_behind(built):
+    partition = "date=2026-03-16/hour=17"
+    (stored,) = Path(built.bronze.path, partition).glob("*.parquet")
+    leftover = Path(built.bronze.path, "_temporary/0/task_1_0001_m_000000", partition)
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(stored.read_bytes())
+    add(built, message("NEW", T0))
+    assert tuples(built.bronze.read(Scope(DATE, 17)), "vin") == [("NEW",), ("OLD",)]
+
+
+def test_cleaning_refuses_a_lake_without_bronze(lake):
+    with pytest.raises(FileNotFoundError):
+        build_silver(lake)
+
+
 def test_a_scoped_read_opens_no_other_partition(built):
     for other in ("date=2026-03-16/hour=17", "date=2026-03-15/hour=17", UNDATED):
         # Corrupted on purpose: reading this file would fail.
@@ -186,6 +204,14 @@ def test_compaction_rewrites_only_scattered_partitions_and_keeps_every_row(built
     assert data_files(built.bronze.path) == before
 
 
+def test_compaction_keeps_columns_that_its_caller_does_not_know(spark, built):
+    wider = Lake(spark, built.root, schema_of(MESSAGE, fuelLevel=DoubleType()))
+    load_deliveries(wider, deliveries(spark, message("NEW")).withColumn("fuelLevel", F.lit(4.5)))
+    compact(built.bronze)
+    compacted = wider.bronze.read(Scope(DATE, 17))
+    assert tuples(compacted, "vin", "fuelLevel") == [("NEW", 4.5), ("OLD", None)]
+
+
 def test_compaction_spreads_a_partition_above_the_target_over_several_files(lake):
     for batch in range(4):
         add(lake, *[message(f"V{n * 7919}", T0 + n * 97 + batch) for n in range(3000)])
