@@ -34,10 +34,14 @@ def response_messages(responses: DataFrame, schema: StructType = MESSAGE) -> Dat
     Adds `response_id`, `element_no` (from 1) and `received_at`, the time of the request. Widen
     `schema` to keep newer fields; pages from before a field existed have null for it.
     """
+    return _unpack(responses, _good_body(), schema)
+
+
+def _unpack(responses: DataFrame, page: Column, schema: StructType) -> DataFrame:
     elements = responses.select(
         "response_id",
         "requested_at",
-        F.posexplode(pages.page_elements(_good_body(), schema)).alias("index", "element"),
+        F.posexplode(pages.page_elements(page, schema)).alias("index", "element"),
     )
     return elements.select(
         "response_id",
@@ -55,8 +59,8 @@ def failed_runs(responses: DataFrame) -> DataFrame:
 def accepted_messages(
     responses: DataFrame, failed: DataFrame, schema: StructType = MESSAGE
 ) -> DataFrame:
-    """The messages of all runs but the `failed` ones: a run lands whole or not at all."""
-    return response_messages(responses.join(failed, "run_id", "anti"), schema)
+    """The messages of all runs but the `failed_runs`: a run lands whole or not at all."""
+    return _unpack(responses.join(failed, "run_id", "anti"), F.col("body"), schema)
 
 
 def account_requests(responses: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import received_date
+from fleetlake.functions.clock import DAY_MS, received_date
 from fleetlake.operators.cleaning import clean, identified, timed
 from fleetlake.operators.joins import repeat_rows, stack
 from fleetlake.operators.timeline import VEHICLE_TIMELINE
@@ -72,6 +72,37 @@ def last_state(silver: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     return plain_states(merge_summaries(partial_summaries(silver, states)), states)
 
 
+def states_skewed_by_clocks(bronze: DataFrame, max_age_ms: int = 30 * DAY_MS) -> DataFrame:
+    """The vehicles whose last known state rests on a message with a broken clock.
+
+    A message without a timestamp, or dated years ahead, stays the latest for good, and one dated
+    1970 is never heard. So each state is found a second time, as `trusted_...`, with the time of
+    receipt standing in wherever the clock is missing, ahead of it, or `max_age_ms` behind it.
+    """
+    sent, received = F.col("timestamp"), F.unix_millis("received_at")
+    clocks = F.when(sent.between(received - max_age_ms, received), F.lit(["sound"])).otherwise(
+        F.lit(["broken", "mended"])
+    )
+    clock = F.col("clock")
+    retimed = (
+        clean(bronze, keep=["received_at"])
+        .withColumn("clock", F.explode(clocks))
+        .withColumn("timestamp", F.when(clock == "mended", received).otherwise(sent))
+    )
+    trusted = {name: f"trusted_{name}" for name in SUMMARY}
+    both = (
+        partial_summaries(retimed, by=["clock"])
+        .groupBy("vin")
+        .agg(
+            *[F.max(F.when(clock != "mended", F.col(name))).alias(name) for name in SUMMARY],
+            *[F.max(F.when(clock != "broken", F.col(n))).alias(trusted[n]) for n in SUMMARY],
+        )
+    )
+    trusted_states = [trusted[state] for state in STATES]
+    agree = F.struct(*STATES).eqNullSafe(F.struct(*trusted_states))
+    return plain_states(both, [*STATES, *trusted_states]).where(~agree)
+
+
 def last_signals(silver: DataFrame) -> DataFrame:
     """One row per vehicle and signal ever reported: its last value as text, its time and age."""
     latest = timed(silver).groupBy("vin").agg(

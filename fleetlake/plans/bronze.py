@@ -3,14 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.clock import hour_number
 from fleetlake.operators.cleaning import with_partition
 from fleetlake.operators.duplicates import first_deliveries, unseen_messages
 from fleetlake.operators.ingest import accepted_messages, failed_runs
 from fleetlake.plans.lake import Lake
+from fleetlake.schemas import MESSAGE
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.scope import partitions_of
 from fleetlake.sources.scratch import Stage, materialize
@@ -38,19 +40,24 @@ class IngestResult:
     failed_run_count: int
 
 
-def fetch_messages(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) -> Fetch:
+def fetch_messages(
+    spark: SparkSession,
+    source: ResponseSource,
+    plan: FetchPlan = FetchPlan(),
+    schema: StructType = MESSAGE,
+) -> Fetch:
     """Ask the source for messages. A run with any bad response contributes none."""
-    responses = source.fetch(lake.spark, plan)
+    responses = source.fetch(spark, plan)
     failed = materialize(failed_runs(responses), "failed-runs")
     count = failed.count()
     if count:
         log.warning("%d fetch runs had a bad response and are left out", count)
-    return Fetch(accepted_messages(responses, failed, lake.message_schema), failed, count)
+    return Fetch(accepted_messages(responses, failed, schema), failed, count)
 
 
 def ingest(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) -> IngestResult:
     """Fetch messages and append them, uncleaned, to the partitions of their own timestamps."""
-    fetch = fetch_messages(lake, source, plan)
+    fetch = fetch_messages(lake.spark, source, plan, lake.message_schema)
     hours = F.collect_set(hour_number(F.col("date"), F.col("hour")))
     written = Observation()
     # Counted after the shuffle, in the writing tasks, a row counts once even if stages are retried.

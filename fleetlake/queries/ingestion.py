@@ -49,7 +49,7 @@ QUALIFY sum((page IS NULL)::INTEGER) OVER run = (page IS NULL)::INTEGER
 
 def http_batch_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that a fetch hands to bronze: those of every run without a bad response."""
-    fetch = fetch_messages(inputs.empty_lake(spark), inputs.recorded_service(spark, data_dir))
+    fetch = fetch_messages(spark, inputs.recorded_service(spark, data_dir))
     return fetch.messages.drop("received_at")
 
 
@@ -106,7 +106,7 @@ GROUP BY date, hour
 def merge_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert from a fetch only the messages that bronze does not hold yet, and return them."""
     lake = inputs.lake_with_bronze(inputs.deliveries(spark, data_dir))
-    fetch = fetch_messages(lake, inputs.recorded_service(spark, data_dir))
+    fetch = fetch_messages(spark, inputs.recorded_service(spark, data_dir))
     return merge_deliveries(lake.bronze, fetch.messages).select(*MESSAGE_FIELDS, *PARTITION)
 
 

@@ -63,6 +63,29 @@ FROM {sql.SILVER} GROUP BY vin
 """
 
 
+def last_state_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles whose last state a broken clock has distorted, with the likelier state."""
+    return state.states_skewed_by_clocks(inputs.bronze_rows(spark, data_dir))
+
+
+LAST_STATE_CLOCK_AUDIT_SQL = f"""
+WITH arrivals AS (
+    SELECT *, ({sql.floor_to("epoch_us(received_at)", 1000)} // 1000)::BIGINT AS received
+    FROM {sql.silver_of(sql.BRONZE, "received_at")}),
+retimed AS (
+    SELECT * REPLACE (
+        if(timestamp BETWEEN received - 2592000000 AND received, timestamp, received) AS timestamp)
+    FROM arrivals)
+SELECT shown.*, trusted.last_reported_timestamp AS trusted_last_reported_timestamp,
+    trusted.front_left_door_state AS trusted_front_left_door_state,
+    trusted.wipers_state AS trusted_wipers_state
+FROM {sql.last_state_of("arrivals")} AS shown
+JOIN {sql.last_state_of("retimed")} AS trusted USING (vin)
+WHERE shown.front_left_door_state IS DISTINCT FROM trusted.front_left_door_state
+    OR shown.wipers_state IS DISTINCT FROM trusted.wipers_state
+"""
+
+
 def vehicle_full_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known value of every signal of every vehicle, with its time and its age."""
     return state.last_signals(inputs.silver_rows(spark, data_dir))

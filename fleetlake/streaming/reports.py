@@ -1,24 +1,26 @@
 """Reports that are kept live. Each is a versioned table under the lake's `live` folder."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import labelled_partition
 from fleetlake.operators.cleaning import clean, with_partition
 from fleetlake.operators.fastest import TOP_K, merge_fastest, ranked_per_hour
-from fleetlake.operators.joins import join_with_nulls
 from fleetlake.operators.profiling import feed_violations
 from fleetlake.operators.state import SUMMARY, plain_states, summary_columns
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import PARTITION, SILVER
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.scratch import temporary_tables
-from fleetlake.sources.versioned import VersionedTable
+from fleetlake.sources.versioned import Combine, VersionedTable
 from fleetlake.streaming.runner import StreamJob, start
 
 
+def last_state_store(lake: Lake) -> VersionedTable:
+    """The table of `live_last_state`. It has slack, as a batch changes few of its many rows."""
+    path = lake.folder("live", "last_state")
+    return VersionedTable(lake.spark, path, _most_recent("vin"), segment=F.lit(0), slack=0.5)
+
+
 def live_last_state(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
     """Keep each vehicle's last known state and message count, whatever order messages come in."""
     summaries = (
@@ -27,13 +29,14 @@ def live_last_state(lake: Lake, deliveries: DataFrame, interval: str | None = No
         .groupBy("vin")
         .agg(*[F.max(name).alias(name) for name in SUMMARY], F.count("*").alias("messages"))
     )
-    return _keep_aggregate(lake, "last_state", plain_states(summaries), ["vin"], interval)
+    return _mirror(lake, "last_state", plain_states(summaries), last_state_store(lake), interval)
 
 
 def live_feed_quality(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
     """Keep the counts of faulty messages per hour of receipt."""
-    hour = ["received_date", "received_hour"]
-    return _keep_aggregate(lake, "feed_quality", feed_violations(deliveries), hour, interval)
+    combine = _most_recent("received_date", "received_hour")
+    table = VersionedTable(lake.spark, lake.folder("live", "feed_quality"), combine)
+    return _mirror(lake, "feed_quality", feed_violations(deliveries), table, interval)
 
 
 def live_top_fastest(
@@ -56,20 +59,22 @@ def live_top_fastest(
     return StreamJob([start(lake, "top_fastest", writer, interval)], table.read)
 
 
-def _keep_aggregate(
-    lake: Lake, name: str, aggregate: DataFrame, keys: Sequence[str], interval: str | None
-) -> StreamJob:
-    """Mirror a streaming aggregate in a table. A changed row replaces the stored one whole."""
+def _most_recent(*keys: str) -> Combine:
+    """Of a key's rows, keep the most recent: the one that has counted the most `messages`."""
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_with_nulls(stored, changed, keys, "anti").unionByName(changed)
+    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*stored.drop(*keys).columns), "messages").alias("row")
+        return stored.unionByName(changed).groupBy(*keys).agg(row).select(*keys, "row.*")
 
-    table = VersionedTable(lake.spark, lake.folder("live", name), upsert).create(aggregate.schema)
+    return combine
 
-    def on_batch(changed: DataFrame, _batch_id: int) -> None:
-        # The upsert reads the changes twice, and the state must be updated only once.
-        with temporary_tables() as stage:
-            table.merge(stage(changed, "changes"))
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(on_batch)
+def _mirror(
+    lake: Lake, name: str, aggregate: DataFrame, table: VersionedTable, interval: str | None
+) -> StreamJob:
+    """Merge the rows of a streaming aggregate into a table whenever they change."""
+    table.create(aggregate.schema)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _batch_id: table.merge(changed)
+    )
     return StreamJob([start(lake, name, writer, interval)], table.read)
