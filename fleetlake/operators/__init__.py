@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, with no knowledge of where data is stored."""
+"""Transformations from DataFrames to DataFrames, which know nothing of the lake's folders.
+
+Most are lazy. Those that reuse or iterate over an intermediate result store it when called.
+"""

@@ -14,14 +14,13 @@ HALF_HOUR_MS = 30 * MINUTE_MS
 def trips(silver: DataFrame, max_pause_ms: int = HALF_HOUR_MS) -> DataFrame:
     """Stretches of movement without a longer pause, with their times, speed and distance."""
     position = {axis: F.when(has_position(), F.col(axis)) for axis in ("latitude", "longitude")}
-    fixes = (
-        moving(timed(silver))
-        .withColumns(position)
-        .groupBy("vin", "timestamp", *position)
-        .agg(F.count("*").alias("messages"), F.max("velocity").alias("top_velocity"))
+    messages, fix = moving(timed(silver)).withColumns(position), ["vin", "timestamp", *position]
+    fixes = messages.groupBy(*fix).agg(
+        F.count("*").alias("messages"), F.max("velocity").alias("top_velocity")
     )
     point = F.when(F.col("latitude").isNotNull(), F.struct(*position))
-    runs = Timeline(tiebreak=tuple(position)).runs(
+    timeline = Timeline(tiebreak=tuple(position)).fitted_to(messages.select(*fix))
+    runs = timeline.runs(
         fixes,
         {"messages": (F.sum, F.col("messages")), "top_velocity": (F.max, F.col("top_velocity"))},
         max_gap=max_pause_ms,

@@ -124,9 +124,10 @@ def last_signals(silver: DataFrame) -> DataFrame:
 def forward_fill(silver: DataFrame) -> DataFrame:
     """Every timed message with the door, wiper and seatbelt state last known at its instant."""
     own = ("vin", "timestamp", "velocity")
-    distinct = timed(silver).groupBy(*own, *FILLED_STATES).agg(F.count("*").alias("copies"))
+    messages = timed(silver).select(*own, *FILLED_STATES)
+    distinct = messages.groupBy(*messages.columns).agg(F.count("*").alias("copies"))
     known = {f"known_{state}": _report(state, "timestamp") for state in FILLED_STATES}
-    filled = VEHICLE_TIMELINE.running(distinct, F.max, known).select(
+    filled = VEHICLE_TIMELINE.fitted_to(messages).running(distinct, F.max, known).select(
         *own, *[F.col(f"known_{state}.value").alias(state) for state in FILLED_STATES], "copies"
     )
     return repeat_rows(filled, "copies")

@@ -3,21 +3,32 @@
 A window over `vin` fails as soon as one test car sends a third of all messages. Here a vehicle's
 rows are cut into blocks of time, an hour by default. Windows run inside the blocks, and only one
 or two summary rows per block meet in a window over the vehicle. Callers first collapse repeated
-rows; with one row per instant, a block has at most 3.6 million rows whatever the input.
+rows; with one row per instant, a block has at most 3.6 million rows whatever the input. Callers
+that keep several rows per instant get the same bound from `Timeline.fitted_to`.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import HOUR_MS, floor_div
 from fleetlake.operators.joins import stack
+from fleetlake.sources.parquet import estimated_bytes
+from fleetlake.sources.scratch import materialize
 
 # An aggregate whose partial results combine under the same aggregate, such as `F.sum` or `F.max`.
 Merge = Callable[[Column], Column]
 
+MAX_BLOCK_ROWS = HOUR_MS
+
+# A stored row with its own time and values takes about this much at the least.
+_MIN_ROW_BYTES = 16
+
+# A block at the limit leaves this many rows in the sample that looks for crowded blocks.
+_SAMPLED_PER_BLOCK = 200
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0)
@@ -38,12 +49,29 @@ class Path:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `key` and ordered by the non-null integer `time`, then by `tiebreak`."""
+    """Rows grouped by `key` and ordered by the non-null integer `time`, then by `tiebreak`.
+
+    Blocks are `block` long or, if `sliced`, even slices of the sorted rows. Results are the same.
+    """
 
     key: str = "vin"
     time: str = "timestamp"
     tiebreak: tuple[str, ...] = ()
     block: int = HOUR_MS
+    sliced: bool = False
+
+    def fitted_to(self, rows: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> "Timeline":
+        """This timeline, sliced if a sample shows too many distinct rows in one block of time.
+
+        Slices are even whatever the data, as when a clock is stuck, but cost one more shuffle.
+        """
+        if estimated_bytes(rows) < max_block_rows * _MIN_ROW_BYTES:
+            return self
+        share = min(1.0, _SAMPLED_PER_BLOCK / max_block_rows)
+        sample = self._in_time_blocks(rows.sample(share, seed=0).distinct())
+        sizes = sample.groupBy(self.key, "_block").count()
+        crowded = sizes.where(F.col("count") > share * max_block_rows)
+        return replace(self, sliced=not crowded.isEmpty())
 
     def running(
         self,
@@ -55,7 +83,7 @@ class Timeline:
         """Add each value merged over the key's rows up to this one and those that tie with it.
 
         Every block starts from a seed row that holds the merge of all earlier blocks. Given some
-        keys and times as `around`, only the blocks that hold one of them are sorted and returned.
+        keys and times as `around`, blocks of time that hold none of them are left out.
         """
         rows = self._in_blocks(rows)
         seed_of = {name: f"_seed_{name}" for name in values}
@@ -65,8 +93,8 @@ class Timeline:
             .agg(*[merge(values[name]).alias(seed) for name, seed in seed_of.items()])
             .withColumns({s: merge(F.col(s)).over(earlier_blocks) for s in seed_of.values()})
         )
-        if around is not None:
-            wanted = self._in_blocks(around).select(self.key, "_block").distinct()
+        if around is not None and not self.sliced:
+            wanted = self._in_time_blocks(around).select(self.key, "_block").distinct()
             rows, seeds = (part.join(wanted, wanted.columns, "semi") for part in (rows, seeds))
         is_seed = F.col(self.time).isNull()
         merged = {
@@ -189,7 +217,7 @@ class Timeline:
 
         pieces = fuse(singles, "_block", within, may_fuse=F.lit(True))
         interior = ~F.col("_opens_block") & F.col("next_start").isNotNull()
-        across = Window.partitionBy(self.key, "_lane").orderBy("start")
+        across = Window.partitionBy(self.key, "_lane").orderBy("_block", "start")
         pieces = pieces.withColumn("_lane", F.when(interior, F.col("_block"))).withColumn(
             "next_start", F.coalesce("next_start", F.lead("start").over(across))
         )
@@ -198,6 +226,12 @@ class Timeline:
         return whole.select(self.key, "label", "start", "end", "next_start", *totals)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        if not self.sliced:
+            return self._in_time_blocks(rows)
+        slices = rows.repartitionByRange(self.key, self.time, *self.tiebreak)
+        return materialize(slices.withColumn("_block", F.spark_partition_id()), "slices")
+
+    def _in_time_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_block", floor_div(F.col(self.time), self.block))
 
     def _gather(self, rows: DataFrame) -> DataFrame:

@@ -15,10 +15,13 @@ MIN_TASK_BYTES = 4 * 2**20
 MAX_WRITE_TASK_BYTES = 256 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of the rows, which takes no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bytes_per_core(rows: DataFrame) -> int:
-    """Each core's share of the rows, by the optimiser's estimate of their size."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate // rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:

@@ -82,7 +82,7 @@ def _responses(rng: random.Random, known: list[dict]) -> list[dict]:
          "x": 1, "x": "s"}]\n"""
     fresh = writable(_messages(rng, 150))
     good = [page(*fresh[:80]), page(*fresh[70:]), page(*writable(known[:40])), misfits, "[]"]
-    # Bodies corrupted on purpose.
+    # Corrupt bodies, made up for the test.
     bad = [None, "", "{}", "[1]", "[{},null]"]
     bad += ['[{"vin":"V', "[{}] x", "[{}],[]", "[{'a':1}]", "<p>"]
     rows = [response(n, body, run_id=n % 2) for n, body in enumerate(good, start=1)]

@@ -38,9 +38,15 @@ def history_rows(spark, histories):
     return table(spark, "vin string, timestamp long, value long", reversed(rows))
 
 
-@pytest.fixture(params=[1, 10, 1000], ids=lambda width: f"blocks of {width}")
-def timeline(request) -> Timeline:
-    return Timeline(block=request.param)
+@pytest.fixture
+def many_slices(spark):
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(params=[{"block": 1}, {"block": 10}, {"block": 1000}, {"sliced": True}], ids=str)
+def timeline(request, many_slices) -> Timeline:
+    return Timeline(**request.param)
 
 
 def test_running_totals(timeline, histories, history_rows):
@@ -96,6 +102,19 @@ def test_runs(timeline, histories, history_rows, labelled, max_gap):
     assert tuples(found.drop("label")) == sorted(expected)
 
 
+def test_a_stuck_clock_is_noticed_and_its_one_run_is_put_together_from_slices(spark, many_slices):
+    rows = spark.range(5000).selectExpr("'V' AS vin", "id AS place")
+    by_place = Timeline(tiebreak=("place",), block=100)
+    assert not by_place.fitted_to(rows.withColumn("timestamp", F.col("place")), 1000).sliced
+
+    stuck = rows.withColumn("timestamp", F.lit(7))
+    fitted = by_place.fitted_to(stuck, 1000)
+    assert fitted.sliced
+    path = Path("length", F.col("place"), lambda a, b: F.abs(a - b))
+    runs = fitted.runs(stuck, {"rows": (F.sum, F.lit(1))}, max_gap=5, path=path)
+    assert tuples(runs.drop("label")) == [("V", 7, 7, None, 5000, 4999)]
+
+
 @pytest.mark.parametrize("method", ["linear", "inverted_cdf"])
 def test_quantiles_across_many_bands(spark, method):
     rng = random.Random(2)
@@ -120,11 +139,10 @@ def test_an_interpolated_quantile_has_no_float_error(spark):
     assert tuples(exact_quantiles(rows, "value", {"p95": 0.95})) == [(4, 38.5)]
 
 
-def test_rows_are_numbered_across_slices(spark):
+def test_rows_are_numbered_across_slices(spark, many_slices):
     rng = random.Random(3)
     rows = [(rng.choice([None, 1, 1, 1, 1, 2]), value) for value in rng.sample(range(5000), 2000)]
-    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(table(spark, "g int, v int", rows), ["g"], [F.desc("v")])
+    numbered = number_rows(table(spark, "g int, v int", rows), ["g"], [F.desc("v")])
     counters = defaultdict(lambda: itertools.count(1))
     expected = {(g, v, next(counters[g])) for g, v in sorted(rows, key=lambda row: -row[1])}
     assert set(tuples(numbered)) == expected

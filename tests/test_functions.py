@@ -82,7 +82,7 @@ def test_distance_has_no_seam_at_longitude_180(spark):
 
 
 def test_only_a_whole_json_array_of_objects_is_a_page(spark):
-    # Bodies corrupted on purpose.
+    # Corrupt bodies, made up for the test.
     broken = ["", "{}", "null", "[1]", "[{},null]", "[[{}]]", "[{},]", '[{"a":', "[{}] x", "[{}]]"]
     lenient = ["[{}][]", "[{}],[]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]', '[{"a":"x\t,"b":3}]']
     cases = {"[]": 0, ' [{}, {"a":[{"b":"]"}]}]\n': 2, **dict.fromkeys([None, *broken, *lenient])}

@@ -105,7 +105,7 @@ def test_cleaning_refuses_a_lake_without_bronze(lake):
 
 def test_a_scoped_read_opens_no_other_partition(built):
     for other in ("date=2026-03-16/hour=17", "date=2026-03-15/hour=17", UNDATED):
-        # Corrupted on purpose: reading this file would fail.
+        # A corrupt file, made up for the test: reading it would fail.
         Path(built.bronze.path, other, "broken.parquet").write_text("not Parquet")
     assert tuples(built.bronze.read(Scope(DATE, 0)), "timestamp") == [(MIDNIGHT,)]
     assert built.bronze.read(Scope.parse("2030-01-01")).isEmpty()
