@@ -49,6 +49,9 @@ class Report:
         path = lake.folder(self.folder)
         if not files.exists(lake.spark, path):
             return empty_table(lake.spark, self.schema)
+        # Even a report without rows has a header, so an empty folder is a write that was cut short.
+        if files.exists(lake.spark, f"{path}/_temporary") or not files.size(lake.spark, path):
+            raise RuntimeError(f"{path} is not completely written; build the report again")
         return read_report(lake.spark, path, self.schema)
 
 

@@ -117,3 +117,9 @@ def test_an_updated_report_equals_a_full_one_even_after_a_replay(spark, lake, aw
         changes = incremental.update_top_fastest(lake, batch, strict=False)
     assert tuples(changes.select("change_type").distinct()) == [("kept",)]
     assert_matches_sql(TOP_FASTEST_REPORT.read(lake), TOP_FASTEST_SQL, awkward_dir)
+
+
+def test_an_update_does_not_take_a_half_written_report_for_an_empty_one(spark, lake):
+    Path(lake.folder(TOP_FASTEST_REPORT.folder)).mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="not completely written"):
+        incremental.update_top_fastest(lake, deliveries(spark, message()))
