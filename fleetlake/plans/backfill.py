@@ -32,7 +32,9 @@ def backfill_arrivals(lake: Lake) -> DataFrame:
     if processed:
         seen_until = F.timestamp_micros(F.lit(processed["received_until_micros"]))
         arrivals = arrivals.where(F.col("received_at") > seen_until)
-    touched = arrivals.groupBy(*PARTITION).agg(F.unix_micros(F.max("received_at"))).collect()
+    # Files that another tool has written may lack `received_at`. The first run takes those.
+    last_arrival = F.coalesce(F.unix_micros(F.max("received_at")), F.lit(0))
+    touched = arrivals.groupBy(*PARTITION).agg(last_arrival).collect()
     partitions = [Scope.of_partition(date, hour) for date, hour, _ in touched]
 
     def vehicle_rows(name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def check_silver(lake: Lake) -> None:
 
 def load_silver(lake: Lake, deliveries: DataFrame) -> None:
     """Clean whole partitions of deliveries straight into silver, where no raw copy is wanted."""
-    lake.silver.replace_partitions(gather_partitions(clean(with_partition(deliveries))))
+    lake.silver.replace_partitions(clean(gather_partitions(with_partition(deliveries))))
 
 
 def quarantine_faults(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shared fixtures: the session, the sample tables, and tables built to be awkward or empty."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,12 @@ from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
-# The tests are thousands of tiny jobs, whose time goes into compiling code.
+# The tests are thousands of tiny jobs, whose time goes into compiling code and spawning processes.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
 QUICK_START = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -20,6 +21,7 @@ from tests.builders import (
     DAY,
     HOUR,
     T0,
+    arrow_table,
     data_files,
     deliveries,
     input_table,
@@ -174,6 +176,14 @@ def test_a_backfill_rebuilds_what_arrivals_touch_and_then_nothing(built):
     assert data_files(built.silver.path) == before
 
 
+def test_a_bronze_folder_from_another_tool_can_be_taken_over(lake):
+    rows = arrow_table("vehicle_messages", [message()]).drop_columns("received_at")
+    rows = rows.append_column("date", [["2026-03-16"]]).append_column("hour", [[17]])
+    pq.write_to_dataset(rows, lake.bronze.path, partition_cols=["date", "hour"])
+    assert tuples(backfill_arrivals(lake)) == [(DATE, 17, 0, 1, 1)]
+    assert backfill_arrivals(lake).isEmpty()
+
+
 def test_only_valid_requests_are_rebuilt_and_overlaps_once(spark, built):
     scopes = [("2026-03-15", None), ("2026-03-15", 17), ("2026-03-16", 24), (None, 0)]
     requests = [
