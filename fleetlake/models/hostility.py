@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.sources import files
@@ -20,13 +20,14 @@ _NUMBER = r"[0-9](?<!%.|%..)[0-9]*+"
 _TOKEN = r"%[0-9a-f]{2}|\p{L}++|[^\s\p{Z}]"
 
 
-def _with_features(values: DataFrame) -> DataFrame:
-    """Hash the field's name and the tokens and token pairs of its whole value into `features`.
+def _normal_text() -> Column:
+    """The whole value without its case and the digits of its numbers, which attackers vary."""
+    return F.regexp_replace(F.lower(F.coalesce("field_value", F.lit(""))), _NUMBER, "0")
+
 
-    Case and the digits of numbers are dropped, since an attacker varies them freely.
-    """
-    text = F.regexp_replace(F.lower(F.coalesce("field_value", F.lit(""))), _NUMBER, "0")
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _with_features(values: DataFrame) -> DataFrame:
+    """Hash the `field_name` and the tokens and token pairs of `text` into `features`."""
+    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
     name = F.concat_ws("", "field_name", F.lit(":"))
     paired = NGram(n=2, inputCol="tokens", outputCol="pairs").transform(
         values.withColumn("tokens", F.array_prepend(tokens, name))
@@ -46,7 +47,8 @@ class HostilityModel:
         """Learn from the rows with a non-null `hostile`, and store the model in a new folder."""
         counted = (
             labelled.dropna(subset="hostile")
-            .groupBy("field_name", "field_value", F.col("hostile").cast("double").alias("label"))
+            .withColumn("text", _normal_text())
+            .groupBy("field_name", "text", F.col("hostile").cast("double").alias("label"))
             .count()
         )
         examples = _with_features(counted).select("features", "label", "count")
@@ -54,7 +56,7 @@ class HostilityModel:
         trained = examples.select("label").distinct().count() == 2
         if trained:
             learner = LogisticRegression(
-                weightCol="count", regParam=0.001, standardization=False, maxIter=30, tol=1e-4
+                weightCol="count", regParam=0.001, standardization=False, maxIter=15, tol=1e-4
             )
             learner.fit(examples).save(f"{path}/regression")
         files.create_json(labelled.sparkSession, f"{path}/model.json", {"trained": trained})
@@ -71,7 +73,8 @@ class HostilityModel:
     def score(self, values: DataFrame) -> DataFrame:
         """Add a `score` from 0 to 1 and `predicted_hostile`, which is a score of at least 0.5."""
         if self.regression:
-            predictions = self.regression.transform(_with_features(values))
+            features = _with_features(values.withColumn("text", _normal_text()))
+            predictions = self.regression.transform(features)
             scored = predictions.withColumn("score", vector_to_array("probability")[1])
         else:
             scored = values.withColumn("score", F.lit(0.0))

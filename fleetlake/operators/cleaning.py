@@ -1,8 +1,9 @@
 """From raw messages to bronze rows to silver rows, and what is lost on the way."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date, utc_hour
@@ -19,15 +20,21 @@ SILVER_NAMES = {
 }
 
 
+@functools.cache
+def _applied(rule: Callable[[Column], Column], column: str) -> Column:
+    """A rule on a column. Every batch needs it, and building it takes many calls to the JVM."""
+    return rule(F.col(column))
+
+
 def with_partition(messages: DataFrame) -> DataFrame:
     """Add the UTC `date` and `hour` of each message's own clock; both null if it is undated."""
-    timestamp = F.col("timestamp")
-    return messages.withColumns({"date": utc_date(timestamp), "hour": utc_hour(timestamp)})
+    date, hour = _applied(utc_date, "timestamp"), _applied(utc_hour, "timestamp")
+    return messages.withColumns({"date": date, "hour": hour})
 
 
 def identified(messages: DataFrame) -> DataFrame:
     """The messages that name a vehicle. A padded vin stays padded, and so is another vehicle."""
-    return messages.where(has_text(F.col("vin")))
+    return messages.where(_applied(has_text, "vin"))
 
 
 def timed(messages: DataFrame) -> DataFrame:
@@ -42,12 +49,12 @@ def moving(messages: DataFrame) -> DataFrame:
 
 def with_trimmed_manufacturer(messages: DataFrame) -> DataFrame:
     """Strip the spaces around `manufacturer`."""
-    return messages.withColumn("manufacturer", trim_spaces(F.col("manufacturer")))
+    return messages.withColumn("manufacturer", _applied(trim_spaces, "manufacturer"))
 
 
 def with_integer_gear(messages: DataFrame) -> DataFrame:
     """Turn `gearPosition` into an integer, or into null where it is unreadable."""
-    return messages.withColumn("gearPosition", gear_number(F.col("gearPosition")))
+    return messages.withColumn("gearPosition", _applied(gear_number, "gearPosition"))
 
 
 def in_silver_layout(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -18,24 +18,36 @@ from fleetlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+def _counts(rows: DataFrame) -> dict[Scope, int]:
+    counted = rows_per_partition(rows, "rows").collect()
+    return {Scope.of_partition(date, hour): count for date, hour, count in counted}
+
+
+def _beyond(counts: dict[Scope, int], processed: dict[str, int]) -> list[Scope]:
+    return [part for part, n in counts.items() if n != processed.get(part.partition_folder)]
+
+
+def _advanced(processed: dict[str, int], counts: dict[Scope, int]) -> dict[str, int]:
+    return processed | {part.partition_folder: n for part, n in counts.items()}
+
+
 def backfill_arrivals(lake: Lake) -> DataFrame:
     """Rebuild the silver partitions that have gained messages since this job last ran.
 
     Returns a row per rebuilt partition with `rows_before`, `rows_after` and `vehicles_added`; read
-    it before silver changes again. Progress is the latest `received_at` seen, so bronze must get
-    its deliveries in order of arrival. It is recorded last, so a stopped run is simply redone.
+    it before silver changes again.
+
+    Bronze only grows, so progress is the number of rows processed in each partition. Unlike a time,
+    that also notices deliveries that are loaded out of order, and it is counted without reading a
+    column. It is recorded last, so a stopped run is simply redone.
     """
     lake.silver.recover()
     progress = Journal(lake.spark, lake.folder("progress", "silver_arrivals"))
-    processed = progress.latest()
-    arrivals = identified(lake.bronze.read())
-    if processed:
-        seen_until = F.timestamp_micros(F.lit(processed["received_until_micros"]))
-        arrivals = arrivals.where(F.col("received_at") > seen_until)
-    # Files that another tool has written may lack `received_at`. The first run takes those.
-    last_arrival = F.coalesce(F.unix_micros(F.max("received_at")), F.lit(0))
-    touched = arrivals.groupBy(*PARTITION).agg(last_arrival).collect()
-    partitions = [Scope.of_partition(date, hour) for date, hour, _ in touched]
+    processed = progress.latest() or {"rows": {}, "identified": {}}
+    counts = {"rows": _counts(lake.bronze.read())}
+    grown = _beyond(counts["rows"], processed["rows"])
+    counts["identified"] = _counts(identified(lake.bronze.read(grown)))
+    partitions = _beyond(counts["identified"], processed["identified"])
 
     def vehicle_rows(name: str) -> DataFrame:
         return lake.silver.read(partitions).groupBy(*PARTITION, "vin").agg(F.count("*").alias(name))
@@ -43,7 +55,8 @@ def backfill_arrivals(lake: Lake) -> DataFrame:
     before = materialize(vehicle_rows("before"), "silver-before")
     if partitions:
         rebuild_scopes(lake, partitions)
-        progress.add({"received_until_micros": max(latest for _, _, latest in touched)})
+    if grown:
+        progress.add({kind: _advanced(processed[kind], counts[kind]) for kind in counts})
     log.info("rebuilt %d silver partitions for new arrivals", len(partitions))
     return (
         before.unionByName(vehicle_rows("after"), allowMissingColumns=True)

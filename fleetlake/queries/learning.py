@@ -10,7 +10,7 @@ from fleetlake.models.gearbox import GearModel, gear_accuracy, with_known_gear
 from fleetlake.models.hostility import HostilityModel, precision_and_recall
 from fleetlake.queries import inputs
 from fleetlake.sources.files import create_json
-from fleetlake.sources.parquet import store_table
+from fleetlake.sources.parquet import spread_if_small, store_table
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import read_table
 
@@ -30,9 +30,8 @@ def injection_classifier(
     spark: SparkSession, data_dir: str, cutoff: str = HOLDOUT_FROM, model_path: str | None = None
 ) -> DataFrame:
     """Learn hostile values from the labels before `cutoff`, save the model, and score the rest."""
-    training, held_out = inputs.split_at(
-        read_table(spark, data_dir, "reviewed_values"), "flagged_at", cutoff
-    )
+    values = spread_if_small(read_table(spark, data_dir, "reviewed_values"), "review_id")
+    training, held_out = inputs.split_at(values, "flagged_at", cutoff)
     model_path = model_path or inputs.empty_lake(spark).folder("models", "hostility")
     scored = HostilityModel.train(training, model_path).score(held_out)
     scored = materialize(scored.drop("field_value"), "scores")

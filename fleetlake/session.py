@@ -18,8 +18,8 @@ PARTITIONED_WRITE_SETTINGS = {
     # A small batch can touch hundreds of folders. Opening their files is then the cost, so the
     # batch must not be coalesced into one task for having few bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # Unlike the default INT96, this type has min/max statistics, so that a search for new
-    # arrivals skips old files.
+    # Unlike the default INT96, this type has min/max statistics, so that a filter on
+    # `received_at` skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

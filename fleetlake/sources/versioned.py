@@ -117,6 +117,8 @@ class VersionedTable:
         return self._combine(settled, waiting)
 
     def _is_due(self, folders: list[str]) -> bool:
+        if len(folders) == 1 or not self._slack:
+            return len(folders) > 1
         settled, *waiting = [files.size(self._spark, f"{self._path}/{name}") for name in folders]
         allowance = self._slack * max(settled, MIN_SEGMENT_BYTES)
         return len(waiting) >= MAX_WAITING or sum(waiting) > allowance

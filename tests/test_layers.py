@@ -165,13 +165,15 @@ def test_merging_a_fetch_again_inserts_nothing(spark, built):
 
 def test_a_backfill_rebuilds_what_arrivals_touch_and_then_nothing(built):
     backfill_arrivals(built)
-    late = {"received_at": instant(T0 + 1)}
+    # Loaded only now, although received before the messages that are already processed.
+    late = {"received_at": instant(T0 - 1)}
     add(built, message("NEW", None, **late), message("OLD", T0, **late), message("", -1, **late))
     before = data_files(built.silver.path)
     assert tuples(backfill_arrivals(built)) == [(None, None, 1, 2, 1), (DATE, 17, 1, 2, 0)]
     assert changed_partitions(before, built.silver) == {UNDATED, "date=2026-03-16/hour=17"}
 
     before = data_files(built.silver.path)
+    compact(built.bronze)
     assert backfill_arrivals(built).isEmpty()
     assert data_files(built.silver.path) == before
 
