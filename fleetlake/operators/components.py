@@ -1,45 +1,37 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into whichever of itself and its neighbours has the least hash. A
-fresh hash per pass shrinks the graph by a constant factor whatever its shape, so long chains take
-a logarithmic number of ever cheaper passes (Boegeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020).
+In each pass every node merges into whichever of itself and its neighbours ranks first. Ranking by
+a fresh hash shrinks the graph by a constant factor whatever its shape, so long chains take a
+logarithmic number of ever cheaper passes (Boegeholz, Brand and Todor, "In-database connected
+component analysis", ICDE 2020). The first pass ranks by the nodes themselves, which finishes every
+clique, and every star around its least node, at once.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import join_summary
-from fleetlake.schemas import schema_of
 from fleetlake.sources.scratch import materialize
 
-# A contracted graph with no more edges than this is finished in one task.
-FINISH_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`), with its component's least node and size.
 
     Gives `node`, `component` and `component_size`. A node without neighbours is listed if it has
     an edge to itself.
     """
     leaders = []
-    while True:
+    while not leaders or not edges.isEmpty():
         leaders.append(materialize(_choose_leaders(edges, seed=len(leaders)), "leaders"))
         edges = materialize(_contract(edges, leaders[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= finish_edges:
-            break
-    labels = _finish(edges) if remaining else leaders.pop()
+    labels = leaders.pop()
     for earlier in reversed(leaders):
         later = labels.toDF("leader", "final")
         labels = earlier.join(later, "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
-    labels = materialize(labels, "components")
+    if leaders:
+        labels = materialize(labels, "components")
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -50,7 +42,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
 
     def rank(node: Column) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else node
 
     offers = edges.select(
         F.explode(F.array(a, b)).alias("node"),
@@ -66,18 +58,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks))
-        a, b = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "leader": nodes.take(root)})
-
-    node_type = edges.schema["a"].dataType
-    return edges.groupBy().applyInArrow(label, schema_of(node=node_type, leader=node_type))

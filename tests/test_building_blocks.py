@@ -173,12 +173,11 @@ def test_many_copies_come_out_of_several_tasks(spark):
     assert copies.where("key = 'hot'").select("task").distinct().count() > 4
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 10_000])
-def test_components_of_a_long_chain_a_star_and_loners(spark, finish_edges):
+def test_components_of_a_long_chain_a_star_and_loners(spark):
     nodes = random.Random(4).sample(range(1000), 400)
     chain, star, pair, loner = nodes[:250], nodes[250:397], nodes[397:399], nodes[399:]
     edges = [*itertools.pairwise(chain), *[(star[0], node) for node in star], pair, pair, loner * 2]
-    found = connected_components(table(spark, "a long, b long", edges), finish_edges)
+    found = connected_components(table(spark, "a long, b long", edges))
     assert tuples(found) == sorted(
         (node, min(group), len(group)) for group in (chain, star, pair, loner) for node in group
     )
