@@ -8,13 +8,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These hold for every table that the library writes, in the caller's own session too.
+JOB_SETTINGS = {
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a table is written, the shuffle files that led to it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-PARTITIONED_WRITE_SETTINGS = {
+PARTITIONED_WRITE_SETTINGS = JOB_SETTINGS | {
     # A small batch can touch hundreds of folders. Opening their files is then the cost, so the
     # batch must not be coalesced into one task for having few bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",

@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import is_local
+from fleetlake.session import JOB_SETTINGS, is_local, preferring
 from fleetlake.sources.files import OwnFolder
 
 # Stores rows for a named purpose, and gives them back as stored.
@@ -35,7 +35,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def _write_and_reopen(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+    with preferring(rows.sparkSession, JOB_SETTINGS):
+        rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
