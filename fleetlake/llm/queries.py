@@ -1,15 +1,25 @@
 """Each corpus operator with its production settings, as a function of `(spark, data_dir)`."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.corpus import read_documents
+from fleetlake.llm.corpus import read_documents, read_embeddings
+from fleetlake.llm.embeddings import embedding_components
+from fleetlake.llm.jaccard import jaccard_classes
 from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.mixing import Mix, mix_sources
 from fleetlake.llm.packing import pack_batches
 from fleetlake.llm.quality import assess_quality
+from fleetlake.llm.scoring import score_documents
+from fleetlake.llm.substrings import remove_repeated_passages
+from fleetlake.llm.token_files import ids_checksum, write_token_files
 from fleetlake.llm.words import word_count
 from fleetlake.operators.joins import join_with_nulls
+from fleetlake.sources.scratch import scratch_folder
+
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
 
 def standard_mix(documents: DataFrame) -> Mix:
@@ -55,3 +65,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in token-budget batches, in the length buckets that pad least."""
     return standard_batches(read_documents(spark, data_dir))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that a cosine of at least 0.9 connects, and keep the first of each."""
+    return embedding_components(read_embeddings(spark, data_dir))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their five-word shingles, and keep the first of each."""
+    return jaccard_classes(read_documents(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 35 words that occurs twice, and give a digest of the words left."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by language models that have learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_documents(spark, data_dir), held_out)
+
+
+def token_id_files(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token ids, and read back each one's place, length and checksum."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = scratch_folder(spark, "tokens")
+    files = write_token_files(read_documents(spark, data_dir), folder.path, tokenizer, END_ID)
+    folder.remove_at_exit()
+    checksum = ids_checksum("ids").alias("ids_crc32")
+    return files.documents().select("doc_id", "start", "n_tokens", checksum)

@@ -19,6 +19,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """For each byte, whether it lies between words."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 class Words:
     """The words of several texts, end to end in `values`.
 
