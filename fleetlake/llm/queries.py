@@ -11,6 +11,8 @@ from fleetlake.llm.jaccard import jaccard_classes
 from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.mixing import Mix, mix_sources
 from fleetlake.llm.packing import pack_batches
+from fleetlake.llm.pii import find_pii, fit_to_corpus
+from fleetlake.llm.pii_rules import RULE_KINDS
 from fleetlake.llm.quality import assess_quality
 from fleetlake.llm.scoring import score_documents
 from fleetlake.llm.substrings import remove_repeated_passages
@@ -101,3 +103,24 @@ def token_id_files(
     folder.remove_at_exit()
     checksum = ids_checksum("ids").alias("ids_crc32")
     return files.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, and count what the fixed rules alone find."""
+    documents = read_documents(spark, data_dir)
+    found = documents.select("doc_id", find_pii("text", fit_to_corpus(documents)).alias("spans"))
+    ruled = F.filter("spans", lambda span: span["by_rule"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda span: span["kind"] == kind)).cast("long")
+
+    def spelled(spans: Column | str) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(spelled(ruled), 256).alias("base_sha256"),
+        spelled("spans").alias("spans"),
+    )
