@@ -23,6 +23,20 @@ from fleetlake.sources.scratch import scratch_folder
 
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
+_WORDS_SQL = r"""(
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents))"""
+
+
+def _classes_sql(table: str, key: str, name: str) -> str:
+    """The end of a DuckDB statement that has defined `links`: each row's links and class."""
+    return f"""reach(node, lesser) AS (
+    SELECT {key}, {key} FROM {table}
+    UNION SELECT target, lesser FROM reach JOIN links ON origin = node WHERE lesser < target)
+SELECT node AS {key}, (SELECT count(*) FROM links WHERE origin = node) AS n_links,
+    min(lesser) AS {name}, min(lesser) = node AS kept
+FROM reach GROUP BY node"""
+
 
 def standard_mix(documents: DataFrame) -> Mix:
     """Sources weigh 5, 2 and 1 in turn and share 150% of the corpus, in two passes at most."""
@@ -74,19 +88,63 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_embeddings(spark, data_dir))
 
 
+EMBEDDING_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(v, lambda x: isfinite(x))) = len(v)
+        AND len(list_filter(v, lambda x: x <> 0)) > 0),
+links(origin, target) AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id FROM vectors AS a JOIN vectors AS b ON len(a.v) = len(b.v)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9),
+{_classes_sql("embeddings", "vec_id", "component_id")}
+"""
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their five-word shingles, and keep the first of each."""
     return jaccard_classes(read_documents(spark, data_dir))
 
 
+NGRAM_JACCARD_JOIN_SQL = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_five AS shingle FROM {_WORDS_SQL}
+        WINDOW next_five AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY place = 1 OR count(*) OVER next_five = 5)),
+links(origin, target) AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id FROM shingles AS a JOIN shingles AS b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))),
+{_classes_sql("documents", "doc_id", "class_id")}
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and give a digest of the words left."""
     cut = remove_repeated_passages(read_documents(spark, data_dir))
+    # Matches all white space but the single space, which is nearly all of it and can stay.
     single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM {_WORDS_SQL}
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
+judged AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by language models that have learnt from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
