@@ -17,7 +17,7 @@ from fleetlake.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or full of symbols, judging each row alone."""
+    """Drop each row whose text is null, too short, repetitive or full of symbols."""
     return drop_low_quality(docs)
 
 
@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats included, in token-budget batches. A null text is just an end mark."""
+    """Place every row, repeats included, in token-budget batches. A null text is one token."""
     return standard_batches(docs)
 
 

@@ -1,4 +1,4 @@
-"""Counting keys, such as words or byte n-grams, over a corpus, and summing their values per text."""
+"""Counting keys, such as words or byte n-grams, over a corpus, and summing values per text."""
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass

@@ -64,7 +64,7 @@ def embedding_components(
     Gives a row per vector: `vec_id`, `n_links` (the others linked to it directly), `component_id`
     (the least id reachable by links) and `kept` (it has that id). The cosine is taken in double
     precision, and no pair below the threshold is linked. A pair at it is found with probability
-    `recall`, and closer pairs more surely. Equal vectors are compared once, and no bucket is capped.
+    `recall`, and closer pairs more surely. Equal vectors are compared once; no bucket is capped.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows that share an id are one vector, that with the
@@ -91,7 +91,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _close_in_signs(originals: DataFrame, tables: SignTables, block_vectors: int) -> DataFrame:
-    """Sets of candidates (`node`, `weight`, `bucket`): in one bucket, with sketches that connect."""
+    """Sets of candidates (`node`, `weight`, `bucket`): of one bucket and connected by sketch."""
 
     def signs_of(vectors: pa.Array) -> pa.Array:
         return _signs(vectors, tables)

@@ -53,7 +53,7 @@ def route_words(
 
 
 class _ResidualNetwork:
-    """The flow so far. A full source can take more if one of its patterns serves another instead."""
+    """The flow so far. A full source can take more if one of its patterns serves another."""
 
     def __init__(self, quotas: Mapping[Source, int]):
         self.received: dict[Source, dict[Pattern, int]] = defaultdict(dict)

@@ -58,7 +58,7 @@ class JaccardSearch:
         """After how many compared values a pair needs how many matches to stay.
 
         Under a uniform prior, `m` matches among `n` make the similarity Beta(m + 1, n - m + 1).
-        That reaches the threshold as often as n + 1 trials at the threshold succeed at most m times.
+        That reaches the threshold as often as n + 1 trials of that chance succeed at most m times.
         """
         stops = [*range(self.hashes_per_step, self.n_hashes, self.hashes_per_step), self.n_hashes]
         return [(n, binomial_quantile(n + 1, self.threshold, self.tolerance)) for n in stops]
@@ -92,10 +92,13 @@ def jaccard_classes(
     contents = contents.select("node", "copies", "signature", "text").dropDuplicates(["node"])
     tiles = cut_into_tiles(members, BLOCK_SHINGLES).join(contents, "node")
     compare = partial(_similar_pairs, search=search, steps=search.pruning_steps())
-    return classify(items, originals, link_in_tiles(tiles, compare)).withColumnRenamed("id", "doc_id")
+    classes = classify(items, originals, link_in_tiles(tiles, compare))
+    return classes.withColumnRenamed("id", "doc_id")
 
 
-def drop_near_duplicates(documents: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, search: JaccardSearch = JaccardSearch()
+) -> DataFrame:
     """One row for each class of `jaccard_classes`: that of its least id, with all its columns."""
     kept = jaccard_classes(documents, search).where("kept")
     return take_documents(documents, kept.withColumn("repeats", F.lit(1)))

@@ -26,7 +26,7 @@ def pack_batches(
     so only the last batch of a bucket can be short.
 
     Gives a row per sequence: `doc_id`, `copy`, `start` (its first token in the document), `length`,
-    `bucket`, `padded_length`, `batch_id` (from 0, without gaps) and `slot` (its place in the batch).
+    `bucket`, `padded_length`, `batch_id` (from 0, without gaps) and `slot` (its place in it).
     Repeated rows are all packed, and numbered in `copy`. A null id is an id like any other. A
     document with a null count or no tokens has no sequence, other columns are ignored, and no rows
     give no rows. Only the histogram, of at most `max_length` entries, reaches the application.

@@ -127,8 +127,8 @@ def _listed_spans(texts: pa.Array, tagger: Tagger) -> pa.ListArray:
 def _redacted_texts(texts: pa.Array, tagger: Tagger) -> pa.Array:
     """Each text with its spans replaced, or null if it has none."""
     found = (ruled + added for ruled, added in _all_spans(texts, tagger))
-    redacted = [_redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
-    return pa.array(redacted, pa.string())
+    new = [_redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+    return pa.array(new, pa.string())
 
 
 def _redact(text: str, spans: list[Span]) -> str:

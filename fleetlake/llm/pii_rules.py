@@ -46,7 +46,7 @@ class _Rule:
     accepts: Callable[[str], bool] = bool
 
     def places(self, text: str) -> Iterator[tuple[int, int]]:
-        # If a head has no tail, neither has any suffix of it. Passing over it keeps the time linear.
+        # If a head has no tail, neither has any suffix of it. Skipping it keeps the time linear.
         for match in re.finditer(f"{self.head}({self.tail})?", text):
             if match[1] and self.accepts(match[0]):
                 yield match.span()

@@ -161,7 +161,7 @@ def _top_coverage(
 
 
 def _duplicate_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its lines with a word that equal an earlier line, and their word characters."""
+    """For each text, its lines with a word that equal an earlier one, and their word characters."""
     lines = pc.split_pattern(texts, "\n")
     codes = lines.values.dictionary_encode().indices.to_numpy()
     _, firsts = np.unique(lines.value_parent_indices().to_numpy() << 32 | codes, return_index=True)

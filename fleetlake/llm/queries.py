@@ -101,7 +101,7 @@ links(origin, target) AS MATERIALIZED (
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their five-word shingles, and keep the first of each."""
+    """Group documents that share 80% of their five-word shingles, and keep the first of each."""
     return jaccard_classes(read_documents(spark, data_dir))
 
 
@@ -132,7 +132,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBSTRING_DEDUP_SQL = f"""
 WITH windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+        CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM {_WORDS_SQL}
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),

@@ -33,7 +33,7 @@ _RESULT = (
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """Look for windows of `window` words, through anchors at the `cover` positions of a `period`."""
+    """Find windows of `window` words, through anchors at the `cover` positions of a `period`."""
 
     window: int = 35
     period: int = 21
@@ -70,7 +70,7 @@ def remove_repeated_passages(
     )
     first_copies = (
         texts.groupBy(text_digest("text"))
-        .agg(F.min("owner").alias("owner"), F.min("variant").alias("variant"), F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *(F.min(column).alias(column) for column in _KEY))
         .select(*_KEY, (F.col("n") == 1).alias("uncopied"))
     )
     anchors = texts.mapInArrow(partial(_hash_anchors, search=search), f"{_PLACE}, hash long")
@@ -104,7 +104,8 @@ def _is_anchor(words: Words, search: RepeatSearch) -> np.ndarray:
     on_cover = np.zeros(search.period, bool)
     on_cover[np.mod(search.cover, search.period)] = True
     has_window = np.repeat(words.counts >= search.window, words.counts)
-    return on_cover[words.position % search.period] & (words.remaining >= search.anchor) & has_window
+    fits = words.remaining >= search.anchor
+    return on_cover[words.position % search.period] & fits & has_window
 
 
 def _is_listed(words: Words, positions: pa.ListArray) -> np.ndarray:
@@ -188,4 +189,5 @@ def _without_words(texts: pa.Array, removed: np.ndarray, n_kept: np.ndarray) ->
     starts_word[1:-1] = space[:-1] & ~space[1:]
     starts_word[offsets] = True
     spaced_words = cut_text(data, np.flatnonzero(starts_word)).cast(texts.type)
-    return pc.binary_join(to_lists(spaced_words.filter(~removed), n_kept), pa.scalar("", texts.type))
+    kept = to_lists(spaced_words.filter(~removed), n_kept)
+    return pc.binary_join(kept, pa.scalar("", texts.type))

@@ -66,7 +66,8 @@ class Tagger:
         spans = [[] for _ in lengths]
         for start, end in edges.reshape(-1, 2).tolist():
             row = np.searchsorted(text_starts, start, "right") - 1
-            kind, base = self.kinds[np.bincount(tags[start:end]).argmax() - 1], int(text_starts[row])
+            kind = self.kinds[np.bincount(tags[start:end]).argmax() - 1]
+            base = int(text_starts[row])
             spans[row].append(Span(kind, start - base, end - base))
         return spans
 

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  padded\tby\x0bevery\x0ckind\rof\nspace  ",
-    "no break and wide \u0085spaces\x1c are\x00 letters",
+    "no\u00a0break and\u2003wide \u0085spaces\x1c are\x00 letters",
     "Ünïcödé 😀 日本語 İSTANBUL ǅ",
 ]
 
@@ -40,7 +40,7 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> list[str]
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of (id, text) or (id, text, source), in several partitions and with clashing columns."""
-    full = [(key, text, None, *(source or ["web"]), text and len(text) or 0) for key, text, *source in rows]
+    full = [(key, text, None, *(more or ["web"]), len(text or "")) for key, text, *more in rows]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     clashing = [F.lit("clash").alias(name) for name in CLASHING]
     return table(spark, schema, full).coalesce(3).select("*", *clashing)

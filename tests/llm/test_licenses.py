@@ -27,7 +27,7 @@ def base_findings(text: str | None) -> tuple:
 def test_base_phrases_equal_brute_force(spark):
     rng = random.Random(1)
     pieces = ["CC", "cc", "BY", "byé", "nc", "General Public", "license", "all rights", "reserved"]
-    gaps = [" ", " ", "-", "\n * ", "_", "\x00", "", " "]
+    gaps = [" ", " ", "-", "\n * ", "_", "\x00", "", "\u00a0"]
 
     def tangle(size: int) -> str:
         return "".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(size))

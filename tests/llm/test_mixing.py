@@ -51,7 +51,8 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
     sources = mix.sources.collect()
 
     assert {s.source: s.weight for s in sources} == {"a": 5, "b": 2, "c": 1, "é": 5, None: 2}
-    assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.source_size for s in sources))
+    corpus_size = sum(row.size for row in chosen.values())
+    assert sum(s.target for s in sources) == pytest.approx(1.5 * corpus_size)
     for source in sources:
         own = [chosen[key] for key, text, name in rows if name == source.source and text]
         assert abs(sum(row.taken for row in own) - source.target) <= 21

@@ -57,8 +57,8 @@ class SequentialTree:
 
     def score(self, text: str | None) -> float:
         gains = (
-            n * (self.log_weighted((decided, b""), context, bit) - self.log_weighted((decided, b"")))
-            for (decided, context, bit), n in Counter(self.steps(text)).items()
+            n * (self.log_weighted((bits, b""), context, bit) - self.log_weighted((bits, b"")))
+            for (bits, context, bit), n in Counter(self.steps(text)).items()
         )
         return sum(gains) / math.log(10)
 

@@ -46,7 +46,8 @@ def test_odd_rows_copies_and_near_misses(spark):
     lists += [long + long[100:140], ["a"] * 36, ["b"] * 35]
     texts = [*map(" ".join, lists), *ODD_TEXTS, *ODD_TEXTS]
     twice, no_id, other = (" ".join(prose(rng, 40)) for _ in range(3))
-    rows = [*enumerate(texts), (-1, twice), (-1, twice), (None, no_id), (None, texts[0]), (0, other)]
+    rows = [*enumerate(texts), (-1, twice), (-1, twice), (0, other)]
+    rows += [(None, no_id), (None, texts[0])]
     assert_equals_brute_force(spark, rows, RepeatSearch())
 
 

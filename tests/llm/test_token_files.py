@@ -35,7 +35,8 @@ def encode_whole(texts: list[str], file: str) -> list[list[int]]:
 def test_reusing_pieces_changes_no_id(name, monkeypatch):
     monkeypatch.setattr("fleetlake.llm.encoding.REMEMBERED_PIECES", 300)
     rng = random.Random(1)
-    parts = [*"aZé7.,'!😀  \n\n\t\r\x0b\x1c\x85   　", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZé7.,'!😀  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000"]
+    parts += ["'s", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(4000)]
     encoder = TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for some in (texts[:2000], texts[2000:], [""]):
