@@ -1,8 +1,8 @@
 """The two tests of the SQL-injection scan: suspicious tokens and regular expressions.
 
-Patterns are written in RE2 syntax. Most mean the same to Java and run inside the JVM. The rest
-run on Arrow's RE2, above all those that repeat a group: Java recurses once per repetition, so a
-long hostile value could overflow the stack of the very job that is meant to find it.
+An attacker writes the text, so matching must take linear time. Patterns are therefore written in
+RE2 syntax and run on Arrow's RE2. Only those that Java's backtracking engine is known to match in
+linear time, and with the same meaning, stay in the JVM. Each pattern is placed on its own.
 """
 
 import operator
@@ -25,18 +25,9 @@ INJECTION_PATTERNS = (
     r"(?:\A|\W)(?:ALTER|CREATE|DELETE|DROP|SELECT)(?:\W|\z)",
 )
 
-# Syntax that Java evaluates recursively, reads differently from RE2, or does not know.
-_NEEDS_RE2 = re.compile(
-    r"""
-      \)[*+{]                           # a repeated group
-    | \\(?![AzdDwWtnrf])[A-Za-z0-9]     # word boundaries, \s, Unicode classes, octal codes
-    | \$                                # in Java, also true before a final line break
-    | \(\?(?!:|i[:)])                   # named groups and flags other than i
-    | \[[^\]]*\[ | \[\^?\] | \\\] | &&  # brackets and intersections inside a class
-    | \{(?![0-9]+,?[0-9]*\})            # a brace that is no repeat count
-    | [^\x00-\x7f]                      # Java ignores the case of ASCII letters only
-    """,
-    re.VERBOSE,
+# Alternatives of ASCII literals and of sets of letters, with nothing that repeats or groups.
+_LITERALS = re.compile(
+    r"""(?: [\w !"#%&',/:;<=>@`~|-] | \\[$()*+.?\[\\\]^{|}] | \[\w+\] )*""", re.VERBOSE | re.ASCII
 )
 
 
@@ -51,29 +42,58 @@ def is_valid_pattern(pattern: str | None) -> bool:
     return True
 
 
+def in_any_ascii_case(word: str) -> str:
+    """A pattern for a word of letters. `(?i)` would also take the long s and the Kelvin sign."""
+    return "".join(f"[{letter.upper()}{letter.lower()}]" for letter in word)
+
+
 def has_token(text: Column, tokens: Sequence[str] = SUSPICIOUS_TOKENS) -> Column:
     """Whether the text contains any of the tokens; null for null."""
     return reduce(operator.or_, [text.contains(token) for token in tokens])
 
 
+def _by_engine(patterns: Sequence[str]) -> tuple[str, str]:
+    """The patterns for the JVM and those for RE2, each as one expression that may be empty."""
+    malformed = [pattern for pattern in patterns if not is_valid_pattern(pattern)]
+    if malformed:
+        raise ValueError(f"malformed regular expressions: {malformed}")
+    for_jvm, for_re2 = [], []
+    for pattern in patterns or [""]:
+        is_linear = pattern in INJECTION_PATTERNS or _LITERALS.fullmatch(pattern)
+        (for_jvm if is_linear else for_re2).append(f"(?:{pattern})")
+    return "|".join(for_jvm), "|".join(for_re2)
+
+
 def matches_any(text: Column, patterns: Sequence[str] = INJECTION_PATTERNS) -> Column:
     """Whether any pattern matches anywhere in the text; null for null.
 
-    The patterns are tried in one pass. Without patterns, every text matches.
+    Without patterns, every text matches.
     """
-    malformed = [pattern for pattern in patterns if not is_valid_pattern(pattern)]
-    if malformed:
-        raise ValueError(f"malformed regular expressions: {malformed}")
-    either = "|".join(f"(?:{pattern})" for pattern in patterns)
-    if not any(_NEEDS_RE2.search(pattern) for pattern in patterns):
-        # With the d flag, a dot stops at a line feed only, as in RE2.
-        return text.rlike(f"(?d){either}")
+    for_jvm, for_re2 = _by_engine(patterns)
 
-    @F.arrow_udf("boolean")
-    def re2_search(values: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(values, either)
+    def search(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, for_re2)
 
-    return re2_search(text)
+    verdicts = [text.rlike(for_jvm)] if for_jvm else []
+    verdicts += [F.arrow_udf(search, "boolean")(text)] if for_re2 else []
+    return reduce(operator.or_, verdicts)
+
+
+def holds_injection(
+    texts: Column, patterns: Sequence[str] = INJECTION_PATTERNS, prefilter: bool = True
+) -> Column:
+    """Whether any text of an array passes both tests, as `is_injection` would say. Never null."""
+    for_jvm, for_re2 = _by_engine(patterns)
+    suspects = F.filter(texts, lambda text: has_token(text)) if prefilter else texts
+
+    def search(lists: pa.Array) -> pa.Array:
+        matched = pc.match_substring_regex(lists.flatten(), for_re2)
+        rows = pa.array(range(len(lists)), pa.int64())
+        return pc.is_in(rows, lists.value_parent_indices().filter(matched))
+
+    verdicts = [F.exists(suspects, lambda text: text.rlike(for_jvm))] if for_jvm else []
+    verdicts += [F.arrow_udf(search, "boolean")(suspects)] if for_re2 else []
+    return F.coalesce(reduce(operator.or_, verdicts), F.lit(False))
 
 
 def is_injection(
