@@ -19,7 +19,7 @@ def trips(silver: DataFrame, max_pause_ms: int = HALF_HOUR_MS) -> DataFrame:
         F.count("*").alias("messages"), F.max("velocity").alias("top_velocity")
     )
     point = F.when(F.col("latitude").isNotNull(), F.struct(*position))
-    timeline = Timeline(tiebreak=tuple(position)).fitted_to(messages.select(*fix))
+    timeline = Timeline(tiebreak=tuple(position), sliced=True)
     runs = timeline.runs(
         fixes,
         {"messages": (F.sum, F.col("messages")), "top_velocity": (F.max, F.col("top_velocity"))},

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY_MS, received_date
 from fleetlake.operators.cleaning import clean, identified, timed
-from fleetlake.operators.joins import repeat_rows, stack
+from fleetlake.operators.joins import join_summary, stack
 from fleetlake.operators.timeline import VEHICLE_TIMELINE
 
 # The signals of the last-state report.
@@ -72,6 +72,12 @@ def last_state(silver: DataFrame, states: Sequence[str] = STATES) -> DataFrame:
     return plain_states(merge_summaries(partial_summaries(silver, states)), states)
 
 
+def state_witnesses(silver: DataFrame) -> DataFrame:
+    """A few rows per vehicle that can stand in for all of its messages in `last_state`."""
+    kinds = silver.groupBy("vin", *STATES, F.col("timestamp").isNull())
+    return kinds.agg(F.max("timestamp").alias("timestamp")).select("vin", "timestamp", *STATES)
+
+
 def states_skewed_by_clocks(bronze: DataFrame, max_age_ms: int = 30 * DAY_MS) -> DataFrame:
     """The vehicles whose last known state rests on a message with a broken clock.
 
@@ -122,31 +128,37 @@ def last_signals(silver: DataFrame) -> DataFrame:
 
 
 def forward_fill(silver: DataFrame) -> DataFrame:
-    """Every timed message with the door, wiper and seatbelt state last known at its instant."""
-    own = ("vin", "timestamp", "velocity")
-    messages = timed(silver).select(*own, *FILLED_STATES)
-    distinct = messages.groupBy(*messages.columns).agg(F.count("*").alias("copies"))
-    known = {f"known_{state}": _report(state, "timestamp") for state in FILLED_STATES}
-    filled = VEHICLE_TIMELINE.fitted_to(messages).running(distinct, F.max, known).select(
-        *own, *[F.col(f"known_{state}.value").alias(state) for state in FILLED_STATES], "copies"
-    )
-    return repeat_rows(filled, "copies")
+    """Every timed message with the door, wiper and seatbelt state last known at its instant.
+
+    States are filled over distinct instants, which bounds every block, and then joined back to the
+    messages, so that Spark can split an instant that a stuck clock has crowded.
+    """
+    instant, messages = ["vin", "timestamp"], timed(silver)
+    instants = messages.groupBy(*instant).agg(*[F.max(s).alias(s) for s in FILLED_STATES])
+    known = {state: _report(state, "timestamp") for state in FILLED_STATES}
+    filled = plain_states(VEHICLE_TIMELINE.running(instants, F.max, known), FILLED_STATES)
+    return messages.select(*instant, "velocity").join(filled, instant)
 
 
 def states_as_of(lookups: DataFrame, silver: DataFrame) -> DataFrame:
     """Answer each (`lookup_id`, `vin`, `as_of_ms`) with the state last known at that moment.
 
-    The questions are sorted in among the messages, so no question is paired with a history.
+    Messages that no question can see go first. The questions are then sorted in among the rest, so
+    no question is paired with a history.
     """
     lookups = lookups.withColumnRenamed("as_of_ms", "timestamp")
-    questions = identified(lookups).select("vin", "timestamp", F.lit(True).alias("asked"))
-    reports = silver.select("vin", "timestamp", F.lit(False).alias("asked"), *STATES)
-    moments = timed(stack([reports, questions]))
+    questions = timed(identified(lookups)).select("vin", "timestamp", F.lit(True).alias("asked"))
+    last_asked = questions.groupBy("vin").agg(F.max("timestamp").alias("last_asked"))
+    reports = (
+        join_summary(silver, last_asked, "vin")
+        .where(F.col("timestamp") <= F.col("last_asked"))
+        .select("vin", "timestamp", F.lit(False).alias("asked"), *STATES)
+    )
     known = {
         "last_reported_timestamp": F.when(~F.col("asked"), F.col("timestamp")),
         **{state: _report(state, "timestamp") for state in STATES},
     }
-    answers = VEHICLE_TIMELINE.running(moments.distinct(), F.max, known, around=questions)
+    answers = VEHICLE_TIMELINE.running(stack([reports, questions]), F.max, known, around=questions)
     answered = lookups.join(plain_states(answers.where("asked")), ["vin", "timestamp"], "left")
     return answered.select("lookup_id", *SUMMARY)
 

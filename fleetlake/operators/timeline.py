@@ -4,31 +4,22 @@ A window over `vin` fails as soon as one test car sends a third of all messages.
 rows are cut into blocks of time, an hour by default. Windows run inside the blocks, and only one
 or two summary rows per block meet in a window over the vehicle. Callers first collapse repeated
 rows; with one row per instant, a block has at most 3.6 million rows whatever the input. Callers
-that keep several rows per instant get the same bound from `Timeline.fitted_to`.
+that keep several rows per instant use a `sliced` timeline, which no stuck clock can crowd.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import HOUR_MS, floor_div
 from fleetlake.operators.joins import stack
-from fleetlake.sources.parquet import estimated_bytes
 from fleetlake.sources.scratch import materialize
 
 # An aggregate whose partial results combine under the same aggregate, such as `F.sum` or `F.max`.
 Merge = Callable[[Column], Column]
 
-MAX_BLOCK_ROWS = HOUR_MS
-
-# A stored row with its own time and values takes about this much at the least.
-_MIN_ROW_BYTES = 16
-
-# A block at the limit leaves this many rows in the sample that looks for crowded blocks.
-_SAMPLED_PER_BLOCK = 200
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0)
@@ -60,19 +51,6 @@ class Timeline:
     block: int = HOUR_MS
     sliced: bool = False
 
-    def fitted_to(self, rows: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> "Timeline":
-        """This timeline, sliced if a sample shows too many distinct rows in one block of time.
-
-        Slices are even whatever the data, as when a clock is stuck, but cost one more shuffle.
-        """
-        if estimated_bytes(rows) < max_block_rows * _MIN_ROW_BYTES:
-            return self
-        share = min(1.0, _SAMPLED_PER_BLOCK / max_block_rows)
-        sample = self._in_time_blocks(rows.sample(share, seed=0).distinct())
-        sizes = sample.groupBy(self.key, "_block").count()
-        crowded = sizes.where(F.col("count") > share * max_block_rows)
-        return replace(self, sliced=not crowded.isEmpty())
-
     def running(
         self,
         rows: DataFrame,
@@ -83,7 +61,8 @@ class Timeline:
         """Add each value merged over the key's rows up to this one and those that tie with it.
 
         Every block starts from a seed row that holds the merge of all earlier blocks. Given some
-        keys and times as `around`, blocks of time that hold none of them are left out.
+        keys and times as `around`, blocks of time that hold none of them are left out, and the
+        others give each repeated row once, which suits a merge such as `F.max`.
         """
         rows = self._in_blocks(rows)
         seed_of = {name: f"_seed_{name}" for name in values}
@@ -96,6 +75,8 @@ class Timeline:
         if around is not None and not self.sliced:
             wanted = self._in_time_blocks(around).select(self.key, "_block").distinct()
             rows, seeds = (part.join(wanted, wanted.columns, "semi") for part in (rows, seeds))
+        if around is not None:
+            rows = rows.distinct()
         is_seed = F.col(self.time).isNull()
         merged = {
             name: merge(F.when(is_seed, F.col(seed)).otherwise(values[name]))

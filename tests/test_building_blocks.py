@@ -102,16 +102,11 @@ def test_runs(timeline, histories, history_rows, labelled, max_gap):
     assert tuples(found.drop("label")) == sorted(expected)
 
 
-def test_a_stuck_clock_is_noticed_and_its_one_run_is_put_together_from_slices(spark, many_slices):
-    rows = spark.range(5000).selectExpr("'V' AS vin", "id AS place")
-    by_place = Timeline(tiebreak=("place",), block=100)
-    assert not by_place.fitted_to(rows.withColumn("timestamp", F.col("place")), 1000).sliced
-
-    stuck = rows.withColumn("timestamp", F.lit(7))
-    fitted = by_place.fitted_to(stuck, 1000)
-    assert fitted.sliced
+def test_the_one_run_of_a_stuck_clock_is_put_together_from_slices(spark, many_slices):
+    stuck = spark.range(5000).selectExpr("'V' AS vin", "id AS place", "7 AS timestamp")
+    by_place = Timeline(tiebreak=("place",), sliced=True)
     path = Path("length", F.col("place"), lambda a, b: F.abs(a - b))
-    runs = fitted.runs(stuck, {"rows": (F.sum, F.lit(1))}, max_gap=5, path=path)
+    runs = by_place.runs(stuck, {"rows": (F.sum, F.lit(1))}, max_gap=5, path=path)
     assert tuples(runs.drop("label")) == [("V", 7, 7, None, 5000, 4999)]
 
 
