@@ -28,11 +28,16 @@ SQL_WORDS = (
 ).split()
 
 _WORD = rf"(?<![A-Z])(?:{'|'.join(SQL_WORDS)})(?![A-Z])|[=<>]"
-_SIGN = r"""--|/\*|['";()]"""
+_SIGN = r"""--|/\*|['";]"""
 
-# A value with this many SQL words is a payload even if the standard scan misses it. Shorter shapes
-# say too little to tie others together.
-MIN_WORDS = 2
+# What breaks out of a quoted value: a quote, bracket or statement end, and then a comment.
+_BREAKOUT = r"""['");]\s*+(?:--|/\*|#)"""
+
+# Shapes of up to this many words say too little to tie others together.
+SHORT_SHAPE = 2
+
+# The shape and family of values that the scan hits for their punctuation alone, such as names.
+NO_TECHNIQUE = "no technique"
 
 
 def _undisguised(value: Column) -> Column:
@@ -48,7 +53,8 @@ def _first_uses(text: Column, pattern: str) -> Column:
 def payload_shapes(messages: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Each distinct `payload` with its `occurrences`, its `shape`, and whether it is `detected`.
 
-    A payload without SQL words has its punctuation as its shape.
+    A payload is a value that the standard scan hits, or that shows a technique: several SQL words,
+    one beside SQL punctuation, or a breakout as in `admin'--`, whose shape is `COMMENT`.
     """
     payload, words = F.col("payload"), F.col("words")
     values = (
@@ -60,13 +66,21 @@ def payload_shapes(messages: DataFrame, columns: Sequence[str] = TEXT_FIELDS) ->
     text = F.when(payload.rlike(r"\W"), _undisguised(payload))
     # Going through a generator keeps the filter below from being pushed down to every message.
     reading = F.struct(
-        _first_uses(text, _WORD).alias("words"), is_injection(payload).alias("detected")
+        _first_uses(text, _WORD).alias("words"),
+        text.rlike(_SIGN).cast("int").alias("signs"),
+        text.rlike(_BREAKOUT).alias("breaks_out"),
+        is_injection(payload).alias("detected"),
+    )
+    shape = (
+        F.when(F.size(words) + F.col("signs") > 1, F.array_join(words, " "))
+        .when(F.col("breaks_out"), "COMMENT")
+        .when(F.col("detected") & (F.size(words) > 0), F.array_join(words, " "))
+        .when(F.col("detected"), NO_TECHNIQUE)
     )
-    shape = F.when(F.size(words) > 0, words).otherwise(_first_uses(payload, _SIGN))
     return (
         values.select("*", F.inline(F.array(reading)))
-        .where(F.col("detected") | (F.size(words) >= MIN_WORDS))
-        .select(payload, "occurrences", "detected", F.array_join(shape, " ").alias("shape"))
+        .select(payload, "occurrences", "detected", shape.alias("shape"))
+        .dropna(subset="shape")
     )
 
 
@@ -84,7 +98,7 @@ def payload_families(messages: DataFrame, columns: Sequence[str] = TEXT_FIELDS)
     shortened = F.transform(
         words, lambda word: F.array_join(F.filter(words, lambda other: other != word), " ")
     )
-    relatives = F.when(F.size(words) > MIN_WORDS, F.array_append(shortened, F.col("shape")))
+    relatives = F.when(F.size(words) > SHORT_SHAPE, F.array_append(shortened, F.col("shape")))
     links = shapes.select(
         F.col("shape").alias("a"), F.explode(F.coalesce(relatives, F.array("shape"))).alias("b")
     ).join(shapes.select(F.col("shape").alias("b")), "b", "semi")

@@ -155,6 +155,8 @@ def test_payload_families_see_through_names_numbers_and_disguises(spark):
             "'UNION ALL SELECT 1 FROM u",
         },
         {"z'; DROP TABLE cars7; --", "Coupé DROP TABLE owners"},
+        {"admin'--", "root') #", "guest%27%20--"},
+        {"Van 'Touring'", "Coupé e; facelift"},
     ]
     harmless = ["Van SELECT", "O'Neil (LWB)", "Drop-Top", "12% hybrid", None]
     values = [*harmless, *[payload for technique in techniques for payload in technique]]
@@ -165,3 +167,4 @@ def test_payload_families_see_through_names_numbers_and_disguises(spark):
     assert {row.occurrences for row in found} == {2}
     missed = {row.family: (row.family_payloads, row.family_missed) for row in found}
     assert (missed["OR ="], missed["DROP TABLE"]) == ((3, 2), (2, 1))
+    assert (missed["COMMENT"], missed[families.NO_TECHNIQUE]) == ((3, 3), (2, 0))
