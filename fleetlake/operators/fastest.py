@@ -1,5 +1,7 @@
 """The fastest vehicles of each hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ def fastest_first() -> list[Column]:
     return [F.desc_nulls_last("top_velocity"), F.asc("vin")]
 
 
-def hourly_peaks(silver: DataFrame) -> DataFrame:
+def hourly_peaks(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each vehicle's `top_velocity` per partition; null if it reported no velocity there."""
-    return silver.groupBy("vin", *PARTITION).agg(F.max("velocity").alias("top_velocity"))
+    return silver.groupBy("vin", *PARTITION, *by).agg(F.max("velocity").alias("top_velocity"))
 
 
 def hourly_places(silver: DataFrame) -> DataFrame:
@@ -26,16 +28,16 @@ def hourly_places(silver: DataFrame) -> DataFrame:
     return number_rows(hourly_peaks(silver), PARTITION, fastest_first())
 
 
-def ranked_per_hour(silver: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The `k` fastest vehicles of each hour, with their `place`."""
-    listed = top_k(hourly_peaks(silver), PARTITION, fastest_first(), k)
+def ranked_per_hour(silver: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
+    """The `k` fastest vehicles of each hour and value of `by`, with their `place`."""
+    listed = top_k(hourly_peaks(silver, by), [*PARTITION, *by], fastest_first(), k)
     label = hour_label(F.col("date"), F.col("hour"))
-    return listed.select("vin", label.alias("date_hour"), "top_velocity", "place")
+    return listed.select("vin", label.alias("date_hour"), "top_velocity", "place", *by)
 
 
-def fastest_per_hour(silver: DataFrame, k: int = TOP_K) -> DataFrame:
+def fastest_per_hour(silver: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
     """The `k` fastest vehicles of each hour. Undated messages form an hour without a label."""
-    return ranked_per_hour(silver, k).drop("place")
+    return ranked_per_hour(silver, k, by).drop("place")
 
 
 def merge_fastest(old: DataFrame, new: DataFrame, k: int = TOP_K) -> DataFrame:

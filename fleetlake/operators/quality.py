@@ -40,7 +40,8 @@ def oversized_groups(*keys: str, limit: int = 1, ignore_nulls: bool = False) ->
 
 def silver_checks(gear: str = "gear_position") -> dict[str, Column]:
     """What cleaning guarantees. Name the raw gear column to apply them to bronze."""
-    gear_text = F.col(gear).cast("string")
+    # Spark decides this while planning, so a column of integers is not even read.
+    gear_text = F.when(F.typeof(gear) != "int", F.col(gear).cast("string"))
     return {
         "no null or empty vins": is_blank(F.col("vin")),
         "no trailing spaces in manufacturer": is_padded(F.col("manufacturer")),

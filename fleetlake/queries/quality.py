@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.clock import received_date
+from fleetlake.operators.cleaning import clean
 from fleetlake.operators.fastest import fastest_per_hour
 from fleetlake.operators.profiling import lateness, profile_fields
 from fleetlake.operators.quality import (
@@ -13,7 +15,8 @@ from fleetlake.operators.quality import (
     silver_checks,
     top_fastest_checks,
 )
-from fleetlake.operators.state import last_state
+from fleetlake.operators.state import last_state, partial_summaries
+from fleetlake.plans.gold import Report, publish
 from fleetlake.queries import inputs, sql
 
 
@@ -104,33 +107,56 @@ def check_gear_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_GEAR_INTEGER_SQL = f"FROM {_BRONZE_CHECKS_SQL} WHERE check_name = 'gear_position is integer'"
 
 
+def _daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean(inputs.bronze_rows(spark, data_dir).withColumn("day", received_date()), ["day"])
+
+
+def _check_stored(rows: DataFrame, checks: dict[str, Check], name: str) -> DataFrame:
+    """One check on a report as it is read back."""
+    lake, report = inputs.empty_lake(rows.sparkSession), Report("daily", "gold/daily", rows.schema)
+    return _one_check(publish(lake, report, rows).report.read(lake), checks, name)
+
+
+def _check_daily_states(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    states = partial_summaries(_daily_rows(spark, data_dir), states=(), by=["day"])
+    return _check_stored(states, last_state_checks(), name)
+
+
+_DAILY_SQL = sql.silver_of(sql.BRONZE, f"{sql.RECEIVED}::DATE AS day")
+_DAILY_CHECKS_SQL = sql.report_checks_of(
+    f"(SELECT vin, max(timestamp) AS last_reported_timestamp FROM {_DAILY_SQL} GROUP BY vin, day)",
+    f"""(SELECT {sql.DATE_HOUR} AS date_hour FROM {_DAILY_SQL} GROUP BY day, date, hour, vin
+        QUALIFY row_number() OVER (PARTITION BY day, date, hour) <= 10)""",
+)
+
+
 def check_unique_vin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the vins that the last-state report would list more than once."""
-    states = last_state(inputs.silver_rows(spark, data_dir), states=())
-    return _one_check(states, last_state_checks(), "no duplicate vins")
+    """Count the vins listed twice if a last-state report of each day's arrivals is appended."""
+    return _check_daily_states(spark, data_dir, "no duplicate vins")
 
 
-CHECK_UNIQUE_VIN_SQL = f"{RUN_CHECKS_SQL} WHERE check_name = 'no duplicate vins'"
+CHECK_UNIQUE_VIN_SQL = f"FROM {_DAILY_CHECKS_SQL} WHERE check_name = 'no duplicate vins'"
 
 
 def check_timestamp_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the vehicles that the last-state report would list without a report time."""
-    states = last_state(inputs.silver_rows(spark, data_dir), states=())
-    return _one_check(states, last_state_checks(), "no null last_reported_timestamp")
+    """Count the rows without a report time in the last-state reports of each day's arrivals."""
+    return _check_daily_states(spark, data_dir, "no null last_reported_timestamp")
 
 
 CHECK_TIMESTAMP_NOT_NULL_SQL = f"""
-{RUN_CHECKS_SQL} WHERE check_name = 'no null last_reported_timestamp'
+FROM {_DAILY_CHECKS_SQL} WHERE check_name = 'no null last_reported_timestamp'
 """
 
 
 def check_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the hours for which the report of fastest vehicles would list more than ten."""
-    listed = fastest_per_hour(inputs.silver_rows(spark, data_dir))
-    return _one_check(listed, top_fastest_checks(), "at most 10 rows per date_hour")
+    """Count the hours with over ten rows if the top ten of each day's arrivals are appended."""
+    listed = fastest_per_hour(_daily_rows(spark, data_dir), by=["day"])
+    return _check_stored(listed, top_fastest_checks(), "at most 10 rows per date_hour")
 
 
-CHECK_GROUP_SIZE_SQL = f"{RUN_CHECKS_SQL} WHERE check_name = 'at most 10 rows per date_hour'"
+CHECK_GROUP_SIZE_SQL = f"""
+FROM {_DAILY_CHECKS_SQL} WHERE check_name = 'at most 10 rows per date_hour'
+"""
 
 
 def check_velocity_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
