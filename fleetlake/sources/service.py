@@ -3,6 +3,7 @@
 import datetime as dt
 import http.client
 import json
+import logging
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -18,6 +19,8 @@ from fleetlake.sources.files import OwnFolder
 from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Messages per run, messages per request, and seconds to wait for an answer.
 TOTAL_MESSAGES = 10_000
 BATCH_SIZE = 1_000
@@ -62,7 +65,9 @@ class RecordedService:
     responses: DataFrame
 
     def fetch(self, spark: SparkSession, plan: FetchPlan) -> DataFrame:
-        """The whole log."""
+        """The whole log, with a warning if the caller has asked for other amounts."""
+        if plan != FetchPlan():
+            log.warning("a replay keeps its recorded amounts; the total and batch size are ignored")
         return self.responses.select(*RESPONSE.names)
 
 
@@ -98,7 +103,7 @@ class HttpService:
     A run ends at its first failed request, without retry. The service has no cursor, so a request
     cannot be repeated: the responses are stored before anything else reads them. With a
     `log_folder`, each fetch is kept there as a table, from which a `RecordedService` can later
-    recover fields that the schema did not know.
+    replay it.
     """
 
     url: str
