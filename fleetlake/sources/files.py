@@ -1,6 +1,7 @@
 """Small bookkeeping files on whatever file system Spark is configured for."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -32,6 +33,26 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob, relative to the folder."""
+    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, glob = _locate(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def publish(spark: SparkSession, staging: str, pattern: str, target: str) -> None:
+    """Move finished files to the same places under `target`. Called again, it moves the rest."""
+    file_system, source = _locate(spark, staging)
+    _, destination = _locate(spark, target)
+    for name in matching(spark, staging, pattern):
+        new = destination.suffix(f"/{name}")
+        file_system.mkdirs(new.getParent())
+        if not file_system.rename(source.suffix(f"/{name}"), new):
+            raise OSError(f"could not move {staging}/{name} to {target}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a file made by `create_json`."""
     file_system, location = _locate(spark, path)
@@ -95,10 +116,15 @@ class Journal:
             else:
                 stride //= 2
 
+    def last(self, count: int) -> list[Any]:
+        """Up to `count` entries, the newest first."""
+        self._catch_up()
+        numbers = range(self._length, 0, -1)[:count]
+        return [read_json(self._spark, self._entry_path(number)) for number in numbers]
+
     def latest(self) -> Any:
         """The newest entry, or None if there is none."""
-        self._catch_up()
-        return read_json(self._spark, self._entry_path(self._length)) if self._length else None
+        return next(iter(self.last(1)), None)
 
     def add(self, entry: Any) -> None:
         """Make `entry` the newest, in one step."""

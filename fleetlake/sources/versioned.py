@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
+from fleetlake.sources.parquet import write_partitioned
 
 # Takes stored rows and changes, and gives the rows that stand for both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -98,6 +99,15 @@ class VersionedTable:
         self._recent_versions.append(segments)
         self._remove_superseded()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that no kept version needs, for the storage's own expiry job.
+
+        A writer removes only what it wrote itself, so earlier runs leave their last versions.
+        """
+        in_use = _folders_in(version["segments"] for version in self._journal.last(KEPT_VERSIONS))
+        stored = [n for n in files.list_names(self._spark, self._path) if n.startswith("rows-")]
+        return [f"{self._path}/{name}" for name in stored if name not in in_use]
+
     def _version(self) -> dict:
         version = self._journal.latest()
         if version is None:
@@ -129,18 +139,23 @@ class VersionedTable:
 
     def _write_segments(self, rows: DataFrame) -> Segments:
         folder = self._new_folder()
-        rows.withColumn("segment", self._segment).write.partitionBy("segment").parquet(folder.path)
+        by_segment = rows.withColumn("segment", self._segment).hint("rebalance", "segment")
+        write_partitioned(by_segment, folder.path, ["segment"], "append")
         names = files.list_names(self._spark, folder.path)
         return {name: [f"{folder.name}/{name}"] for name in names if name.startswith("segment=")}
 
     def _remove_superseded(self) -> None:
-        in_use = {
-            folder.partition("/")[0]
-            for segments in self._recent_versions
-            for folders in segments.values()
-            for folder in folders
-        }
+        in_use = _folders_in(self._recent_versions)
         for folder in self._own_folders:
             if folder.name not in in_use:
                 folder.remove()
         self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
+
+
+def _folders_in(versions: Iterable[Segments]) -> set[str]:
+    return {
+        folder.partition("/")[0]
+        for segments in versions
+        for folders in segments.values()
+        for folder in folders
+    }
