@@ -1,17 +1,20 @@
 """The command line for the jobs that a scheduler runs."""
 
 import argparse
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
 from fleetlake.functions.patterns import INJECTION_PATTERNS, is_valid_pattern
-from fleetlake.operators.injection import IDENTITY_COLUMNS, InjectionScan
+from fleetlake.operators.injection import IDENTITY_COLUMNS, InjectionScan, UnknownFieldError
 from fleetlake.operators.quality import QualityError
 from fleetlake.plans.backfill import backfill_arrivals
 from fleetlake.plans.compaction import TARGET_FILE_BYTES, compact
+from fleetlake.plans.erasure import erase_vehicles
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.refresh import FetchError, refresh_lake
-from fleetlake.plans.security import purge_hostile, write_injection_report
+from fleetlake.plans.retention import apply_retention
+from fleetlake.plans.security import purge_hostile, stored_fields, write_injection_report
 from fleetlake.queries.catalog import all_queries
 from fleetlake.schemas import RESPONSE
 from fleetlake.session import build_session
@@ -27,8 +30,12 @@ from fleetlake.sources.service import (
 log = logging.getLogger(__name__)
 
 
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake(build_session(), args.lake, locations=dict(args.place))
+
+
 def _refresh(args: argparse.Namespace) -> None:
-    lake = Lake(build_session(), args.lake)
+    lake = _lake(args)
     source = None
     if args.url:
         source = HttpService(args.url, args.runs, log_folder=lake.folder("responses"))
@@ -47,20 +54,32 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _scan(args: argparse.Namespace) -> None:
-    scan = InjectionScan(args.columns, args.pattern or INJECTION_PATTERNS, args.prefilter)
-    write_injection_report(Lake(build_session(), args.lake), scan, args.date, args.hour)
+    lake = _lake(args)
+    columns = list(stored_fields(lake)) if args.all_columns else args.columns
+    scan = InjectionScan(columns, args.pattern or INJECTION_PATTERNS, args.prefilter)
+    write_injection_report(lake, scan, args.date, args.hour)
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    backfill_arrivals(Lake(build_session(), args.lake))
+    backfill_arrivals(_lake(args))
 
 
 def _compact(args: argparse.Namespace) -> None:
-    compact(getattr(Lake(build_session(), args.lake), args.layer), args.target_bytes)
+    compact(getattr(_lake(args), args.layer), args.target_bytes)
 
 
 def _purge(args: argparse.Namespace) -> None:
-    purge_hostile(Lake(build_session(), args.lake))
+    purge_hostile(_lake(args))
+
+
+def _expire(args: argparse.Namespace) -> None:
+    apply_retention(_lake(args), args.date or dt.datetime.now(dt.UTC).date(), args.age_days)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    lake = _lake(args)
+    lake.bronze.required()
+    erase_vehicles(lake, lake.spark.read.text(args.vins).toDF("vin"))
 
 
 def _list_queries(_args: argparse.Namespace) -> None:
@@ -82,6 +101,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _placement(text: str) -> tuple[str, str]:
+    folder, _, path = text.partition("=")
+    if not folder or not path:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written FOLDER=PATH")
+    return folder, path
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlake", description="A lake for vehicle telemetry.")
     parser.set_defaults(date=None, hour=None)
@@ -92,6 +118,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         if on_lake:
             added.add_argument("lake", help="the lake's root folder")
+            added.add_argument(
+                "--place",
+                action="append",
+                default=[],
+                type=_placement,
+                metavar="FOLDER=PATH",
+                help="keep bronze, silver, gold, reports or gold/NAME elsewhere; may be repeated",
+            )
         if scoped:
             added.add_argument("--date", help="a UTC date, written YYYY-MM-DD")
             added.add_argument("--hour", type=int, help="an hour of that date, 0 to 23")
@@ -110,13 +144,21 @@ def _parser() -> argparse.ArgumentParser:
 
     scan = command("scan", _scan, "report SQL-injection text in bronze", scoped=True)
     scan.add_argument("--columns", nargs="+", default=IDENTITY_COLUMNS, help="fields to inspect")
+    scan.add_argument("--all-columns", action="store_true", help="inspect every stored field")
     scan.add_argument("--pattern", action="append", help="an RE2 expression; may be repeated")
     scan.add_argument(
         "--no-prefilter", dest="prefilter", action="store_false", help="require no suspicious token"
     )
 
     command("backfill", _backfill, "rebuild the silver partitions that new arrivals touch")
-    command("purge", _purge, "move hostile rows from silver to quarantine")
+    command("purge", _purge, "move hostile rows from silver to quarantine, and keep them out")
+
+    expire = command("expire", _expire, "archive old bronze and empty old silver")
+    expire.add_argument("--age-days", type=_positive, required=True, help="the days to keep")
+    expire.add_argument("--date", help="the run's UTC date, by default today")
+
+    erase = command("erase", _erase, "erase vehicles from the layers and reports for good")
+    erase.add_argument("vins", help="a text file with a vin on each line")
 
     compaction = command("compact", _compact, "merge a layer's small files")
     compaction.add_argument("--layer", choices=("bronze", "silver"), default="bronze")
@@ -151,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetlake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FetchError, FileNotFoundError, QualityError) as failure:
+    except (FetchError, FileNotFoundError, QualityError, UnknownFieldError) as failure:
         log.error("%s", failure)
         return 1
     return 0

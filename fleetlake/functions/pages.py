@@ -1,62 +1,103 @@
 """Reading pages: response bodies that hold a JSON array of message objects."""
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from fleetlake.functions.json_text import JSON_STRING
+from fleetlake.schemas import is_further, sent_name
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A key that no body can anticipate.
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
-# The types of a variant that was sent as an integer, within 64 bits or beyond.
-_INTEGER = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))"
+# A value that may be an integer beyond 64 bits, of which a variant keeps neither kind nor digits.
+_LONG_NUMBER = r":\s*+-?[0-9]{19}"
 
-# A JSON string, of which all but the opening quote is captured.
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
-
-def page_size(body: Column) -> Column:
-    """The length of a well-formed JSON array of objects; null for any other body.
+def _read_whole(
+    body: Column, element: DataType, result: Callable[[Column], Column] = lambda page: page
+) -> Column:
+    """The `result` for a well-formed JSON array of objects, parsed once; null for any other body.
 
     Spark stops reading after the first JSON value and overlooks whatever follows. So the body is
     read as the first of two array items: the second is only reached if the first ends cleanly.
     """
     items = F.from_json(
         F.concat(F.lit("["), body, F.lit(f',[{{"{_END_MARK}":true}}]]')),
-        f"array<array<struct<{_END_MARK}:boolean>>>",
+        ArrayType(ArrayType(element)),
         _STRICT_JSON,
     )
 
-    def size_if_whole(parsed: Column) -> Column:
-        page, end = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)
-        whole = (F.size(parsed) == 2) & end[_END_MARK] & F.forall(page, lambda m: m.isNotNull())
-        return F.when(whole, F.size(page))
+    def if_whole(parsed: Column) -> Column:
+        page, ended = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)[_END_MARK].isNotNull()
+        whole = (F.size(parsed) == 2) & ended & F.forall(page, lambda m: m.isNotNull())
+        return F.when(whole, result(page))
 
     # Passing the parsed value to a lambda keeps Spark from parsing once for each use.
-    return F.transform(F.array(items), size_if_whole)[0].cast("long")
+    return F.transform(F.array(items), if_whole)[0]
+
+
+def page_size(body: Column) -> Column:
+    """The length of a well-formed JSON array of objects; null for any other body."""
+    return _read_whole(body, StructType().add(_END_MARK, BooleanType()), F.size).cast("long")
+
+
+def page_keys(body: Column) -> Column:
+    """The distinct keys that have a value in a well-formed page; null for any other body."""
 
+    def filled_keys(element: Column) -> Column:
+        return F.filter(last_entries(element), lambda entry: entry["value"].isNotNull())["key"]
+
+    def all_keys(page: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(page, filled_keys)))
+
+    return _read_whole(body, MapType(StringType(), StringType()), all_keys)
+
+
+def page_elements(body: Column, schema: StructType) -> Column:
+    """The elements of a well-formed page, for `element_fields`; null for any other body."""
+
+    def struct(names: Iterable[str], types: Iterable[DataType]) -> StructType:
+        return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
-def page_elements(page: Column, schema: StructType) -> Column:
-    """The elements of a well-formed page, to be unpacked with `element_fields`."""
     # A string field would take the source text of any JSON value; a variant keeps its type.
-    fields = [
-        StructField(field.name, VariantType()) if field.dataType == StringType() else field
-        for field in schema
-    ]
-    return F.from_json(page, ArrayType(StructType(fields)), _STRICT_JSON)
+    types = [VariantType() if f.dataType == StringType() else f.dataType for f in schema]
+    types, texts = [*types, BooleanType()], [StringType()] * len(schema)
+    keys, names = [*map(sent_name, schema), _END_MARK], [*schema.names, _END_MARK]
+    typed = _read_whole(body, struct(keys, types)).cast(ArrayType(struct(names, types)))
+    rarely = F.when(body.rlike(_LONG_NUMBER), body).otherwise("[]")
+    spelled = F.from_json(rarely, ArrayType(struct(keys, texts)), _STRICT_JSON)
+    spelled = spelled.cast(ArrayType(struct(names, texts)))
+    return F.arrays_zip(typed.alias("typed"), spelled.alias("spelled"))
 
 
 def element_fields(element: Column, schema: StructType) -> list[Column]:
-    """One column per field. An integer is accepted as text; any other misfit is null."""
+    """One column per field. An integer is accepted as text; any other misfit is null.
+
+    A further field takes any value, as JSON text.
+    """
     columns = []
     for field in schema:
-        value = element[field.name]
-        if field.dataType == StringType():
-            sent_as = F.schema_of_variant(value)
-            value = F.when((sent_as == "STRING") | sent_as.rlike(_INTEGER), value.cast("string"))
+        value, spelled = element["typed"][field.name], element["spelled"][field.name]
+        if is_further(field):
+            value = F.nullif(F.to_json(value), F.lit("null"))
+        elif field.dataType == StringType():
+            fits = F.schema_of_variant(value).isin("STRING", "BIGINT")
+            value = F.when(fits, value.cast("string")).when(spelled.rlike(r"\A-?[0-9]+\z"), spelled)
         columns.append(value.alias(field.name))
     return columns
 
@@ -67,7 +108,7 @@ def marked_objects(page: Column) -> Column:
     Read as text, "3" and 3 look alike. So every string gets a mark in front, after which the first
     character of a value tells its `json_type`. Keys are strings too: see `unmarked`.
     """
-    marked = F.regexp_replace(page, _JSON_STRING, '"s$1')
+    marked = F.regexp_replace(page, JSON_STRING, '"s$1')
     return F.from_json(marked, "array<map<string,string>>", _STRICT_JSON)
 
 

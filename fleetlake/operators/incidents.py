@@ -54,18 +54,23 @@ def security_events(messages: DataFrame, scan: InjectionScan = VEHICLE_ATTACK_SC
 def unlocks_after_attacks(events: DataFrame, reach_ms: int = UNLOCK_REACH_MS) -> DataFrame:
     """Each distinct attack with each distinct unlock of its vehicle that follows within reach.
 
-    They are joined on slots of time, so an attack meets only the unlocks of two slots.
+    They are joined on slots of time, so an attack meets only the unlocks of two slots. Attacks are
+    salted, and an unlock is repeated for just the salts in its slot, so that one vehicle's busy
+    half hour is spread over many tasks at no cost to the quiet ones.
     """
-    slot = floor_div(F.col("timestamp"), reach_ms)
+    slot, keys = floor_div(F.col("timestamp"), reach_ms), ["vin", "slot", "salt"]
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def instants(kind: str, slots: Column) -> DataFrame:
         distinct = events.where(kind).select("vin", "timestamp").distinct()
         return distinct.select("vin", F.col("timestamp").alias(f"{kind}_ms"), slots.alias("slot"))
 
-    pairs = instants("attack", F.explode(F.array(slot, slot + 1))).join(
-        instants("unlock", slot), ["vin", "slot"]
-    )
-    return pairs.where(F.try_subtract("unlock_ms", "attack_ms").between(1, reach_ms)).drop("slot")
+    salt = F.pmod(F.xxhash64("attack_ms"), F.lit(tasks))
+    attacks = instants("attack", F.explode(F.array(slot, slot + 1))).withColumn("salt", salt)
+    unlocks = instants("unlock", slot).join(attacks.select(*keys).distinct(), ["vin", "slot"])
+    pairs = attacks.repartition(tasks, *keys).join(unlocks.repartition(tasks, *keys), keys)
+    within_reach = F.try_subtract("unlock_ms", "attack_ms").between(1, reach_ms)
+    return pairs.where(within_reach).drop("slot", "salt")
 
 
 def contact_spans(deliveries: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
@@ -79,26 +84,30 @@ def contact_spans(deliveries: DataFrame, silence_ms: int = SILENCE_MS) -> DataFr
     return deliveries.groupBy(vin.alias("vin"), slot.alias("slot")).agg(*heard).drop("slot")
 
 
-def join_spans(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
-    """Fuse a vehicle's spans wherever no silence parts them, and tell what follows each.
-
-    Adds `heard_again`, the start of the next span, and `silent`: whether a silence follows, ended
-    or still going on at the latest arrival of all. The result can be fused with further spans.
-    """
+def _parted(earlier: Column, later: Column, silence_ms: int) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) > silence_ms * 1000
 
-    def parted(earlier: Column, later: Column) -> Column:
-        return F.unix_micros(later) - F.unix_micros(earlier) > silence_ms * 1000
 
+def fuse_spans(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
+    """Fuse a vehicle's spans wherever no silence parts them. More can be fused with the result."""
     first, last = F.col("first_heard"), F.col("last_heard")
-    until = F.coalesce("heard_again", spans.agg(F.max(last)).scalar())
     in_order = Window.partitionBy("vin").orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("opens", parted(reached, first))
+        spans.withColumn("opens", _parted(reached, first, silence_ms))
         .withColumn("span_no", F.count_if("opens").over(in_order))
         .groupBy("vin", "span_no")
         .agg(F.min(first).alias("first_heard"), F.max(last).alias("last_heard"))
-        .withColumn("heard_again", F.lead(first).over(in_order))
-        .withColumn("silent", F.col("vin").isNotNull() & parted(last, until))
         .drop("span_no")
     )
+
+
+def silences(spans: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
+    """Each `vin`, `silent_from` and `silent_until`, which is null while the silence goes on."""
+    heard_again = F.lead("first_heard").over(Window.partitionBy("vin").orderBy("first_heard"))
+    until = F.coalesce("silent_until", spans.agg(F.max("last_heard")).scalar())
+    return (
+        fuse_spans(spans.dropna(subset="vin"), silence_ms)
+        .select("vin", F.col("last_heard").alias("silent_from"), heard_again.alias("silent_until"))
+        .where(_parted(F.col("silent_from"), until, silence_ms))
+    )

@@ -6,8 +6,16 @@ from pyspark.sql.types import StructType
 
 from fleetlake.functions import pages
 from fleetlake.functions.clock import hour_number, utc_date, utc_hour
+from fleetlake.operators.joins import stack
 from fleetlake.operators.timeline import Timeline
-from fleetlake.schemas import MESSAGE, MESSAGE_FIELDS, message_fields
+from fleetlake.schemas import (
+    MESSAGE,
+    MESSAGE_FIELDS,
+    PARTITION,
+    is_further,
+    message_fields,
+    sent_name,
+)
 from fleetlake.sources.scratch import materialize
 
 
@@ -23,25 +31,16 @@ def _good_body() -> Column:
     return F.when(delivered_count().isNotNull(), F.col("body"))
 
 
-def bad_responses(responses: DataFrame) -> DataFrame:
-    """The responses that timed out, were refused, or hold anything but a page of messages."""
-    return responses.where(delivered_count().isNull())
-
-
 def response_messages(responses: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """One row per message of every good response, with its fields matched by name and left raw.
 
     Adds `response_id`, `element_no` (from 1) and `received_at`, the time of the request. Widen
     `schema` to keep newer fields; pages from before a field existed have null for it.
     """
-    return _unpack(responses, _good_body(), schema)
-
-
-def _unpack(responses: DataFrame, page: Column, schema: StructType) -> DataFrame:
-    elements = responses.select(
+    elements = responses.where(F.col("status_code") < 400).select(
         "response_id",
         "requested_at",
-        F.posexplode(pages.page_elements(page, schema)).alias("index", "element"),
+        F.posexplode(pages.page_elements(F.col("body"), schema)).alias("index", "element"),
     )
     return elements.select(
         "response_id",
@@ -51,16 +50,51 @@ def _unpack(responses: DataFrame, page: Column, schema: StructType) -> DataFrame
     )
 
 
-def failed_runs(responses: DataFrame) -> DataFrame:
-    """Each `run_id` with a bad response, and the `request_no` at which it first failed."""
-    return bad_responses(responses).groupBy("run_id").agg(F.min("request_no").alias("request_no"))
+def undeclared_keys(schema: StructType) -> Column:
+    """The keys with a value in a good response that `schema` lacks; null for a bad response.
+
+    A message's own `date` and `hour` are passed over, as those name its partition.
+    """
+    keys = F.when(F.col("status_code") < 400, pages.page_keys(F.col("body")))
+    return F.array_except(keys, F.lit([*schema.names, *PARTITION]))
+
 
+def further_values(bronze: DataFrame) -> DataFrame:
+    """A row per string, number or boolean in the further fields, at any depth.
 
-def accepted_messages(
-    responses: DataFrame, failed: DataFrame, schema: StructType = MESSAGE
-) -> DataFrame:
-    """The messages of all runs but the `failed_runs`: a run lands whole or not at all."""
-    return _unpack(responses.join(failed, "run_id", "anti"), F.col("body"), schema)
+    Gives `vin`, `timestamp`, `field_name`, `path` (the keys and positions from 1 below the field,
+    joined by slashes), and the value in `text_value`, `number_value` or `boolean_value`. Each level
+    of nesting is one pass over the values that go deeper.
+    """
+    value, path = F.col("value"), F.col("path")
+    further = filter(is_further, bronze.schema)
+    fields = [F.struct(F.lit(sent_name(f)), F.col(f.name).alias("value")) for f in further]
+    fields = F.array(*fields).cast("array<struct<field_name: string, value: string>>")
+    level = (
+        bronze.select("vin", "timestamp", F.inline(fields))
+        .where(value.isNotNull())
+        .withColumns({"value": F.try_parse_json(value), "path": F.array().cast("array<string>")})
+    )
+    items = F.transform(
+        value.try_cast("array<variant>"),
+        lambda item, place: F.struct((place + 1).cast("string").alias("key"), item.alias("value")),
+    )
+    children = F.coalesce(items, F.map_entries(value.try_cast("map<string, variant>")))
+    levels = [level]
+    while not level.where(children.isNotNull()).isEmpty():
+        step = {"value": F.col("child.value"), "path": F.array_append(path, F.col("child.key"))}
+        below = level.withColumn("child", F.explode(children)).withColumns(step).drop("child")
+        stored = materialize(below.withColumn("value", F.to_json(value)), "nested-values")
+        levels.append(level := stored.withColumn("value", F.try_parse_json(value)))
+
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    plain = {
+        "text_value": F.when(kind == "STRING", value.try_cast("string")),
+        "number_value": F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double")),
+        "boolean_value": F.when(kind == "BOOLEAN", value.try_cast("boolean")),
+    }
+    values = stack(levels).withColumns({"path": F.array_join(path, "/"), **plain}).drop("value")
+    return values.dropna(how="all", subset=list(plain))
 
 
 def account_requests(responses: DataFrame) -> DataFrame:
@@ -89,7 +123,9 @@ def account_requests(responses: DataFrame) -> DataFrame:
 
 def summarize_runs(responses: DataFrame) -> DataFrame:
     """Per run: whether it is accepted, what it asked for, and the rows and partitions it adds."""
-    times = pages.page_elements(_good_body(), message_fields("timestamp"))["timestamp"]
+    schema = message_fields("timestamp")
+    elements = F.when(F.col("status_code") < 400, pages.page_elements(F.col("body"), schema))
+    times = F.transform(elements, lambda element: pages.element_fields(element, schema)[0])
     answered = responses.select("run_id", "amount", times.alias("times"))
     hours = F.transform("times", lambda time: hour_number(utc_date(time), utc_hour(time)))
     touched = answered.select(

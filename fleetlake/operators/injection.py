@@ -2,16 +2,19 @@
 
 import itertools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from fleetlake.functions.json_text import strings_in
 from fleetlake.functions.patterns import (
     INJECTION_PATTERNS,
     has_token,
+    holds_injection,
     is_injection,
     is_valid_pattern,
     matches_any,
@@ -19,6 +22,7 @@ from fleetlake.functions.patterns import (
 from fleetlake.operators.cleaning import identified
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.joins import join_summary, join_with_nulls, stack
+from fleetlake.schemas import is_further, sent_name
 from fleetlake.sources.scratch import materialize
 
 # The fields that are inspected unless the caller names others.
@@ -28,6 +32,10 @@ IDENTITY_COLUMNS = ("vin", "manufacturer", "model")
 PATTERNS_PER_SCAN = 64
 
 
+class UnknownFieldError(ValueError):
+    """A scan names a field that no stored file has."""
+
+
 def _as_text(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     quoted = name.replace("`", "``")
@@ -69,6 +77,52 @@ class InjectionScan:
         inspected = rows.where(self.is_hostile()).select("*", values)
         return inspected.where(self.is_hit(F.col("violating_value")))
 
+    def evidence(self, bronze: DataFrame) -> DataFrame:
+        """Each stored row once per hit field, which `violating_column` names as it was sent.
+
+        A further field is a hit if any string in it is. May raise `UnknownFieldError`.
+        """
+        stored = {sent_name(field): field for field in bronze.schema}
+        if unknown := [name for name in self.columns if name not in stored]:
+            raise UnknownFieldError(f"bronze has no fields named {unknown}")
+
+        def is_hit(field: StructField) -> Column:
+            if is_further(field):
+                return holds_injection(strings_in(F.col(field.name)), self.patterns, self.prefilter)
+            return self.is_hit(_as_text(field.name))
+
+        names = F.array(*[F.when(is_hit(stored[name]), name) for name in self.columns])
+        hits = bronze.withColumn("violating_column", F.explode(names))
+        return hits.where(F.col("violating_column").isNotNull())
+
+    def coverage(self, bronze: DataFrame, report: DataFrame) -> DataFrame:
+        """Per inspected `column_name`: how often it is `filled`, its `hits`, and `in_evidence`.
+
+        That last counts the rows of the report in which it is filled, whichever field was hit.
+        """
+        stored = {sent_name(field): field for field in bronze.schema}
+        inspected = {name: stored[name] for name in self.columns}
+
+        def per_field(rows: DataFrame, **tests: Callable[[str, StructField], Column]) -> DataFrame:
+            tallies = [
+                F.struct(
+                    F.lit(name).alias("column_name"),
+                    *[F.count_if(test(name, field)).alias(label) for label, test in tests.items()],
+                )
+                for name, field in inspected.items()
+            ]
+            return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+        scanned = per_field(
+            bronze, filled=lambda _, f: _as_text(f.name) != ('""' if is_further(f) else "")
+        )
+        reported = per_field(
+            report,
+            hits=lambda name, _: F.col("violating_column") == name,
+            in_evidence=lambda _, field: _as_text(field.name) != "",
+        )
+        return scanned.join(reported, "column_name")
+
 
 STANDARD_SCAN = InjectionScan()
 

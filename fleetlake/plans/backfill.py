@@ -1,6 +1,7 @@
 """Rebuilding parts of silver: those that new arrivals touch, or those that operators ask for."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +32,32 @@ def _advanced(processed: dict[str, int], counts: dict[Scope, int]) -> dict[str,
     return processed | {part.partition_folder: n for part, n in counts.items()}
 
 
+def _progress(lake: Lake) -> Journal:
+    return Journal(lake.spark, lake.folder("progress", "silver_arrivals"))
+
+
+def forget_progress(lake: Lake, scopes: Collection[Scope]) -> None:
+    """Have the next backfill take up these dates or partitions, whose bronze is about to shrink."""
+    processed, folders = _progress(lake).latest(), {scope.folder for scope in scopes}
+    if processed and folders:
+        for counts in processed.values():
+            for name in [name for name in counts if {name, name.partition("/")[0]} & folders]:
+                del counts[name]
+        _progress(lake).add(processed)
+
+
 def backfill_arrivals(lake: Lake) -> DataFrame:
     """Rebuild the silver partitions that have gained messages since this job last ran.
 
     Returns a row per rebuilt partition with `rows_before`, `rows_after` and `vehicles_added`; read
     it before silver changes again.
 
-    Bronze only grows, so progress is the number of rows processed in each partition. Unlike a time,
+    Arrivals only add, so progress is the number of rows processed in each partition. Unlike a time,
     that also notices deliveries that are loaded out of order, and it is counted without reading a
     column. It is recorded last, so a stopped run is simply redone.
     """
     lake.silver.recover()
-    progress = Journal(lake.spark, lake.folder("progress", "silver_arrivals"))
+    progress = _progress(lake)
     processed = progress.latest() or {"rows": {}, "identified": {}}
     counts = {"rows": _counts(lake.bronze.read())}
     grown = _beyond(counts["rows"], processed["rows"])

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from fleetlake.functions.clock import hour_number
 from fleetlake.operators.cleaning import with_partition
-from fleetlake.operators.duplicates import first_deliveries, unseen_messages
-from fleetlake.operators.ingest import accepted_messages, failed_runs
+from fleetlake.operators.duplicates import VERSION_KEY, first_deliveries, unseen_messages
+from fleetlake.operators.ingest import response_messages, undeclared_keys
+from fleetlake.operators.joins import join_with_nulls
 from fleetlake.plans.lake import Lake
+from fleetlake.plans.policies import without_erased
 from fleetlake.schemas import MESSAGE
+from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.scope import partitions_of
 from fleetlake.sources.scratch import Stage, materialize
@@ -23,12 +26,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fetch:
-    """The `messages` of the accepted runs, and the `failed_runs` with their first bad request."""
+    """The `responses` of the accepted runs, and the `failed_runs` with their first bad request.
 
-    messages: DataFrame
+    `undeclared` lists, for each of those responses, the `keys` that `schema` lacks.
+    """
+
+    responses: DataFrame
+    schema: StructType
+    undeclared: DataFrame
     failed_runs: DataFrame
     failed_run_count: int
 
+    @property
+    def messages(self) -> DataFrame:
+        """The messages of the accepted runs, in their declared fields."""
+        return response_messages(self.responses, self.schema)
+
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -46,23 +59,33 @@ def fetch_messages(
     plan: FetchPlan = FetchPlan(),
     schema: StructType = MESSAGE,
 ) -> Fetch:
-    """Ask the source for messages. A run with any bad response contributes none."""
+    """Ask the source for messages. A run with any bad response contributes none.
+
+    A first reading of the pages finds the failed runs and the undeclared fields, both of which must
+    be known before any message is landed.
+    """
     responses = source.fetch(spark, plan)
-    failed = materialize(failed_runs(responses), "failed-runs")
+    keys = undeclared_keys(schema).alias("keys")
+    overview = materialize(responses.select("run_id", "request_no", keys), "pages")
+    bad = overview.where(F.col("keys").isNull())
+    failed = bad.groupBy("run_id").agg(F.min("request_no").alias("request_no"))
     count = failed.count()
     if count:
         log.warning("%d fetch runs had a bad response and are left out", count)
-    return Fetch(accepted_messages(responses, failed, schema), failed, count)
+    accepted, sent = (rows.join(failed, "run_id", "anti") for rows in (responses, overview))
+    return Fetch(accepted, schema, sent.select("keys"), failed, count)
 
 
 def ingest(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) -> IngestResult:
-    """Fetch messages and append them, uncleaned, to the partitions of their own timestamps."""
+    """Fetch messages and append them, with every field, to the partitions of their timestamps."""
     fetch = fetch_messages(lake.spark, source, plan, lake.message_schema)
+    further = register_fields(lake.bronze, fetch.undeclared)
+    messages = response_messages(fetch.responses, StructType([*fetch.schema, *further]))
     hours = F.collect_set(hour_number(F.col("date"), F.col("hour")))
     written = Observation()
     # Counted after the shuffle, in the writing tasks, a row counts once even if stages are retried.
-    lake.bronze.append(
-        gather_partitions(with_partition(fetch.messages)).observe(
+    lake.bronze.widened(further).append(
+        gather_partitions(with_partition(without_erased(lake, messages))).observe(
             written, F.count("*").alias("rows"), F.size(hours).alias("partitions")
         )
     )
@@ -73,14 +96,15 @@ def ingest(lake: Lake, source: ResponseSource, plan: FetchPlan = FetchPlan()) ->
 
 def load_deliveries(lake: Lake, deliveries: DataFrame) -> None:
     """Append messages that a collector has already received, such as an archive, to bronze."""
-    lake.bronze.append(gather_partitions(with_partition(deliveries)))
+    lake.bronze.append(gather_partitions(with_partition(without_erased(lake, deliveries))))
 
 
 def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materialize) -> DataFrame:
     """Append the first delivery of each message that the layer does not hold, and return those.
 
-    Only the partitions that the deliveries fall into are read. Repeating a merge, or one that
-    stopped halfway, doubles nothing.
+    Of the partitions that the deliveries fall into, only vin and timestamp are read, and whole rows
+    just from the files in which those match. Repeating a merge, or one that stopped halfway,
+    doubles nothing.
     """
     incoming = first_deliveries(with_partition(deliveries).select(*layer.schema.names))
     if not layer.exists:
@@ -88,6 +112,10 @@ def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materia
         return layer.read()
     layer.recover()
     incoming = stage(incoming, "incoming")
-    unseen = stage(unseen_messages(incoming, layer.read(partitions_of(incoming))), "unseen")
+    keys = list(VERSION_KEY)
+    stored = layer.read(partitions_of(incoming)).select(*keys, F.input_file_name().alias("file"))
+    suspects = join_with_nulls(stored, incoming.select(*keys), keys, "semi").select("file")
+    alike = layer.read_files(row.file for row in suspects.distinct().collect())
+    unseen = stage(unseen_messages(incoming, alike), "unseen")
     layer.append(gather_partitions(unseen))
     return unseen

@@ -94,8 +94,9 @@ def publish(
 
 
 def write_last_state(lake: Lake, strict: bool = True) -> ReportOutcome:
-    """Report each vehicle's last known state, which always takes all of history."""
-    rows = last_state(lake.silver.required().read())
+    """Report each vehicle's last known state, over all of history, expired messages included."""
+    expired = lake.expired_states.read()
+    rows = last_state(expired.unionByName(lake.silver.required().read().select(*expired.columns)))
     return publish(lake, LAST_STATE_REPORT, rows, checks=last_state_checks(), strict=strict)
 
 

@@ -18,7 +18,8 @@ from fleetlake.operators.fastest import fastest_per_hour, list_changes, merge_fa
 from fleetlake.operators.state import merge_summaries, partial_summaries
 from fleetlake.plans.gold import TOP_FASTEST_REPORT, publish_top_fastest
 from fleetlake.plans.lake import Lake
-from fleetlake.schemas import DELIVERY
+from fleetlake.plans.policies import admitted, without_erased
+from fleetlake.schemas import DELIVERY, TOP_FASTEST
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.versioned import VersionedTable
@@ -89,12 +90,21 @@ def readings_table(lake: Lake) -> MergedTable:
 def update_top_fastest(lake: Lake, deliveries: DataFrame, strict: bool = True) -> DataFrame:
     """Bring the stored report of fastest vehicles up to date from new deliveries alone.
 
-    Returns how each entry of the old or the new report has changed.
+    Returns how each entry of the old or the new report has changed. The list is kept in a versioned
+    table, which starts from the report if there is one. The report is only its copy, so a failed
+    update loses nothing.
     """
-    old = TOP_FASTEST_REPORT.read(lake)
-    new = merge_fastest(old, fastest_per_hour(clean(with_partition(deliveries)))).drop("place")
-    changes = materialize(list_changes(old, new), "report-changes")
-    staying = changes.where(F.col("change_type") != "left")
-    listed = staying.withColumnRenamed("new_velocity", "top_velocity")
-    publish_top_fastest(lake, listed, strict=strict)
+    stored = VersionedTable(
+        lake.spark,
+        lake.folder("tables", "top_fastest"),
+        combine=lambda old, new: merge_fastest(without_erased(lake, old), new).drop("place"),
+    ).create(TOP_FASTEST)
+    listed = fastest_per_hour(admitted(lake, clean(with_partition(deliveries))))
+    old = stored.read()
+    if stored.position is None:
+        old = TOP_FASTEST_REPORT.read(lake)
+        listed = listed.unionByName(old)
+    stored.merge(listed, position="started")
+    changes = materialize(list_changes(old, stored.read()), "report-changes")
+    publish_top_fastest(lake, stored.read(), strict=strict)
     return changes

@@ -1,11 +1,12 @@
 """The layout of a lake under one root folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlake.schemas import BRONZE, MESSAGE, SILVER
+from fleetlake.schemas import BRONZE, MESSAGE, PARTITION, SILVER
 from fleetlake.sources.layer import Layer
 
 
@@ -13,24 +14,47 @@ from fleetlake.sources.layer import Layer
 class Lake:
     """Bronze, silver, gold and their side folders under `root`, on any file system Spark can reach.
 
-    Widen `message_schema` to keep newer message fields in bronze. Silver's columns are fixed.
+    `locations` moves any folder elsewhere, by its path in the lake: "bronze", "silver", "gold",
+    "reports", "archive", or a single report such as "gold/top_fastest". Bronze keeps the fields of
+    `message_schema` in their types and all further ones as JSON text. Silver's columns are fixed.
     """
 
     spark: SparkSession
     root: str
     message_schema: StructType = MESSAGE
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     def folder(self, *names: str) -> str:
         """The path of a folder in the lake."""
-        return "/".join([str(self.root).rstrip("/"), *names])
+        parts = [part for name in names for part in name.split("/")]
+        places = {"": self.root, **self.locations}
+        depth = max(n for n in range(len(parts) + 1) if "/".join(parts[:n]) in places)
+        return "/".join([str(places["/".join(parts[:depth])]).rstrip("/"), *parts[depth:]])
 
     @property
     def bronze(self) -> Layer:
         """Every delivery as it came, with the time of its arrival."""
-        added = [field for field in BRONZE if field.name not in MESSAGE.names]
+        added = [column for column in BRONZE if column.name not in MESSAGE.names]
         return Layer(self.spark, self.folder("bronze"), StructType([*self.message_schema, *added]))
 
     @property
     def silver(self) -> Layer:
         """The cleaned messages."""
         return Layer(self.spark, self.folder("silver"), SILVER)
+
+    @property
+    def archive(self) -> Layer:
+        """The bronze rows that have expired."""
+        return Layer(self.spark, self.folder("archive"), self.bronze.schema)
+
+    @property
+    def expired_states(self) -> Layer:
+        """What expired silver rows said about each vehicle's last state, as undated rows."""
+        names = ("vin", "timestamp", "front_left_door_state", "wipers_state", *PARTITION)
+        schema = StructType([SILVER[name] for name in names])
+        return Layer(self.spark, self.folder("tables", "expired_states"), schema)
+
+    @property
+    def held_out(self) -> Layer:
+        """The cleaned arrivals that a stream has kept out of silver because of a purge."""
+        return Layer(self.spark, self.folder("quarantine", "held_out"), SILVER)

@@ -3,12 +3,18 @@
 import datetime as dt
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from fleetlake.functions.json_text import unquoted
 from fleetlake.operators.injection import STANDARD_SCAN, InjectionScan
 from fleetlake.plans.gold import Report, ReportOutcome, publish
 from fleetlake.plans.lake import Lake
-from fleetlake.schemas import PARTITION
+from fleetlake.plans.policies import record_purge
+from fleetlake.schemas import PARTITION, SILVER, is_further, sent_name
+from fleetlake.sources import files
+from fleetlake.sources.literal import empty_table
 from fleetlake.sources.parquet import store_table
 from fleetlake.sources.reports import nested_as_json
 from fleetlake.sources.scope import Scope
@@ -17,6 +23,12 @@ from fleetlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
+def stored_fields(lake: Lake) -> dict[str, StructField]:
+    """The column of every message field that any file of bronze has, by its name as sent."""
+    stored = lake.bronze.required().with_stored_columns().schema
+    return {sent_name(f): f for f in [*lake.message_schema, *filter(is_further, stored)]}
+
+
 def write_injection_report(
     lake: Lake,
     scan: InjectionScan = STANDARD_SCAN,
@@ -25,10 +37,15 @@ def write_injection_report(
 ) -> ReportOutcome:
     """Report each bronze message once per hit column, whole and unaltered, as evidence.
 
-    Bronze is scanned because cleaning drops the messages without a vin, attacks among them.
+    Bronze is scanned because cleaning drops the messages without a vin, attacks among them. The
+    scan may name any stored field, and the report has them all. Any other is refused.
     """
-    bronze = lake.bronze.required().read(Scope.parse(date, hour))
-    hits = nested_as_json(scan.hits(bronze).drop("violating_value"))
+    scope = Scope.parse(date, hour)
+    bronze = lake.bronze.required().with_stored_columns([scope])
+    if not set(scan.columns) <= set(map(sent_name, bronze.schema)):
+        bronze = bronze.with_stored_columns()
+    as_sent = {f.name: unquoted(F.col(f.name)) for f in filter(is_further, bronze.schema)}
+    hits = nested_as_json(scan.evidence(bronze.read(scope)).withColumns(as_sent))
     report = Report("sql_injection_report", "reports/sql_injection", hits.schema)
     return publish(lake, report, hits, order=[*PARTITION, "violating_column"])
 
@@ -36,12 +53,13 @@ def write_injection_report(
 def purge_hostile(lake: Lake, scan: InjectionScan = STANDARD_SCAN) -> int:
     """Move silver's hostile rows to `quarantine/hostile`, and return how many there were.
 
-    Only the partitions that hold any are rewritten. Bronze keeps them, so rebuilding a partition
-    brings them back.
+    Only the partitions that hold any are rewritten. Bronze keeps the rows, but the lake records the
+    scan, so that neither a rebuild nor a later arrival puts such a row into silver.
     """
     silver, hostile = lake.silver, scan.is_hostile()
     silver.recover()
     hits = materialize(silver.read().withColumn("file", F.input_file_name()).where(hostile), "hits")
+    record_purge(lake, scan)
     found = hits.groupBy(*PARTITION).agg(F.count("*"), F.max(F.xxhash64("file"))).collect()
     if not found:
         return 0
@@ -55,3 +73,11 @@ def purge_hostile(lake: Lake, scan: InjectionScan = STANDARD_SCAN) -> int:
     removed = sum(counts)
     log.info("purged %d rows from %d partitions", removed, len(partitions))
     return removed
+
+
+def quarantined_by_purges(lake: Lake) -> DataFrame:
+    """The silver rows that all purges have removed."""
+    path = lake.folder("quarantine", "hostile")
+    if not files.exists(lake.spark, path):
+        return empty_table(lake.spark, SILVER)
+    return lake.spark.read.schema(SILVER).parquet(path).select(*SILVER.names)

@@ -9,6 +9,7 @@ from fleetlake.operators.cleaning import clean, cleaning_faults, identified, wit
 from fleetlake.operators.duplicates import collapse_copies
 from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.lake import Lake
+from fleetlake.plans.policies import admitted
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scope import Scope
@@ -17,14 +18,15 @@ from fleetlake.sources.scope import Scope
 def build_silver(lake: Lake, date: str | dt.date | None = None, hour: int | None = None) -> None:
     """Clean all of bronze, one date or one hour into silver, then check all of silver.
 
-    A rerun replaces partitions and adds no rows. Raises `QualityError` if a check fails.
+    A rerun replaces partitions, adds no rows and brings back none that were purged. Raises
+    `QualityError` if a check fails.
     """
     rebuild_scopes(lake, [Scope.parse(date, hour)])
 
 
 def rebuild_scopes(lake: Lake, scopes: Collection[Scope]) -> None:
     """As `build_silver`, for any number of scopes, in one write and without a shuffle."""
-    lake.silver.replace_partitions(clean(lake.bronze.required().read(scopes)))
+    lake.silver.replace_partitions(admitted(lake, clean(lake.bronze.required().read(scopes))))
     check_silver(lake)
 
 
@@ -35,7 +37,8 @@ def check_silver(lake: Lake) -> None:
 
 def load_silver(lake: Lake, deliveries: DataFrame) -> None:
     """Clean whole partitions of deliveries straight into silver, where no raw copy is wanted."""
-    lake.silver.replace_partitions(clean(gather_partitions(with_partition(deliveries))))
+    cleaned = clean(gather_partitions(with_partition(deliveries)))
+    lake.silver.replace_partitions(admitted(lake, cleaned))
 
 
 def quarantine_faults(lake: Lake) -> DataFrame:

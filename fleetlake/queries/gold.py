@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from fleetlake.functions.clock import labelled_partition
+from fleetlake.functions.text import ascii_upper, trim_spaces
 from fleetlake.operators.joins import stack
 from fleetlake.operators.profiling import rows_per_partition, side_by_side
+from fleetlake.plans.erasure import erase_vehicles
 from fleetlake.plans.gold import TOP_FASTEST_REPORT, ReportOutcome, build_gold
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.refresh import refresh_lake
@@ -17,6 +19,7 @@ from fleetlake.queries import inputs, sql
 from fleetlake.schemas import schema_of
 from fleetlake.sources.literal import small_table
 from fleetlake.sources.scope import Scope, partitions_of
+from fleetlake.sources.scratch import materialize
 
 _GATE_STATUS = schema_of(
     report=StringType(),
@@ -34,6 +37,29 @@ def _report_rows(lake: Lake, outcomes: Sequence[ReportOutcome]) -> DataFrame:
     return rows.drop("manufacturer", "model", "year")
 
 
+def _lake_totals(lake: Lake, outcomes: Sequence[ReportOutcome]) -> DataFrame:
+    """The rows, vins and velocities of each stored layer and report; null for a skipped one."""
+
+    def totals(name: str, rows: DataFrame, written: bool = True) -> DataFrame:
+        speeds = [F.col(column) for column in rows.columns if column.endswith("velocity")]
+        figures = {
+            "row_count": F.count("*"),
+            "vin_count": F.count_distinct("vin"),
+            "velocity_sum": F.try_sum(F.coalesce(*speeds, F.lit(None).cast("long"))),
+        }
+        return rows.agg(
+            F.lit(name).alias("dataset"),
+            *[F.when(F.lit(written), figure).alias(label) for label, figure in figures.items()],
+        )
+
+    layers = [totals("bronze", lake.bronze.read()), totals("silver", lake.silver.read())]
+    reports = [
+        totals(outcome.report.name, outcome.report.read(lake), outcome.status != "skipped")
+        for outcome in outcomes
+    ]
+    return stack([*layers, *reports])
+
+
 def gold_reports(
     spark: SparkSession, data_dir: str, date: str | None = inputs.OUTAGE_DATE
 ) -> DataFrame:
@@ -92,50 +118,48 @@ def lake_refresh_scoped(
     lake = inputs.lake_with_bronze(inputs.deliveries(spark, data_dir))
     build_silver(lake)
     result = refresh_lake(lake, inputs.recorded_service(spark, data_dir), date, hour, strict=False)
+    return _lake_totals(lake, result.reports)
 
-    def totals(name: str, rows: DataFrame, written: bool = True) -> DataFrame:
-        speeds = [F.col(column) for column in rows.columns if column.endswith("velocity")]
-        figures = {
-            "row_count": F.count("*"),
-            "vin_count": F.count_distinct("vin"),
-            "velocity_sum": F.try_sum(F.coalesce(*speeds, F.lit(None).cast("long"))),
-        }
-        return rows.agg(
-            F.lit(name).alias("dataset"),
-            *[F.when(F.lit(written), figure).alias(label) for label, figure in figures.items()],
-        )
 
-    layers = [totals("bronze", lake.bronze.read()), totals("silver", lake.silver.read())]
-    reports = [
-        totals(outcome.report.name, outcome.report.read(lake), outcome.status != "skipped")
-        for outcome in result.reports
-    ]
-    return stack([*layers, *reports])
+_WITH_FETCHED_HOUR = sql.silver_of(sql.with_fetched("date = '2026-03-16' AND hour = 17"))
+LAKE_REFRESH_SCOPED_SQL = f"FROM {sql.lake_totals_of(sql.with_fetched(), _WITH_FETCHED_HOUR)}"
 
 
-LAKE_REFRESH_SCOPED_SQL = f"""
-WITH fetched AS {sql.INGESTED},
-silver AS (
-    FROM {sql.SILVER}
-    UNION ALL FROM {sql.silver_of("fetched")} WHERE date = '2026-03-16' AND hour = 17),
-gold AS {sql.gold_of("(FROM silver)", "date = '2026-03-16'")},
-everything(dataset, vin, velocity) AS (
-    SELECT 'bronze', vin, velocity FROM vehicle_messages
-    UNION ALL SELECT 'bronze', vin, velocity FROM fetched
-    UNION ALL SELECT 'silver', vin, velocity FROM silver
-    UNION ALL SELECT report, vin, top_velocity FROM gold),
-totals AS (
-    SELECT dataset, count(*) AS n, count(DISTINCT vin) AS vins,
-        TRY_CAST(sum(velocity) AS BIGINT) AS velocity_sum
-    FROM everything GROUP BY dataset),
-last_written AS (
-    SELECT coalesce(min(CASE WHEN report = 'vin_last_state' AND last_reported_timestamp IS NULL
-        THEN 1 WHEN report = 'top_fastest' AND top_velocity IS NULL THEN 2 END), 3) FROM gold)
-SELECT dataset, CASE WHEN step <= (FROM last_written) THEN coalesce(n, 0) END AS row_count,
-    CASE WHEN step <= (FROM last_written) THEN coalesce(vins, 0) END AS vin_count, velocity_sum
-FROM (VALUES ('bronze', 0), ('silver', 0), ('vin_last_state', 1), ('top_fastest', 2),
-    ('anomaly_report', 3)) AS datasets(dataset, step)
-LEFT JOIN totals USING (dataset)
+def vehicle_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    manufacturer: str = "Cindrelle-Vos",
+    date: str = inputs.OUTAGE_DATE,
+) -> DataFrame:
+    """Erase a manufacturer's vehicles from a lake, refresh it, and total it up after each stage."""
+    deliveries = inputs.deliveries(spark, data_dir)
+    lake = inputs.lake_with_bronze(deliveries)
+    build_silver(lake)
+    build_gold(lake, date, strict=False)
+
+    made_by, withdrawn = (
+        ascii_upper(trim_spaces(name)) for name in (F.col("manufacturer"), F.lit(manufacturer))
+    )
+    erase_vehicles(lake, deliveries.where(made_by == withdrawn))
+    erased = materialize(_lake_totals(lake, build_gold(lake, date, strict=False)), "totals")
+    result = refresh_lake(lake, inputs.recorded_service(spark, data_dir), date, strict=False)
+    stages = {"erased": erased, "refreshed": _lake_totals(lake, result.reports)}
+    return stack(totals.select(F.lit(name).alias("stage"), "*") for name, totals in stages.items())
+
+
+def _not_erased_sql(table: str) -> str:
+    return f"(FROM {table} ANTI JOIN erased ON {sql.plain_name('vin')} = erased.name)"
+
+
+_WITH_FETCHED_DAY = sql.silver_of(sql.with_fetched("date = '2026-03-16'"))
+VEHICLE_ERASURE_SQL = f"""
+WITH erased AS (
+    SELECT DISTINCT {sql.plain_name("vin")} AS name FROM vehicle_messages
+    WHERE NOT {sql.BLANK_VIN} AND {sql.plain_name("manufacturer")} = 'CINDRELLE-VOS')
+SELECT 'erased' AS stage, *
+FROM {sql.lake_totals_of(_not_erased_sql(sql.BRONZE), _not_erased_sql(sql.SILVER))}
+UNION ALL SELECT 'refreshed', *
+FROM {sql.lake_totals_of(_not_erased_sql(sql.with_fetched()), _not_erased_sql(_WITH_FETCHED_DAY))}
 """
 
 

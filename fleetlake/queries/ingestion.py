@@ -6,12 +6,14 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from fleetlake.operators.cleaning import with_partition
 from fleetlake.operators.ingest import (
     account_requests,
+    further_values,
     response_messages,
     schema_drift,
     summarize_runs,
 )
 from fleetlake.operators.profiling import rows_per_partition, side_by_side
 from fleetlake.plans.bronze import fetch_messages, ingest, merge_deliveries
+from fleetlake.plans.refresh import refresh_lake
 from fleetlake.queries import inputs, sql
 from fleetlake.schemas import MESSAGE, MESSAGE_FIELDS, PARTITION, schema_of
 from fleetlake.sources.scratch import materialize
@@ -30,7 +32,8 @@ def api_batch_fetch(
 ) -> DataFrame:
     """Fetch in batches and tell for each request whether it came back full, short or failed.
 
-    Without a `source`, the logged runs are replayed with the amounts that they asked for.
+    Without a `source`, the logged runs are replayed with the amounts that they asked for, and
+    another total or batch size only draws a warning.
     """
     source = source or inputs.recorded_service(spark, data_dir)
     return account_requests(source.fetch(spark, FetchPlan(total, batch_size)))
@@ -149,6 +152,25 @@ FROM sent GROUP BY field_name, json_type
 """
 
 
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, cutoff: str = inputs.SECOND_FETCH
+) -> DataFrame:
+    """Refresh a lake with three roots twice, and list what bronze holds in undeclared fields."""
+    lake = inputs.empty_lake(spark, apart=["bronze", "silver", "gold"])
+    for source in inputs.recorded_in_two(spark, data_dir, cutoff):
+        refresh_lake(lake, source, strict=False)
+    return further_values(lake.bronze.with_stored_columns().read())
+
+
+BRONZE_SCHEMA_EVOLUTION_SQL = f"""
+SELECT vin, timestamp, steps[1] AS field_name,
+    coalesce(array_to_string(steps[2:], '/'), '') AS path, text_value,
+    CASE WHEN kind NOT IN ('VARCHAR', 'BOOLEAN') THEN node::DOUBLE END AS number_value,
+    CASE WHEN kind = 'BOOLEAN' THEN node::BOOLEAN END AS boolean_value
+FROM {sql.FURTHER_NODES} WHERE kind NOT IN ('ARRAY', 'OBJECT')
+"""
+
+
 def partition_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with the partition that its own clock puts it in."""
     return with_partition(inputs.deliveries(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 OUTAGE_DATE = "2026-03-16"
 OUTAGE_HOUR = 17
 
+# Queries that fetch twice do so before and after this time, unless told otherwise.
+SECOND_FETCH = "2026-03-18 12:00"
+
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that the collector has received."""
@@ -50,6 +54,14 @@ def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(responses(spark, data_dir))
 
 
+def recorded_in_two(spark: SparkSession, data_dir: str, cutoff: str) -> list[RecordedService]:
+    """The logged runs that began before `cutoff`, and the others, as two sources."""
+    logged = responses(spark, data_dir)
+    runs = logged.groupBy("run_id").agg(F.min("requested_at").alias("began"))
+    halves = split_at(runs, "began", cutoff)
+    return [RecordedService(logged.join(half, "run_id", "semi")) for half in halves]
+
+
 def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as bronze would hold them, without storing them."""
     return with_partition(deliveries(spark, data_dir))
@@ -60,9 +72,10 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(bronze_rows(spark, data_dir))
 
 
-def empty_lake(spark: SparkSession) -> Lake:
-    """A new lake in the shared working space."""
-    lake = Lake(spark, scratch_folder(spark, "lake").path)
+def empty_lake(spark: SparkSession, apart: Sequence[str] = ()) -> Lake:
+    """A new lake in the shared working space. Each folder named in `apart` gets its own root."""
+    locations = {name: scratch_folder(spark, name).path for name in apart}
+    lake = Lake(spark, scratch_folder(spark, "lake").path, locations=locations)
     log.info("working in %s", lake.root)
     return lake
 

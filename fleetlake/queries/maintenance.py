@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import received_date, received_on
+from fleetlake.functions.text import has_text
+from fleetlake.operators.joins import stack
 from fleetlake.operators.profiling import reconcile, side_by_side
 from fleetlake.plans.backfill import backfill_arrivals, backfill_requests
 from fleetlake.plans.bronze import load_deliveries
 from fleetlake.plans.compaction import TARGET_FILE_BYTES, compact
+from fleetlake.plans.gold import write_last_state
 from fleetlake.plans.incremental import days_of_receipt, readings_table
-from fleetlake.plans.silver import load_silver
+from fleetlake.plans.refresh import refresh_lake
+from fleetlake.plans.retention import apply_retention
+from fleetlake.plans.silver import build_silver, load_silver
 from fleetlake.queries import inputs, sql
 from fleetlake.schemas import PARTITION
 from fleetlake.sources.tables import read_table
@@ -119,3 +124,37 @@ def bronze_compaction(
         .agg(F.count_distinct(received_date()).alias("appends"), F.count("*").alias("row_count"))
     )
     return side_by_side(contents, files)
+
+
+def bronze_retention(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: str = "2026-03-18",
+    second_run: str = "2026-03-19",
+    age_days: int = 3,
+) -> DataFrame:
+    """Expire old dates before and after a fetch, and list each vehicle's rows and last state."""
+    lake = inputs.lake_with_bronze(inputs.deliveries(spark, data_dir))
+    build_silver(lake)
+    apply_retention(lake, first_run, age_days)
+    refresh_lake(lake, inputs.recorded_service(spark, data_dir), skip_gold=True, strict=False)
+    apply_retention(lake, second_run, age_days)
+    states = write_last_state(lake, strict=False).report.read(lake)
+
+    layers = {"archived_rows": lake.archive, "bronze_rows": lake.bronze, "silver_rows": lake.silver}
+    vin = F.when(has_text(F.col("vin")), F.col("vin")).alias("vin")
+    stored = stack(layer.read().select(vin, F.lit(1).alias(name)) for name, layer in layers.items())
+    counts = stored.groupBy("vin").agg(*[F.count(name).alias(name) for name in layers])
+    return counts.join(states, "vin", "left")
+
+
+BRONZE_RETENTION_SQL = f"""
+WITH messages AS (
+    SELECT *, coalesce(date < '2026-03-16', false) AS expired FROM {sql.with_fetched()}),
+counts AS (
+    SELECT CASE WHEN NOT {sql.BLANK_VIN} THEN vin END AS vin,
+        count(*) FILTER (expired) AS archived_rows, count(*) FILTER (NOT expired) AS bronze_rows,
+        count(*) FILTER (NOT expired AND NOT {sql.BLANK_VIN}) AS silver_rows
+    FROM messages GROUP BY 1)
+FROM counts LEFT JOIN {sql.last_state_of(sql.silver_of("messages"))} USING (vin)
+"""

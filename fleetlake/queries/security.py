@@ -5,18 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.patterns import INJECTION_PATTERNS, has_token
+from fleetlake.functions.patterns import INJECTION_PATTERNS, has_token, in_any_ascii_case
 from fleetlake.operators import injection
 from fleetlake.operators.injection import IDENTITY_COLUMNS, InjectionScan
 from fleetlake.operators.profiling import rows_per_partition, side_by_side
-from fleetlake.plans.security import purge_hostile, write_injection_report
+from fleetlake.plans.bronze import ingest
+from fleetlake.plans.security import purge_hostile, stored_fields, write_injection_report
 from fleetlake.queries import inputs, sql
 from fleetlake.schemas import MESSAGE_FIELDS, PARTITION
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import read_table
 
-# A wider net for looking into one hour: a quoted string, a comment, or a keyword in any case.
-INVESTIGATION_PATTERNS = ("'[^']*'", "--", "(?i)union|select|drop|delete")
+# A wider net for looking into one hour: a quoted string, a comment, or a keyword in any ASCII case.
+INVESTIGATION_PATTERNS = (
+    "'[^']*'",
+    "--",
+    *map(in_any_ascii_case, ["union", "select", "drop", "delete"]),
+)
 
 _HIT = ("vin", "timestamp", "violating_column", "violating_value")
 _HIT_SQL = "vin, timestamp, column_name AS violating_column, field_value AS violating_value"
@@ -62,6 +67,39 @@ WHERE {sql.has_token("field_value")}
 """
 
 
+def stored_column_scan(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] | None = None,
+    patterns: Sequence[str] = INJECTION_PATTERNS,
+) -> DataFrame:
+    """Scan every field that bronze turns out to hold, and account for each in the evidence."""
+    lake = inputs.empty_lake(spark, apart=["bronze", "reports"])
+    for source in inputs.recorded_in_two(spark, data_dir, inputs.SECOND_FETCH):
+        ingest(lake, source)
+    fields = stored_fields(lake)
+    scan = InjectionScan(list(fields) if columns is None else columns, patterns)
+    evidence = write_injection_report(lake, scan).report.read(lake)
+    return scan.coverage(lake.bronze.widened(fields.values()).read(), evidence)
+
+
+STORED_COLUMN_SCAN_SQL = f"""
+WITH bronze AS {sql.INGESTED},
+cells(message, column_name, filled, hit) AS (
+    SELECT [response_id, element_no], column_name, field_value <> '', {sql.any_hit("field_value")}
+    FROM {sql.each_column("bronze", *sql.FIELD_TYPES)}
+    UNION ALL
+    SELECT message, steps[1], bool_or(text_value IS DISTINCT FROM ''),
+        bool_or({sql.any_hit("text_value")})
+    FROM {sql.FURTHER_NODES} GROUP BY ALL
+    UNION ALL SELECT NULL, unnest({list(sql.FIELD_TYPES)}), false, false),
+weighed AS (SELECT *, count(*) FILTER (hit) OVER (PARTITION BY message) AS listed FROM cells)
+SELECT column_name, count(*) FILTER (filled) AS filled, count(*) FILTER (hit) AS hits,
+    coalesce(sum(listed) FILTER (filled), 0)::BIGINT AS in_evidence
+FROM weighed GROUP BY column_name
+"""
+
+
 def union_column_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per message and hit column, straight from the messages and not stored."""
     return InjectionScan().hits(inputs.deliveries(spark, data_dir)).select(*_HIT)

@@ -4,6 +4,8 @@ They spell out each rule in the plainest way and take nothing from the Spark cod
 comparison of the two means something. Each function of a table gives a parenthesised subquery.
 """
 
+import string
+
 FIELD_TYPES = {
     "vin": "VARCHAR",
     "manufacturer": "VARCHAR",
@@ -32,6 +34,11 @@ def received_before(cutoff: str) -> str:
     return f"({RECEIVED} < TIMESTAMP '{cutoff}:00')"
 
 
+def plain_name(text: str) -> str:
+    """A text without padding and with a-z in upper case."""
+    return f"translate(trim({text}), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
 def floor_to(value: str, width: int) -> str:
     """The greatest multiple of `width` that does not exceed an integer."""
     return f"({value}::HUGEINT - ({value} % {width} + {width}) % {width})"
@@ -146,6 +153,22 @@ FETCHED = f"""(
 FAILED_RUNS = f"(SELECT run_id FROM {PAGES} WHERE page IS NULL)"
 INGESTED = bronze_of(where(FETCHED, f"run_id NOT IN {FAILED_RUNS}"))
 
+# Every value in an undeclared field of the ingested messages, at any depth, with the `steps` to it.
+FURTHER_NODES = f"""(
+    WITH RECURSIVE nodes(message, vin, timestamp, steps, node) AS (
+        SELECT [response_id, element_no], vin, timestamp, []::VARCHAR[], element FROM {INGESTED}
+        UNION ALL
+        SELECT message, vin, timestamp, steps || [CASE WHEN json_type(node) = 'ARRAY'
+            THEN (entry.key::INTEGER + 1)::VARCHAR ELSE entry.key END], entry.value
+        FROM nodes, json_each(node) AS entry
+        WHERE json_type(node) IN ('ARRAY', 'OBJECT')
+            AND (len(steps) > 0 OR entry.key NOT IN {(*FIELD_TYPES, "date", "hour")})
+        QUALIFY row_number() OVER (
+            PARTITION BY message, steps, entry.key ORDER BY entry.id DESC) = 1)
+    SELECT *, json_type(node) AS kind,
+        CASE WHEN kind = 'VARCHAR' THEN node ->> '$' END AS text_value
+    FROM nodes WHERE len(steps) > 0 AND json_type(node) <> 'NULL')"""
+
 
 def latest(state: str) -> str:
     """The aggregate for the last known value of a state."""
@@ -217,6 +240,38 @@ def gold_of(silver: str, in_scope: str = "true") -> str:
         WHERE NOT EXISTS (FROM first_gate) AND NOT EXISTS (FROM second_gate))"""
 
 
+def lake_totals_of(bronze: str, silver: str) -> str:
+    """The totals of both layers and of the gold reports for 2026-03-16, null if never written."""
+    return f"""(
+        WITH cleaned AS {silver},
+        gold AS {gold_of("(FROM cleaned)", "date = '2026-03-16'")},
+        everything(dataset, vin, velocity) AS (
+            SELECT 'bronze', vin, velocity FROM {bronze}
+            UNION ALL SELECT 'silver', vin, velocity FROM cleaned
+            UNION ALL SELECT report, vin, top_velocity FROM gold),
+        totals AS (
+            SELECT dataset, count(*) AS n, count(DISTINCT vin) AS vins,
+                TRY_CAST(sum(velocity) AS BIGINT) AS velocity_sum
+            FROM everything GROUP BY dataset),
+        last_written AS (
+            SELECT coalesce(min(CASE
+                WHEN report = 'vin_last_state' AND last_reported_timestamp IS NULL THEN 1
+                WHEN report = 'top_fastest' AND top_velocity IS NULL THEN 2 END), 3) FROM gold)
+        SELECT dataset, CASE WHEN step <= (FROM last_written) THEN coalesce(n, 0) END AS row_count,
+            CASE WHEN step <= (FROM last_written) THEN coalesce(vins, 0) END AS vin_count,
+            velocity_sum
+        FROM (VALUES ('bronze', 0), ('silver', 0), ('vin_last_state', 1), ('top_fastest', 2),
+            ('anomaly_report', 3)) AS datasets(dataset, step)
+        LEFT JOIN totals USING (dataset))"""
+
+
+def with_fetched(condition: str = "true") -> str:
+    """Bronze with all deliveries, and with the ingested messages that meet a condition."""
+    columns = f"{FIELDS}, date, hour"
+    return f"""(SELECT {columns} FROM {BRONZE}
+        UNION ALL SELECT {columns} FROM {INGESTED} WHERE {condition})"""
+
+
 def check_rows(counts: dict[str, str]) -> str:
     """A row per check, from the table of violations of each."""
     branches = [f"SELECT '{name}', count(*) FROM {table}" for name, table in counts.items()]

@@ -42,6 +42,21 @@ def message_fields(*names: str) -> StructType:
     return StructType([MESSAGE[name] for name in names])
 
 
+def further_field(column: str, key: str) -> StructField:
+    """The column for a message field that nobody declared, which holds JSON text of any type."""
+    return StructField(column, StringType(), metadata={"json_key": key})
+
+
+def is_further(field: StructField) -> bool:
+    """Whether the column is a `further_field`."""
+    return "json_key" in field.metadata
+
+
+def sent_name(field: StructField) -> str:
+    """The key under which the service sends a column's field."""
+    return field.metadata.get("json_key", field.name)
+
+
 # A message together with the moment at which it reached the collector.
 DELIVERY = schema_of(MESSAGE, received_at=TimestampType())
 

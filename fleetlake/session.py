@@ -1,6 +1,6 @@
 """Spark settings that suit these jobs.
 
-Results never depend on them, so each yields to a value that the cluster or the caller has set.
+Each yields to a value that the cluster or the caller has set.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
 }
 
 PARTITIONED_WRITE_SETTINGS = JOB_SETTINGS | {
+    # A key that an object in a further field repeats counts by its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A small batch can touch hundreds of folders. Opening their files is then the cost, so the
     # batch must not be coalesced into one task for having few bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",

@@ -1,12 +1,14 @@
 """A lake layer: a Parquet folder partitioned by the UTC date and hour of its messages."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import Literal
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetlake.schemas import PARTITION
 from fleetlake.sources import files
@@ -14,6 +16,8 @@ from fleetlake.sources.literal import empty_table
 from fleetlake.sources.parquet import write_partitioned
 from fleetlake.sources.scope import EVERYTHING, Scope, covered_by, partitions_of
 
+_DATA_FILES = "date=*/hour=*/*.parquet"
+
 
 def gather_partitions(rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together for writing: few files, yet a busy hour is split."""
@@ -26,6 +30,9 @@ class Layer:
 
     Writes do not shuffle, because rows read from a layer already come partition by partition. Pass
     any other rows through `gather_partitions` first.
+
+    A change that must not be left half done is staged and journalled before the layer is touched.
+    If the job then stops, `recover` or the next write completes it.
     """
 
     spark: SparkSession
@@ -43,42 +50,72 @@ class Layer:
             raise FileNotFoundError(f"there is no layer at {self.path}")
         return self
 
-    def with_stored_columns(self, scopes: Collection[Scope]) -> "Layer":
+    def widened(self, fields: Iterable[StructField]) -> "Layer":
+        """This layer with the fields that its schema does not have yet."""
+        added = [field for field in fields if field.name not in self.schema.names]
+        return Layer(self.spark, self.path, StructType([*self.schema, *added]))
+
+    def with_stored_columns(self, scopes: Collection[Scope] = (EVERYTHING,)) -> "Layer":
         """This layer, widened by whatever further columns the files of these dates have."""
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
-        stored = reader.parquet(*self._folders(set(scopes))).schema
-        further = [field for field in stored if field.name not in self.schema.names]
-        return Layer(self.spark, self.path, StructType([*self.schema, *further]))
+        folders = self._folders(set(scopes))
+        try:
+            return self.widened(reader.parquet(*folders).schema) if folders else self
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self
 
     def read(self, scopes: Scope | Collection[Scope] = EVERYTHING) -> DataFrame:
         """The rows in the scopes, each once. Folders of other dates are not even listed."""
-        if self._rewrites.latest():
+        if (self._journal.latest() or {}).get("partitions"):
             raise RuntimeError(f"{self.path} is partly rewritten; its next write will complete it")
         scopes = {scopes} if isinstance(scopes, Scope) else set(scopes)
-        folders = self._folders(scopes)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.where(covered_by(scopes)).select(*self.schema.names)
+        return self._scan(self._folders(scopes)).where(covered_by(scopes))
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The rows of some of the layer's files, named as by `input_file_name`."""
+        return self._scan([unquote(name) for name in names])
 
     def file_sizes(self) -> DataFrame:
         """The number of `files` and their `bytes` per partition, from the listing alone."""
-        if not self.exists:
-            listing = self.read().withColumn("length", F.lit(0).cast("long"))
-        else:
-            listing = self.spark.read.format("binaryFile").load(self.path)
+        listing = self.spark.read.format("binaryFile").load(self.path) if self.exists else None
+        if listing is None or "hour" not in listing.columns:
+            listing = self._scan([]).withColumn("length", F.lit(0).cast("long"))
         return listing.groupBy(
             F.col("date").cast("date").alias("date"), F.col("hour").cast("int").alias("hour")
         ).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as new files. Earlier files stay as they are."""
-        self._prepare_write()
+        self.recover()
         self._write(rows, "append")
 
+    def append_once(
+        self,
+        rows: DataFrame,
+        stream: str,
+        batch_id: int,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add a stream's batch, unless the journal shows that it has been added before.
+
+        The files are ordinary ones, so a replay is recognised even after they have been rewritten.
+        `check` sees the rows as written, and keeps them out of the layer by raising.
+        """
+        self.recover()
+        batches = self._batches
+        if batch_id <= batches.get(stream, -1):
+            return
+        staging, staged = self._stage(rows)
+        if check:
+            check(staged.read())
+        self._carry_out({"publish": [staging.path, self.path]}, batches | {stream: batch_id})
+        staging.remove()
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone."""
-        self._prepare_write()
+        self.recover()
         self._write(rows, "replace")
 
     def rewrite(
@@ -86,65 +123,100 @@ class Layer:
     ) -> None:
         """Replace partitions with rows that were derived from those very partitions.
 
-        Such rows exist nowhere else, so they are staged and the intent is journalled before the
-        layer changes. If the job stops halfway, `recover` or the next write completes it, and until
-        then `read` refuses. A listed partition without rows ends up empty. Rows that share a
-        partition and a `file_no` go into one file.
+        Until that is complete, `read` refuses. A listed partition without rows ends up empty. Rows
+        that share a partition and a `file_no` go into one file.
         """
-        self._prepare_write()
+        self.recover()
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
         numbering = [] if file_no is None else [file_no.alias("file_no")]
-        rows = rows.select(*self.schema.names, *numbering)
+        rows = rows.select(*self._columns, *numbering)
         rows.write.parquet(staging.path)
-        self._rewrites.add(
-            {
-                "staged": staging.name,
-                "schema": rows.schema.jsonValue(),
-                "partitions": [[p.date and p.date.isoformat(), p.hour] for p in partitions],
-            }
-        )
+        change = {"staged": staging.name, "schema": rows.schema.jsonValue()}
+        self._carry_out(change | {"partitions": _listed(partitions)}, self._batches)
+        staging.remove()
+
+    def expire(self, dates: Collection[Scope], archive: "Layer | None" = None) -> None:
+        """Leave these dates empty. With an `archive`, their whole rows are added to it, once."""
         self.recover()
+        change = {"partitions": _listed(dates)}
+        if archive is None:
+            self._carry_out(change, self._batches)
+            return
+        archive.recover()
+        whole = self.with_stored_columns(dates)
+        staging, _ = archive.widened(whole.schema)._stage(whole.read(dates))
+        self._carry_out(change | {"publish": [staging.path, archive.path]}, self._batches)
         staging.remove()
 
     def recover(self) -> None:
-        """Complete a `rewrite` that was journalled but not finished, if there is one."""
-        journal = self._rewrites
-        pending = journal.latest()
+        """Complete a change that was journalled but not finished, if there is one."""
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise RuntimeError(f"{self.path} has a file sink's log, which would hide any new file")
+        journal = self._journal
+        pending = journal.latest() or {}
+        batches = pending.pop("batches", {})
         if not pending:
             return
-        staged = self.spark.read.schema(StructType.fromJson(pending["schema"])).parquet(
-            f"{self.path}/_staged/{pending['staged']}"
-        )
-        listed = {Scope.of_partition(*partition) for partition in pending["partitions"]}
-        emptied = listed - set(partitions_of(staged))
-        if "file_no" in staged.columns:
-            staged = staged.repartition(*PARTITION, "file_no")
-        self._write(staged, "replace")
-        no_rows = empty_table(self.spark, self.schema).drop(*PARTITION)
-        for partition in emptied:
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition.partition_folder}")
-        journal.add({})
+        if "publish" in pending:
+            staging, target = pending["publish"]
+            files.publish(self.spark, staging, _DATA_FILES, target)
+        emptied = {Scope.of_partition(*partition) for partition in pending.get("partitions", [])}
+        if "staged" in pending:
+            reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
+            staged = reader.parquet(f"{self.path}/_staged/{pending['staged']}")
+            emptied -= set(partitions_of(staged))
+            if "file_no" in staged.columns:
+                staged = staged.repartition(*PARTITION, "file_no").drop("file_no")
+            self.widened(staged.schema)._write(staged, "replace")
+        for scope in emptied:
+            below = PARTITION[len(scope.folder.split("/")) :]
+            no_rows = self._scan([]).drop(*set(PARTITION).difference(below))
+            write_partitioned(no_rows, f"{self.path}/{scope.folder}", below, "overwrite")
+        journal.add({"batches": batches})
 
     @property
-    def _rewrites(self) -> files.Journal:
+    def _journal(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.path}/_rewrites")
 
     @property
-    def _is_streamed(self) -> bool:
-        """Whether a stream's commit log, which only a read of the root honours, lists the files."""
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+    def _batches(self) -> dict[str, int]:
+        """The last batch that each stream has added."""
+        return (self._journal.latest() or {}).get("batches", {})
+
+    @property
+    def _columns(self) -> list[Column | str]:
+        """The schema's columns, with the notes that their files are to keep."""
+        return [
+            F.col(f.name).alias(f.name, metadata=f.metadata) if f.metadata else f.name
+            for f in self.schema
+        ]
+
+    def _carry_out(self, change: dict, batches: dict[str, int]) -> None:
+        self._journal.add(change | {"batches": batches})
+        self.recover()
+
+    def _stage(self, rows: DataFrame) -> tuple[files.OwnFolder, "Layer"]:
+        staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "append")
+        staged = Layer(self.spark, staging.path, self.schema)
+        staged._write(rows, "append")
+        return staging, staged
 
     def _folders(self, scopes: set[Scope]) -> list[str]:
-        if EVERYTHING in scopes or self._is_streamed:
+        if EVERYTHING in scopes:
             candidates = [self.path]
         else:
             candidates = sorted({f"{self.path}/{scope.date_folder}" for scope in scopes})
         return [folder for folder in candidates if files.exists(self.spark, folder)]
 
-    def _prepare_write(self) -> None:
-        if self._is_streamed:
-            raise RuntimeError(f"{self.path} is fed by a stream; readers would miss a batch write")
-        self.recover()
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: Literal["append", "replace"]) -> None:
-        write_partitioned(rows.select(*self.schema.names), self.path, PARTITION, mode)
+        write_partitioned(rows.select(*self._columns), self.path, PARTITION, mode)
+
+
+def _listed(scopes: Collection[Scope]) -> list[list]:
+    return [[scope.date and scope.date.isoformat(), scope.hour] for scope in scopes]

@@ -62,3 +62,8 @@ def read_report(
         # An unquoted empty field takes this value, so it alone is then recognised as null.
         reader = reader.option("nullValue", f"null-{uuid.uuid4().hex}")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+
+def read_report_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a report by its header with every value as text, which writes back unchanged."""
+    return read_report(spark, path, spark.read.options(**_DIALECT, multiLine=True).csv(path).schema)

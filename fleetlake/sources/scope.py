@@ -52,6 +52,11 @@ class Scope:
         """The folder of the scope's date within a layer."""
         return f"date={NULL_FOLDER if self.undated else self.date}"
 
+    @property
+    def folder(self) -> str:
+        """The folder of the scope's date or single partition within a layer."""
+        return self.date_folder if self.date and self.hour is None else self.partition_folder
+
     @property
     def partition_folder(self) -> str:
         """The folder of a single partition within a layer."""

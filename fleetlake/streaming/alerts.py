@@ -14,7 +14,7 @@ from fleetlake.operators.thresholds import velocity_thresholds
 from fleetlake.plans.lake import Lake
 from fleetlake.schemas import message_fields
 from fleetlake.sources.literal import empty_table
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, temporary_tables
 from fleetlake.sources.versioned import Combine, VersionedTable
 from fleetlake.streaming.ledger import Ledger
 from fleetlake.streaming.runner import StreamJob, parquet_sink, start
@@ -110,20 +110,19 @@ def silence_alerts(
     """Keep an alert for each time a vehicle sent nothing for too long; an open one has no end.
 
     The table holds each vehicle's spans of contact, so a delivery that is processed out of order
-    shortens, splits or withdraws an alert.
+    shortens, splits or withdraws an alert. A batch only adds its own spans, which are fused with
+    the others once enough have gathered. Whether a span has ended in a silence is told on reading.
     """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return incidents.join_spans(stored.select(*new.columns).unionByName(new), silence_ms)
+        return incidents.fuse_spans(stored.unionByName(new), silence_ms)
 
-    arrivals = deliveries.select("vin", "received_at")
-    no_spans = incidents.contact_spans(empty_table(lake.spark, arrivals.schema))
-    table = VersionedTable(lake.spark, lake.folder("alerts", "silences"), combine)
-    table.create(combine(no_spans, no_spans).schema)
+    arrivals, path = deliveries.select("vin", "received_at"), lake.folder("alerts", "silences")
+    table = VersionedTable(lake.spark, path, combine, segment=F.lit(0), slack=0.5)
+    table.create(incidents.contact_spans(empty_table(lake.spark, arrivals.schema)).schema)
 
     def read_alerts() -> DataFrame:
-        silences = table.read().where("silent").select("vin", "last_heard", "heard_again")
-        return silences.toDF("vin", "silent_from", "silent_until")
+        return incidents.silences(table.read(), silence_ms)
 
     writer = arrivals.writeStream.foreachBatch(
         lambda batch, _batch_id: table.merge(incidents.contact_spans(batch, silence_ms))
@@ -153,12 +152,12 @@ def _correlate(
     """`find` alerts among each batch's events and the earlier events within reach of them."""
     ledger = Ledger(lake.folder("ledgers", name), reach_ms)
     day = F.unix_date(utc_date(F.col(alert_time)))
-    table = VersionedTable(lake.spark, lake.folder("alerts", name), combine, segment=day)
+    table = VersionedTable(lake.spark, lake.folder("alerts", name), combine, segment=day, slack=0.5)
     table.create(find(collapse(empty_table(lake.spark, stream.schema))).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = ledger.record(collapse(batch), batch_id)
-        table.merge(find(events.unionByName(ledger.earlier_near(events, batch_id))))
+        with temporary_tables() as stage:
+            table.merge(find(ledger.add_and_recall(stage(collapse(batch), "events"), batch_id)))
 
     writer = stream.writeStream.foreachBatch(on_batch)
     return StreamJob([start(lake, name, writer, interval)], table.read)

@@ -1,44 +1,101 @@
-"""Feeding the layers continuously."""
+"""Feeding the layers continuously.
+
+Streams add ordinary files, each batch exactly once. So while a stream is stopped, its layers can be
+compacted, purged and rebuilt like any other, and the stream then resumes.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from fleetlake.operators.cleaning import clean, identified, with_partition
-from fleetlake.operators.ingest import bad_responses, response_messages
-from fleetlake.operators.quality import silver_checks
+from fleetlake.operators.ingest import response_messages, undeclared_keys
+from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.bronze import merge_deliveries
 from fleetlake.plans.lake import Lake
-from fleetlake.schemas import BRONZE, PARTITION
-from fleetlake.sources.layer import Layer
+from fleetlake.plans.policies import purged_rows, without_erased
+from fleetlake.schemas import BRONZE, schema_of
+from fleetlake.sources.fields import register_fields
+from fleetlake.sources.layer import Layer, gather_partitions
+from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import temporary_tables
-from fleetlake.streaming.runner import StreamJob, parquet_sink, start
+from fleetlake.streaming.runner import StreamJob, start
+
+_ORIGIN = schema_of(response_id=LongType(), element_no=IntegerType())
 
 
 def ingest_responses(lake: Lake, responses: DataFrame, interval: str | None = None) -> StreamJob:
     """Land the messages of good responses in bronze, and bad responses in quarantine.
 
-    Each message keeps its `response_id` and `element_no`. A bad response affects no other.
+    Each message keeps all its fields, its `response_id` and its `element_no`. A bad response
+    affects no other.
     """
-    messages = with_partition(response_messages(responses, lake.message_schema))
-    bronze = Layer(lake.spark, lake.bronze.path, messages.schema)
-    landing = parquet_sink(messages, bronze.path, PARTITION)
-    setting_aside = parquet_sink(bad_responses(responses), lake.folder("quarantine", "responses"))
-    queries = [
-        start(lake, "bronze", landing, interval),
-        start(lake, "bad_responses", setting_aside, interval),
-    ]
-    return StreamJob(queries, bronze.read)
+    bronze = Layer(lake.spark, lake.bronze.path, StructType([*_ORIGIN, *lake.bronze.schema]))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        is_bad = F.col("keys").isNull()
+        overview = batch.withColumn("keys", undeclared_keys(lake.message_schema))
+        with temporary_tables() as stage:
+            overview = stage(overview.withColumn("body", F.when(is_bad, F.col("body"))), "pages")
+            further = register_fields(bronze, overview)
+            bad = overview.where(is_bad).drop("keys")
+            if not bad.isEmpty():
+                store_table(bad, lake.folder("quarantine", "responses", f"batch={batch_id}"))
+        messages = response_messages(batch, StructType([*lake.message_schema, *further]))
+        rows = gather_partitions(with_partition(without_erased(lake, messages)))
+        bronze.widened(further).append_once(rows, "bronze", batch_id)
+
+    writer = responses.writeStream.foreachBatch(on_batch)
+    return StreamJob([start(lake, "bronze", writer, interval)], bronze.read)
 
 
 def clean_deliveries(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
     """Clean messages into silver as they arrive; a late one lands in its own old partition.
 
-    The violation counts of the silver checks are in each batch's progress, as `silver_checks`.
+    A batch that fails a silver check is not added, and stops the stream.
+    """
+    writer = deliveries.writeStream.foreachBatch(
+        lambda batch, batch_id: _add_to_silver(lake, _arrivals(lake, batch), "silver", batch_id)
+    )
+    return StreamJob([start(lake, "silver", writer, interval)], lake.silver.read)
+
+
+def feed_layers(
+    lake: Lake,
+    deliveries: DataFrame,
+    interval: str | None = None,
+    after_batch: Callable[[int], None] = lambda batch_id: None,
+) -> StreamJob:
+    """Add messages to bronze as they are, and to silver as `clean_deliveries` does.
+
+    `after_batch` runs once a batch is in both layers. If it raises, the stream stops, and takes
+    that batch up again when it is resumed.
     """
-    violations = [F.count_if(broken).alias(name) for name, broken in silver_checks().items()]
-    rows = clean(with_partition(deliveries)).observe("silver_checks", *violations)
-    query = start(lake, "silver", parquet_sink(rows, lake.silver.path, PARTITION), interval)
-    return StreamJob([query], lake.silver.read)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = _arrivals(lake, batch)
+        lake.bronze.append_once(arrivals, "layers", batch_id)
+        _add_to_silver(lake, arrivals, "layers", batch_id)
+        after_batch(batch_id)
+
+    writer = deliveries.writeStream.foreachBatch(on_batch)
+    return StreamJob([start(lake, "layers", writer, interval)], lake.silver.read)
+
+
+def _arrivals(lake: Lake, deliveries: DataFrame) -> DataFrame:
+    return gather_partitions(with_partition(without_erased(lake, deliveries)))
+
+
+def _add_to_silver(lake: Lake, arrivals: DataFrame, stream: str, batch_id: int) -> None:
+    cleaned, hostile = clean(arrivals), purged_rows(lake)
+    if hostile is not None:
+        lake.held_out.append_once(cleaned.where(hostile), stream, batch_id)
+        cleaned = cleaned.where(~hostile)
+    lake.silver.append_once(
+        cleaned, stream, batch_id, lambda written: enforce(written, silver_checks(), "silver")
+    )
 
 
 def pass_on_once(lake: Lake, deliveries: DataFrame, interval: str | None = None) -> StreamJob:
@@ -51,7 +108,7 @@ def pass_on_once(lake: Lake, deliveries: DataFrame, interval: str | None = None)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_tables() as stage:
-            merge_deliveries(output, batch, stage)
+            merge_deliveries(output, without_erased(lake, batch), stage)
 
     writer = identified(deliveries).writeStream.foreachBatch(on_batch)
     return StreamJob([start(lake, "first_deliveries", writer, interval)], output.read)

@@ -2,64 +2,45 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from fleetlake.functions.clock import DAY_MS, FIRST_DATED_MS, LAST_DATED_MS, floor_div
-from fleetlake.schemas import schema_of
-from fleetlake.sources import files
-from fleetlake.sources.literal import empty_table
-from fleetlake.sources.parquet import write_partitioned
+from fleetlake.functions.clock import floor_div, utc_date, utc_hour
+from fleetlake.plans.compaction import compact
+from fleetlake.sources.layer import Layer, gather_partitions
+from fleetlake.sources.scope import partitions_of
+
+# The ledger's small files are merged once in this many batches.
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Events with a `vin` and a `timestamp`, stored under `path/day=D/batch=B/`.
+    """Events with a `vin` and a `timestamp`, stored as a layer by the hour.
 
-    Two events matter to each other only if they are of one vehicle and at most `reach_ms` apart.
+    Two events matter to each other only if they are of one vehicle and at most `reach_ms` apart, so
+    a late event costs a read of the one or two hours around it.
     """
 
     path: str
     reach_ms: int
 
-    def record(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's events and return them as stored. A replay replaces its first attempt."""
-        filed = events.withColumns({"day": self._day(self._slot()), "batch": F.lit(batch_id)})
-        write_partitioned(filed.hint("rebalance", "day"), self.path, ["day", "batch"], "replace")
-        folders = [f"{day}/batch={batch_id}" for day in self._days(events.sparkSession)]
-        return self._read(folders, like=events).drop("day", "batch")
-
-    def earlier_near(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The events of earlier batches that are within reach of these, and a few just beyond."""
+    def add_and_recall(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's events, and give them with all events within reach and a few beyond."""
+        slot = floor_div(F.col("timestamp"), self.reach_ms)
+        filed = events.withColumns(self._partition(slot))
+        layer = Layer(events.sparkSession, self.path, filed.schema)
+        layer.append_once(gather_partitions(filed), "ledger", batch_id)
         if batch_id == 0:
-            return events.limit(0)
-        slots = F.explode(F.sequence(self._slot() - 1, self._slot() + 1))
-        wanted = events.select("vin", slots.alias("slot")).distinct()
-        days = wanted.select(self._day(F.col("slot"))).distinct().collect()
-        return (
-            self._read([f"day={day}" for (day,) in days], like=events)
-            .where(F.col("batch") < batch_id)
-            .withColumn("slot", self._slot())
-            .join(wanted, ["vin", "slot"], "semi")
-            .select(*events.columns)
-        )
-
-    def _days(self, spark: SparkSession) -> list[str]:
-        return [name for name in files.list_names(spark, self.path) if name.startswith("day=")]
-
-    def _read(self, folders: list[str], like: DataFrame) -> DataFrame:
-        spark, schema = like.sparkSession, schema_of(like.schema, day=LongType(), batch=LongType())
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        paths = [path for path in paths if files.exists(spark, path)]
-        if not paths:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def _slot(self) -> Column:
-        return floor_div(F.col("timestamp"), self.reach_ms)
-
-    def _day(self, slot: Column) -> Column:
-        """The day on which a slot starts. Absurd clocks share the first and the last folder."""
-        first, last = (F.lit(limit // self.reach_ms) for limit in (FIRST_DATED_MS, LAST_DATED_MS))
-        return floor_div(F.least(F.greatest(slot, first), last) * self.reach_ms, DAY_MS)
+            return events
+        if batch_id % BATCHES_PER_COMPACTION == 0:
+            compact(layer)
+        wanted = events.select("vin", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        hours = partitions_of(wanted.withColumns(self._partition(F.col("slot"))))
+        near = layer.read(hours).withColumn("slot", slot).join(wanted, ["vin", "slot"], "semi")
+        return near.select(*events.columns)
+
+    def _partition(self, slot: Column) -> dict[str, Column]:
+        """The hour in which a slot starts. Absurd clocks share the undated partition."""
+        start = F.try_multiply(slot, F.lit(self.reach_ms))
+        return {"date": utc_date(start), "hour": utc_hour(start)}

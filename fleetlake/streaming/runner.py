@@ -45,9 +45,6 @@ def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None)
         return writer.start()
 
 
-def parquet_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends each batch to a folder exactly once, by way of Spark's commit log."""
-    writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.option("path", path)
+    return rows.hint("rebalance").writeStream.format("parquet").option("path", path)

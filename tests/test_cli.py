@@ -6,6 +6,7 @@ import pytest
 
 from fleetlake.cli import main
 from fleetlake.plans.gold import LAST_STATE_REPORT
+from fleetlake.sources.reports import read_report
 from tests.builders import data_files, message, page, response, tuples, write_tables
 
 
@@ -28,6 +29,27 @@ def test_a_day_in_the_life_of_a_lake(lake, tmp_path):
     assert list(Path(lake.folder("reports", "sql_injection")).glob("*.csv"))
 
 
+def test_an_undeclared_field_is_landed_scanned_and_reported_across_roots(spark, lake, tmp_path):
+    # The firmware holds a made-up attack string.
+    log = recording(tmp_path, message("A", firmware="1.2"), message("B", firmware=' 1";\n--'))
+    places = [f"--place={name}={tmp_path / name}" for name in ("bronze", "gold", "reports")]
+    assert main(["refresh", lake.root, "--recorded", log, *places]) == 0
+    assert main(["scan", lake.root, *places, "--columns", "unheard_of"]) == 1
+    assert main(["scan", lake.root, *places, "--columns", "firmware"]) == 0
+    report = read_report(spark, str(tmp_path / "reports" / "sql_injection"))
+    assert tuples(report, "vin", "firmware", "violating_column") == [("B", ' 1";\n--', "firmware")]
+    assert [path.name for path in Path(lake.root).iterdir()] == ["silver"]
+
+
+def test_vehicles_are_erased_and_old_dates_expire(lake, tmp_path):
+    log = recording(tmp_path, message("A"), message("B"))
+    (tmp_path / "vins.txt").write_text("a\n")
+    assert main(["refresh", lake.root, "--recorded", log, "--skip-gold"]) == 0
+    assert main(["erase", lake.root, str(tmp_path / "vins.txt")]) == 0
+    assert main(["expire", lake.root, "--age-days", "1", "--date", "2026-03-18"]) == 0
+    assert lake.bronze.read().isEmpty() and tuples(lake.archive.read(), "vin") == [("B",)]
+
+
 def test_a_failed_check_exits_with_1(lake, tmp_path):
     log = recording(tmp_path, message(velocity=None))
     assert main(["refresh", lake.root, "--recorded", log]) == 1
@@ -41,6 +63,7 @@ def test_a_failed_check_exits_with_1(lake, tmp_path):
         "refresh lake --skip-bronze --date 16/03/2026",
         "refresh lake --skip-bronze --batch-size 0",
         "scan lake --pattern (",
+        "scan lake --place bronze",
         "query unheard_of tables",
     ],
 )

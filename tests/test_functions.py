@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import clock, pages, patterns, text
 from fleetlake.functions.gears import gear_number
 from fleetlake.functions.geo import distance_km
+from fleetlake.functions.json_text import strings_in
 from fleetlake.schemas import message_fields
 from tests.awkward import NO_BREAK_SPACE, WIDE_SPACE
 from tests.builders import T0, table
@@ -87,6 +88,10 @@ def test_only_a_whole_json_array_of_objects_is_a_page(spark):
     lenient = ["[{}][]", "[{}],[]", "[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]', '[{"a":"x\t,"b":3}]']
     cases = {"[]": 0, ' [{}, {"a":[{"b":"]"}]}]\n': 2, **dict.fromkeys([None, *broken, *lenient])}
     assert evaluate(spark, pages.page_size, cases) == cases
+    schema = message_fields("vin", "velocity")
+    assert evaluate(spark, lambda b: F.array_size(pages.page_elements(b, schema)), cases) == cases
+    keys = {body: {0: [], 2: ["a"]}.get(size) for body, size in cases.items()}
+    assert evaluate(spark, pages.page_keys, cases) == keys
 
 
 def test_a_field_that_does_not_fit_is_null_and_spares_the_others(spark):
@@ -97,6 +102,10 @@ def test_a_field_that_does_not_fit_is_null_and_spares_the_others(spark):
         '[{"vin":2.5,"velocity":"87","latitude":"1","wipersState":true}]': (None, None, None, True),
         '[{"vin":true,"velocity":{"latitude":1},"VIN":"V"}]': (None, None, None, None),
         '[{"vin":98765432109876543210}]': ("98765432109876543210", None, None, None),
+        f'[{{"vin": -{"9" * 39},"velocity":8}}]': ("-" + "9" * 39, 8, None, None),
+        f'[{{"vin":{"12" * 200}}}]': ("12" * 200, None, None, None),
+        '[{"vin":12345678901234567891.0}]': (None, None, None, None),
+        '[{"vin":12345678901234567891e0}]': (None, None, None, None),
     }
 
     def first_message(body):
@@ -148,6 +157,26 @@ def test_a_flag_does_not_leak_into_the_next_pattern(spark):
     assert evaluate(spark, lambda v: patterns.matches_any(v, ["(?i)a", "b"]), cases) == cases
 
 
+def test_no_pattern_changes_the_verdict_of_another(spark):
+    cases = {"(\N{LATIN SMALL LETTER LONG S}elect": True, "(SELECT": True, "(elect": False}
+    for others in ([], [r"zzz\s"], ["zzz"]):
+        listed = ["(?i)select", *others]
+        assert evaluate(spark, lambda v: patterns.matches_any(v, listed), cases) == cases
+    ascii_only = [patterns.in_any_ascii_case("select"), r"zzz\s"]
+    found = evaluate(spark, lambda v: patterns.matches_any(v, ascii_only), cases)
+    assert [value for value in cases if found[value]] == ["(SELECT"]
+
+
+@pytest.mark.parametrize("listed", [patterns.INJECTION_PATTERNS, [";+"], ["zzz", "(;)"]])
+def test_a_json_value_is_an_injection_if_a_string_inside_it_is(spark, listed):
+    cases = {
+        **dict.fromkeys(['"a;b"', '[1,{"k":["\\";"]}]', '{"k":"\\u003b"}'], True),
+        **dict.fromkeys(['{";":"k"}', "[]", "4.5", '["\'","\'"]', None], False),
+    }
+    found = evaluate(spark, lambda v: patterns.holds_injection(strings_in(v), listed), cases)
+    assert found == cases
+
+
 def test_the_standard_patterns_stay_in_the_jvm(spark):
     assert "Python" not in physical_plan(spark.range(1).where(patterns.is_injection(F.col("id"))))
 

@@ -104,6 +104,21 @@ def test_a_writer_removes_its_own_old_versions_and_no_others(spark, lake):
     assert len(list(Path(lake.folder("table")).glob("rows-*"))) == KEPT_VERSIONS + 1
 
 
+def test_the_versions_that_earlier_runs_have_left_are_listed_for_expiry(spark, lake):
+    written = []
+    for value in range(KEPT_VERSIONS + 2):
+        restarted = new_table(lake)
+        restarted.merge(entries(spark, (1, value)))
+        written.append(Path(restarted.read().inputFiles()[0]).parent.name)
+    assert [Path(path).name for path in new_table(lake).superseded_folders()] == sorted(written[:2])
+
+
+def test_the_files_of_a_merge_do_not_multiply_with_its_tasks(spark, lake):
+    stored = new_table(lake, segment=F.col("key") % 3)
+    stored.merge(entries(spark, *[(key, 0) for key in range(600)]).repartition(20))
+    assert len(stored.read().inputFiles()) == 3
+
+
 def test_a_new_reader_finds_the_newest_journal_entry(spark, tmp_path):
     assert Journal(spark, str(tmp_path)).latest() is None
     for number in range(12):
@@ -123,3 +138,17 @@ def test_an_update_does_not_take_a_half_written_report_for_an_empty_one(spark, l
     Path(lake.folder(TOP_FASTEST_REPORT.folder)).mkdir(parents=True)
     with pytest.raises(RuntimeError, match="not completely written"):
         incremental.update_top_fastest(lake, deliveries(spark, message()))
+
+
+def test_an_update_that_dies_while_writing_the_report_loses_no_entry(spark, lake, monkeypatch):
+    def die(_rows, path: str, _order) -> None:
+        for part in Path(path).iterdir():
+            part.unlink()
+        raise ConnectionError("the application was lost")
+
+    incremental.update_top_fastest(lake, deliveries(spark, message("A")))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("fleetlake.plans.gold.write_report", die)
+        incremental.update_top_fastest(lake, deliveries(spark, message("B")))
+    incremental.update_top_fastest(lake, deliveries(spark, message("B")))
+    assert tuples(TOP_FASTEST_REPORT.read(lake), "vin") == [("A",), ("B",)]

@@ -5,13 +5,30 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from fleetlake.operators.cleaning import clean
+from fleetlake.plans.backfill import backfill_arrivals
+from fleetlake.plans.bronze import load_deliveries
+from fleetlake.plans.compaction import compact
+from fleetlake.plans.security import purge_hostile
 from fleetlake.plans.silver import build_silver
 from fleetlake.queries import inputs, live
 from fleetlake.sources.tables import stream_table
 from fleetlake.streaming import alerts, layers, reports
 from tests.awkward import awkward_tables
-from tests.builders import DAY, HOUR, T0, arrow_table, instant, message, page, response, tuples
+from tests.builders import (
+    DAY,
+    HOUR,
+    T0,
+    arrow_table,
+    deliveries,
+    instant,
+    message,
+    page,
+    response,
+    tuples,
+)
 from tests.compare import assert_same_table, run_sql
 
 JOBS = {
@@ -87,23 +104,74 @@ def test_bad_responses_are_set_aside_with_status_and_body(spark, lake, tmp_path)
     assert tuples(quarantined, "response_id", "status_code", "body") == [(1, 502, "<p>busy</p>")]
 
 
-def test_batch_jobs_read_a_streamed_layer_but_do_not_write_to_it(spark, lake, tmp_path):
+def test_batch_jobs_read_and_write_a_streamed_layer(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path, "api_responses")
-    feed.deliver(response(1, page(message("A"), message("B", T0 + HOUR))))
+    feed.deliver(response(1, page(message("A", firmware="1.2"), message("B", T0 + HOUR))))
     layers.ingest_responses(lake, feed.stream).wait()
+    load_deliveries(lake, deliveries(spark, message("C", T0 + HOUR)))
     build_silver(lake, "2026-03-16", 18)
-    assert tuples(lake.silver.read(), "vin") == [("B",)]
-    with pytest.raises(RuntimeError, match="fed by a stream"):
-        lake.bronze.append(lake.bronze.read())
+    assert tuples(lake.silver.read(), "vin") == [("B",), ("C",)]
+    stored = lake.bronze.with_stored_columns().read()
+    assert tuples(stored, "vin", "firmware") == [("A", '"1.2"'), ("B", None), ("C", None)]
 
 
-def test_the_silver_checks_are_counted_for_every_batch(spark, lake, tmp_path):
+def test_a_stream_replays_and_resumes_after_compaction_purge_and_backfill(spark, lake, tmp_path):
     feed = Feed(spark, tmp_path)
-    feed.deliver(message(manufacturer=" Maker "), message(None))
-    job = layers.clean_deliveries(lake, feed.stream)
-    job.wait()
-    (progress,) = [p for p in job.queries[0].recentProgress if p.numInputRows]
-    assert tuple(progress.observedMetrics["silver_checks"]) == (0, 0, 0)
+    # The model holds a made-up attack string.
+    feed.deliver(message("A"), message("B", model="x; --"), message(None))
+    feed.deliver(message("C"), message("D", model="x; --"))
+    layers.feed_layers(lake, feed.stream).wait()
+    forget_last_commit(lake)
+    for layer in (lake.bronze, lake.silver):
+        assert tuples(compact(layer), "files_before", "files_after") == [(2, 1)]
+    assert purge_hostile(lake) == 2
+    backfill_arrivals(lake)
+
+    feed.deliver(message("E"), message("F", model="x; --"))
+    assert tuples(layers.feed_layers(lake, feed.stream).wait(), "vin") == [("A",), ("C",), ("E",)]
+    assert tuples(lake.held_out.read(), "vin") == [("F",)]
+    assert tuples(lake.bronze.read(), "vin") == [(vin,) for vin in (None, *"ABCDEF")]
+
+
+def test_a_failed_check_stops_a_running_stream_and_adds_nothing(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "clean", lambda rows: clean(rows).replace("B", " "))
+    feed = Feed(spark, tmp_path)
+    feed.deliver(message("A"))
+    layers.clean_deliveries(lake, feed.stream).wait()
+    feed.deliver(message("B"), message("C"))
+    with pytest.raises(StreamingQueryException, match="no null or empty vins"):
+        layers.clean_deliveries(lake, feed.stream, interval="100 milliseconds").wait()
+    assert tuples(lake.silver.read(), "vin") == [("A",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "memory"),
+    [
+        (layers.pass_on_once, "first_deliveries"),
+        (alerts.flood_alerts, "ledgers/floods"),
+        (alerts.unlock_alerts, "ledgers/unlocks"),
+        (alerts.silence_alerts, "alerts/silences"),
+    ],
+)
+def test_a_late_row_reads_its_own_hour_and_rewrites_nothing(spark, lake, tmp_path, job, memory):
+    feed = Feed(spark, tmp_path)
+    # The model holds a made-up attack string.
+    eventful = {"frontLeftDoorState": "UNLOCKED", "model": "x; --"}
+    hours = [T0 - day * DAY + step * HOUR for day in range(7) for step in (0, 2)]
+    feed.deliver(*[message("A", hour + n, **eventful) for hour in hours for n in range(21)])
+    job(lake, feed.stream).wait()
+
+    def stored() -> set[Path]:
+        return set(Path(lake.root).rglob("*.parquet"))
+
+    before = stored()
+    for path in Path(lake.folder(memory)).rglob("*.parquet"):
+        if "date=2026-03-13/hour=17" not in str(path):
+            # A corrupt file, made up for the test: reading it would fail.
+            path.write_text("not Parquet")
+    feed.deliver(message("A", T0 - 3 * DAY + 99, **eventful))
+    job(lake, feed.stream).wait()
+    assert before < stored() and len(stored() - before) <= 2
 
 
 def test_a_silence_is_opened_closed_and_withdrawn_while_the_job_runs(spark, lake, tmp_path):
