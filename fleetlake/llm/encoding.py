@@ -4,14 +4,18 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetlake.llm.arrays import to_lists
+from fleetlake.llm.arrays import offsets_of, to_lists
 from fleetlake.llm.chunks import cut_text, text_bytes
 from fleetlake.llm.words import is_space
 
-# A task remembers the ids of this many pieces. The frequent ones come early, so none is evicted.
-REMEMBERED_PIECES = 500_000
+# A task remembers the ids of about this many pieces. The frequent ones come early, so none goes.
+REMEMBERED_PIECES = 1_500_000
+
+_PIECES_PER_CALL = 256
+_IDS = pa.list_(pa.int32())
 
 # The last two bytes of every white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -33,36 +37,51 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
         if not self._by_word:
-            lists = _id_lists(self._tokenize(texts.to_pylist()))
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
+            ids = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate(ids), offsets_of(list(map(len, ids)))
         pieces, first_pieces = _cut_at_word_ends(texts)
         distinct = pieces.dictionary_encode()
         lists = self._recall(distinct.dictionary).take(distinct.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[first_pieces]
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.int32)
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._tokenize(pieces[new].tolist())):
-            packed[place] = ids
-            if len(self._known) < REMEMBERED_PIECES:
-                self._known[pieces[place]] = ids
-        return _id_lists(packed)
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return to_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
+        """The ids of each piece. The known pieces are sought among these few, not the reverse."""
+        known = pa.chunked_array([pieces for pieces, _ in self._known], distinct.type)
+        places = pc.index_in(known, distinct)
+        old = places.drop_null().to_numpy()
+        old_ids = pa.chunked_array([ids for _, ids in self._known], _IDS).filter(places.is_valid())
+
+        new = np.delete(np.arange(len(distinct)), old)
+        new_pieces = distinct.take(new)
+        new_ids = self._tokenize(new_pieces)
+        if len(known) < REMEMBERED_PIECES:
+            self._known.append((new_pieces, new_ids))
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.append(old, new)))
+
+    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece, found many at a time and told apart by the bytes they spell."""
+        texts = pieces.to_numpy(zero_copy_only=False)
+        calls = np.array_split(texts, len(texts) // _PIECES_PER_CALL + 1)
+        ids = np.concatenate([self._ids(call.tolist()) for call in calls])
+        spelled, (_, bounds) = offsets_of(self._token_bytes[ids]), text_bytes(pieces)
+        if spelled[-1] != bounds[-1]:
+            raise ValueError("the tokenizer's vocabulary does not spell every byte")
+        return to_lists(ids, np.diff(np.searchsorted(spelled, bounds)))
 
 
 def _splits_at_words(definition: dict) -> bool:

@@ -26,7 +26,7 @@ from fleetlake.llm.encoding import TextEncoder
 from fleetlake.sources.parquet import estimated_bytes
 
 # A shard takes about this much stored input. Large shards let a task reuse more of its work.
-SHARD_BYTES = 32 * 2**20
+SHARD_BYTES = 128 * 2**20
 
 _SHARDS = "shard int, doc_id long, offset long, n_tokens long, ids array<int>"
 _MANIFEST = "shard int, shard_start long, shard_tokens long"
@@ -171,7 +171,7 @@ def _encode_shard(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = TextEncoder(definition), 0
-    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+    for chunk in text_chunks(batches, 4 * CHUNK_BYTES):
         ids, offsets = encoder.encode(chunk["text"])
         lengths = np.diff(offsets).astype(np.int64) + 1
         yield pa.record_batch(
