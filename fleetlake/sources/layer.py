@@ -91,6 +91,10 @@ class Layer:
         self.recover()
         self._write(rows, "append")
 
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """Whether `append_once` has taken this batch of the stream."""
+        return batch_id <= self._batches.get(stream, -1)
+
     def append_once(
         self,
         rows: DataFrame,
@@ -104,13 +108,12 @@ class Layer:
         `check` sees the rows as written, and keeps them out of the layer by raising.
         """
         self.recover()
-        batches = self._batches
-        if batch_id <= batches.get(stream, -1):
+        if self.has_batch(stream, batch_id):
             return
         staging, staged = self._stage(rows)
         if check:
             check(staged.read())
-        self._carry_out({"publish": [staging.path, self.path]}, batches | {stream: batch_id})
+        self._carry_out({"publish": [staging.path, self.path]}, self._batches | {stream: batch_id})
         staging.remove()
 
     def replace_partitions(self, rows: DataFrame) -> None:

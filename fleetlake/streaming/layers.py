@@ -90,7 +90,8 @@ def _arrivals(lake: Lake, deliveries: DataFrame) -> DataFrame:
 
 def _add_to_silver(lake: Lake, arrivals: DataFrame, stream: str, batch_id: int) -> None:
     cleaned, hostile = clean(arrivals), purged_rows(lake)
-    if hostile is not None:
+    # A batch that silver took before the purge had its hostile rows quarantined by the purge.
+    if hostile is not None and not lake.silver.has_batch(stream, batch_id):
         lake.held_out.append_once(cleaned.where(hostile), stream, batch_id)
         cleaned = cleaned.where(~hostile)
     lake.silver.append_once(
