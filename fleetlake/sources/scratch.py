@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import atexit
 import functools
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -16,7 +18,9 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 @functools.cache
 def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="fleetlake-")
+    root = tempfile.mkdtemp(prefix="fleetlake-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 def shared_root(spark: SparkSession) -> str:
