@@ -96,6 +96,13 @@ def test_metadata_and_single_documents_are_read_selectively(files, expected):
     assert one.first().ids == expected[204]
 
 
+def test_the_page_index_spares_the_rest_of_a_row_group(files, layout):
+    one = files.shards().where("doc_id = 40")
+    assert len(one.collect()) == 1
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= layout.page_rows
+
+
 def test_a_stretch_is_cut_across_documents_and_shards(files, expected):
     stream = [token for ids in expected for token in ids]
     for start, stop in [(1, 2), (100_000, len(stream) - 7), (len(stream), len(stream) + 5)]:
