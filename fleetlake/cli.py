@@ -55,7 +55,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _scan(args: argparse.Namespace) -> None:
     lake = _lake(args)
-    columns = list(stored_fields(lake)) if args.all_columns else args.columns
+    columns = stored_fields(lake) if args.all_columns else args.columns
     scan = InjectionScan(columns, args.pattern or INJECTION_PATTERNS, args.prefilter)
     write_injection_report(lake, scan, args.date, args.hour)
 

@@ -82,46 +82,51 @@ class InjectionScan:
 
         A further field is a hit if any string in it is. May raise `UnknownFieldError`.
         """
-        stored = {sent_name(field): field for field in bronze.schema}
-        if unknown := [name for name in self.columns if name not in stored]:
-            raise UnknownFieldError(f"bronze has no fields named {unknown}")
 
         def is_hit(field: StructField) -> Column:
             if is_further(field):
                 return holds_injection(strings_in(F.col(field.name)), self.patterns, self.prefilter)
             return self.is_hit(_as_text(field.name))
 
-        names = F.array(*[F.when(is_hit(stored[name]), name) for name in self.columns])
-        hits = bronze.withColumn("violating_column", F.explode(names))
-        return hits.where(F.col("violating_column").isNotNull())
+        hits = self._per_field(bronze, is_hit)
+        names = F.explode(F.array(*[F.when(hit, name) for name, hit in hits.items()]))
+        hostile = bronze.where(reduce(operator.or_, hits.values()))
+        return hostile.withColumn("violating_column", names).dropna(subset="violating_column")
 
     def coverage(self, bronze: DataFrame, report: DataFrame) -> DataFrame:
         """Per inspected `column_name`: how often it is `filled`, its `hits`, and `in_evidence`.
 
         That last counts the rows of the report in which it is filled, whichever field was hit.
         """
-        stored = {sent_name(field): field for field in bronze.schema}
-        inspected = {name: stored[name] for name in self.columns}
 
-        def per_field(rows: DataFrame, **tests: Callable[[str, StructField], Column]) -> DataFrame:
+        def is_filled(field: StructField) -> Column:
+            return _as_text(field.name) != ('""' if is_further(field) else "")
+
+        filled = self._per_field(bronze, is_filled)
+        in_evidence = self._per_field(bronze, lambda field: _as_text(field.name) != "")
+        hits = {name: F.col("violating_column") == name for name in filled}
+
+        def counts(rows: DataFrame, **conditions: dict[str, Column]) -> DataFrame:
             tallies = [
                 F.struct(
                     F.lit(name).alias("column_name"),
-                    *[F.count_if(test(name, field)).alias(label) for label, test in tests.items()],
+                    *[F.count_if(holds[name]).alias(label) for label, holds in conditions.items()],
                 )
-                for name, field in inspected.items()
+                for name in filled
             ]
             return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
-        scanned = per_field(
-            bronze, filled=lambda _, f: _as_text(f.name) != ('""' if is_further(f) else "")
-        )
-        reported = per_field(
-            report,
-            hits=lambda name, _: F.col("violating_column") == name,
-            in_evidence=lambda _, field: _as_text(field.name) != "",
-        )
-        return scanned.join(reported, "column_name")
+        reported = counts(report, hits=hits, in_evidence=in_evidence)
+        return counts(bronze, filled=filled).join(reported, "column_name")
+
+    def _per_field(
+        self, bronze: DataFrame, test: Callable[[StructField], Column]
+    ) -> dict[str, Column]:
+        """A test of each inspected field, which has two columns if it was declared only later."""
+        tests = {n: [test(f) for f in bronze.schema if sent_name(f) == n] for n in self.columns}
+        if unknown := [name for name in tests if not tests[name]]:
+            raise UnknownFieldError(f"bronze has no fields named {unknown}")
+        return {name: reduce(operator.or_, tests[name]) for name in tests}
 
 
 STANDARD_SCAN = InjectionScan()

@@ -5,14 +5,13 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from fleetlake.functions.json_text import unquoted
 from fleetlake.operators.injection import STANDARD_SCAN, InjectionScan
 from fleetlake.plans.gold import Report, ReportOutcome, publish
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import record_purge
-from fleetlake.schemas import PARTITION, SILVER, is_further, sent_name
+from fleetlake.schemas import ORIGIN, PARTITION, SILVER, is_further, sent_name
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.parquet import store_table
@@ -23,10 +22,11 @@ from fleetlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def stored_fields(lake: Lake) -> dict[str, StructField]:
-    """The column of every message field that any file of bronze has, by its name as sent."""
+def stored_fields(lake: Lake) -> list[str]:
+    """Every message field that any file of bronze has, by its name as sent."""
     stored = lake.bronze.required().with_stored_columns().schema
-    return {sent_name(f): f for f in [*lake.message_schema, *filter(is_further, stored)]}
+    added = ("received_at", *ORIGIN.names, *PARTITION)
+    return list(dict.fromkeys(sent_name(field) for field in stored if field.name not in added))
 
 
 def write_injection_report(

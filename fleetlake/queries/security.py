@@ -77,10 +77,9 @@ def stored_column_scan(
     lake = inputs.empty_lake(spark, apart=["bronze", "reports"])
     for source in inputs.recorded_in_two(spark, data_dir, inputs.SECOND_FETCH):
         ingest(lake, source)
-    fields = stored_fields(lake)
-    scan = InjectionScan(list(fields) if columns is None else columns, patterns)
+    scan = InjectionScan(stored_fields(lake) if columns is None else columns, patterns)
     evidence = write_injection_report(lake, scan).report.read(lake)
-    return scan.coverage(lake.bronze.widened(fields.values()).read(), evidence)
+    return scan.coverage(lake.bronze.with_stored_columns().read(), evidence)
 
 
 STORED_COLUMN_SCAN_SQL = f"""

@@ -71,6 +71,9 @@ RESPONSE = schema_of(
     body=StringType(),
 )
 
+# Where in the responses a streamed message stood.
+ORIGIN = schema_of(response_id=LongType(), element_no=IntegerType())
+
 PARTITION = ("date", "hour")
 
 BRONZE = schema_of(DELIVERY, date=DateType(), hour=IntegerType())

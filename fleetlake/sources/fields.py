@@ -13,15 +13,13 @@ from fleetlake.sources.layer import Layer
 # A feed with more fields than this is taken to be broken or hostile, and nothing of it is landed.
 MAX_FURTHER_FIELDS = 1000
 
-# Columns that jobs put beside a message's own.
-_RESERVED = ("response_id", "element_no", "file_no", "violating_column")
-
 
 def register_fields(layer: Layer, keys: DataFrame) -> list[StructField]:
     """A column for each distinct key in the arrays `keys`, the same on every later call.
 
-    A column is named after its key. Spark tells no names apart by case, so a key that is taken or
-    is no plain name gets a number, and the layer's journal of fields remembers which.
+    The column of `firmware` is `firmware_raw`, which leaves the plain name free for when the field
+    is declared with a type. Spark tells no names apart by case, so a key that is taken or is no
+    plain name gets a number, and the layer's journal of fields remembers which.
     """
     distinct = keys.select(F.explode("keys")).distinct().limit(MAX_FURTHER_FIELDS + 1)
     sent = sorted(key for (key,) in distinct.collect())
@@ -31,11 +29,11 @@ def register_fields(layer: Layer, keys: DataFrame) -> list[StructField]:
     if len(columns) + len(new) > MAX_FURTHER_FIELDS:
         raise ValueError(f"the feed has more than {MAX_FURTHER_FIELDS} undeclared fields")
     for key in new:
-        taken = {name.lower() for name in [*layer.schema.names, *_RESERVED, *columns.values()]}
-        name = key if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", key) else f"field_{len(columns)}"
-        while name.lower() in taken:
-            name += f"_{len(columns)}"
-        columns[key] = name
+        taken = {name.lower() for name in [*layer.schema.names, *columns.values()]}
+        stem = key if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", key) else f"field_{len(columns)}"
+        while f"{stem}_raw".lower() in taken:
+            stem += f"_{len(columns)}"
+        columns[key] = f"{stem}_raw"
     if new:
         journal.add(columns)
     return [further_field(columns[key], key) for key in sent]

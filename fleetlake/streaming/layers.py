@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from fleetlake.operators.cleaning import clean, identified, with_partition
 from fleetlake.operators.ingest import response_messages, undeclared_keys
@@ -16,15 +16,13 @@ from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.bronze import merge_deliveries
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import purged_rows, without_erased
-from fleetlake.schemas import BRONZE, schema_of
+from fleetlake.schemas import BRONZE, ORIGIN
 from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scratch import temporary_tables
 from fleetlake.streaming.runner import StreamJob, start
 
-_ORIGIN = schema_of(response_id=LongType(), element_no=IntegerType())
-
 
 def ingest_responses(lake: Lake, responses: DataFrame, interval: str | None = None) -> StreamJob:
     """Land the messages of good responses in bronze, and bad responses in quarantine.
@@ -32,7 +30,7 @@ def ingest_responses(lake: Lake, responses: DataFrame, interval: str | None = No
     Each message keeps all its fields, its `response_id` and its `element_no`. A bad response
     affects no other.
     """
-    bronze = Layer(lake.spark, lake.bronze.path, StructType([*_ORIGIN, *lake.bronze.schema]))
+    bronze = Layer(lake.spark, lake.bronze.path, StructType([*ORIGIN, *lake.bronze.schema]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("keys").isNull()

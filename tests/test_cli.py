@@ -37,7 +37,7 @@ def test_an_undeclared_field_is_landed_scanned_and_reported_across_roots(spark,
     assert main(["scan", lake.root, *places, "--columns", "unheard_of"]) == 1
     assert main(["scan", lake.root, *places, "--columns", "firmware"]) == 0
     report = read_report(spark, str(tmp_path / "reports" / "sql_injection"))
-    assert tuples(report, "vin", "firmware", "violating_column") == [("B", ' 1";\n--', "firmware")]
+    assert tuples(report, "firmware_raw", "violating_column") == [(' 1";\n--', "firmware")]
     assert [path.name for path in Path(lake.root).iterdir()] == ["silver"]
 
 

@@ -67,7 +67,7 @@ def test_retention_that_is_cut_short_and_repeated_keeps_rows_and_states(spark, l
     for _ in range(2):
         apply_retention(lake, "2026-03-18", age_days=2)
 
-    archived = tuples(lake.archive.with_stored_columns().read(), "vin", "firmware")
+    archived = tuples(lake.archive.with_stored_columns().read(), "vin", "firmware_raw")
     assert archived == [("GONE", None), ("GONE", None), ("GONE", '"1.2"'), ("STAYS", None)]
     assert len(data_files(lake.bronze.path)) == 2 and data_files(lake.bronze.path) < before
     assert tuples(lake.silver.read(), "vin") == [("STAYS",)]
@@ -116,7 +116,7 @@ def test_undeclared_fields_of_any_name_and_type_survive_compaction_and_are_scann
         ("B", "fuel", "k/x/y", ";", None, None),
         ("B", "received_at", "", None, 0.0, None),
     ]
-    report = write_injection_report(lake, InjectionScan(list(stored_fields(lake)))).report
+    report = write_injection_report(lake, InjectionScan(stored_fields(lake))).report
     assert tuples(report.read(lake), "vin", "violating_column") == [("A", "VIN"), ("B", "fuel")]
 
 

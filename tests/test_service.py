@@ -112,6 +112,7 @@ def test_a_wider_schema_reaches_bronze_but_not_silver(spark, lake):
     ingest(lake, RecordedService(log))
     refresh_lake(wider, RecordedService(log), skip_gold=True)
     assert tuples(wider.bronze.read(), "fuelLevel") == [(None,), (40.0,)]
+    assert tuples(wider.bronze.with_stored_columns().read(), "fuelLevel_raw") == [(None,), ("40",)]
     assert wider.silver.read().columns == SILVER.names
 
 

@@ -112,7 +112,7 @@ def test_batch_jobs_read_and_write_a_streamed_layer(spark, lake, tmp_path):
     build_silver(lake, "2026-03-16", 18)
     assert tuples(lake.silver.read(), "vin") == [("B",), ("C",)]
     stored = lake.bronze.with_stored_columns().read()
-    assert tuples(stored, "vin", "firmware") == [("A", '"1.2"'), ("B", None), ("C", None)]
+    assert tuples(stored, "vin", "firmware_raw") == [("A", '"1.2"'), ("B", None), ("C", None)]
 
 
 def test_a_stream_replays_and_resumes_after_compaction_purge_and_backfill(spark, lake, tmp_path):
