@@ -16,7 +16,7 @@ from fleetlake.llm.pii_rules import RULE_KINDS
 from fleetlake.llm.quality import assess_quality
 from fleetlake.llm.scoring import score_documents
 from fleetlake.llm.substrings import remove_repeated_passages
-from fleetlake.llm.token_files import ids_checksum, write_token_files
+from fleetlake.llm.token_files import write_token_files
 from fleetlake.llm.words import word_count
 from fleetlake.operators.joins import join_with_nulls
 from fleetlake.sources.scratch import scratch_folder
@@ -160,8 +160,7 @@ def token_id_files(
     folder = scratch_folder(spark, "tokens")
     files = write_token_files(read_documents(spark, data_dir), folder.path, tokenizer, END_ID)
     folder.remove_at_exit()
-    checksum = ids_checksum("ids").alias("ids_crc32")
-    return files.documents().select("doc_id", "start", "n_tokens", checksum)
+    return files.checksums()
 
 
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,19 @@ from fleetlake.llm.arrays import offsets_of, to_lists
 from fleetlake.llm.chunks import CHUNK_BYTES, text_chunks
 from fleetlake.llm.corpus import ids_and_texts
 from fleetlake.llm.encoding import TextEncoder
+from fleetlake.session import JOB_SETTINGS, preferring
 from fleetlake.sources.parquet import estimated_bytes
+from fleetlake.sources.scratch import materialize
 
 # A shard takes about this much stored input. Large shards let a task reuse more of its work.
 SHARD_BYTES = 128 * 2**20
 
+# Spark sizes its batches for rows of a few bytes, but a document's text or ids take kilobytes.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 _SHARDS = "shard int, doc_id long, offset long, n_tokens long, ids array<int>"
 _MANIFEST = "shard int, shard_start long, shard_tokens long"
 
@@ -89,6 +97,12 @@ class TokenFiles:
         """
         return self._located(self.shards())
 
+    def checksums(self) -> DataFrame:
+        """Read all ids back, and give `documents` with their `ids_crc32` in place of them."""
+        summed = self.documents().withColumn("ids_crc32", ids_checksum("ids")).drop("ids")
+        with preferring(self.spark, SMALL_BATCHES):
+            return materialize(summed, "checksums")
+
     def stretch(self, start: int, stop: int) -> DataFrame:
         """Like `documents`, but just the ids from `start` up to `stop` in the whole stream."""
         shard_start, shard, offset = F.col("shard_start"), F.col("shard"), F.col("offset")
@@ -139,7 +153,8 @@ def write_token_files(
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(partial(_encode_shard, definition=definition, end_id=end_id), _SHARDS)
     )
-    shards.write.options(**layout.writer_options()).parquet(f"{path}/shards")
+    with preferring(files.spark, JOB_SETTINGS | SMALL_BATCHES):
+        shards.write.options(**layout.writer_options()).parquet(f"{path}/shards")
 
     tokens = F.col("shard_tokens")
     shard_start = F.sum(tokens).over(Window.orderBy("shard")) - tokens
