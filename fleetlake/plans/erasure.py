@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def erase_vehicles(lake: Lake, vehicles: DataFrame) -> None:
     """Remove every row of the `vehicles` (`vin`), matched in any ASCII case and padding.
 
-    That covers bronze, silver, the archive, the expired states, the quarantined messages and every
+    That covers every layer of messages, the expired states, the quarantined messages and every
     CSV report. Only partitions and reports that hold such a row are rewritten. The erasure is
     recorded first, so that later loads honour it and a restart completes it.
 
@@ -31,7 +31,8 @@ def erase_vehicles(lake: Lake, vehicles: DataFrame) -> None:
     """
     record_erasure(lake, vehicles)
     forget_progress(lake, _erase_from_layer(lake, lake.bronze))
-    for layer in (lake.silver, lake.archive, lake.expired_states, lake.held_out):
+    copies = lake.archive, lake.first_deliveries, lake.silver_distinct, lake.held_out
+    for layer in (lake.silver, lake.expired_states, *copies):
         _erase_from_layer(lake, layer)
     if files.exists(lake.spark, lake.folder("quarantine", "cleaning")):
         quarantine_faults(lake)

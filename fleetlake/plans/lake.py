@@ -4,9 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
-from fleetlake.schemas import BRONZE, MESSAGE, PARTITION, SILVER
+from fleetlake.schemas import BRONZE, MESSAGE, PARTITION, SILVER, schema_of
 from fleetlake.sources.layer import Layer
 
 
@@ -42,6 +42,17 @@ class Lake:
         """The cleaned messages."""
         return Layer(self.spark, self.folder("silver"), SILVER)
 
+    @property
+    def first_deliveries(self) -> Layer:
+        """Each distinct message that a stream has passed on, raw."""
+        return Layer(self.spark, self.folder("first_deliveries"), BRONZE)
+
+    @property
+    def silver_distinct(self) -> Layer:
+        """Each distinct message, cleaned, with its first arrival and its number of copies."""
+        schema = schema_of(SILVER, first_received_at=TimestampType(), copies=LongType())
+        return Layer(self.spark, self.folder("silver_distinct"), schema)
+
     @property
     def archive(self) -> Layer:
         """The bronze rows that have expired."""

@@ -10,7 +10,7 @@ from fleetlake.operators.duplicates import collapse_copies
 from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import admitted
-from fleetlake.sources.layer import Layer, gather_partitions
+from fleetlake.sources.layer import gather_partitions
 from fleetlake.sources.parquet import store_table
 from fleetlake.sources.scope import Scope
 
@@ -51,6 +51,5 @@ def store_distinct_messages(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Store each distinct message once, cleaned, with its first arrival and number of copies."""
     distinct = with_partition(collapse_copies(identified(deliveries)))
     rows = clean(distinct, keep=["first_received_at", "copies"])
-    layer = Layer(lake.spark, lake.folder("silver_distinct"), rows.schema)
-    layer.replace_partitions(gather_partitions(rows))
-    return layer.read()
+    lake.silver_distinct.replace_partitions(gather_partitions(rows))
+    return lake.silver_distinct.read()

@@ -16,7 +16,7 @@ from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.bronze import merge_deliveries
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import purged_rows, without_erased
-from fleetlake.schemas import BRONZE, ORIGIN
+from fleetlake.schemas import ORIGIN
 from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.parquet import store_table
@@ -103,7 +103,7 @@ def pass_on_once(lake: Lake, deliveries: DataFrame, interval: str | None = None)
     The output is its own memory: a batch is compared with the partitions that it falls into. So a
     copy is recognised however late it comes, and no state has to hold every message ever seen.
     """
-    output = Layer(lake.spark, lake.folder("first_deliveries"), BRONZE)
+    output = lake.first_deliveries
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_tables() as stage:
