@@ -33,15 +33,15 @@ _VALUE = np.dtype("<u2")
 class JaccardSearch:
     """What counts as similar, and how candidates are found and pruned.
 
-    With the defaults, a pair exactly at the threshold shares no band with probability 3e-6, and is
-    pruned wrongly about as rarely. Both chances fall steeply above the threshold.
+    A pair exactly at the threshold shares too few bands with a probability below `tolerance`, given
+    enough bands, and is pruned wrongly about as rarely. Both chances fall steeply above it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    bands: int = 50
     band_hashes: int = 5
-    hashes_per_step: int = 32
+    hashes_per_step: int = 50
     tolerance: float = 1e-6
     seed: int = 0
 
@@ -54,6 +54,16 @@ class JaccardSearch:
         """The MinHash values per text."""
         return self.bands * self.band_hashes
 
+    @property
+    def min_bands(self) -> int:
+        """The bands that a candidate pair must share: three with the defaults.
+
+        Texts that have just a common passage share one band now and then, but seldom several. That
+        keeps them from gathering in large groups.
+        """
+        agrees = self.threshold**self.band_hashes
+        return max(1, binomial_quantile(self.bands, agrees, self.tolerance))
+
     def pruning_steps(self) -> list[tuple[int, int]]:
         """After how many compared values a pair needs how many matches to stay.
 
@@ -71,7 +81,7 @@ def jaccard_classes(
 
     Gives a row per document: `doc_id`, `n_links` (the others linked to it directly), `class_id`
     (the least id reachable by links) and `kept` (it has that id). Exact copies are compared once,
-    no bucket is capped, and only texts that share a band are compared at all.
+    no bucket is capped, and only texts that share bands are compared at all.
 
     A text shorter than a shingle has its words as its only shingle. A null or empty text links with
     nothing, and a text of any length counts whole. Rows that share an id are one document, for
@@ -86,7 +96,8 @@ def jaccard_classes(
     items = materialize(one_per_id(sketches), "sketches")
     originals = collapse_copies(items)
 
-    members = group_by_home(_band_buckets(originals, search, BLOCK_SHINGLES // block_texts))
+    buckets = _band_buckets(originals, search, BLOCK_SHINGLES // block_texts)
+    members = group_by_home(buckets, search.min_bands)
     wanted = originals.join(members, "node", "semi")
     contents = texts.withColumnRenamed("id", "node").join(wanted, ["node", "digest"])
     contents = contents.select("node", "copies", "signature", "text").dropDuplicates(["node"])
@@ -141,8 +152,8 @@ def _similar_pairs(tile: Tile, search: JaccardSearch, steps: list[tuple[int, int
     packed, _ = text_bytes(tile.members["signature"])
     signatures = packed.view(_VALUE).reshape(-1, search.n_hashes)
     bands = _number_rows(signatures.reshape(-1, search.band_hashes)).reshape(-1, search.bands)
-    share_band = (bands[tile.rows, None] == bands[tile.columns]).any(axis=2)
-    row, column = np.nonzero(tile.open & share_band)
+    shared_bands = (bands[tile.rows, None] == bands[tile.columns]).sum(axis=2)
+    row, column = np.nonzero(tile.open & (shared_bands >= search.min_bands))
 
     matches, compared = np.zeros(len(row), np.int64), 0
     for stop, needed in steps:

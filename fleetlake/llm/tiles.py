@@ -35,23 +35,26 @@ class Tile:
 Comparison = Callable[[Tile], np.ndarray]
 
 
-def group_by_home(buckets: DataFrame) -> DataFrame:
+def group_by_home(buckets: DataFrame, min_shared: int = 1) -> DataFrame:
     """Turn overlapping buckets (`node`, `weight`, `bucket`) into few groups, for `cut_into_tiles`.
 
     Near copies share most of their buckets, and must not travel to each of them. So a node's home
     is the least hash of any node in its buckets, and it is a guest only in the lesser homes of the
     nodes that it shares a bucket with. Two nodes of one bucket then meet exactly once, in the
-    lesser of their homes. A node that shares no bucket joins no group.
+    lesser of their homes. A node that shares fewer than `min_shared` buckets joins no group.
     """
     shared = (
         buckets.groupBy("bucket")
         .agg(F.min(F.xxhash64("node")).alias("least"), F.count("*").alias("nodes"))
         .where(F.col("nodes") > 1)
     )
-    home = F.min("least").over(Window.partitionBy("node")).alias("home")
-    housed = materialize(
-        join_summary(buckets, shared, "bucket").select("node", "weight", "bucket", home), "homes"
+    own = Window.partitionBy("node")
+    housed = (
+        join_summary(buckets, shared, "bucket")
+        .withColumns({"home": F.min("least").over(own), "shared": F.count("*").over(own)})
+        .where(F.col("shared") >= min_shared)
     )
+    housed = materialize(housed.select("node", "weight", "bucket", "home"), "homes")
     hosts = housed.select("bucket", F.col("home").alias("group")).distinct()
     members = (
         join_summary(housed, hosts, "bucket")
