@@ -74,12 +74,14 @@ def embedding_components(
         raise ValueError("the threshold and the recall must lie between 0 and 1")
     vector = F.col("embedding")
     digest = F.when(_has_direction(vector), text_digest(vector.cast("string"))).alias("digest")
-    items = one_per_id(embeddings.select(F.col("vec_id").cast("long").alias("id"), digest, vector))
-    originals = collapse_copies(items)
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), digest, vector)
+    items = materialize(one_per_id(rows.drop("embedding")), "digests")
+    originals, key = collapse_copies(items), ["node", "digest"]
+    vectors = rows.withColumnRenamed("id", "node").join(originals, key).dropDuplicates(key)
+    vectors = materialize(vectors.drop("digest"), "vectors")
 
     tables = SignTables.plan(originals.count(), threshold, recall, seed)
-    members = group_by_home(_close_in_signs(originals, tables, block_vectors))
-    vectors = originals.select("node", "copies", vector)
+    members = group_by_home(_close_in_signs(vectors, tables, block_vectors))
     tiles = cut_into_tiles(members, block_vectors).join(vectors, "node")
     linked = link_in_tiles(tiles, partial(_reach_cosine, threshold=threshold))
     return classify(items, originals, linked).toDF("vec_id", "n_links", "component_id", "kept")
