@@ -125,8 +125,10 @@ def _check_daily_states(spark: SparkSession, data_dir: str, name: str) -> DataFr
 _DAILY_SQL = sql.silver_of(sql.BRONZE, f"{sql.RECEIVED}::DATE AS day")
 _DAILY_CHECKS_SQL = sql.report_checks_of(
     f"(SELECT vin, max(timestamp) AS last_reported_timestamp FROM {_DAILY_SQL} GROUP BY vin, day)",
-    f"""(SELECT {sql.DATE_HOUR} AS date_hour FROM {_DAILY_SQL} GROUP BY day, date, hour, vin
-        QUALIFY row_number() OVER (PARTITION BY day, date, hour) <= 10)""",
+    f"""(SELECT {sql.DATE_HOUR} AS date_hour, max(velocity) AS top_velocity
+        FROM {_DAILY_SQL} GROUP BY day, date, hour, vin
+        QUALIFY row_number() OVER (PARTITION BY day, date, hour
+            ORDER BY top_velocity DESC NULLS LAST, vin) <= 10)""",
 )
 
 
