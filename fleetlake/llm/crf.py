@@ -1,10 +1,16 @@
-"""A linear-chain conditional random field over batches of equally long sequences.
+"""A linear-chain conditional random field, over a batch of sequences or a single very long one.
 
-Emissions have the shape (time, tag, sequence), and `transitions[a, b]` scores tag b after tag a.
+A batch has emissions (time, tag, sequence), and `transitions[a, b]` scores tag b after tag a.
 """
 
 import numpy as np
 
+# The tag of every place that lies in no span.
+OUTSIDE = 0
+
+# A long sequence is searched in blocks of this many places, side by side.
+BLOCK = 128
+
 
 def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The tags (time, sequence) with the highest total score, by the Viterbi algorithm."""
@@ -18,6 +24,58 @@ def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return tags
 
 
+def best_long_path(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Exactly the best tags for one sequence (tag, time) that is `OUTSIDE` beyond both its ends.
+
+    Staying outside must score 0, and no transition more. Of each stretch that is provably outside,
+    only one place is searched.
+    """
+    undecided = _may_lie_in_span(emissions, transitions)
+    places = np.flatnonzero(undecided | np.roll(undecided, 1))
+    only = np.where(np.eye(len(transitions), dtype=bool), 0.0, -np.inf)
+    n_blocks = len(places) // BLOCK + 1
+    blocks = np.tile(only[OUTSIDE][:, None], (BLOCK, 1, n_blocks))
+    block, step = np.divmod(np.flatnonzero(undecided[places]), BLOCK)
+    blocks[step, :, block] = emissions[:, undecided].T
+
+    borders = _best_borders(blocks, transitions)
+    blocks[0] += transitions[borders[:-1]].T
+    blocks[-1] += only[borders[1:]].T
+    tags = np.full(len(undecided), OUTSIDE, np.uint8)
+    tags[undecided] = best_paths(blocks, transitions)[step, block]
+    return tags
+
+
+def _may_lie_in_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """True where some stretch around a place earns what a span pays to start and to end."""
+    toll = -transitions[OUTSIDE, 1:].max() - transitions[1:, OUTSIDE].max()
+    earned = np.zeros(emissions.shape[1] + 1)
+    np.cumsum(emissions[1:].max(axis=0) - emissions[OUTSIDE], dtype=float, out=earned[1:])
+    most = np.maximum.accumulate(earned[:0:-1])[::-1]
+    most -= np.minimum.accumulate(earned, out=earned)[:-1]
+    return most > toll
+
+
+def _best_borders(blocks: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The tag that the best path through consecutive blocks has before each, and after the last.
+
+    `through[a, b, i]` is the best score of block `i` if it follows tag a and ends in tag b.
+    """
+    moves = transitions[:, :, None]
+    through = moves + blocks[0]
+    for emitted in blocks[1:]:
+        through = (through[:, :, None] + moves).max(axis=1) + emitted
+    reached, origins = through[OUTSIDE, :, 0], []
+    for block in range(1, blocks.shape[2]):
+        onward = reached[:, None] + through[:, :, block]
+        reached = onward.max(axis=0)
+        origins.append(onward.argmax(axis=0))
+    borders = [OUTSIDE]
+    for origin in reversed(origins):
+        borders.append(origin[borders[-1]])
+    return np.array([OUTSIDE, *reversed(borders)])
+
+
 def loss_and_gradients(
     emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

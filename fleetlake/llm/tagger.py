@@ -11,14 +11,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from fleetlake.llm.arrays import offsets_of, owners_of, ranges
 from fleetlake.llm.chunks import text_bytes
-from fleetlake.llm.crf import best_paths
+from fleetlake.llm.crf import OUTSIDE, best_long_path
 from fleetlake.llm.lstm import PADDING, Weights, emissions_of, gradient_of, initial_weights
 from fleetlake.llm.pii_rules import Span
 
-# Texts are decoded in windows of a core and a margin on each side, this many at a time.
+# The network reads windows of a core and a margin on each side, this many at a time.
 CORE, MARGIN, BATCH_WINDOWS = 464, 24, 1024
 
-_OUTSIDE = 0
 _PADDING_SCORE = 100
 _ALIKE = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.whitespace)
 
@@ -46,24 +45,14 @@ class Tagger:
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, in order. A text's spans do not depend on the other texts.
 
-        Overlapping windows are decoded one by one and then reconciled over the whole text. Each
-        character takes its tag from the window that sees most around it, and each run of tagged
-        characters, across however many windows, is one span of the kind that most of them have.
+        The network scores overlapping windows, and the CRF reconciles them with the one best path
+        through the whole text, which crosses their borders like any other place. Each run of tagged
+        characters is one span, of the kind that most of them have.
         """
-        symbols, lengths = _symbols(texts)
-        # Every text ends in padding, so that no span runs on into the next.
-        n_windows = lengths // CORE + 1
-        slots = offsets_of(n_windows * CORE + MARGIN)
-        padded = np.full(slots[-1] + CORE + 2 * MARGIN, PADDING, np.uint8)
-        padded[ranges(slots[:-1] + MARGIN, lengths)] = symbols
-        starts = np.arange(n_windows.sum()) * CORE + owners_of(n_windows) * MARGIN
-        windows = sliding_window_view(padded, CORE + 2 * MARGIN)[starts]
-
-        batches = np.array_split(windows, len(windows) // BATCH_WINDOWS + 1)
-        tags = np.concatenate([self._decode(batch)[:, MARGIN:-MARGIN] for batch in batches]).ravel()
-        edges = np.flatnonzero(np.diff(tags != _OUTSIDE, prepend=False, append=False))
-        text_starts = offsets_of(n_windows * CORE)
-        spans = [[] for _ in lengths]
+        emissions, text_starts = self._emissions(texts)
+        tags = best_long_path(emissions, self.weights.transitions)
+        edges = np.flatnonzero(np.diff(tags != OUTSIDE, prepend=False, append=False))
+        spans = [[] for _ in range(len(texts))]
         for start, end in edges.reshape(-1, 2).tolist():
             row = np.searchsorted(text_starts, start, "right") - 1
             kind = self.kinds[np.bincount(tags[start:end]).argmax() - 1]
@@ -71,28 +60,28 @@ class Tagger:
             spans[row].append(Span(kind, start - base, end - base))
         return spans
 
-    def _decode(self, windows: np.ndarray) -> np.ndarray:
-        emissions = emissions_of(self.weights, np.ascontiguousarray(windows.T))
-        emissions[:, _OUTSIDE] += (windows.T == PADDING) * np.float32(_PADDING_SCORE)
-        tempted = self._may_hold_span(emissions)
-        tags = np.zeros_like(windows)
-        tags[tempted] = best_paths(emissions[:, :, tempted], self.weights.transitions).T
-        return np.where(windows == PADDING, _OUTSIDE, tags)
-
-    def _may_hold_span(self, emissions: np.ndarray) -> np.ndarray:
-        """False for the windows whose best path provably stays outside, and needs no search.
+    def _emissions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The scores (tag, character) of the padded texts, end to end, and where each text starts.
 
-        Training leaves no transition above that of staying outside, which is 0. So a span must earn
-        from its characters what it pays to start or to end, unless it fills the window.
+        A character takes its scores from the window that sees most around it.
         """
-        moves = self.weights.transitions
-        toll = -max(moves[_OUTSIDE, 1:].max(), moves[1:, _OUTSIDE].max())
-        gains = emissions[:, 1:].max(axis=1) - emissions[:, _OUTSIDE]
-        earned = best = np.zeros_like(gains[0])
-        for gain in gains:
-            earned = np.maximum(earned + gain, 0)
-            best = np.maximum(best, earned)
-        return (best > toll) | (gains.sum(axis=0) > 0)
+        symbols, lengths = _symbols(texts)
+        # Every text ends in padding, so that no span runs on into the next.
+        n_windows = lengths // CORE + 1
+        slots = offsets_of(n_windows * CORE + MARGIN)
+        padded = np.full(slots[-1] + CORE + 2 * MARGIN, PADDING, np.uint8)
+        padded[ranges(slots[:-1] + MARGIN, lengths)] = symbols
+        starts = np.arange(n_windows.sum()) * CORE + owners_of(n_windows) * MARGIN
+        windows = sliding_window_view(padded, CORE + 2 * MARGIN)[starts]
+
+        cores = np.empty((len(self.kinds) + 1, len(windows), CORE), np.float32)
+        n_batches = len(windows) // BATCH_WINDOWS + 1
+        batches = zip(np.array_split(windows, n_batches), np.array_split(cores, n_batches, axis=1))
+        for batch, own_cores in batches:
+            scores = emissions_of(self.weights, np.ascontiguousarray(batch.T))
+            scores[:, OUTSIDE] += (batch.T == PADDING) * np.float32(_PADDING_SCORE)
+            own_cores[:] = scores[MARGIN:-MARGIN].transpose(1, 2, 0)
+        return cores.reshape(len(cores), -1), offsets_of(n_windows * CORE)
 
 
 def train_tagger(
@@ -121,7 +110,7 @@ def train_tagger(
             square += 0.01 * (np.square(part / norm) - square)
             array -= rate * mean / (np.sqrt(square) + 1e-6)
         moves = weights.transitions
-        moves[:] = np.minimum(moves - moves[_OUTSIDE, _OUTSIDE], 0)
+        moves[:] = np.minimum(moves - moves[OUTSIDE, OUTSIDE], 0)
     return Tagger(kinds, weights)
 
 
@@ -140,7 +129,7 @@ def _tagged_stream(
     for own_tags, (_, spans) in zip(np.split(tags, offsets[1:]), examples):
         for kind, start, end in spans:
             own_tags[start:end] = kinds.index(kind) + 1
-    return np.insert(symbols, offsets[1:], PADDING), np.insert(tags, offsets[1:], _OUTSIDE)
+    return np.insert(symbols, offsets[1:], PADDING), np.insert(tags, offsets[1:], OUTSIDE)
 
 
 def _random_windows(
@@ -149,6 +138,6 @@ def _random_windows(
     """A batch in which spans that an edge cuts, and that cannot be told, are padded over."""
     starts = rng.integers(len(symbols), size=training.batch)
     places = (np.arange(training.window)[:, None] + starts) % len(symbols)
-    inside = tags[places] != _OUTSIDE
+    inside = tags[places] != OUTSIDE
     cut = np.logical_and.accumulate(inside) | np.logical_and.accumulate(inside[::-1])[::-1]
-    return np.where(cut, PADDING, symbols[places]), np.where(cut, _OUTSIDE, tags[places])
+    return np.where(cut, PADDING, symbols[places]), np.where(cut, OUTSIDE, tags[places])

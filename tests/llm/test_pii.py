@@ -69,6 +69,18 @@ def test_the_best_path_and_the_loss_equal_a_search_of_all_paths():
     assert crf.loss_and_gradients(emissions, transitions, best)[0] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("length", [0, 1, crf.BLOCK - 1, crf.BLOCK, 2 * crf.BLOCK, 5000])
+@pytest.mark.parametrize("outside_lead", [-2, 0.5, 1.5, 10])
+def test_the_search_in_blocks_equals_one_search_of_the_whole_sequence(length, outside_lead):
+    rng = np.random.default_rng(length)
+    emissions, transitions = rng.normal(size=(4, length)), -rng.uniform(0.5, 2, size=(4, 4))
+    emissions[crf.OUTSIDE] += outside_lead
+    np.fill_diagonal(transitions, [0, 0, -0.1, -0.2])
+    end = np.array([[0], [-np.inf], [-np.inf], [-np.inf]])
+    whole = crf.best_paths(np.hstack([end, emissions, end]).T[:, :, None], transitions)
+    assert crf.best_long_path(emissions, transitions).tolist() == whole[1:-1, 0].tolist()
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(3)
     start = lstm.initial_weights(rng.normal(size=(4, 2)), hidden=3, n_tags=3, rng=rng)
@@ -118,11 +130,11 @@ def test_clean_and_odd_texts_have_no_spans(spark, tagger):
     assert not any(per_text(spark, find_pii("text", tagger), texts))
 
 
-def test_spans_depend_neither_on_other_texts_nor_on_skipping_windows(tagger, monkeypatch):
+def test_spans_depend_neither_on_other_texts_nor_on_skipping_places(tagger, monkeypatch):
     rng = random.Random(7)
     texts = ["".join(rng.choices("ab1234 .@", k=size)) for size in (0, 5, CORE, 2000, CORE - 1)]
     together = tagger.find(pa.array(texts))
-    monkeypatch.setattr(Tagger, "_may_hold_span", lambda _, scores: np.ones(scores.shape[2], bool))
+    monkeypatch.setattr(crf, "_may_lie_in_span", lambda scores, _: np.ones(scores.shape[1], bool))
     assert any(together) and together == [tagger.find(pa.array([text]))[0] for text in texts]
 
 
