@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.totals import with_offset
+from fleetlake.operators.joins import join_summary
 from fleetlake.sources.scratch import materialize
 
 
@@ -58,6 +59,37 @@ def pack_batches(
     )
 
 
+def padded_batches(documents: DataFrame, pad_id: int, **limits: int) -> DataFrame:
+    """Fill the batches that `pack_batches` plans under `limits` with documents (`doc_id`, `ids`).
+
+    Gives a row per batch: `batch_id`, `padded_length`, `input_ids` (a list of that length per slot,
+    filled up with `pad_id`) and `sequences` (the `doc_id`, `start` and `length` in each slot). A
+    row holds at most the token budget, however long a document is.
+
+    Every row is packed with its own ids, even if its `doc_id` is null or repeated. A null or empty
+    list has no sequence, other columns are ignored, and no rows give no rows. `documents` is read
+    twice.
+    """
+    # The plan knows a row by its id and its content, so that only true copies share a name.
+    name = F.struct(F.col("doc_id").alias("id"), F.xxhash64("ids").alias("content"))
+    named = documents.select(name.alias("doc_id"), "ids")
+    plan = pack_batches(named.withColumn("n_tokens", F.array_size("ids")), **limits)
+
+    start, length, width = (F.col(c).cast("int") for c in ("start", "length", "padded_length"))
+    ids = F.concat(F.slice("ids", start + 1, length), F.array_repeat(F.lit(pad_id), width - length))
+    sequence = F.struct(F.col("doc_id.id").alias("doc_id"), "start", "length")
+    slot = F.struct("slot", sequence.alias("sequence"), ids.alias("ids"))
+    return (
+        join_summary(plan, named.dropDuplicates(["doc_id"]), "doc_id")
+        .select("batch_id", "padded_length", slot.alias("slot"))
+        .repartition("batch_id")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        .withColumns({"input_ids": F.col("slots.ids"), "sequences": F.col("slots.sequence")})
+        .drop("slots")
+    )
+
+
 def _cut_sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     n_tokens, zero = F.col("n_tokens"), F.lit(0).cast("long")
     # A filter would be pushed down and compute the caller's token count a second time.

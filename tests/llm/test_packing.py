@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm.packing import optimal_bounds, pack_batches
+from fleetlake.llm.packing import optimal_bounds, pack_batches, padded_batches
 from fleetlake.session import preferring
 from tests.builders import table, tuples
 
@@ -59,3 +59,22 @@ def test_every_token_is_packed_once_in_full_batches(spark):
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(ValueError, match="budget"):
         pack_batches(table(spark, "doc_id long, n_tokens long", []), 100, token_budget=99)
+
+
+def test_filled_batches_hold_every_id_once_and_padding_behind_it(spark):
+    rng = random.Random(3)
+    sizes = [*range(40), 1000]
+    rows = [(key, [rng.randrange(1, 500) for _ in range(size)]) for key, size in enumerate(sizes)]
+    rows += [rows[7], rows[7], (7, [9] * 7), (7, [8] * 20), (None, [1, 2]), (None, [3]), (50, None)]
+    tokens = table(spark, "doc_id long, ids array<int>", rows).selectExpr("*", "'x' AS length")
+    limits = {"max_length": 16, "n_buckets": 3, "token_budget": 64}
+
+    found = []
+    for batch in padded_batches(tokens, pad_id=0, **limits).collect():
+        assert len(batch.input_ids) * batch.padded_length <= 64
+        for ids, (key, start, length) in zip(batch.input_ids, batch.sequences, strict=True):
+            assert ids[length:] == [0] * (batch.padded_length - length)
+            found.append((key, start, ids[:length]))
+    cut = [(key, n, ids[n : n + 16]) for key, ids in rows for n in range(0, len(ids or ()), 16)]
+    assert sorted(found, key=repr) == sorted(cut, key=repr)
+    assert padded_batches(tokens.limit(0), pad_id=0, **limits).isEmpty()
