@@ -14,12 +14,25 @@ MIN_TASK_BYTES = 4 * 2**20
 # A busy partition is split at this many shuffled bytes at most, giving files of about 100 MB.
 MAX_WRITE_TASK_BYTES = 256 * 2**20
 
+# The size that Spark assumes for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of the size of the rows, which takes no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that the rows come from, or None if Spark does not know it.
+
+    Unlike `estimated_bytes`, it does not multiply the two sides of a join.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())]
+    return None if _UNKNOWN_BYTES in sizes else sum(sizes)
+
+
 def _bytes_per_core(rows: DataFrame) -> int:
     return estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
 
