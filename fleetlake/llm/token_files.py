@@ -24,7 +24,7 @@ from fleetlake.llm.chunks import CHUNK_BYTES, text_chunks
 from fleetlake.llm.corpus import ids_and_texts
 from fleetlake.llm.encoding import TextEncoder
 from fleetlake.session import JOB_SETTINGS, preferring
-from fleetlake.sources.parquet import estimated_bytes
+from fleetlake.sources.parquet import scanned_bytes
 from fleetlake.sources.scratch import materialize
 
 # A shard takes about this much stored input. Large shards let a task reuse more of its work.
@@ -148,7 +148,7 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shards = (
         ids_and_texts(documents)
-        .repartitionByRange(n_shards or _shard_count(documents), "doc_id")
+        .repartitionByRange(n_shards or shard_count(documents), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(partial(_encode_shard, definition=definition, end_id=end_id), _SHARDS)
@@ -174,12 +174,16 @@ def ids_checksum(ids: Column | str) -> Column:
     return F.arrow_udf(checksums, "long")(ids)
 
 
-def _shard_count(documents: DataFrame) -> int:
-    """Enough shards for the input's size and all cores, but no more than a shuffle's partitions."""
-    spark = documents.sparkSession
+def shard_count(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
+    """Equally many shards for every core, so many that none takes over `shard_bytes` on average.
+
+    Rows from a source of unknown size get as many shards as a shuffle has partitions.
+    """
+    spark, size = documents.sparkSession, scanned_bytes(documents)
+    if size is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    waves = estimated_bytes(documents) // (SHARD_BYTES * cores) + 1
-    return min(waves * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (size // (shard_bytes * cores) + 1) * cores
 
 
 def _encode_shard(

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetlake.llm.encoding import TextEncoder
-from fleetlake.llm.token_files import TokenLayout, ids_checksum, write_token_files
+from fleetlake.llm.token_files import TokenLayout, ids_checksum, shard_count, write_token_files
 from tests.compare import physical_plan
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -108,3 +108,12 @@ def test_a_stretch_is_cut_across_documents_and_shards(files, expected):
     for start, stop in [(1, 2), (100_000, len(stream) - 7), (len(stream), len(stream) + 5)]:
         pieces = files.stretch(start, stop).orderBy("start").collect()
         assert [token for piece in pieces for token in piece.ids] == stream[start:stop]
+
+
+def test_shards_follow_the_size_of_the_input_and_not_the_shuffle_partitions(spark):
+    size, cores = 8 * 10**12, spark.sparkContext.defaultParallelism
+    corpus = spark.range(size // 8)
+    assert 8000 <= shard_count(corpus, shard_bytes=10**9) <= 8000 + cores
+    assert shard_count(corpus.join(spark.range(10**6), "id"), shard_bytes=10**9) <= 8000 + cores
+    of_unknown_size = spark.sparkContext.parallelize([(1,)]).toDF("id long")
+    assert shard_count(of_unknown_size) == int(spark.conf.get("spark.sql.shuffle.partitions"))
