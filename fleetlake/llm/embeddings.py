@@ -20,7 +20,8 @@ from fleetlake.llm.chunks import text_bytes
 from fleetlake.llm.copies import classify, collapse_copies, one_per_id
 from fleetlake.llm.corpus import text_digest
 from fleetlake.llm.tiles import Tile, cut_into_tiles, group_by_home, link_in_tiles
-from fleetlake.sources.scratch import materialize
+from fleetlake.operators.joins import stack
+from fleetlake.sources.scratch import materialize, temporary_tables
 
 # Tables get enough bits for buckets of this size, if the vectors are spread evenly.
 BUCKET_VECTORS, MIN_TABLE_BITS = 256, 4
@@ -31,6 +32,10 @@ BLOCK_VECTORS = 1024
 # The further signs by which the vectors of a bucket are screened.
 SKETCH_BITS = 256
 
+# Billions of vectors need hundreds of tables. Searching at most this many at a time keeps the
+# shuffle files that exist at once below a kilobyte per vector.
+TABLES_PER_PASS = 16
+
 
 @dataclass(frozen=True)
 class SignTables:
@@ -51,6 +56,21 @@ class SignTables:
         count = math.ceil(math.log(missed_by_tables) / math.log1p(-(same_side**bits)))
         return cls(count, bits, binomial_quantile(SKETCH_BITS, same_side, missed_by_sketch), seed)
 
+    def passes(self) -> list[range]:
+        """The numbers of the tables that are searched together."""
+        n_passes = math.ceil(self.count / TABLES_PER_PASS)
+        return [range(first, self.count, n_passes) for first in range(n_passes)]
+
+    def planes(self, length: int, numbers: range) -> np.ndarray:
+        """A column per hyperplane: first those of the sketch, then those of the numbered tables."""
+        widths = {0: SKETCH_BITS} | {number + 1: self.bits for number in numbers}
+        return np.hstack(
+            [
+                np.random.default_rng([self.seed, stream]).standard_normal((length, width))
+                for stream, width in widths.items()
+            ]
+        )
+
 
 def embedding_components(
     embeddings: DataFrame,
@@ -81,7 +101,8 @@ def embedding_components(
     vectors = materialize(vectors.drop("digest"), "vectors")
 
     tables = SignTables.plan(originals.count(), threshold, recall, seed)
-    members = group_by_home(_close_in_signs(vectors, tables, block_vectors))
+    found = [_close_in_signs(vectors, tables, some, block_vectors) for some in tables.passes()]
+    members = group_by_home(stack(found).distinct())
     tiles = cut_into_tiles(members, block_vectors).join(vectors, "node")
     linked = link_in_tiles(tiles, partial(_reach_cosine, threshold=threshold))
     return classify(items, originals, linked).toDF("vec_id", "n_links", "component_id", "kept")
@@ -92,24 +113,31 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _close_in_signs(originals: DataFrame, tables: SignTables, block_vectors: int) -> DataFrame:
-    """Sets of candidates (`node`, `weight`, `bucket`): of one bucket and connected by sketch."""
+def _close_in_signs(
+    originals: DataFrame, tables: SignTables, numbers: range, block_vectors: int
+) -> DataFrame:
+    """Sets of candidates (`node`, `weight`, `bucket`): of one bucket and connected by sketch.
+
+    Only the numbered tables are searched, and their signs are gone again afterwards.
+    """
 
     def signs_of(vectors: pa.Array) -> pa.Array:
-        return _signs(vectors, tables)
+        return _signs(vectors, tables, numbers)
 
     signs = F.arrow_udf(signs_of, "keys array<long>, sketch binary")("embedding").alias("signs")
     signed = originals.select("node", F.size("embedding").alias("length"), signs)
-    members = (
-        materialize(signed, "signs")
-        .select("node", "length", "signs.sketch", F.posexplode("signs.keys").alias("table", "key"))
-        .select("node", "sketch", F.xxhash64("length", "table", "key").alias("group"))
-        .withColumns({"weight": F.lit(1), "guest": F.lit(False), "copies": F.lit(1)})
-    )
+    keys = F.posexplode("signs.keys").alias("table", "key")
     agree = partial(_sketches_agree, min_agreeing=tables.min_agreeing)
-    close = link_in_tiles(cut_into_tiles(members, block_vectors), agree)
-    buckets = close.select("node", F.lit(1).alias("weight"), F.col("root").alias("bucket"))
-    return materialize(buckets.distinct(), "candidates")
+    with temporary_tables() as stage:
+        members = (
+            stage(signed, "signs")
+            .select("node", "length", "signs.sketch", keys)
+            .select("node", "sketch", F.xxhash64("length", "table", "key").alias("group"))
+            .withColumns({"weight": F.lit(1), "guest": F.lit(False), "copies": F.lit(1)})
+        )
+        close = link_in_tiles(cut_into_tiles(members, block_vectors), agree)
+        buckets = close.select("node", F.lit(1).alias("weight"), F.col("root").alias("bucket"))
+        return materialize(buckets.distinct(), "candidates")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -119,16 +147,16 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _signs(vectors: pa.Array, tables: SignTables) -> pa.StructArray:
+def _signs(vectors: pa.Array, tables: SignTables, numbers: range) -> pa.StructArray:
     lengths = vectors.value_lengths().to_numpy()
-    above = np.zeros((len(vectors), SKETCH_BITS + tables.count * tables.bits), bool)
+    above = np.zeros((len(vectors), SKETCH_BITS + len(numbers) * tables.bits), bool)
     for length in np.unique(lengths):
-        planes = np.random.default_rng(tables.seed).standard_normal((length, above.shape[1]))
+        planes = tables.planes(length, numbers)
         above[lengths == length] = _matrix(vectors.filter(lengths == length)) @ planes > 0
     keys = above[:, SKETCH_BITS:].reshape(-1, tables.bits) @ (1 << np.arange(tables.bits))
     sketches = np.packbits(above[:, :SKETCH_BITS], axis=1)
     return to_struct(
-        keys=to_lists(keys, np.full(len(vectors), tables.count)),
+        keys=to_lists(keys, np.full(len(vectors), len(numbers))),
         sketch=pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
     )
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm.embeddings import SignTables, embedding_components
+from fleetlake.llm.embeddings import SKETCH_BITS, TABLES_PER_PASS, SignTables, embedding_components
 from tests.builders import table, tuples
 from tests.llm.samples import classes_by_brute_force
 
@@ -60,3 +60,11 @@ def test_the_planned_recall_and_bucket_size_hold_at_every_size(vectors):
     collides = (1 - math.acos(0.9) / math.pi) ** tables.bits
     assert 1 - (1 - collides) ** tables.count >= 0.999
     assert vectors / 2**tables.bits <= 256
+
+
+@pytest.mark.parametrize("vectors", [0, 10**5, 10**10])
+def test_passes_are_bounded_and_share_only_the_planes_of_the_sketch(vectors):
+    tables = SignTables.plan(vectors, threshold=0.9, recall=0.999, seed=0)
+    assert max(map(len, tables.passes())) <= TABLES_PER_PASS
+    planes = np.hstack([tables.planes(8, numbers) for numbers in tables.passes()])
+    assert np.unique(planes, axis=1).shape[1] == SKETCH_BITS + tables.count * tables.bits
