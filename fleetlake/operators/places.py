@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import MINUTE_MS
 from fleetlake.functions.geo import grid_cell, has_position
 from fleetlake.functions.text import is_blank
-from fleetlake.operators.cleaning import identified, moving, with_trimmed_manufacturer
+from fleetlake.operators.cleaning import identified, with_trimmed_manufacturer
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.joins import join_summary, repeat_rows
 from fleetlake.operators.nearest import NearestSighting
@@ -20,17 +20,27 @@ _LATER_NEIGHBOURS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def traffic_grid(silver: DataFrame, cells_per_degree: int = 64) -> DataFrame:
-    """Per grid cell: messages, vehicles, the median velocity when moving, and wiper use."""
-    located = silver.where(has_position()).select("*", *grid_cell(cells_per_degree))
-    volumes = located.groupBy(*_CELL).agg(
-        F.count("*").alias("messages"),
-        F.count_distinct("vin").alias("vehicles"),
-        F.avg(F.col("wipers_state").cast("int")).alias("wipers_share"),
-    )
-    medians = exact_quantiles(moving(located), "velocity", {"median_velocity": 0.5}, by=_CELL)
-    return volumes.join(medians, _CELL, "left").select(
-        *_CELL, "messages", "vehicles", "median_velocity", "wipers_share"
+    """Per grid cell: messages, vehicles, the median velocity when moving, and wiper use.
+
+    One scan tallies each whole cell, under a null velocity, and each of its velocities above 0.
+    """
+    velocity = F.col("velocity")
+    tallied_under = F.explode_outer(F.when(velocity > 0, F.array(F.lit(None), velocity)))
+    tallies = (
+        silver.where(has_position())
+        .select(*grid_cell(cells_per_degree), "vin", "wipers_state", "velocity")
+        .withColumn("velocity", tallied_under)
+        .groupBy(*_CELL, "velocity")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct(F.when(velocity.isNull(), F.col("vin"))).alias("vehicles"),
+            F.avg(F.col("wipers_state").cast("int")).alias("wipers_share"),
+        )
     )
+    tallies, median = materialize(tallies, "cell-tallies"), {"median_velocity": 0.5}
+    medians = exact_quantiles(tallies, "velocity", median, by=_CELL, weight="messages")
+    cells = tallies.where(velocity.isNull()).join(medians, _CELL, "left")
+    return cells.select(*_CELL, "messages", "vehicles", *median, "wipers_share")
 
 
 def stopping_places(
