@@ -30,18 +30,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, count: str, chunk: int = 100_000, number: str | None = None
+) -> DataFrame:
     """Give each row as often as its `count` column says, undoing a collapse of copies.
 
     Rows are first cut into chunks that are spread over the cluster, so that a billion copies of
-    one message do not come out of a single task.
+    one message do not come out of a single task. `number` names a column that counts each row's
+    copies from 0.
     """
     copies, done = F.col(count), F.col("_done")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
-    size = F.least(copies - done, F.lit(chunk)).cast("int")
+    numbers = F.sequence(done, done + F.least(copies - done, F.lit(chunk)) - 1)
     return (
         chunks.repartition(tasks, *chunks.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+        .withColumn(number or "_copy", F.explode(numbers))
         .drop(count, "_done", "_copy")
     )

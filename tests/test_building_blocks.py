@@ -214,3 +214,13 @@ def test_nearest_sightings_near_the_pole_the_date_line_and_with_stuck_clocks(spa
     )
     assert 0 < len(expected) < len(probes)
     assert tuples(found) == sorted(expected)
+
+
+def test_copies_are_numbered_across_chunks_and_tasks(spark):
+    counts = {"many": 95, "one chunk": 10, None: 1}
+    counted = table(spark, "key string, copies long", counts.items())
+    numbered = repeat_rows(counted, "copies", chunk=10, number="copy")
+    found = numbered.withColumn("task", F.spark_partition_id()).collect()
+    for key, copies in counts.items():
+        assert sorted(row.copy for row in found if row.key == key) == list(range(copies))
+    assert len({row.task for row in found if row.key == "many"}) > 1
