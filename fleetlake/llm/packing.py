@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.totals import with_offset
-from fleetlake.operators.joins import join_summary
+from fleetlake.operators.joins import join_summary, repeat_rows
 from fleetlake.sources.scratch import materialize
 
 
@@ -28,9 +28,10 @@ def pack_batches(
 
     Gives a row per sequence: `doc_id`, `copy`, `start` (its first token in the document), `length`,
     `bucket`, `padded_length`, `batch_id` (from 0, without gaps) and `slot` (its place in it).
-    Repeated rows are all packed, and numbered in `copy`. A null id is an id like any other. A
-    document with a null count or no tokens has no sequence, other columns are ignored, and no rows
-    give no rows. Only the histogram, of at most `max_length` entries, reaches the application.
+    Repeated rows are all packed and numbered in `copy`, by several tasks if they are many. A null
+    id is an id like any other. A document with a null count or no tokens has no sequence, other
+    columns are ignored, and no rows give no rows. Only the histogram, of at most `max_length`
+    entries, reaches the application.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("there must be a bucket, and the longest sequence must fit the budget")
@@ -94,10 +95,9 @@ def _cut_sequences(lengths: DataFrame, max_length: int) -> DataFrame:
     n_tokens, zero = F.col("n_tokens"), F.lit(0).cast("long")
     # A filter would be pushed down and compute the caller's token count a second time.
     starts = F.when(n_tokens > 0, F.sequence(zero, n_tokens - 1, F.lit(max_length).cast("long")))
+    counted = lengths.groupBy("doc_id", n_tokens.cast("long").alias("n_tokens")).count()
     return (
-        lengths.groupBy("doc_id", n_tokens.cast("long").alias("n_tokens"))
-        .count()
-        .withColumn("copy", F.explode(F.sequence(zero, F.col("count") - 1)))
+        repeat_rows(counted, "count", number="copy")
         .withColumn("start", F.explode(starts))
         .withColumn("length", F.least(n_tokens - F.col("start"), F.lit(max_length)))
         .select("doc_id", "copy", "start", "length")

@@ -56,6 +56,13 @@ def test_every_token_is_packed_once_in_full_batches(spark):
     assert tuples(pack_batches(lengths.repartition(3), **options)) == tuples(result)
 
 
+def test_every_copy_of_a_much_repeated_row_has_its_own_number_and_slot(spark):
+    copies = 250_001
+    packed = pack_batches(spark.range(copies).selectExpr("7 AS doc_id", "3 AS n_tokens"))
+    numbers, slots = F.count_distinct("copy"), F.count_distinct("batch_id", "slot")
+    assert set(packed.agg(F.count("*"), numbers, slots, F.max("copy") + 1).first()) == {copies}
+
+
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(ValueError, match="budget"):
         pack_batches(table(spark, "doc_id long, n_tokens long", []), 100, token_budget=99)
