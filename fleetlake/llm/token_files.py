@@ -141,16 +141,19 @@ def write_token_files(
 
     The texts are shuffled once, into ranges of ids, and each is encoded once. A null or empty text
     has just the end id, and a text of any length is encoded whole. Every row is written: those
-    without an id come first, and those that share one are ordered by text. Other columns are
-    ignored, and no rows give files without rows.
+    without an id come first, and those that share one are ordered by a hash of their text and may
+    span several shards. Other columns are ignored, and no rows give files without rows.
     """
     files = TokenFiles(documents.sparkSession, path)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # Equal rows are parted by their input partition, which a retried task finds unchanged.
+    ties = {"variant": F.xxhash64("text"), "origin": F.spark_partition_id()}
     shards = (
         ids_and_texts(documents)
-        .repartitionByRange(n_shards or shard_count(documents), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("shard", F.spark_partition_id())
+        .withColumns(ties)
+        .repartitionByRange(n_shards or shard_count(documents), "doc_id", *ties)
+        .sortWithinPartitions("doc_id", "variant")
+        .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(partial(_encode_shard, definition=definition, end_id=end_id), _SHARDS)
     )
     with preferring(files.spark, JOB_SETTINGS | SMALL_BATCHES):

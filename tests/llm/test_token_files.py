@@ -110,6 +110,14 @@ def test_a_stretch_is_cut_across_documents_and_shards(files, expected):
         assert [token for piece in pieces for token in piece.ids] == stream[start:stop]
 
 
+@pytest.mark.parametrize("text", ["'7'", "string(id % 10)"])
+def test_the_rows_of_one_id_are_spread_over_the_shards(spark, tmp_path, text):
+    crowd = spark.range(0, 3000, 1, 6).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    written = write_token_files(crowd, str(tmp_path), tokenizer_file(), END_ID, n_shards=3)
+    assert max(row.shard_tokens for row in written.manifest().collect()) <= 3000
+    assert sorted(row.start for row in written.documents().collect()) == list(range(0, 6000, 2))
+
+
 def test_shards_follow_the_size_of_the_input_and_not_the_shuffle_partitions(spark):
     size, cores = 8 * 10**12, spark.sparkContext.defaultParallelism
     corpus = spark.range(size // 8)
