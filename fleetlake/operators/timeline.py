@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import HOUR_MS, floor_div
 from fleetlake.operators.joins import stack
+from fleetlake.sources.parquet import task_count
 from fleetlake.sources.scratch import materialize
 
 # An aggregate whose partial results combine under the same aggregate, such as `F.sum` or `F.max`.
@@ -64,7 +65,8 @@ class Timeline:
         keys and times as `around`, blocks of time that hold none of them are left out, and the
         others give each repeated row once, which suits a merge such as `F.max`.
         """
-        rows = self._in_blocks(rows)
+        tasks = task_count(rows)
+        rows = self._in_blocks(rows, tasks)
         seed_of = {name: f"_seed_{name}" for name in values}
         earlier_blocks = _before(Window.partitionBy(self.key).orderBy("_block"))
         seeds = (
@@ -83,7 +85,7 @@ class Timeline:
             for name, seed in seed_of.items()
         }
         return (
-            self._gather(stack([rows, seeds]))
+            self._gather(stack([rows, seeds]), tasks)
             .withColumns({name: value.over(self._block_window) for name, value in merged.items()})
             .where(~is_seed)
             .drop("_block", *seed_of.values())
@@ -97,8 +99,8 @@ class Timeline:
         A key has one row per time, and `value` is never null.
         """
         previous, current = F.col("previous"), F.col("current")
-        within = self._block_window
-        local = self._gather(self._in_blocks(rows)).withColumn("current", value)
+        within, tasks = self._block_window, task_count(rows)
+        local = self._gather(self._in_blocks(rows, tasks), tasks).withColumn("current", value)
         local = local.select(
             self.key,
             self.time,
@@ -154,7 +156,7 @@ class Timeline:
         Every row begins as a run of its own. Neighbouring runs are fused twice: within each block,
         and then those at the edges of blocks, within each key.
         """
-        time, within = F.col(self.time), self._block_window
+        time, within, tasks = F.col(self.time), self._block_window, task_count(rows)
         merges = {name: merge for name, (merge, _) in measures.items()}
         columns = {name: value for name, (_, value) in measures.items()}
         if path:
@@ -162,7 +164,7 @@ class Timeline:
             stop = F.when(path.point.isNotNull(), stop)
             merges |= {path.name: F.sum, "_first_stop": F.min, "_last_stop": F.max}
             columns |= {path.name: F.lit(0.0), "_first_stop": stop, "_last_stop": stop}
-        singles = self._gather(self._in_blocks(rows)).withColumns(
+        singles = self._gather(self._in_blocks(rows, tasks), tasks).withColumns(
             {
                 **columns,
                 "label": F.lit(0) if label is None else label,
@@ -199,25 +201,27 @@ class Timeline:
         pieces = fuse(singles, "_block", within, may_fuse=F.lit(True))
         interior = ~F.col("_opens_block") & F.col("next_start").isNotNull()
         across = Window.partitionBy(self.key, "_lane").orderBy("_block", "start")
-        pieces = pieces.withColumn("_lane", F.when(interior, F.col("_block"))).withColumn(
-            "next_start", F.coalesce("next_start", F.lead("start").over(across))
+        pieces = (
+            pieces.withColumn("_lane", F.when(interior, F.col("_block")))
+            .repartition(tasks, self.key, "_lane")
+            .withColumn("next_start", F.coalesce("next_start", F.lead("start").over(across)))
         )
         whole = fuse(pieces, "_lane", across, may_fuse=F.col("_opens_block"))
         totals = [*measures, *([path.name] if path else [])]
         return whole.select(self.key, "label", "start", "end", "next_start", *totals)
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+    def _in_blocks(self, rows: DataFrame, tasks: int) -> DataFrame:
         if not self.sliced:
             return self._in_time_blocks(rows)
-        slices = rows.repartitionByRange(self.key, self.time, *self.tiebreak)
+        slices = rows.repartitionByRange(tasks, self.key, self.time, *self.tiebreak)
         return materialize(slices.withColumn("_block", F.spark_partition_id()), "slices")
 
     def _in_time_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_block", floor_div(F.col(self.time), self.block))
 
-    def _gather(self, rows: DataFrame) -> DataFrame:
+    def _gather(self, rows: DataFrame, tasks: int) -> DataFrame:
         """The block window's own shuffle, made early so that derived columns need not travel."""
-        return rows.repartition(self.key, "_block")
+        return rows.repartition(tasks, self.key, "_block")
 
     @property
     def _block_window(self) -> WindowSpec:
