@@ -11,7 +11,7 @@ from fleetlake.plans.policies import only_erased, record_erasure, without_erased
 from fleetlake.plans.silver import quarantine_faults
 from fleetlake.sources import files
 from fleetlake.sources.layer import Layer, gather_partitions
-from fleetlake.sources.parquet import store_table
+from fleetlake.sources.parquet import fits_broadcast, store_table
 from fleetlake.sources.reports import in_report_order, read_report_as_text, write_report
 from fleetlake.sources.scope import Scope, partitions_of
 from fleetlake.sources.scratch import temporary_tables
@@ -51,11 +51,20 @@ def _folders_under(lake: Lake, parent: str) -> list[str]:
 
 def _erase_from_layer(lake: Lake, layer: Layer) -> list[Scope]:
     layer.recover()
-    partitions = partitions_of(only_erased(lake, layer.read())) if layer.exists else []
-    if partitions:
-        whole = layer.with_stored_columns(partitions)
-        whole.rewrite(partitions, gather_partitions(without_erased(lake, whole.read(partitions))))
-        log.info("erased vehicles from %d partitions of %s", len(partitions), layer.path)
+    if not layer.exists:
+        return []
+    with temporary_tables() as stage:
+        rows = layer.read()
+        # Digests are slow, so one is taken per spelling of a vin rather than per message.
+        spellings = stage(rows.select("vin").distinct(), "vins")
+        erased = stage(only_erased(lake, spellings), "erased-vins")
+        partitions = partitions_of(rows.join(erased, "vin", "semi"))
+        if partitions:
+            whole = layer.with_stored_columns(partitions)
+            kept = whole.read(partitions).join(erased, "vin", "anti")
+            # Only a shuffle join takes the rows of a partition apart.
+            whole.rewrite(partitions, kept if fits_broadcast(erased) else gather_partitions(kept))
+            log.info("erased vehicles from %d partitions of %s", len(partitions), layer.path)
     return partitions
 
 

@@ -133,7 +133,7 @@ class Layer:
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
         numbering = [] if file_no is None else [file_no.alias("file_no")]
         rows = rows.select(*self._columns, *numbering)
-        rows.write.parquet(staging.path)
+        write_partitioned(rows, staging.path, (), "append")
         change = {"staged": staging.name, "schema": rows.schema.jsonValue()}
         self._carry_out(change | {"partitions": _listed(partitions)}, self._batches)
         staging.remove()

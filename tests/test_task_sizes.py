@@ -1,6 +1,14 @@
 """More input makes more tasks rather than larger ones, and rows are not moved without need."""
 
+import pytest
+
 from fleetlake.operators.movement import trips
+from fleetlake.plans.bronze import load_deliveries
+from fleetlake.plans.erasure import erase_vehicles
+from fleetlake.session import preferring
+from fleetlake.sources.layer import Layer
+from tests.builders import data_files, deliveries, message, table, tuples
+from tests.compare import physical_plan
 
 
 def test_trips_are_cut_in_more_tasks_as_the_input_grows(spark):
@@ -14,3 +22,23 @@ def test_trips_are_cut_in_more_tasks_as_the_input_grows(spark):
         return cut.getNumPartitions()
 
     assert tasks(2) == 2 * tasks(1)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("10m", False), ("-1", True)])
+def test_an_erasure_digests_no_message_and_shuffles_only_for_a_long_list(
+    spark, lake, monkeypatch, broadcast_limit, shuffled
+):
+    plans, rewrite = [], Layer.rewrite
+
+    def watched(layer: Layer, partitions, rows) -> None:
+        plans.append(physical_plan(rows))
+        rewrite(layer, partitions, rows)
+
+    monkeypatch.setattr(Layer, "rewrite", watched)
+    load_deliveries(lake, deliveries(spark, *map(message, ["GONE", " gone", "A", "A", "B", None])))
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        erase_vehicles(lake, table(spark, "vin string", [("Gone",)]))
+    (plan,) = plans
+    assert "sha2" not in plan and ("Exchange hashpartitioning" in plan) == shuffled
+    assert tuples(lake.bronze.read(), "vin") == [(None,), ("A",), ("A",), ("B",)]
+    assert len(data_files(lake.bronze.path)) == 1
