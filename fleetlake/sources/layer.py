@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import Literal
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetlake.schemas import PARTITION
+from fleetlake.session import PASSING_COPY_SETTINGS, preferring
 from fleetlake.sources import files
 from fleetlake.sources.literal import empty_table
 from fleetlake.sources.parquet import write_partitioned
@@ -101,20 +102,23 @@ class Layer:
         stream: str,
         batch_id: int,
         check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    ) -> list[str]:
         """Add a stream's batch, unless the journal shows that it has been added before.
 
         The files are ordinary ones, so a replay is recognised even after they have been rewritten.
-        `check` sees the rows as written, and keeps them out of the layer by raising.
+        `check` sees the rows as written, and keeps them out of the layer by raising. Returns the
+        files that this call added, for `read_files`.
         """
         self.recover()
         if self.has_batch(stream, batch_id):
-            return
+            return []
         staging, staged = self._stage(rows)
         if check:
             check(staged.read())
+        added = files.matching(self.spark, staging.path, _DATA_FILES)
         self._carry_out({"publish": [staging.path, self.path]}, self._batches | {stream: batch_id})
         staging.remove()
+        return [quote(f"{self.path}/{name}") for name in added]
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave all others alone."""
@@ -133,7 +137,8 @@ class Layer:
         staging = files.OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
         numbering = [] if file_no is None else [file_no.alias("file_no")]
         rows = rows.select(*self._columns, *numbering)
-        write_partitioned(rows, staging.path, (), "append")
+        with preferring(rows.sparkSession, PASSING_COPY_SETTINGS):
+            write_partitioned(rows, staging.path, (), "append")
         change = {"staged": staging.name, "schema": rows.schema.jsonValue()}
         self._carry_out(change | {"partitions": _listed(partitions)}, self._batches)
         staging.remove()

@@ -16,7 +16,7 @@ from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.bronze import merge_deliveries
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import purged_rows, without_erased
-from fleetlake.schemas import ORIGIN
+from fleetlake.schemas import ORIGIN, PARTITION
 from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.parquet import store_table
@@ -73,9 +73,12 @@ def feed_layers(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _arrivals(lake, batch)
-        lake.bronze.append_once(arrivals, "layers", batch_id)
-        _add_to_silver(lake, arrivals, "layers", batch_id)
+        # Side by side, a vehicle's messages compress far better, also in every later rewrite.
+        arrivals = _arrivals(lake, batch).sortWithinPartitions(*PARTITION, "vin", "timestamp")
+        added = lake.bronze.append_once(arrivals, "layers", batch_id)
+        # The new files are gathered already. A replay adds none, and the first ones may be gone.
+        landed = lake.bronze.read_files(added) if added else arrivals
+        _add_to_silver(lake, landed, "layers", batch_id)
         after_batch(batch_id)
 
     writer = deliveries.writeStream.foreachBatch(on_batch)

@@ -14,6 +14,7 @@ from fleetlake.plans.compaction import compact
 from fleetlake.plans.security import purge_hostile
 from fleetlake.plans.silver import build_silver
 from fleetlake.queries import inputs, live
+from fleetlake.sources.layer import Layer
 from fleetlake.sources.tables import stream_table
 from fleetlake.streaming import alerts, layers, reports
 from tests.awkward import awkward_tables
@@ -29,7 +30,7 @@ from tests.builders import (
     response,
     tuples,
 )
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, physical_plan, run_sql
 
 JOBS = {
     "bronze": (layers.ingest_responses, "api_responses", live.STREAM_BRONZE_INGEST_SQL),
@@ -192,3 +193,37 @@ def test_a_silence_is_opened_closed_and_withdrawn_while_the_job_runs(spark, lake
         assert hear("A", T0 + DAY) == []
     finally:
         job.stop()
+
+
+def test_a_batch_is_shuffled_once_for_both_layers(spark, lake, tmp_path, monkeypatch):
+    shuffled, append_once = {}, Layer.append_once
+
+    def watched(layer: Layer, rows, *args):
+        shuffled[layer.path] = "Exchange" in physical_plan(rows)
+        return append_once(layer, rows, *args)
+
+    monkeypatch.setattr(Layer, "append_once", watched)
+    feed = Feed(spark, tmp_path)
+    feed.deliver(message("A"), message("A"), message("B", None), message(" "))
+    silver = layers.feed_layers(lake, feed.stream).wait()
+    assert tuples(silver, "vin", "hour") == [("A", 17), ("A", 17), ("B", None)]
+    assert shuffled == {lake.bronze.path: True, lake.silver.path: False}
+
+
+def test_a_batch_that_reached_only_bronze_reaches_silver_after_a_compaction(
+    spark, lake, tmp_path, monkeypatch
+):
+    def crash(*_args) -> None:
+        monkeypatch.undo()
+        raise ConnectionError("the application was lost")
+
+    feed = Feed(spark, tmp_path)
+    feed.deliver(message("A"))
+    layers.feed_layers(lake, feed.stream).wait()
+    feed.deliver(message("B"))
+    monkeypatch.setattr(layers, "_add_to_silver", crash)
+    with pytest.raises(StreamingQueryException):
+        layers.feed_layers(lake, feed.stream).wait()
+    compact(lake.bronze)
+    assert tuples(layers.feed_layers(lake, feed.stream).wait(), "vin") == [("A",), ("B",)]
+    assert lake.bronze.read().count() == 2
