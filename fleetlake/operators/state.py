@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import DAY_MS, received_date
+from fleetlake.functions.clock import DAY_MS, floor_div, received_date
 from fleetlake.operators.cleaning import clean, identified, timed
-from fleetlake.operators.joins import join_summary, stack
+from fleetlake.operators.joins import stack
 from fleetlake.operators.timeline import VEHICLE_TIMELINE
 
 # The signals of the last-state report.
@@ -24,6 +24,9 @@ SIGNALS = ("velocity", *STATES, "gear_position", "driver_seatbelt_state")
 # The columns of a state summary. Each merges with `max`.
 SUMMARY = ("last_reported_timestamp", *STATES)
 
+# A vehicle's hours take turns in this many lanes, so that no task of a join gets them all.
+LOOKUP_LANES = 8
+
 
 def _report(signal: str, *order: Column | str) -> Column:
     """A signal's `value` behind the fields that order its reports; null if it is not reported."""
@@ -143,22 +146,29 @@ def forward_fill(silver: DataFrame) -> DataFrame:
 def states_as_of(lookups: DataFrame, silver: DataFrame) -> DataFrame:
     """Answer each (`lookup_id`, `vin`, `as_of_ms`) with the state last known at that moment.
 
-    Messages that no question can see go first. The questions are then sorted in among the rest, so
-    no question is paired with a history.
+    Messages that no question can see go first. A question is then sorted in among those of its own
+    hour, so none is paired with a history. Earlier hours count by a few witnesses each.
     """
     lookups = lookups.withColumnRenamed("as_of_ms", "timestamp")
     questions = timed(identified(lookups)).select("vin", "timestamp", F.lit(True).alias("asked"))
     last_asked = questions.groupBy("vin").agg(F.max("timestamp").alias("last_asked"))
+    report = ["vin", "timestamp", F.lit(False).alias("asked"), *STATES]
+    block = floor_div(F.col("timestamp"), VEHICLE_TIMELINE.block)
+    lanes = last_asked.withColumn("lane", F.explode(F.lit(list(range(LOOKUP_LANES)))))
     reports = (
-        join_summary(silver, last_asked, "vin")
+        silver.withColumn("lane", F.pmod(block, F.lit(LOOKUP_LANES)))
+        .join(lanes, ["vin", "lane"])
         .where(F.col("timestamp") <= F.col("last_asked"))
-        .select("vin", "timestamp", F.lit(False).alias("asked"), *STATES)
+        .select(*report)
     )
+    kinds = reports.groupBy("vin", block, *STATES)
+    witnesses = kinds.agg(F.max("timestamp").alias("timestamp")).select(*report)
     known = {
         "last_reported_timestamp": F.when(~F.col("asked"), F.col("timestamp")),
         **{state: _report(state, "timestamp") for state in STATES},
     }
-    answers = VEHICLE_TIMELINE.running(stack([reports, questions]), F.max, known, around=questions)
+    rows, witnesses = stack([reports, questions]), stack([witnesses, questions])
+    answers = VEHICLE_TIMELINE.running(rows, F.max, known, around=questions, witnesses=witnesses)
     answered = lookups.join(plain_states(answers.where("asked")), ["vin", "timestamp"], "left")
     return answered.select("lookup_id", *SUMMARY)
 

@@ -58,19 +58,22 @@ class Timeline:
         merge: Merge,
         values: Mapping[str, Column],
         around: DataFrame | None = None,
+        witnesses: DataFrame | None = None,
     ) -> DataFrame:
         """Add each value merged over the key's rows up to this one and those that tie with it.
 
         Every block starts from a seed row that holds the merge of all earlier blocks. Given some
         keys and times as `around`, blocks of time that hold none of them are left out, and the
-        others give each repeated row once, which suits a merge such as `F.max`.
+        others give each repeated row once, which suits a merge such as `F.max`. The seeds of blocks
+        of time can come from `witnesses`: fewer rows that merge to the same value in each block.
         """
         tasks = task_count(rows)
         rows = self._in_blocks(rows, tasks)
+        history = rows if witnesses is None or self.sliced else self._in_time_blocks(witnesses)
         seed_of = {name: f"_seed_{name}" for name in values}
         earlier_blocks = _before(Window.partitionBy(self.key).orderBy("_block"))
         seeds = (
-            rows.groupBy(self.key, "_block")
+            history.groupBy(self.key, "_block")
             .agg(*[merge(values[name]).alias(seed) for name, seed in seed_of.items()])
             .withColumns({s: merge(F.col(s)).over(earlier_blocks) for s in seed_of.values()})
         )

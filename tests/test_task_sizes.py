@@ -1,13 +1,16 @@
 """More input makes more tasks rather than larger ones, and rows are not moved without need."""
 
+import re
+
 import pytest
 
 from fleetlake.operators.movement import trips
+from fleetlake.operators.state import states_as_of
 from fleetlake.plans.bronze import load_deliveries
 from fleetlake.plans.erasure import erase_vehicles
 from fleetlake.session import preferring
 from fleetlake.sources.layer import Layer
-from tests.builders import data_files, deliveries, message, table, tuples
+from tests.builders import T0, data_files, deliveries, message, silver_rows, table, tuples
 from tests.compare import physical_plan
 
 
@@ -42,3 +45,28 @@ def test_an_erasure_digests_no_message_and_shuffles_only_for_a_long_list(
     assert "sha2" not in plan and ("Exchange hashpartitioning" in plan) == shuffled
     assert tuples(lake.bronze.read(), "vin") == [(None,), ("A",), ("A",), ("B",)]
     assert len(data_files(lake.bronze.path)) == 1
+
+
+def test_lookups_never_bring_the_messages_of_a_chatty_vehicle_into_one_task(spark):
+    def sent_by_vin(node) -> list[int]:
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        counts = [count for child in children for count in sent_by_vin(child)]
+        if re.match(r"Exchange hashpartitioning\(vin#\d+, \d+\)", node.simpleString(9)):
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    sent = [message("V", T0 + n * 10_000, wipersState=n == 5 or None) for n in range(1000)]
+    asked = [(1, "V", T0 - 1), (2, "V", T0 + 49_999), (3, "V", T0 + 9_000_001)]
+    lookups = table(spark, "lookup_id long, vin string, as_of_ms long", asked)
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with preferring(spark, shuffling):
+        answers = states_as_of(lookups, silver_rows(spark, *sent))
+        assert sorted(map(tuple, answers.collect())) == [
+            (1, None, None, None),
+            (2, T0 + 40_000, "LOCKED", None),
+            (3, T0 + 9_000_000, "LOCKED", True),
+        ]
+    assert max(sent_by_vin(answers._jdf.queryExecution().executedPlan())) < 10
