@@ -17,6 +17,7 @@ from fleetlake.plans.policies import without_erased
 from fleetlake.schemas import MESSAGE
 from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
+from fleetlake.sources.parquet import small_tasks
 from fleetlake.sources.scope import partitions_of
 from fleetlake.sources.scratch import Stage, materialize
 from fleetlake.sources.service import FetchPlan, ResponseSource
@@ -107,11 +108,12 @@ def merge_deliveries(layer: Layer, deliveries: DataFrame, stage: Stage = materia
     doubles nothing.
     """
     incoming = first_deliveries(with_partition(deliveries).select(*layer.schema.names))
-    if not layer.exists:
-        layer.append(gather_partitions(incoming))
-        return layer.read()
+    with small_tasks(deliveries):
+        if not layer.exists:
+            layer.append(gather_partitions(incoming))
+            return layer.read()
+        incoming = stage(incoming, "incoming")
     layer.recover()
-    incoming = stage(incoming, "incoming")
     keys = list(VERSION_KEY)
     stored = layer.read(partitions_of(incoming)).select(*keys, F.input_file_name().alias("file"))
     suspects = join_with_nulls(stored, incoming.select(*keys), keys, "semi").select("file")

@@ -5,6 +5,7 @@ compacted, purged and rebuilt like any other, and the stream then resumes.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fleetlake.plans.bronze import merge_deliveries
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import purged_rows, without_erased
 from fleetlake.schemas import ORIGIN, PARTITION
+from fleetlake.session import SMALL_SPLIT_SETTINGS, preferring
 from fleetlake.sources.fields import register_fields
 from fleetlake.sources.layer import Layer, gather_partitions
 from fleetlake.sources.parquet import store_table
@@ -113,4 +115,8 @@ def pass_on_once(lake: Lake, deliveries: DataFrame, interval: str | None = None)
             merge_deliveries(output, without_erased(lake, batch), stage)
 
     writer = identified(deliveries).writeStream.foreachBatch(on_batch)
-    return StreamJob([start(lake, "first_deliveries", writer, interval)], output.read)
+    # A file source splits each batch by its reader's settings, not by the query's copy of them.
+    with ExitStack() as settings:
+        settings.enter_context(preferring(deliveries.sparkSession, SMALL_SPLIT_SETTINGS))
+        query = start(lake, "first_deliveries", writer, interval)
+        return StreamJob([query], output.read, on_stop=settings.pop_all().close)

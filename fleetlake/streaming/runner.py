@@ -16,6 +16,7 @@ class StreamJob:
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    on_stop: Callable[[], None] = lambda: None
 
     def wait(self) -> DataFrame:
         """Wait until the queries end, as they do without an interval, and return their output."""
@@ -30,6 +31,7 @@ class StreamJob:
         """Stop the queries. Starting the job again on the same lake resumes them."""
         for query in self.queries:
             query.stop()
+        self.on_stop()
 
 
 def start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:

@@ -227,3 +227,21 @@ def test_a_batch_that_reached_only_bronze_reaches_silver_after_a_compaction(
     compact(lake.bronze)
     assert tuples(layers.feed_layers(lake, feed.stream).wait(), "vin") == [("A",), ("B",)]
     assert lake.bronze.read().count() == 2
+
+
+def test_a_large_batch_is_deduplicated_in_more_tasks_than_cores(spark, lake, tmp_path, monkeypatch):
+    tasks, merge = [], layers.merge_deliveries
+
+    def watched(layer: Layer, batch, stage):
+        tasks.append(batch.rdd.getNumPartitions())
+        return merge(layer, batch, stage)
+
+    monkeypatch.setattr(layers, "merge_deliveries", watched)
+    feed, cores = Feed(spark, tmp_path), spark.sparkContext.defaultParallelism
+    # Spark counts every file as 4 MB at least.
+    for number in range(16 * cores):
+        feed.deliver(message(f"V{number % 2}"))
+    job = layers.pass_on_once(lake, stream_table(spark, str(tmp_path), "vehicle_messages"))
+    assert tuples(job.wait(), "vin") == [("V0",), ("V1",)]
+    assert tasks == [2 * cores]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
