@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fleetlake.sources.scratch import materialize
 
+# Values may hold line breaks, so a file cannot be split and one task has to read all of it.
+ROWS_PER_FILE = 250_000
+
 # RFC 4180 quoting without trimming. By default Spark trims, and escapes with a backslash.
 _DIALECT = {
     "header": True,
@@ -45,7 +48,7 @@ def write_report(rows: DataFrame, path: str, order: Sequence[str | Column] = ())
         rows = in_report_order(rows, order)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_DIALECT).csv(path)
+    counted.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return written.get["rows"]
 
 

@@ -56,6 +56,14 @@ def test_a_report_replaces_the_last_one_and_has_a_header_even_when_empty(spark,
     assert csv_lines(tmp_path) == [["n", "text"]]
 
 
+def test_a_long_report_is_cut_into_files_that_keep_its_order(spark, tmp_path):
+    rows = spark.range(300_000, numPartitions=1)
+    assert write_report(rows, str(tmp_path)) == 300_000
+    assert len(list(tmp_path.glob("*.csv"))) == 2
+    assert csv_lines(tmp_path) == [["id"], *([str(n)] for n in range(300_000))]
+    assert read_report(spark, str(tmp_path), rows.schema).count() == 300_000
+
+
 def test_every_kind_of_check_runs_and_one_error_names_all_failures(spark):
     rows = table(spark, "vin string", [("A",), ("A",), ("A",), (None,)])
     checks = {
