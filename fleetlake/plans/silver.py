@@ -11,7 +11,7 @@ from fleetlake.operators.quality import enforce, silver_checks
 from fleetlake.plans.lake import Lake
 from fleetlake.plans.policies import admitted
 from fleetlake.sources.layer import gather_partitions
-from fleetlake.sources.parquet import store_table
+from fleetlake.sources.parquet import small_tasks, store_table
 from fleetlake.sources.scope import Scope
 
 
@@ -51,5 +51,6 @@ def store_distinct_messages(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """Store each distinct message once, cleaned, with its first arrival and number of copies."""
     distinct = with_partition(collapse_copies(identified(deliveries)))
     rows = clean(distinct, keep=["first_received_at", "copies"])
-    lake.silver_distinct.replace_partitions(gather_partitions(rows))
+    with small_tasks(deliveries):
+        lake.silver_distinct.replace_partitions(gather_partitions(rows))
     return lake.silver_distinct.read()

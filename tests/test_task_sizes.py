@@ -2,15 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fleetlake.operators.movement import trips
 from fleetlake.operators.state import states_as_of
 from fleetlake.plans.bronze import load_deliveries
 from fleetlake.plans.erasure import erase_vehicles
+from fleetlake.plans.silver import store_distinct_messages
 from fleetlake.session import preferring
 from fleetlake.sources.layer import Layer
-from tests.builders import T0, data_files, deliveries, message, silver_rows, table, tuples
+from tests.builders import T0, arrow_table, data_files, deliveries, message, silver_rows, table, tuples
 from tests.compare import physical_plan
 
 
@@ -70,3 +74,16 @@ def test_lookups_never_bring_the_messages_of_a_chatty_vehicle_into_one_task(spar
             (3, T0 + 9_000_000, "LOCKED", True),
         ]
     assert max(sent_by_vin(answers._jdf.queryExecution().executedPlan())) < 10
+
+
+def test_copies_are_collapsed_in_as_many_tasks_as_their_size_needs(spark, lake, tmp_path_factory):
+    folder, count = tmp_path_factory.mktemp("copies"), 3 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        pq.write_table(arrow_table("vehicle_messages", [message()]), folder / f"{number}.parquet")
+    seen = Observation()
+    rows = spark.read.parquet(str(folder)).withColumn("task", F.spark_partition_id())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("fleetlake.sources.parquet.scanned_bytes", lambda _: count * 8 * 2**20)
+        stored = store_distinct_messages(lake, rows.observe(seen, F.max("task").alias("last")))
+    assert tuples(stored, "vin", "copies") == [("V1", count)]
+    assert seen.get["last"] == count - 1
